@@ -37,7 +37,8 @@ def set_slot(slots: Column, slot: int, value: Column, length: int, idle: Column)
 def slots_from_map(values: Column, length: Column, idle: Column) -> Column:
     """Lay out a map from slot number to value as a dense array of `length` slots."""
     return F.transform(
-        F.sequence(F.lit(1), length), lambda slot: F.coalesce(F.try_element_at(values, slot), idle)
+        F.array_repeat(values, length),
+        lambda known, index: F.coalesce(F.try_element_at(known, index + 1), idle),
     )
 
 

@@ -74,6 +74,14 @@ def year_rows(inputs: Inputs) -> DataFrame:
     )
 
 
+def year_states(inputs: Inputs, through: int, keep_class: bool = False) -> DataFrame:
+    """Each actor's name, class and `is_active` in every `film_year`, without the film arrays."""
+    career = Window.partitionBy("actorid").orderBy("film_year")
+    named = year_rows(inputs).withColumn("actor", F.last("actor", ignorenulls=True).over(career))
+    years = period_spine(named.drop("films"), CAREERS.keys, "film_year", through)
+    return _rate_idle_years(years, keep_class)
+
+
 def seed_actors(
     inputs: Inputs, warehouse: Warehouse, year: int, keep_class: bool = False
 ) -> DataFrame:
@@ -98,17 +106,19 @@ def backfill_actors_history(
     inputs: Inputs, warehouse: Warehouse, year: int, keep_class: bool = False
 ) -> DataFrame:
     """Replace the history table with every actor's runs of class and activity through `year`."""
-    career = Window.partitionBy("actorid").orderBy("film_year")
-    named = year_rows(inputs).withColumn("actor", F.last("actor", ignorenulls=True).over(career))
-    years = period_spine(named.drop("films"), CAREERS.keys, "film_year", year)
-    states = _rate_idle_years(years, keep_class)
+    states = year_states(inputs, year, keep_class)
     runs = scd2_backfill(states, CAREERS.keys, "film_year", TRACKED, carry=["actor"])
     warehouse.overwrite(ACTORS_HISTORY, runs.withColumnsRenamed(RUN_BOUNDS))
     return warehouse.read(ACTORS_HISTORY)
 
 
 def merge_actors_history(warehouse: Warehouse, year: int) -> DataFrame:
-    """Upsert a stored snapshot into the history. Returns all runs with their `merge_action`.
+    """Merge the stored snapshot of `year` into the history."""
+    return merge_actor_states(warehouse, read_snapshot(warehouse, ACTORS, year), year)
+
+
+def merge_actor_states(warehouse: Warehouse, snapshot: DataFrame, year: int) -> DataFrame:
+    """Upsert one year's snapshot into the history. Returns all runs with their `merge_action`.
 
     The open runs are first wound back to the year before, so merging the latest year again gives
     the same table. A year older than that has been merged already and is left alone.
@@ -122,7 +132,6 @@ def merge_actors_history(warehouse: Warehouse, year: int) -> DataFrame:
     recent = warehouse.read(ACTORS_HISTORY).where(F.col("end_date") >= year - 1)
     recent = recent.withColumnsRenamed({stored: name for name, stored in RUN_BOUNDS.items()})
     open_runs = dedupe_by_key(scd2_rewind(recent, year - 1), CAREERS.keys)
-    snapshot = read_snapshot(warehouse, ACTORS, year)
     merged = cut_lineage(
         scd2_step(open_runs, snapshot, CAREERS.keys, year, TRACKED, carry=["actor"])
         .withColumnsRenamed(RUN_BOUNDS)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,9 @@ class Load(NamedTuple):
     day: date
     model: DailyModel
 
+    def __str__(self) -> str:
+        return f"{self.model.table.name} {self.day}"
+
 
 def seed_daily_models(inputs: Inputs, warehouse: Warehouse, day: date) -> None:
     """Start all daily tables at `day`, from the history so far."""
@@ -42,13 +46,12 @@ def missing_loads(
     warehouse: Warehouse, day: date, models: Sequence[DailyModel] = DAILY_MODELS
 ) -> list[Load]:
     """What the tables lack through `day`, oldest first. Progress is read off the tables."""
-    loads = []
-    for model in models:
-        reached = model.loaded_through(warehouse)
-        if reached is None:
-            raise MissingPeriodError(f"{model.table.name} is empty: seed it or load its first day")
-        loads += [Load(missed, model) for missed in days_between(reached + ONE_DAY, day)]
-    return sorted(loads, key=lambda load: load.day)
+    loads = [
+        Load(missed, model)
+        for model in models
+        for missed in days_between(_progress(warehouse, model) + ONE_DAY, day)
+    ]
+    return sorted(loads, key=attrgetter("day"))
 
 
 def catch_up(
@@ -63,10 +66,19 @@ def catch_up(
     The run stops after `max_loads` loads, to fit a maintenance window. However it stops, the next
     run goes on from what each table holds.
     """
-    loads = missing_loads(warehouse, day, models)[:max_loads]
-    for missed, due in groupby(loads, key=lambda load: load.day):
-        run_together(inputs.spark, [partial(d.model.load, inputs, warehouse, missed) for d in due])
-    return loads
+    return _run(missing_loads(warehouse, day, models)[:max_loads], inputs, warehouse)
+
+
+def restate(
+    inputs: Inputs, warehouse: Warehouse, since: date, models: Sequence[DailyModel] = DAILY_MODELS
+) -> list[Load]:
+    """Load all stored days from `since` on again, after hits for them have come in late."""
+    loads = [
+        Load(day, model)
+        for model in models
+        for day in days_between(since, _progress(warehouse, model))
+    ]
+    return _run(sorted(loads, key=attrgetter("day")), inputs, warehouse)
 
 
 def reconcile(warehouse: Warehouse, day: date, since: date | None = None) -> DataFrame:
@@ -101,3 +113,17 @@ def reconcile(warehouse: Warehouse, day: date, since: date | None = None) -> Dat
     )
     stacked = union_all({**measures, "calendar": counted(calendar)}, "measure")
     return stacked.where(in_range).groupBy("date").agg(*totals)
+
+
+def _progress(warehouse: Warehouse, model: DailyModel) -> date:
+    reached = model.loaded_through(warehouse)
+    if reached is None:
+        raise MissingPeriodError(f"{model.table.name} is empty: seed it or load its first day")
+    return reached
+
+
+def _run(loads: list[Load], inputs: Inputs, warehouse: Warehouse) -> list[Load]:
+    for day, due in groupby(loads, key=attrgetter("day")):
+        actions = [partial(model.load, inputs, warehouse, day) for _, model in due]
+        run_together(inputs.spark, actions)
+    return loads

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import LOCATION_FIELDS, Resolver, resolve_keys
@@ -56,7 +56,7 @@ def lateness_audit(inputs: Inputs) -> DataFrame:
     day = F.to_date("arrived_at").cast("timestamp_ntz")
     hour = day + F.make_dt_interval(hours=F.hour("arrived_at"))
 
-    def messages_where(condition):
+    def messages_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("num_messages")).otherwise(0))
 
     return fronts.groupBy(hour.alias("arrival_hour")).agg(

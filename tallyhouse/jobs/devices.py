@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import filled
 from tallyhouse.jobs.snapshots import publish_snapshot
+from tallyhouse.operators.rows import collect_sorted, paged_lists
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 USER_DEVICE_STAGING = Table(
     "user_device_staging",
-    "user_id bigint, device_id bigint, event_counts bigint, host_array array<string>, run_date date",
+    """
+    user_id bigint, device_id bigint, event_counts bigint, host_array array<string>, run_date date
+    """,
     partition_by=["run_date"],
 )
 
@@ -47,11 +51,18 @@ def devices_per_user(summary: DataFrame) -> DataFrame:
     )
 
 
-def users_per_device(summary: DataFrame, devices: DataFrame) -> DataFrame:
-    """The users of each listed device, once per type that the device is listed with."""
-    users = (
-        summary.where(filled("device_id"))
-        .groupBy("device_id")
-        .agg(F.sort_array(F.collect_list("user_id")).alias("users"))
-    )
-    return devices.select("device_id", "device_type").distinct().join(users, "device_id")
+def users_per_device(
+    summary: DataFrame, devices: DataFrame, page_size: int | None = None
+) -> DataFrame:
+    """The users of each listed device, once per type that the device is listed with.
+
+    One row holds all users of a device. Where a device may have many millions, give a
+    `page_size`, which cuts the list into rows numbered by `page`.
+    """
+    pairs = summary.where(filled("device_id")).select("device_id", "user_id")
+    if page_size:
+        users = paged_lists(pairs, ["device_id"], "user_id", "users", page_size)
+    else:
+        users = collect_sorted(pairs, ["device_id"], "user_id", "users")
+    kinds = devices.select("device_id", "device_type").distinct()
+    return lookup_join(users, kinds, ["device_id"]).select(*kinds.columns, *users.columns[1:])

@@ -1,4 +1,4 @@
-"""How many users come, and which of them will come back."""
+"""How many users come and which of them come back, from users' date lists as of `day`."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.growth import cohort_triangle, rolling_active_users
+from tallyhouse.operators.growth import (
+    cohort_triangle,
+    retention_curve,
+    rolling_active_users,
+    weekly_growth,
+)
 from tallyhouse.operators.return_model import fit_return_model, returned_after
 from tallyhouse.runtime import cut_lineage
 
@@ -20,6 +25,16 @@ def engagement_report(lists: DataFrame, day: date) -> DataFrame:
     return active.withColumn("stickiness", F.try_divide("daily_active", "monthly_active"))
 
 
+def weekly_growth_report(lists: DataFrame, day: date) -> DataFrame:
+    """The users in each weekly lifecycle state, for each date through `day`."""
+    return weekly_growth(lists, day)
+
+
+def daily_retention(lists: DataFrame, day: date) -> DataFrame:
+    """The share of users who are active a given number of days after they first appeared."""
+    return retention_curve(lists, day)
+
+
 def weekly_cohort_retention(lists: DataFrame, day: date) -> DataFrame:
     """The share of each week's new users that is active in each later week."""
     return cohort_triangle(lists, day, weekly=True).select(

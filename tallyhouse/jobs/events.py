@@ -12,11 +12,11 @@ from tallyhouse.functions.values import filled, upper_unicode
 from tallyhouse.operators.quality import enforce_schema
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.runtime import cut_lineage, run_together
+from tallyhouse.runtime import run_together
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.layout import cluster_rows, layout_report, read_ordered, write_ordered
+from tallyhouse.sources.layout import layout_report, read_ordered, write_ordered
 from tallyhouse.sources.schemas import parse_schema
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -70,7 +70,7 @@ def ingest_events_csv(
 
 def load_events_table(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Recreate the table of all hits with their device's families, by year and sorted in files."""
-    families = {"browser_type": "browser_family", "os_type": "os_family", "device_type": "device_family"}
+    families = {f"{part}_type": f"{part}_family" for part in ("browser", "os", "device")}
     devices = inputs.read("devices").select("device_id", *families).withColumnsRenamed(families)
     hits = lookup_join(_with_date(inputs).drop("user_id"), devices, ["device_id"], "left")
     warehouse.overwrite(EVENTS, hits.withColumn("event_year", F.year("event_date")))
@@ -80,16 +80,15 @@ def load_events_table(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def compare_event_layouts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Store the enriched hits twice, sorted within files and not, and report what each takes.
 
-    Both tables are written from the same partitions, so order is all that differs.
+    Both tables keep the partitions of the input, so their files differ in order alone.
     """
     hits = lookup_join(_with_date(inputs), inputs.read("devices"), ["device_id"], "left")
-    by_date = cut_lineage(cluster_rows(hits, ["event_date"]))
     unsorted = Table("events_unsorted", hits.schema.toDDL())
     tables = {
         "sorted": replace(unsorted, name="events_sorted", sort_by=["event_date", "host"]),
         "unsorted": unsorted,
     }
-    run_together(inputs.spark, [partial(warehouse.overwrite, t, by_date) for t in tables.values()])
+    run_together(inputs.spark, [partial(warehouse.overwrite, t, hits) for t in tables.values()])
     return layout_report(inputs.spark, {name: warehouse.path(t) for name, t in tables.items()})
 
 

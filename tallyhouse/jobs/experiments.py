@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import first_item
@@ -18,8 +18,9 @@ from tallyhouse.operators.experiments import (
     events_since_entry,
     experiment_lift,
     fit_lines,
+    sample_ratio,
 )
-from tallyhouse.operators.growth import daily_growth
+from tallyhouse.operators.growth import daily_growth, retention_curve
 from tallyhouse.sources.inputs import Inputs
 
 EXPERIMENT_PAGE = "/tasks"
@@ -49,20 +50,30 @@ def user_assignments(inputs: Inputs, experiment: Experiment = BUTTON_COLOR) -> D
     return assign_variants(users, "user_id", experiment)
 
 
-def task_exposures(inputs: Inputs, task_ids: Sequence[int] = (1, 2)) -> DataFrame:
-    """The tasks that each user was shown on the experiment page, how often and since when."""
+def page_viewers(inputs: Inputs) -> DataFrame:
+    """The users who saw the experiment page, with their assignment, how often and since when."""
     viewers = (
         inputs.read("web_events")
         .where((F.col("url") == EXPERIMENT_PAGE) & filled("user_id", "event_time"))
         .groupBy("user_id")
         .agg(F.count("*").alias("num_views"), F.min("event_time").alias("first_seen_at"))
     )
+    return assign_variants(viewers, "user_id", BUTTON_COLOR)
+
+
+def exposure_balance(inputs: Inputs) -> DataFrame:
+    """Whether the users who saw the experiment page fill its cells as planned."""
+    return sample_ratio(page_viewers(inputs), BUTTON_COLOR)
+
+
+def task_exposures(inputs: Inputs, task_ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """The tasks that each user was shown on the experiment page."""
     even, odd = (
         F.lit(sorted({task for task in task_ids if task % 2 == parity})).cast("array<int>")
         for parity in (0, 1)
     )
     shown = F.when(F.col("button_color").isin(*EVEN_TASK_COLORS), even).otherwise(odd)
-    return assign_variants(viewers, "user_id", BUTTON_COLOR).select(
+    return page_viewers(inputs).select(
         "user_id", F.explode(shown).alias("task_id"), "button_color", "num_views", "first_seen_at"
     )
 
@@ -76,7 +87,7 @@ def user_outcomes(inputs: Inputs, experiment: Experiment = BUTTON_COLOR) -> Data
     later = F.col("event_time") > F.col("entered_at")
     waited = elapsed_seconds("entered_at", "event_time")
 
-    def ever(condition):
+    def ever(condition: Column) -> Column:
         return (F.count_if(later & condition) > 0).cast("int")
 
     outcomes = entered.groupBy("user_id").agg(
@@ -127,16 +138,22 @@ def variant_daily_growth(lists: DataFrame, day: date) -> DataFrame:
     return daily_growth(assign_variants(lists, "user_id", BUTTON_COLOR), day, by=["variant"])
 
 
+def variant_retention(lists: DataFrame, day: date) -> DataFrame:
+    """The retention curve of each variant, from users' date lists."""
+    return retention_curve(assign_variants(lists, "user_id", BUTTON_COLOR), day, by=["variant"])
+
+
 def leading_metric_fit(lists: DataFrame, day: date, lead: int = 7, lag: int = 28) -> DataFrame:
     """Per variant, how well active days in a user's first `lead` days predict the next `lag`."""
     first = first_item("dates_active")
 
-    def active_days(start: int, days: int):
+    def active_days(start: int, days: int) -> Column:
         ages = F.transform("dates_active", lambda active: F.datediff(active, first))
         return F.size(F.filter(ages, lambda age: age.between(start, start + days - 1)))
 
     observed = lists.where(F.datediff(F.lit(day), first) >= lead + lag - 1).select(
         "user_id", active_days(0, lead).alias("early"), active_days(lead, lag).alias("late")
     )
-    lines = fit_lines(assign_variants(observed, "user_id", BUTTON_COLOR), ["variant"], "early", "late")
+    assigned = assign_variants(observed, "user_id", BUTTON_COLOR)
+    lines = fit_lines(assigned, ["variant"], "early", "late")
     return lines.withColumnRenamed("num_units", "num_users")

@@ -31,13 +31,20 @@ def best_points(inputs: Inputs, *keys: str, missing: int | None = None) -> DataF
     return lines.groupBy(*keys).agg(F.max(points).alias("pts"))
 
 
+def best_lines(inputs: Inputs, detail: str) -> DataFrame:
+    """Per game and player, `pts` and one `detail` column of the line that is greatest by both."""
+    lines = inputs.read("game_details").where(filled("game_id", "player_id"))
+    narrow = lines.select("game_id", "player_id", nan_to_null("pts").alias("pts"), detail)
+    return dedupe_by_key(narrow, ["game_id", "player_id"])
+
+
 def deduped_lines(inputs: Inputs) -> DataFrame:
     """One whole box-score line per game, team and player, preferring the most points."""
     return dedupe_by_key(inputs.read("game_details"), LINE_KEY, [nan_to_null("pts")])
 
 
 def scoring_rollups(inputs: Inputs) -> DataFrame:
-    """Points by player and team and by player and season, wins by team, and each level's leaders."""
+    """Points by player and team and by player and season, wins by team, and their leaders."""
     result = F.col("home_team_wins")
     winner = F.when(result == 1, F.col("home_team_id")).when(result == 0, F.col("visitor_team_id"))
     games = merged_games(inputs).select("game_id", "season", winner.alias("winner"))
@@ -73,7 +80,8 @@ def team_best_stretch(inputs: Inputs, length: int = 90) -> DataFrame:
         return (F.col(side) == F.col("team_id")) & (F.col("home_team_wins") == result)
 
     teams = F.array_distinct(F.array_compact(F.array("home_team_id", "visitor_team_id")))
-    games = merged_games(inputs).where(filled("game_date_est")).withColumn("team_id", F.explode(teams))
+    dated_games = merged_games(inputs).where(filled("game_date_est"))
+    games = dated_games.withColumn("team_id", F.explode(teams))
     won = (won_as("home_team_id", 1) | won_as("visitor_team_id", 0)).cast("int")
     return best_stretch(games, ["team_id"], ["game_date_est", "game_id"], won, length).select(
         "team_id",
@@ -99,15 +107,11 @@ def scoring_streaks(inputs: Inputs, points: int = 10) -> DataFrame:
 
 def points_by_scoring_class(inputs: Inputs, season: int) -> DataFrame:
     """Box-score points per season, by the scoring class that each player had at the time."""
-    history = scd2_backfill(season_states(inputs, season), ["player_name"], "season", ["scoring_class"])
-    details = inputs.read("game_details").where(filled("game_id", "player_id"))
-    lines = dedupe_by_key(
-        details.select("game_id", "player_id", nan_to_null("pts").alias("pts"), "player_name"),
-        ["game_id", "player_id"],
-    )
+    states = season_states(inputs, season)
+    history = scd2_backfill(states, ["player_name"], "season", ["scoring_class"])
     seasons = merged_games(inputs).select("game_id", "season").where(filled("season"))
     per_player = (
-        lookup_join(lines, seasons, ["game_id"])
+        lookup_join(best_lines(inputs, "player_name"), seasons, ["game_id"])
         .groupBy("player_name", "player_id", "season")
         .agg(F.count("*").alias("lines"), F.sum(F.zeroifnull("pts")).alias("points"))
     )

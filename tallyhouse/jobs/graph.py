@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.properties import property_json, property_map
-from tallyhouse.functions.values import filled, finite_or_null, nan_to_null
-from tallyhouse.jobs.games import best_points
+from tallyhouse.functions.properties import property_json, property_map, read_property
+from tallyhouse.functions.values import filled, finite_or_null
+from tallyhouse.jobs.games import best_lines, best_points
 from tallyhouse.operators.networks import (
     connected_components,
     hops_to_nearest,
@@ -27,12 +27,15 @@ from tallyhouse.operators.property_graph import (
     vertex_degrees,
 )
 from tallyhouse.operators.quality import ConstraintError
-from tallyhouse.operators.rows import dedupe_by_key, union_all
+from tallyhouse.operators.rows import union_all
 from tallyhouse.runtime import cached, cut_lineage, run_together
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-PLAYER, TEAM, GAME = Entity("player", "player_id"), Entity("team", "team_id"), Entity("game", "game_id")
+PLAYER = Entity("player", "player_id")
+TEAM = Entity("team", "team_id")
+GAME = Entity("game", "game_id")
+
 VERTEX_TYPES = ("player", "team", "game")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
 
@@ -86,12 +89,7 @@ def load_player_game_edges(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def load_player_pair_edges(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Upsert teammate and opponent edges between players who met, and return their measures."""
-    details = inputs.read("game_details").where(filled("game_id", "player_id"))
-    lines = dedupe_by_key(
-        details.select("game_id", "player_id", nan_to_null("pts").alias("pts"), "team_abbreviation"),
-        ["game_id", "player_id"],
-    )
-    with cached(lines) as lines:
+    with cached(best_lines(inputs, "team_abbreviation")) as lines:
         met = cooccurrence_edges(lines, "game_id", "player_id", "team_abbreviation", "pts")
         edge_type = F.when(F.col("same_side"), "shares_team").otherwise("plays_against")
         pairs = cut_lineage(
@@ -123,14 +121,26 @@ def build_property_graph(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         vertex_degrees(warehouse.read(VERTICES), warehouse.read(EDGES), ["plays_in", "plays_on"])
     )
     if stray := degrees.where(~F.col("is_vertex")).first():
-        raise ConstraintError(f"an edge ends at {stray.type} {stray.identifier}, which is no vertex")
+        raise ConstraintError(f"an edge ends at the unknown {stray.type} {stray.identifier}")
     return degrees.drop("is_vertex")
 
 
+def player_scoring_records(warehouse: Warehouse) -> DataFrame:
+    """Each player's games, best game and mean points, read from the stored edges' properties."""
+    points = read_property("properties", "pts", "double")
+    return warehouse.sql(
+        """
+        SELECT bigint(subject_identifier) AS player_id, count(*) AS num_games,
+               count(pts) AS games_played, max(pts) AS best_pts, avg(pts) AS avg_pts
+        FROM {games} GROUP BY subject_identifier
+        """,
+        games=warehouse.read(EDGES, edge_type="plays_in").withColumn("pts", points),
+    )
+
+
 def teammate_components(inputs: Inputs) -> DataFrame:
     """The groups of players that chains of teammates connect. A loner is a group of one."""
-    components = connected_components(_line_ups(inputs)).withColumnRenamed("member", "player_id")
-    return _all_players(inputs).join(components, "player_id", "left").select(
+    return _for_all_players(inputs, connected_components(_line_ups(inputs))).select(
         "player_id",
         F.coalesce("component_id", "player_id").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
@@ -139,14 +149,14 @@ def teammate_components(inputs: Inputs) -> DataFrame:
 
 def hops_to_star(inputs: Inputs, points: int = 20) -> DataFrame:
     """Each player's distance, over teammates, from the nearest one averaging above `points`."""
-    averages = best_points(inputs, "player_id", "game_id").groupBy("player_id").agg(
-        F.avg("pts").alias("average")
-    )
-    stars = averages.where(F.col("average") > points).select(F.col("player_id").alias("member"))
-    reached = hops_to_nearest(_line_ups(inputs), stars).select(
-        F.col("member").alias("player_id"), "hops", F.col("nearest").alias("nearest_star_id")
+    stars = (
+        best_points(inputs, "player_id", "game_id")
+        .groupBy(F.col("player_id").alias("member"))
+        .agg(F.avg("pts").alias("average"))
+        .where(F.col("average") > points)
     )
-    return _all_players(inputs).join(reached, "player_id", "left")
+    reached = hops_to_nearest(_line_ups(inputs), stars)
+    return _for_all_players(inputs, reached.withColumnRenamed("nearest", "nearest_star_id"))
 
 
 def player_rank(inputs: Inputs, iterations: int = 20) -> DataFrame:
@@ -158,8 +168,9 @@ def player_rank(inputs: Inputs, iterations: int = 20) -> DataFrame:
     return ranked.withColumnRenamed("member", "player_id")
 
 
-def _all_players(inputs: Inputs) -> DataFrame:
-    return inputs.read("game_details").where(filled("player_id")).select("player_id").distinct()
+def _for_all_players(inputs: Inputs, findings: DataFrame) -> DataFrame:
+    players = inputs.read("game_details").where(filled("player_id")).select("player_id").distinct()
+    return players.join(findings.withColumnRenamed("member", "player_id"), "player_id", "left")
 
 
 def _line_ups(inputs: Inputs) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import filled
@@ -70,43 +70,35 @@ def weighted_leaderboards(
 
     Every fact counts, so a match weighs as much as its results times its awards.
     """
-    is_spree = F.col("classification") == KILLING_SPREE
+    sprees = F.when(F.col("classification") == KILLING_SPREE, F.col("awards"))
     awards_per_match = (
         _award_counts(awards, lookups)
         .groupBy("match_id")
-        .agg(F.sum("awards").alias("awards"), F.sum(F.when(is_spree, F.col("awards"))).alias("sprees"))
+        .agg(F.sum("awards").alias("awards"), F.sum(sprees).alias("sprees"))
     )
-    weighted = _with_map_names(matches, lookups).join(awards_per_match, "match_id")
+    weights = _with_map_names(matches, lookups).join(awards_per_match, "match_id")
 
-    weight, kills = F.col("weight"), F.col("player_total_kills")
-    weights = weighted.groupBy("match_id").agg(
-        F.sum(F.col("listings") * F.col("awards")).cast("double").alias("weight")
-    )
-    mean_kills = F.sum(weight * kills) / F.sum(F.when(kills.isNotNull(), weight))
-    players = (
-        lookup_join(results.drop("player_total_deaths"), weights, ["match_id"])
-        .groupBy(F.col("player_gamertag").alias("label"))
-        .agg(mean_kills.alias("score"))
-        .withColumn("board", F.lit("avg_kills"))
-    )
-
-    def entry(board: str, label: str, awards: str):
-        facts = F.col("count").cast("double") * F.col("listings") * F.col(awards)
-        return F.struct(F.lit(board).alias("board"), F.col(label).alias("label"), facts.alias("facts"))
+    def entry(board: str, label: str, awards: str) -> Column:
+        facts = (F.col("listings").cast("double") * F.col(awards)).alias("facts")
+        return F.struct(F.lit(board).alias("board"), F.col(label).alias("label"), facts)
 
     entries = F.array(
+        entry("avg_kills", "player_gamertag", "awards"),
         entry("playlists", "playlist_id", "awards"),
         entry("maps", "map_name", "awards"),
         entry("killing_sprees", "map_name", "sprees"),
     )
-    counts = (
-        weighted.join(results.groupBy("match_id").count(), "match_id")
-        .select(F.inline(entries))
-        .where(filled("facts"))
+    facts, kills = F.col("facts"), F.col("player_total_kills")
+    mean_kills = F.sum(facts * kills) / F.sum(F.when(kills.isNotNull(), facts))
+    score = F.when(F.col("board") == "avg_kills", mean_kills).otherwise(F.sum(facts))
+    scores = (
+        lookup_join(results.drop("player_total_deaths"), weights, ["match_id"])
+        .select(kills, F.inline(entries))
+        .where(facts.isNotNull())
         .groupBy("board", "label")
-        .agg(F.sum("facts").alias("score"))
+        .agg(score.alias("score"))
     )
-    return _first_places(players.unionByName(counts), places)
+    return _first_places(scores, places)
 
 
 def unweighted_leaderboards(inputs: Inputs, places: int = 5) -> DataFrame:
@@ -131,7 +123,7 @@ def unweighted_leaderboards(inputs: Inputs, places: int = 5) -> DataFrame:
         .join(matches, "match_id")
     )
 
-    def board(rows: DataFrame, label: str, score) -> DataFrame:
+    def board(rows: DataFrame, label: str, score: Column) -> DataFrame:
         labelled = rows.where(filled(label)).groupBy(F.col(label).alias("label"))
         return labelled.agg(score.cast("double").alias("score"))
 
@@ -156,7 +148,7 @@ def export_match_facts(inputs: Inputs, folder: str) -> DataFrame:
         .withColumn("copies", F.col("listings") * F.col("awards"))
         .select("match_id", "playlist_id", "map_name", "classification", "copies")
     )
-    results = inputs.read("match_details").select("match_id", "player_gamertag", "player_total_kills")
+    results = inputs.read("match_details").drop("player_total_deaths")
     counted = split_copies(lookup_join(results, awarded, ["match_id"]), "copies")
     with cached(counted.repartition(shuffle_partitions(inputs.spark))) as facts:
         copies = {
@@ -168,13 +160,16 @@ def export_match_facts(inputs: Inputs, folder: str) -> DataFrame:
 
 def store_matches_by_day(inputs: Inputs, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
     """Recreate the matches table, partitioned by day, and the results table, bucketed alike."""
-    matches = inputs.read("arena_matches").withColumn("completion_day", F.to_date("completion_date"))
+    day = F.to_date("completion_date")
+    matches = inputs.read("arena_matches").withColumn("completion_day", day)
     bucket = F.pmod(F.hash("match_id"), F.lit(buckets))
     contents = (
         (MATCHES_BY_DAY, cluster_rows(MATCHES_BY_DAY.conform(matches), ["completion_day", bucket])),
         (BUCKETED_TABLES["match_details"], inputs.read("match_details")),
     )
-    writes = [partial(warehouse.overwrite, bucketed(table, buckets), rows) for table, rows in contents]
+    writes = [
+        partial(warehouse.overwrite, bucketed(table, buckets), rows) for table, rows in contents
+    ]
     run_together(inputs.spark, writes)
 
 
@@ -187,8 +182,7 @@ def results_of_day(warehouse: Warehouse, day: date, buckets: int = BUCKETS) -> D
 
 def dashboard_counts(inputs: Inputs) -> DataFrame:
     """The match counts behind the dashboard's five charts, from one scan."""
-    is_rated = F.col("is_team_game").isNotNull()
-    matches = inputs.read("arena_matches").withColumn("in_filter", is_rated)
+    matches = inputs.read("arena_matches").withColumn("in_filter", filled("is_team_game"))
     charts = {
         "team_vs_solo": ["is_team_game"],
         "completion": ["is_match_over"],
@@ -199,12 +193,11 @@ def dashboard_counts(inputs: Inputs) -> DataFrame:
     counts = aggregate_levels(matches, charts, [F.count("*").alias("num_matches")], label="chart")
     names = inputs.read("maps_medals").groupBy("mapid").agg(F.max("display_name").alias("map_name"))
     flag = F.coalesce("is_team_game", "is_match_over").cast("string")
+    category = F.coalesce(flag, "playlist_id", "mapid").alias("category")
     return (
         counts.where(F.coalesce("in_filter", F.lit(True)))
         .join(names, "mapid", "left")
-        .select(
-            "chart", F.coalesce(flag, "playlist_id", "mapid").alias("category"), "map_name", "num_matches"
-        )
+        .select("chart", category, "map_name", "num_matches")
     )
 
 

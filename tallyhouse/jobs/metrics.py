@@ -81,7 +81,8 @@ class MonthArrayModel:
         Loading an earlier day of the month again corrects its slot and keeps the later ones.
         """
         length = self._stored_length(warehouse, day)
-        if 0 < length < day.day - 1:
+        month_was_skipped = max(self._months(warehouse), default=day) < day.replace(day=1)
+        if (length or month_was_skipped) and length < day.day - 1:
             raise MissingPeriodError(f"{self.table.name} lacks {day.replace(day=length + 1)}")
         stored = warehouse.read(self.table, **self._partition(day))
         today = self._daily(inputs, day, day)
@@ -163,7 +164,8 @@ def seed_monthly_hits(inputs: Inputs, warehouse: Warehouse, day: date) -> DataFr
 def load_monthly_hits(inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
     """Build one day's snapshot from the stored previous one. Each month starts empty."""
     table = MONTHLY_USER_SITE_HITS
-    previous = previous_snapshot(warehouse, table, day) if day.day > 1 else table.empty(inputs.spark)
+    is_first = day.day == 1
+    previous = table.empty(inputs.spark) if is_first else previous_snapshot(warehouse, table, day)
     today = _user_days(inputs, day, day).withColumnRenamed("event_date", "first_found_date")
     first_found = {"first_found_date": F.least}
     snapshot = day_array_step(
@@ -177,7 +179,7 @@ def roll_up_monthly_hits(warehouse: Warehouse, day: date, since: date | None = N
     """Sum the first three day slots of the snapshot of `day`, or of each from `since` on."""
     chosen = F.col("date_partition").between(since or day, day)
     snapshots = warehouse.read(MONTHLY_USER_SITE_HITS).where(chosen)
-    totals = sum_array_slots(snapshots, ["date_partition", "month_start"], "hit_array", ROLLUP_SLOTS)
+    totals = sum_array_slots(snapshots, MONTHLY_SITE_HITS_ROLLUP.key, "hit_array", ROLLUP_SLOTS)
     warehouse.overwrite(MONTHLY_SITE_HITS_ROLLUP, totals)
     return warehouse.read(MONTHLY_SITE_HITS_ROLLUP)
 

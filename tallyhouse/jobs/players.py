@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import last_item
@@ -115,7 +115,7 @@ def seed_players_history(inputs: Inputs, warehouse: Warehouse, season: int) -> D
 
 
 def merge_players_history(warehouse: Warehouse, season: int) -> DataFrame:
-    """Merge a stored snapshot into the previous season's history, and store the result beside it."""
+    """Merge a stored snapshot into the previous season's history, and store it beside that."""
     history = previous_snapshot(warehouse, PLAYERS_HISTORY, season).withColumnsRenamed(
         {"start_season": "start_period", "end_season": "end_period"}
     )
@@ -124,7 +124,7 @@ def merge_players_history(warehouse: Warehouse, season: int) -> DataFrame:
     return _publish_history(warehouse, runs, season)
 
 
-def _by_player_and_season(inputs: Inputs):
+def _by_player_and_season(inputs: Inputs) -> GroupedData:
     seasons = inputs.read("player_seasons").where(F.col("season") >= FIRST_SEASON)
     return seasons.groupBy("player_name", "season")
 

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
-from tallyhouse.operators.cleaning import clean_table, columns_of_type, fill_missing, profile_missing
+from tallyhouse.operators.cleaning import (
+    clean_table,
+    columns_of_type,
+    fill_missing,
+    normal_names,
+    profile_missing,
+)
 from tallyhouse.operators.quality import check_constraints, require_types
 from tallyhouse.operators.rows import union_all
 from tallyhouse.runtime import cut_lineage
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import read_csv, read_header
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.schemas import parse_schema
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # The keys and allowed values that the raw tables ought to have.
@@ -29,18 +36,28 @@ INPUT_RULES = {
 
 def audit_inputs(inputs: Inputs) -> DataFrame:
     """Count the violations of `INPUT_RULES`, with one row per table and rule."""
-    reports = {name: check_constraints(inputs.read(name), **INPUT_RULES[name]) for name in INPUT_RULES}
+    reports = {
+        name: check_constraints(inputs.read(name), **rules) for name, rules in INPUT_RULES.items()
+    }
     return union_all(reports, "table_name")
 
 
 def clean_csv(
     spark: SparkSession, path: str, strategy: str = "median", expected: str | None = None
 ) -> DataFrame:
-    """Read any CSV table, find its numeric columns and apply `clean_table`.
+    """Read any CSV table, find its numeric columns and apply `clean_table`. Text is unchanged.
 
-    `expected` is a schema that the result is checked against and widened to.
+    `expected` is a schema that the result is checked against and widened to. A column that it
+    lists as text stays text even if it holds only digits.
     """
-    cleaned = clean_table(read_csv(spark, path, infer=True), strategy)
+    names = normal_names(read_header(spark, path))
+    expected_types = {f.name: f.dataType for f in parse_schema(expected)} if expected else {}
+    numeric = [
+        field
+        for name, field in zip(names, read_csv(spark, path, infer=True).schema)
+        if isinstance(field.dataType, NumericType) and expected_types.get(name) != StringType()
+    ]
+    cleaned = clean_table(read_csv(spark, path, StructType(numeric).toDDL()), strategy)
     return require_types(cleaned, expected) if expected else cleaned
 
 

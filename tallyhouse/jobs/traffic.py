@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import classify_referrers, filled
 from tallyhouse.jobs.activity import site_hits
+from tallyhouse.jobs.experiments import SIGNUP_DONE, SIGNUP_PAGE
+from tallyhouse.operators.datelists import daily_activity
+from tallyhouse.operators.funnels import follow_pairs, funnel_conversion, step_funnel
 from tallyhouse.operators.rollups import grouping_dashboard
 from tallyhouse.operators.sketches import daily_visitor_sketches, estimate_visitors
 from tallyhouse.operators.skew import lookup_join
@@ -29,6 +32,8 @@ CHANNEL_RULES = (
     ("fennowick", "On Site"),
 )
 
+SIGNUP_STEPS = ("/", SIGNUP_PAGE, SIGNUP_DONE)
+
 DASHBOARD_LEVELS = {
     "os_type__device_type__browser": ["os_type", "device_type", "browser_type"],
     "os_type": ["os_type"],
@@ -53,6 +58,26 @@ HOST_VISITOR_SKETCHES = Table(
 )
 
 
+def page_activity(inputs: Inputs) -> DataFrame:
+    """Hits and exact distinct visitors per host, page and day."""
+    return daily_activity(site_hits(inputs), ["host", "url"], visitor="user_id")
+
+
+def signup_conversion(inputs: Inputs, min_visits: int = 100) -> DataFrame:
+    """For each page, the share of visits that a completed sign-up follows on the same day."""
+    return funnel_conversion(site_hits(inputs), SIGNUP_DONE, min_visits)
+
+
+def signup_steps(inputs: Inputs, steps: Sequence[str] = SIGNUP_STEPS) -> DataFrame:
+    """Where users drop out on the way from the home page to a completed sign-up."""
+    return step_funnel(site_hits(inputs), steps)
+
+
+def page_follows(inputs: Inputs) -> DataFrame:
+    """Which pages lead to which, over all later visits of the same user and day."""
+    return follow_pairs(site_hits(inputs))
+
+
 def build_device_dashboard(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Recreate the table of hits by system, device type and browser, together and each alone."""
     hits = inputs.read("web_events").groupBy("device_id").agg(F.count("*").alias("hits"))

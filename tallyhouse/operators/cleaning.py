@@ -19,17 +19,17 @@ FILL_STRATEGIES = ("median", "approx_median", "mean")
 MEDIAN_ACCURACY = 1000
 
 
-def normal_name(name: str) -> str:
-    """A header in lower case, with underscores for spaces."""
-    return name.lower().replace(" ", "_")
+def normal_names(headers: Sequence[str]) -> list[str]:
+    """The headers in lower case with underscores for spaces, unless two would then collide."""
+    names = [header.lower().replace(" ", "_") for header in headers]
+    if collisions := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"several columns would be named {', '.join(collisions)}")
+    return names
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Give all columns their `normal_name`, refusing names that would then collide."""
-    names = [normal_name(name) for name in rows.columns]
-    if collisions := [name for name, count in Counter(names).items() if count > 1]:
-        raise ValueError(f"several columns would be named {', '.join(collisions)}")
-    return rows.toDF(*names)
+    """Give the columns their `normal_names`."""
+    return rows.toDF(*normal_names(rows.columns))
 
 
 def columns_of_type(rows: DataFrame, *types: type) -> list[str]:
@@ -75,8 +75,8 @@ def profile_missing(
     report = rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
     if strategy != "median":
         return report
-    cells = F.explode(F.create_map(*(part for n, v in values.items() for part in (F.lit(n), v))))
-    medians = exact_medians(rows.select(cells.alias("column_name", "cell")), ["column_name"], "cell")
+    cells = rows.select(*(value.alias(name) for name, value in values.items()))
+    medians = exact_medians(cells.unpivot([], None, "column_name", "cell"), ["column_name"], "cell")
     return report.join(medians.withColumnRenamed("median", "fill_value"), "column_name", "left")
 
 

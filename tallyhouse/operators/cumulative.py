@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import append_items, first_item, last_item
 from tallyhouse.operators.merging import keep_old, merge_snapshots, take_new
+from tallyhouse.operators.rows import collect_sorted
 
 
 @dataclass(frozen=True)
@@ -127,9 +128,6 @@ def latest_to_first_ratio(
 
 
 def _timelines(periods: DataFrame, dimension: Dimension, end: int) -> DataFrame:
-    entry: Column = F.struct(dimension.period, dimension.history, *dimension.attributes)
-    return (
-        periods.where(F.col(dimension.period) <= end)
-        .groupBy(*dimension.keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("_timeline"))
-    )
+    entry = F.struct(dimension.period, dimension.history, *dimension.attributes)
+    so_far = periods.where(F.col(dimension.period) <= end)
+    return collect_sorted(so_far, dimension.keys, entry, "_timeline")

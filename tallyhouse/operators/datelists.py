@@ -17,6 +17,7 @@ from tallyhouse.functions.arrays import append_items
 from tallyhouse.functions.bitmaps import bit_string, days_active
 from tallyhouse.functions.values import filled
 from tallyhouse.operators.merging import merge_snapshots
+from tallyhouse.operators.rows import collect_sorted
 
 
 def daily_activity(events: DataFrame, keys: Sequence[str], visitor: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def daily_activity(events: DataFrame, keys: Sequence[str], visitor: str | None =
 def date_lists(events: DataFrame, keys: Sequence[str], dates: str = "dates_active") -> DataFrame:
     """Build every key's list at once."""
     days = events.where(filled(*keys)).select(*keys, "event_date").distinct()
-    return days.groupBy(*keys).agg(F.sort_array(F.collect_list("event_date")).alias(dates))
+    return collect_sorted(days, keys, "event_date", dates)
 
 
 def datelist_step(
@@ -48,8 +49,8 @@ def datelist_step(
 
 def datelist_map(lists: DataFrame, keys: Sequence[str], map_key: str, dates: str) -> DataFrame:
     """Fold one key column into a map, giving one row per `keys` with `map_key` to dates."""
-    entries = F.sort_array(F.collect_list(F.struct(map_key, dates)))
-    return lists.groupBy(*keys).agg(F.map_from_entries(entries).alias(dates))
+    entries = collect_sorted(lists, keys, F.struct(map_key, dates), dates)
+    return entries.withColumn(dates, F.map_from_entries(dates))
 
 
 def activity_calendar(

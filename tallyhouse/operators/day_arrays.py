@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import overlay_slots, set_slot, slots_from_map
+from tallyhouse.functions.arrays import first_item, overlay_slots, set_slot, slots_from_map
 from tallyhouse.functions.dates import days_through, month_start
 from tallyhouse.operators.merging import MergeRule, merge_snapshots
+from tallyhouse.operators.rows import collect_sorted
 
 
 def month_arrays(
@@ -32,16 +33,19 @@ def month_arrays(
     if through:
         daily = daily.where(F.col("event_date") <= through)
         last_day = F.least(last_day, F.lit(through))
-    day = F.struct(F.dayofmonth("event_date").alias("_slot"), *measures)
-    months = daily.groupBy(*keys, month_start("event_date").alias("month_start")).agg(
-        F.min("event_date").alias("first_found_date"), F.collect_list(day).alias("_days")
-    )
+    day = F.struct(F.dayofmonth("event_date").alias("slot"), *measures)
+    by_month = daily.withColumn("month_start", month_start("event_date"))
 
     def slots(measure: str) -> Column:
-        by_slot = F.map_from_arrays("_days._slot", f"_days.{measure}")
-        return slots_from_map(by_slot, F.dayofmonth(last_day), F.lit(idle))
-
-    return months.withColumns({measure: slots(measure) for measure in measures}).drop("_days")
+        by_slot = F.map_from_arrays("days.slot", f"days.{measure}")
+        return slots_from_map(by_slot, F.dayofmonth(last_day), F.lit(idle)).alias(measure)
+
+    return collect_sorted(by_month, [*keys, "month_start"], day, "days").select(
+        *keys,
+        "month_start",
+        F.date_add("month_start", first_item("days.slot") - 1).alias("first_found_date"),
+        *map(slots, measures),
+    )
 
 
 def day_array_step(

@@ -64,6 +64,29 @@ def assign_variants(rows: DataFrame, unit: str, experiment: Experiment) -> DataF
     )
 
 
+def sample_ratio(units: DataFrame, experiment: Experiment) -> DataFrame:
+    """Check that assigned units fill the cells as planned, with one row per `cell`.
+
+    `z_score` is the surplus in standard deviations. One far from 0 means that exposure or logging
+    differs between cells, and that comparing them would mislead.
+    """
+    total_weight = sum(cell.weight for cell in experiment.cells)
+
+    def check(place: int, cell: Cell) -> Column:
+        share = cell.weight / total_weight
+        found, expected = F.count_if(F.col("cell") == place), F.count("*") * share
+        return F.struct(
+            F.lit(place).alias("cell"),
+            F.lit(cell.variant).alias("variant"),
+            found.alias("num_units"),
+            expected.alias("expected_units"),
+            F.try_divide(found - expected, F.sqrt(expected * (1 - share))).alias("z_score"),
+        )
+
+    checks = F.array(*(check(place, cell) for place, cell in enumerate(experiment.cells)))
+    return units.agg(checks.alias("checks")).select(F.inline("checks"))
+
+
 def events_since_entry(
     events: DataFrame, unit: str, time: str, exposure: Column, details: Sequence[Column | str] = ()
 ) -> DataFrame:

@@ -1,137 +1,137 @@
-"""What users do later on the same day. Neither operator joins visits to visits."""
+"""What users do later on the same day. No operator here joins a user's visits to each other.
+
+A visit is a distinct `user_id`, `event_time` and `url`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import first_item, last_item
-from tallyhouse.functions.dates import elapsed_seconds
 from tallyhouse.functions.values import filled
-from tallyhouse.runtime import cut_lineage
+from tallyhouse.operators.ordered import running_totals
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import lookup_join, measured
+from tallyhouse.runtime import cut_lineage, shuffle_partitions
 
-USER_DAY = ["user_id", "event_date"]
-SECONDS_PER_SLICE = 300
+USER_DAY = ("user_id", "event_date")
+BLOCK = (*USER_DAY, "block")
 
 
 def funnel_conversion(events: DataFrame, target: str, min_visits: int = 100) -> DataFrame:
     """Per url, the share of visits that the user follows with `target` later that day.
 
-    A visit is a distinct user, time and url. It counts only if the user has some later visit
-    that day. Urls need more than `min_visits` counted visits and a conversion to be reported.
-
-    Two times per user and day decide everything: the last visit and the last visit to `target`.
-    They are handed to each five-minute slice of the day, which spreads a busy user over tasks.
+    A visit counts only if the user has some later visit that day. Urls need more than
+    `min_visits` counted visits and a conversion to be reported. Two times per user and day
+    decide everything: that of the last visit, and that of the last visit to `target`.
     """
     time = F.col("event_time")
-    hits = events.where(filled("user_id")).select(
-        *USER_DAY, (_second_of_day() / SECONDS_PER_SLICE).cast("int").alias("slice"), time, "url"
-    )
-    day = Window.partitionBy(*USER_DAY)
-    endings = (
-        hits.groupBy(*USER_DAY, "slice")
-        .agg(F.max(time).alias("visit"), F.max(F.when(F.col("url") == target, time)).alias("goal"))
-        .select(
-            *USER_DAY,
-            "slice",
-            F.max("visit").over(day).alias("last_visit"),
-            F.max("goal").over(day).alias("last_goal"),
-        )
+    hits = events.where(filled("user_id")).select(*USER_DAY, time, "url")
+    endings = hits.groupBy(*USER_DAY).agg(
+        F.max(time).alias("last_visit"),
+        F.max(F.when(F.col("url") == target, time)).alias("last_goal"),
     )
     return (
-        hits.distinct()
-        .join(endings, [*USER_DAY, "slice"])
+        lookup_join(hits, endings, USER_DAY)
         .where(time < F.col("last_visit"))
+        .select("user_id", time, "url", (time < F.col("last_goal")).alias("converts"))
+        .distinct()
         .groupBy("url")
         .agg(
             F.count("*").alias("num_visits"),
-            (F.count_if(time < F.col("last_goal")) / F.count("*")).alias("conversion_rate"),
+            (F.count_if("converts") / F.count("*")).alias("conversion_rate"),
         )
         .where((F.col("num_visits") > min_visits) & (F.col("conversion_rate") > 0))
     )
 
 
-def follow_pairs(events: DataFrame, block_size: int = 128) -> DataFrame:
-    """Count how often a visit to `url` has a strictly later visit to `later_url` that day.
+def step_funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """How many users' days got through each `step`: its url, strictly after the step before.
 
-    Gives `num_pairs` and the distinct `num_users` behind them. Pairs of visits are counted, never
-    listed. A user's day is cut into consecutive blocks of about `block_size` hits. Visits in
-    earlier blocks enter as one running count per url, and only times within a block are
-    compared, so no task and no array holds a busy user's whole day.
+    Gives `num_user_days` and their `pct_of_started`. Taking the earliest visit that fits never
+    rules out a later step, so each step needs only one time per user and day.
     """
-    hits = events.where(filled("user_id", "url")).select(
-        *USER_DAY, _second_of_day().alias("second"), "event_time", "url"
-    )
-    later_blocks = cut_lineage(_later_blocks(hits, block_size))
-    visits = (
-        hits.join(later_blocks, [*USER_DAY, "second"], "left")
-        .fillna(0, ["block", "last_block"])
-        .groupBy(*USER_DAY, "block", "last_block", "url")
-        .agg(F.sort_array(F.collect_set("event_time")).alias("times"))
-    )
-
-    same_url = Window.partitionBy(*USER_DAY, "url").orderBy("block")
-    until = F.coalesce(F.lead("block").over(same_url) - 1, "last_block")
-    in_own_block = F.col("seen_from") == F.col("block")
-    own_visits = F.when(in_own_block, F.size("times")).otherwise(0)
-    earlier = (
-        visits.withColumns({"so_far": F.sum(F.size("times")).over(same_url), "until": until})
-        .withColumn("seen_from", F.explode(F.sequence("block", "until")))
-        .select(
-            *USER_DAY,
-            F.col("seen_from").alias("block"),
-            "url",
-            (F.col("so_far") - own_visits).alias("before_block"),
-            F.when(in_own_block, F.col("times")).alias("times"),
+    time = F.col("event_time")
+    reached = []
+    for url in steps:
+        visits = events.where(filled("user_id") & (F.col("url") == url)).select(*USER_DAY, time)
+        if reached:
+            visits = lookup_join(visits, reached[-1], USER_DAY).where(time > F.col("reached_at"))
+        reached.append(cut_lineage(visits.groupBy(*USER_DAY).agg(F.min(time).alias("reached_at"))))
+
+    def report(step: int, url: str) -> Column:
+        got_here, started = F.count_if(F.col("step") == step), F.count_if(F.col("step") == 1)
+        return F.struct(
+            F.lit(step).alias("step"),
+            F.lit(url).alias("url"),
+            got_here.alias("num_user_days"),
+            F.try_divide(got_here, started).alias("pct_of_started"),
         )
-    )
-    later = visits.select(
-        *USER_DAY, "block", F.col("url").alias("later_url"), F.col("times").alias("later_times")
-    )
-    across_blocks = F.col("before_block") * F.size("later_times")
-    within_block = _ordered_pairs(F.col("times"), F.col("later_times"))
-    has_pair = (F.col("before_block") > 0) | (first_item("times") < last_item("later_times"))
+
+    passes = union_all([days.select(F.lit(n).alias("step")) for n, days in enumerate(reached, 1)])
+    reports = F.array(*(report(step, url) for step, url in enumerate(steps, 1)))
+    return passes.agg(reports.alias("reports")).select(F.inline("reports"))
+
+
+def follow_pairs(events: DataFrame, block_size: int = 64) -> DataFrame:
+    """Count how often a visit to `url` has a strictly later visit to `later_url` that day.
+
+    Gives `num_pairs` and the distinct `num_users` behind them. A user's day is cut into
+    consecutive blocks of about `block_size` visits, and most days are a single block. Times are
+    compared only within a block. Visits in earlier blocks enter as one running count per url, so
+    no task and no array holds a busy user's whole day.
+    """
+    hits = events.where(filled("user_id", "url")).select(*USER_DAY, "event_time", "url")
+    busy_days = measured(hits.groupBy(*USER_DAY).count().where(F.col("count") > block_size))
+    quiet = lookup_join(hits, busy_days, USER_DAY, "left_anti").withColumn("block", F.lit(0))
+    busy = _in_blocks(lookup_join(hits, busy_days, USER_DAY, "left_semi").distinct(), block_size)
     return (
-        earlier.join(later, [*USER_DAY, "block"])
-        .where(has_pair)
-        .select("url", "later_url", "user_id", (across_blocks + within_block).alias("pairs"))
+        _pairs_within_blocks(quiet.unionByName(busy))
+        .unionByName(_pairs_across_blocks(busy))
         .groupBy("url", "later_url")
         .agg(F.sum("pairs").alias("num_pairs"), F.count_distinct("user_id").alias("num_users"))
     )
 
 
-def _second_of_day() -> Column:
-    return elapsed_seconds(F.col("event_date").cast("timestamp_ntz"), "event_time").cast("int")
-
-
-def _later_blocks(hits: DataFrame, block_size: int) -> DataFrame:
-    """The `block` of each active second, and the `last_block`, of days with several blocks."""
-    day = Window.partitionBy(*USER_DAY)
-    in_order = day.orderBy("second")
-    before = F.sum("count").over(in_order) - F.col("count")
-    return (
-        hits.groupBy(*USER_DAY, "second")
-        .count()
-        .withColumn("full_blocks", (before / block_size).cast("bigint"))
-        .withColumn("opens", F.col("full_blocks") != F.lag("full_blocks").over(in_order))
-        .withColumn("block", F.count_if("opens").over(in_order).cast("int"))
-        .select(*USER_DAY, "second", "block", F.max("block").over(day).alias("last_block"))
-        .where(F.col("last_block") > 0)
+def _in_blocks(visits: DataFrame, block_size: int) -> DataFrame:
+    """Number each day's blocks backwards, so that the last is 0. Equal times share a block."""
+    backwards = F.col("event_date").cast("timestamp_ntz") - F.col("event_time")
+    placed = running_totals(
+        visits.withColumn("backwards", backwards), USER_DAY, ["backwards"], place=F.lit(1)
     )
+    return placed.select(*visits.columns, F.floor((F.col("place") - 1) / block_size).alias("block"))
 
 
-def _ordered_pairs(times: Column, later_times: Column) -> Column:
-    """How many ways there are to pick a time from one sorted array and a later from the other."""
-    interleaved = F.aggregate(
-        times,
-        F.lit(0).cast("bigint"),
-        lambda pairs, time: pairs + F.size(F.filter(later_times, lambda later: later > time)),
+def _pairs_within_blocks(hits: DataFrame) -> DataFrame:
+    blocks = (
+        hits.repartition(shuffle_partitions(hits.sparkSession), *BLOCK)
+        .groupBy(*BLOCK)
+        .agg(F.sort_array(F.collect_set(F.struct("event_time", "url"))).alias("visits"))
+        .select("user_id", "visits.event_time", "visits.url")
     )
-    return (
-        F.when(times.isNull(), 0)
-        .when(
-            last_item(times) < first_item(later_times),
-            F.size(times).cast("bigint") * F.size(later_times),
-        )
-        .otherwise(interleaved)
+    visits = blocks.select("*", F.posexplode("url").alias("at", "later_url"))
+    strictly_earlier = F.array_position("event_time", F.get("event_time", "at")) - 1
+    earlier_url = F.explode(F.slice("url", 1, strictly_earlier.cast("int")))
+    return visits.select("user_id", earlier_url.alias("url"), "later_url", F.lit(1).alias("pairs"))
+
+
+def _pairs_across_blocks(visits: DataFrame) -> DataFrame:
+    counts = visits.groupBy(*BLOCK, "url").count()
+    same_url = Window.partitionBy(*USER_DAY, "url").orderBy(F.desc("block"))
+    # A url's running count holds from the next block up to the next one that has the url again.
+    running = {
+        "so_far": F.sum("count").over(same_url),
+        "until": F.lead("block", default=0).over(same_url),
+    }
+    earlier = (
+        counts.withColumns(running)
+        .where(F.col("block") > 0)
+        .withColumn("block", F.explode(F.sequence("until", F.col("block") - 1)))
+        .select(*BLOCK, "url", "so_far")
+        .repartition(shuffle_partitions(visits.sparkSession), *BLOCK)
     )
+    later = counts.withColumnRenamed("url", "later_url")
+    pairs = (F.col("so_far") * F.col("count")).alias("pairs")
+    return earlier.join(later, list(BLOCK)).select("user_id", "url", "later_url", pairs)

@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from tallyhouse.functions.arrays import first_item, last_item
 from tallyhouse.functions.dates import days_through, week_start
@@ -71,6 +70,31 @@ def daily_growth(lists: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataF
     )
 
 
+def weekly_growth(lists: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+    """Users in each weekly state, for every date through `as_of`."""
+    per_day = (
+        _active_days(lists, by)
+        .groupBy(*by, "active_date")
+        .agg(
+            F.count_if(F.col("gap_before").isNull()).alias("new"),
+            _pauses("gap_before", 7).alias("arriving"),
+            _pauses("gap_after", 7).alias("lapsing"),
+            _pauses("gap_after", 8).alias("churning"),
+        )
+    )
+    age = F.col("age")
+    new, arriving = _sum_where(age == 0, "new"), _sum_where(age == 0, "arriving")
+    retained = _sum_where(age > 0, "arriving") - _sum_where(age > 7, "lapsing")
+    churned = _sum_where(age == 8, "churning")
+    return _on_every_later_date(per_day, as_of, by).agg(
+        new.alias("new_users"),
+        retained.alias("retained_users"),
+        (arriving - new).alias("resurrected_users"),
+        churned.alias("churned_users"),
+        (F.sum("new") - arriving - retained - churned).alias("stale_users"),
+    )
+
+
 def rolling_active_users(
     lists: DataFrame, as_of: date, windows: Mapping[str, int], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -79,16 +103,12 @@ def rolling_active_users(
     A user enters a window's count after a pause longer than the window, and leaves it a window's
     length after the visit that begins such a pause. The count is entries minus exits so far.
     """
-
-    def pauses(gap: str, days: int) -> Column:
-        return F.count_if(F.coalesce(F.col(gap) > days, F.lit(True)))
-
     per_day = (
         _active_days(lists, by)
         .groupBy(*by, "active_date")
         .agg(
-            *(pauses("gap_before", days).alias(f"enter_{name}") for name, days in windows.items()),
-            *(pauses("gap_after", days).alias(f"leave_{name}") for name, days in windows.items()),
+            *(_pauses("gap_before", days).alias(f"enter_{name}") for name, days in windows.items()),
+            *(_pauses("gap_after", days).alias(f"leave_{name}") for name, days in windows.items()),
         )
     )
     levels = (
@@ -144,7 +164,8 @@ def retention_curve(lists: DataFrame, as_of: date, by: Sequence[str] = ()) -> Da
 
 
 def _active_days(lists: DataFrame, by: Sequence[str]) -> DataFrame:
-    days = lists.select(*by, "dates_active", F.posexplode("dates_active").alias("at", "active_date"))
+    each_date = F.posexplode("dates_active").alias("at", "active_date")
+    days = lists.select(*by, "dates_active", each_date)
     return days.select(
         *by,
         "active_date",
@@ -163,5 +184,10 @@ def _on_every_later_date(per_day: DataFrame, as_of: date, by: Sequence[str]) ->
     return ages.groupBy(*by, F.date_add("active_date", "age").alias("date"))
 
 
+def _pauses(gap: str, days: int) -> Column:
+    """Count the active days whose neighbour on one side is more than `days` away, or absent."""
+    return F.count_if(F.coalesce(F.col(gap) > days, F.lit(True)))
+
+
 def _sum_where(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))

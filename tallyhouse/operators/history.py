@@ -112,7 +112,9 @@ def scd2_step(
         now,
         F.when(unchanged, "extended").when(old.isNull(), "new").otherwise("changed"),
     )
-    outcomes = F.array(F.when(old.isNotNull() & ~unchanged, ended), F.when(new.isNotNull(), ongoing))
+    outcomes = F.array(
+        F.when(old.isNotNull() & ~unchanged, ended), F.when(new.isNotNull(), ongoing)
+    )
     merged = (
         open_runs.join(states, list(keys), "full")
         .select(*keys, F.explode(outcomes).alias("_run"))

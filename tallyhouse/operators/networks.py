@@ -1,28 +1,42 @@
 """Algorithms on graphs in which two members are linked by belonging to the same group.
 
-The input has one row per `group` and `member`, both filled. The links are never built: values
-travel from members to their groups and back, so a group of n members costs n rows, not n squared.
+The input has one row per group and `member`, with no nulls. All its other columns together name
+the group. The links are never built: values travel from members to their groups and back, so a
+group of n members costs n rows, not n squared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import new_entities
 from tallyhouse.operators.property_graph import member_pairs
-from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import HotKeys, lookup_join
+from tallyhouse.operators.rows import collect_sorted, union_all
+from tallyhouse.operators.skew import HotKeys, lookup_join, measured
 from tallyhouse.runtime import cached, cut_lineage, shuffle_partitions
 
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_CHECKPOINT = 4
 LEVELS_PER_CHECKPOINT = 32
 
 
+class _Leaders(NamedTuple):
+    """The `leader` that each `vertex` merges into, and a bound on how many vertices there are."""
+
+    mapping: DataFrame
+    max_rows: int
+
+    def relabel(self, rows: DataFrame, column: str) -> DataFrame:
+        labels = self.mapping.select(F.col("vertex").alias(column), F.col("leader").alias("_label"))
+        joined = lookup_join(rows, labels, [column], "left", self.max_rows)
+        return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each member's `component_id`, the smallest member it is chained to, and `component_size`.
 
@@ -31,22 +45,21 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     vertices, so even a long chain takes a logarithmic number of ever cheaper passes (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
-    links = _both_ways(lookup_join(memberships, hubs, ["group"]), "member", "hub")
-    with ExitStack() as held:
-        passes = []
-        for seed in count():
-            links = cut_lineage(links)
-            leaders = held.enter_context(cached(_lowest_neighbours(links, seed)))
-            if not leaders.count():
-                break
-            passes.append(leaders)
-            links = _both_ways(_relabel(_relabel(links, "vertex", leaders), "other", leaders))
-        roots = leaders
-        for leaders in reversed(passes):
-            roots = _relabel(leaders, "leader", roots)
-        members = memberships.select("member", F.col("member").alias("root")).distinct()
-        labelled = cut_lineage(_relabel(members, "root", roots))
+    group = memberships.drop("member").columns
+    hubs = memberships.groupBy(*group).agg(F.min("member").alias("hub"))
+    links = cut_lineage(_both_ways(lookup_join(memberships, hubs, group), "member", "hub"))
+    passes = []
+    while size := links.count():
+        leaders = _Leaders(_lowest_neighbours(links, seed=len(passes)), size)
+        links = cut_lineage(_both_ways(leaders.relabel(leaders.relabel(links, "vertex"), "other")))
+        passes.append(leaders)
+
+    # Folding the passes from the last one back joins the small tables first.
+    while len(passes) > 1:
+        later, earlier = passes.pop(), passes.pop()
+        passes.append(earlier._replace(mapping=later.relabel(earlier.mapping, "leader")))
+    members = memberships.select("member", F.col("member").alias("root")).distinct()
+    labelled = cut_lineage(passes[0].relabel(members, "root") if passes else members)
     components = labelled.groupBy("root").agg(
         F.min("member").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -59,102 +72,110 @@ def hops_to_nearest(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     `sources` has one row per source `member`. The search goes breadth-first until nothing new is
     reached. Links go both ways, so only the last two levels can be met again.
     """
+    group = memberships.drop("member").columns
+    nearest = F.min("nearest").alias("nearest")
     frontier = cut_lineage(sources.select("member", F.col("member").alias("nearest")))
     behind = frontier.limit(0)
     levels = []
-    with _joinable(memberships, "member") as groups_of, _joinable(memberships, "group") as members_of:
+    with (
+        _joinable(memberships, ["member"]) as groups_of,
+        _joinable(memberships, group) as members_of,
+    ):
         for hops in count():
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
+            levels.append(frontier.select("member", F.lit(hops).alias("hops"), "nearest"))
             if frontier.isEmpty():
-                return union_all(levels)
+                break
             if len(levels) == LEVELS_PER_CHECKPOINT:
                 levels = [cut_lineage(union_all(levels).repartition("member"))]
-            nearest = F.min("nearest").alias("nearest")
-            groups = groups_of(frontier).groupBy("group").agg(nearest)
+            groups = groups_of(frontier).groupBy(*group).agg(nearest)
             reached = members_of(groups).groupBy("member").agg(nearest)
             unseen = new_entities(reached, frontier.unionByName(behind), ["member"])
             behind, frontier = frontier, cut_lineage(unseen)
+    return union_all(levels)
 
 
 def page_rank(memberships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked member's `score`, where a link weighs the number of groups that two share.
 
-    Scores start at 1 and always sum to the number of linked members. In each iteration a member
-    pays an equal share into each of its groups' pools and then draws those pools in full. A
-    private pool with a negative weight takes back what it paid in itself.
+    The input names its groups in one `group` column of the members' type. Scores start at 1 and
+    always sum to the number of linked members. In each iteration a member pays an equal share
+    into a pool for each of its groups, and then draws those pools in full. A private pool with
+    a negative draw takes back what it paid in itself.
     """
     sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("others"))
     shared = lookup_join(memberships, sizes.where(F.col("others") > 0), ["group"])
-    members = shared.groupBy("member").agg(
-        F.sum("others").alias("link_weight"), F.count("*").alias("groups")
+    members = cut_lineage(
+        shared.groupBy("member").agg(F.sum("others").alias("links"), F.count("*").alias("groups"))
     )
-    public = lookup_join(shared, members, ["member"]).withColumn("draw", F.lit(1))
-    private = members.withColumns({"owner": F.col("member"), "draw": -F.col("groups")})
-    pools = cut_lineage(
-        public.unionByName(private, allowMissingColumns=True).select(
-            F.struct("group", "owner").alias("pool"), "member", "link_weight", "draw"
-        )
-    )
-    scores = pools.where(F.col("draw") < 0).select("member", F.lit(1.0).alias("score"))
+
+    def pools(rows: DataFrame, pool: str, draw: Column) -> DataFrame:
+        names = (F.col(pool).alias("pool"), (draw < 0).alias("is_private"))
+        return rows.select(*names, "member", "links", draw.alias("draw"))
+
+    public = pools(lookup_join(shared, members, ["member"]), "group", F.lit(1))
+    stakes = cut_lineage(public.unionByName(pools(members, "member", -F.col("groups"))))
+    paid = F.sum(F.col("score") / F.col("links")).alias("paid")
+    score = (1 - damping + damping * F.sum(F.col("paid") * F.col("draw"))).alias("score")
+    scores = members.select("member", F.lit(1.0).alias("score"))
     with (
-        _joinable(pools.drop("draw"), "member") as pay_in,
-        _joinable(pools.drop("link_weight"), "pool") as draw_from,
+        _joinable(stakes.drop("draw"), ["member"]) as pay_in,
+        _joinable(stakes.drop("links"), ["pool", "is_private"]) as draw_from,
     ):
-        paid = F.sum(F.col("score") / F.col("link_weight")).alias("paid")
-        score = (1 - damping + damping * F.sum(F.col("paid") * F.col("draw"))).alias("score")
         for iteration in range(1, iterations + 1):
-            scores = draw_from(pay_in(scores).groupBy("pool").agg(paid)).groupBy("member").agg(score)
+            filled_pools = pay_in(scores).groupBy("pool", "is_private").agg(paid)
+            scores = draw_from(filled_pools).groupBy("member").agg(score)
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = cut_lineage(scores)
     return scores
 
 
 def neighbour_counts(memberships: DataFrame, crowd_size: int = 256) -> DataFrame:
-    """Each member's exact `num_neighbours`: the distinct others it shares any group with.
+    """Each linked member's exact `num_neighbours`: the others it shares any `group` with.
 
     Ordinary groups hand their roster, of at most `crowd_size`, to their members. Larger groups
     are never listed. Members of exactly the same crowds form a class, and the people met in
     crowds are counted from the sizes of the classes that overlap.
     """
-    crowds = memberships.groupBy("group").count().where(F.col("count") > crowd_size)
-    sized = lookup_join(memberships, crowds, ["group"], "left")
-    class_of = cut_lineage(
-        sized.where(F.col("count").isNotNull())
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list("group")).alias("crowds"))
-    )
-    in_crowds = lookup_join(class_of, _crowd_reach(class_of), ["crowds"])
-
-    ordinary = lookup_join(sized.where(F.col("count").isNull()), class_of, ["member"], "left")
-    roster = F.sort_array(F.collect_list(F.struct("member", "crowds"))).alias("roster")
-    rosters = ordinary.groupBy("group").agg(roster).select("roster").distinct()
+    crowds = measured(memberships.groupBy("group").count().where(F.col("count") > crowd_size))
+    crowded = lookup_join(memberships, crowds, ["group"], "left_semi")
+    class_of = measured(collect_sorted(crowded, ["member"], "group", "crowds"))
+    ordinary = lookup_join(memberships, crowds, ["group"], "left_anti")
+    classed = lookup_join(ordinary, class_of, ["member"], "left")
+    rosters = collect_sorted(classed, ["group"], F.struct("member", "crowds"), "roster")
     met_in_a_crowd = F.coalesce(F.arrays_overlap("one.crowds", "other.crowds"), F.lit(False))
-    elsewhere = (
-        rosters.withColumn("one", F.explode("roster"))
+    met = (
+        rosters.select("roster")
+        .distinct()
+        .withColumn("one", F.explode("roster"))
         .withColumn("other", F.explode("roster"))
         .where((F.col("one.member") != F.col("other.member")) & ~met_in_a_crowd)
         .groupBy(F.col("one.member").alias("member"))
-        .agg(F.count_distinct("other.member").alias("met"))
+        .agg(F.count_distinct("other.member").alias("num_neighbours"))
     )
-    met = in_crowds.select("member", "met").unionByName(elsewhere)
-    return met.groupBy("member").agg(F.sum("met").alias("num_neighbours"))
+    if class_of.isEmpty():
+        return met
+    in_crowds = lookup_join(class_of, _crowd_reach(class_of), ["crowds"]).drop("crowds")
+    total = F.sum("num_neighbours").alias("num_neighbours")
+    return met.unionByName(in_crowds).groupBy("member").agg(total)
 
 
 def _crowd_reach(class_of: DataFrame) -> DataFrame:
-    """For each set of `crowds`, how many others one of its members has `met` in them."""
+    """For each set of `crowds`, how many others one of its members meets in them."""
     classes = class_of.groupBy("crowds").agg(F.count("*").alias("size"))
     overlaps = member_pairs(classes.withColumn("group", F.explode("crowds")), "group", "crowds")
     sides = F.array(F.struct("left.crowds", "right.size"), F.struct("right.crowds", "left.size"))
     reached = overlaps.select("left", "right").distinct().select(F.inline(sides))
-    return reached.unionByName(classes).groupBy("crowds").agg((F.sum("size") - 1).alias("met"))
+    others = (F.sum("size") - 1).alias("num_neighbours")
+    return reached.unionByName(classes).groupBy("crowds").agg(others)
 
 
 @contextmanager
-def _joinable(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition `rows` by `key` once, hot keys split, for many joins with one row per key."""
-    hot = HotKeys.find(rows, [key])
+def _joinable(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition `rows` once, hot keys split, for many joins with tables of one row per key."""
+    hot = HotKeys.find(rows, keys)
     placed = hot.spread(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.join_columns)
     with cached(placed.sortWithinPartitions(*hot.join_columns)) as held:
+        # Spark plans around the partitioning of a cached table only once it is filled.
         held.count()
         yield lambda values: held.join(hot.replicate(values).hint("merge"), hot.join_columns)
 
@@ -168,14 +189,7 @@ def _both_ways(links: DataFrame, one: str = "vertex", other: str = "other") -> D
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def rank(vertex: str) -> Column:
-        return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("rank"), F.col(vertex).alias("id"))
-
-    lowest = F.min(F.least(rank("vertex"), rank("other")))
-    return links.groupBy("vertex").agg(lowest["id"].alias("leader"))
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    renamed = leaders.select(F.col("vertex").alias(column), F.col("leader").alias("_label"))
-    joined = lookup_join(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    own_rank, other_rank = F.xxhash64("vertex", F.lit(seed)), F.xxhash64("other", F.lit(seed))
+    is_lowest = own_rank < F.min(other_rank)
+    leader = F.when(is_lowest, F.col("vertex")).otherwise(F.min_by("other", other_rank))
+    return links.groupBy("vertex").agg(leader.alias("leader"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import all_of
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import lookup_join, measured
 from tallyhouse.runtime import cut_lineage
 
 
@@ -98,13 +98,15 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Spark's own `median` gathers all distinct values of a group in one task. This finds the
     middle ranks among running counts of the distinct values.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    ranked = running_totals(counts, keys, [value], _through=F.col("_n"))
-    sizes = ranked.groupBy(*keys).agg(F.sum("_n").alias("_size"))
+    # As a struct, a key with nulls still finds its group's size in the join.
+    present = rows.where(F.col(value).isNotNull()).select(F.struct(*keys).alias("_group"), value)
+    counts = present.groupBy("_group", value).agg(F.count("*").alias("_n"))
+    ranked = running_totals(counts, ["_group"], [value], _through=F.col("_n"))
+    sizes = measured(ranked.groupBy("_group").agg(F.sum("_n").alias("_size")))
     through, size = F.col("_through"), F.col("_size")
     in_the_middle = (2 * through >= size) & (2 * (through - F.col("_n")) <= size)
-    middle = lookup_join(ranked, sizes, keys).where(in_the_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    middle = lookup_join(ranked, sizes, ["_group"]).where(in_the_middle)
+    return middle.groupBy("_group").agg(F.avg(value).alias("median")).select("_group.*", "median")
 
 
 def _scan(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import filled
 from tallyhouse.operators.rows import dedupe_by_key
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import lookup_join, measured
 from tallyhouse.runtime import shuffle_partitions
 
 VERTEX_KEY = ("identifier", "type")
@@ -72,7 +72,7 @@ def member_pairs(rows: DataFrame, group: str, member: str, tile_size: int = 256)
     separate tasks, so its size decides neither a task's memory nor its share of the work.
     """
     tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("_tiles")
-    large = rows.groupBy(group).agg(tiles).where(F.col("_tiles") > 1)
+    large = measured(rows.groupBy(group).agg(tiles).where(F.col("_tiles") > 1))
     placed = lookup_join(rows, large, [group], "left").fillna(1, ["_tiles"])
     own_tile = F.pmod(F.xxhash64(member), F.col("_tiles")).cast("int")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
@@ -82,12 +82,13 @@ def member_pairs(rows: DataFrame, group: str, member: str, tile_size: int = 256)
     def side(name: str, row: Column, column: Column) -> DataFrame:
         # A fixed partition count keeps a small input from being merged into a few tasks
         # before the join multiplies it.
-        members = placed.select(group, row.alias("_row"), column.alias("_column"), details.alias(name))
+        position = (row.alias("_row"), column.alias("_column"))
+        members = placed.select(group, *position, details.alias(name))
         return members.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
     right = side("right", every_tile, own_tile).hint("merge")
     pairs = side("left", own_tile, every_tile).join(right, tile)
-    return pairs.where(F.col("left")[member] > F.col("right")[member]).select(group, "left", "right")
+    return pairs.where(F.col("left")[member] > F.col("right")[member]).drop("_row", "_column")
 
 
 def cooccurrence_edges(

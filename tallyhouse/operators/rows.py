@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ONE_DAY, midnight
 from tallyhouse.functions.values import as_column
+from tallyhouse.operators.ordered import running_totals
 
 
 def dated(events: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -47,6 +48,24 @@ def dedupe_by_key(
     return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
 
 
+def collect_sorted(
+    rows: DataFrame, keys: Sequence[str], item: Column | str, name: str
+) -> DataFrame:
+    """One row per key, with its items in an ascending array. The caller bounds the groups' size.
+
+    Gathering lists before the shuffle would not shrink them, so the rows are moved first.
+    """
+    groups = rows.repartition(*keys).groupBy(*keys)
+    return groups.agg(F.sort_array(F.collect_list(item)).alias(name))
+
+
+def paged_lists(rows: DataFrame, keys: Sequence[str], item: str, name: str, size: int) -> DataFrame:
+    """Like `collect_sorted` for groups of any size: one row per `page` of `size` distinct items."""
+    placed = running_totals(rows, keys, [item], _place=F.lit(1))
+    pages = placed.withColumn("page", F.ceil(F.col("_place") / size).cast("int"))
+    return collect_sorted(pages, [*keys, "page"], item, name)
+
+
 def union_all(
     frames: Sequence[DataFrame] | Mapping[str, DataFrame], label: str = "source"
 ) -> DataFrame:
@@ -66,7 +85,7 @@ def top_k(rows: DataFrame, per: Sequence[str], order: Sequence[Column], k: int =
 
 
 def split_copies(rows: DataFrame, copies: str, most: int = 4096) -> DataFrame:
-    """Split rows that each stand for `copies` equal rows into rows that stand for at most `most`."""
+    """Split rows that stand for `copies` equal rows, so that none stands for more than `most`."""
     count = F.col(copies)
     starts = F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(most).cast("bigint"))
     pieces = rows.where(count > 0).withColumn("_start", F.explode(starts))

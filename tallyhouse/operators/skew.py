@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.runtime import cached, cut_lineage, shuffle_partitions
+
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 # A key outside the heaviest 512 holds under 0.2% of the rows, and is joined without splitting.
 MAX_HOT_KEYS = 512
@@ -25,9 +27,21 @@ def row_salt(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the session's `autoBroadcastJoinThreshold`."""
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute a lookup once, so that joins know its real size and need not guess it."""
+    with cached(rows) as held:
+        held.count()
+        return cut_lineage(held.select("*"))
+
+
+def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the size is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    The size is the one that Spark plans with, unless the caller knows a bound on the rows.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if max_rows is not None:
+        return max_rows * rows._jdf.schema().defaultSize() <= limit
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
@@ -69,23 +83,27 @@ class HotKeys:
         return lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
 
     def _parts(self) -> Column:
+        key_hash = _key_hash(self.keys)
         entries = ", ".join(f"{key}L, {parts}" for key, parts in self.parts_by_hash.items())
-        return F.coalesce(
-            F.try_element_at(F.expr(f"map({entries})"), _key_hash(self.keys)), F.lit(1)
-        )
+        parts = F.try_element_at(F.expr(f"map({entries})"), key_hash)
+        return F.when(key_hash.isin(*self.parts_by_hash), parts).otherwise(1)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join facts to a table with few rows per key, as an `inner`, `left` or `left_semi` join.
+    """Join facts to a table with few rows per key, in one of the `LOOKUP_JOINS`.
 
-    A lookup that passes the size check is broadcast and the facts stay where they are. A larger
+    A lookup that passes `fits_broadcast` is broadcast and the facts stay where they are. A larger
     one is joined through a shuffle in which the facts' hot keys are split.
     """
-    if how not in ("inner", "left", "left_semi"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(lookup):
+    if how not in LOOKUP_JOINS:
+        raise ValueError(f"a lookup join must be one of {LOOKUP_JOINS}, not {how!r}")
+    if fits_broadcast(lookup, max_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys.find(facts, keys)
     return hot.spread(facts).join(hot.replicate(lookup), hot.join_columns, how).drop("_part")

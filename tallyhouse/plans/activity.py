@@ -148,7 +148,8 @@ def user_browser_date_map(spark: SparkSession, data_dir: str, day: date = RUN_DA
     """Give each user one map from browser to the dates on which they used it."""
     model = USER_DEVICES_CUMULATED
     lists = model.snapshot(Inputs(spark, data_dir), day)
-    return datelist_map(lists, ["user_id"], "browser_type", model.dates).withColumn("date", F.lit(day))
+    maps = datelist_map(lists, ["user_id"], "browser_type", model.dates)
+    return maps.withColumn("date", F.lit(day))
 
 
 USER_BROWSER_DATE_MAP_SQL = f"""

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import actors
 from tallyhouse.plans.defaults import LATEST_FILM_YEAR, workspace
-from tallyhouse.runtime import run_together
 
 ACTOR_RUNS_CTES = f"""
 counted AS (SELECT * FROM actor_films WHERE film_year BETWEEN 1970 AND {LATEST_FILM_YEAR}),
@@ -56,6 +54,24 @@ WHERE current_year = {LATEST_FILM_YEAR}
 """
 
 
+def actors_last_class_load(
+    spark: SparkSession, data_dir: str, year: int = LATEST_FILM_YEAR
+) -> DataFrame:
+    """Load the actor dimension so that idle actors keep the class of their last active year."""
+    inputs, warehouse = workspace(spark, data_dir)
+    actors.seed_actors(inputs, warehouse, year - 1, keep_class=True)
+    return actors.load_actors(inputs, warehouse, year, keep_class=True).drop("films")
+
+
+ACTORS_LAST_CLASS_LOAD_SQL = f"""
+WITH {ACTOR_RUNS_CTES}
+SELECT last(actor ORDER BY current_year) AS actor, actorid,
+       last(quality_class ORDER BY current_year) FILTER (is_active) AS quality_class,
+       last(is_active ORDER BY current_year) AS is_active, max(current_year) AS current_year
+FROM states GROUP BY actorid
+"""
+
+
 def actors_scd_backfill(
     spark: SparkSession, data_dir: str, year: int = LATEST_FILM_YEAR
 ) -> DataFrame:
@@ -71,12 +87,9 @@ def actors_scd_incremental(
 ) -> DataFrame:
     """Build the history up to the year before, merge `year` and say what became of each run."""
     inputs, warehouse = workspace(spark, data_dir)
-    seeds = [
-        partial(actors.backfill_actors_history, inputs, warehouse, year - 1),
-        partial(actors.seed_actors, inputs, warehouse, year),
-    ]
-    run_together(spark, seeds)
-    return actors.merge_actors_history(warehouse, year).drop("actor")
+    actors.backfill_actors_history(inputs, warehouse, year - 1)
+    snapshot = actors.year_states(inputs, year).where(F.col("film_year") == year)
+    return actors.merge_actor_states(warehouse, snapshot, year).drop("actor")
 
 
 ACTORS_SCD_INCREMENTAL_SQL = f"""

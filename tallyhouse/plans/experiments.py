@@ -73,6 +73,23 @@ WHERE url = '/tasks' AND event_time IS NOT NULL GROUP BY ALL
 """
 
 
+def experiment_sample_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that exposed users fill the experiment's cells evenly, before trusting its results."""
+    return experiments.exposure_balance(Inputs(spark, data_dir))
+
+
+EXPERIMENT_SAMPLE_RATIO_SQL = f"""
+WITH {OUTCOMES_CTES},
+exposed AS (SELECT cell, user_id FROM entries JOIN ({EXPERIMENT_ASSIGNMENT_SQL}) USING (user_id)),
+cells AS (
+    SELECT cell, count(user_id) AS num_units, sum(count(user_id)) OVER () / 4 AS expected_units
+    FROM (SELECT unnest([0, 1, 2, 3]) AS cell) LEFT JOIN exposed USING (cell) GROUP BY cell)
+SELECT cell, if(cell < 2, 'control', 'test') AS variant, num_units, expected_units,
+       (num_units - expected_units) / nullif(sqrt(expected_units * 0.75), 0) AS z_score
+FROM cells
+"""
+
+
 def experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's users, conversion, and a leading and a lagging metric."""
     return experiments.variant_metrics(Inputs(spark, data_dir))
@@ -133,6 +150,19 @@ FROM states GROUP BY 1, 2
 """
 
 
+def experiment_retention(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """The retention curve of each variant."""
+    return experiments.variant_retention(user_lists(spark, data_dir, day), day)
+
+
+EXPERIMENT_RETENTION_SQL = f"""
+WITH {GROWTH_STATES_CTES}
+SELECT {BUTTON_VARIANT} AS variant, (date - first_active_date)::INT AS days_since_first_active,
+       avg(active::INT) AS pct_active, count(*) AS num_users
+FROM observed GROUP BY 1, 2
+"""
+
+
 def leading_metric_regression(
     spark: SparkSession, data_dir: str, day: date = RUN_DATE
 ) -> DataFrame:

@@ -38,7 +38,7 @@ SCORING_ROLLUPS_SQL = f"""
 WITH {MERGED_GAMES_CTE},
 lines AS (
     SELECT * FROM (
-        SELECT game_id, team_id, player_id, max(coalesce(if(isnan(pts), NULL, pts), 0))::DOUBLE AS pts
+        SELECT game_id, team_id, player_id, max(if(NOT isnan(pts), pts, 0))::DOUBLE AS pts
         FROM game_details
         WHERE game_id IS NOT NULL AND team_id IS NOT NULL AND player_id IS NOT NULL GROUP BY ALL)
     LEFT JOIN merged USING (game_id)),
@@ -84,7 +84,8 @@ def player_scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_SCORING_STREAKS_SQL = f"""
 WITH {MERGED_GAMES_CTE},
 played AS (
-    SELECT player_id, game_id, played_on, coalesce(max(if(isnan(pts), NULL, pts)) > 10, false) AS scored
+    SELECT player_id, game_id, played_on,
+           count(*) FILTER (pts > 10 AND NOT isnan(pts)) > 0 AS scored
     FROM game_details JOIN merged USING (game_id)
     WHERE player_id IS NOT NULL AND played_on IS NOT NULL GROUP BY ALL),
 islands AS (

@@ -47,6 +47,23 @@ ORDER BY pts DESC, start_position DESC, team_id DESC, team_abbreviation DESC
 """
 
 
+def player_scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the `plays_in` edges, then read each player's scoring record out of the graph."""
+    inputs, warehouse = workspace(spark, data_dir)
+    graph.load_player_game_edges(inputs, warehouse)
+    return graph.player_scoring_records(warehouse)
+
+
+PLAYER_SCORING_RECORDS_SQL = """
+SELECT player_id, count(*) AS num_games, count(points) AS games_played, max(points) AS best_pts,
+       avg(points) AS avg_pts
+FROM (SELECT player_id, max(pts) FILTER (isfinite(pts))::VARCHAR::DOUBLE AS points
+      FROM game_details WHERE player_id IS NOT NULL AND game_id IS NOT NULL
+      GROUP BY player_id, game_id)
+GROUP BY player_id
+"""
+
+
 def player_pair_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store teammate and opponent edges between all players who met in a game."""
     return graph.load_player_pair_edges(*workspace(spark, data_dir))
@@ -55,7 +72,8 @@ def player_pair_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_PAIR_EDGES_LOAD_SQL = """
 WITH lines AS (
     SELECT DISTINCT ON (game_id, player_id)
-           game_id, player_id, if(isnan(pts), NULL, pts)::DOUBLE AS points, team_abbreviation AS side
+           game_id, player_id, if(isnan(pts), NULL, pts)::DOUBLE AS points,
+           team_abbreviation AS side
     FROM game_details ORDER BY points DESC, side DESC)
 SELECT one.player_id AS left_player_id, other.player_id AS right_player_id,
        if(one.side = other.side, 'shares_team', 'plays_against') AS edge_type,

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import ONE_DAY
 from tallyhouse.jobs import engagement
 from tallyhouse.jobs.activity import GROWTH_ACCOUNTING, backfill_growth
-from tallyhouse.operators import growth
 from tallyhouse.operators.return_model import HORIZON_DAYS
 from tallyhouse.plans.activity import RUN_DAY, USER_DAYS_CTES, seed_and_load, user_lists
 from tallyhouse.plans.defaults import RUN_DATE, workspace
@@ -52,9 +51,25 @@ def growth_accounting_backfill(
 GROWTH_ACCOUNTING_BACKFILL_SQL = f"WITH {GROWTH_STATES_CTES} FROM states"
 
 
+def weekly_growth_report(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Count the users in each weekly lifecycle state, for every day."""
+    return engagement.weekly_growth_report(user_lists(spark, data_dir, day), day)
+
+
+WEEKLY_GROWTH_REPORT_SQL = f"""
+WITH {GROWTH_STATES_CTES}
+SELECT date, count(*) FILTER (weekly_active_state = 'New') AS new_users,
+       count(*) FILTER (weekly_active_state = 'Retained') AS retained_users,
+       count(*) FILTER (weekly_active_state = 'Resurrected') AS resurrected_users,
+       count(*) FILTER (weekly_active_state = 'Churned') AS churned_users,
+       count(*) FILTER (weekly_active_state = 'Stale') AS stale_users
+FROM states GROUP BY date
+"""
+
+
 def retention_curve(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The share of users who are active a given number of days after they first appeared."""
-    return growth.retention_curve(user_lists(spark, data_dir, day), day)
+    return engagement.daily_retention(user_lists(spark, data_dir, day), day)
 
 
 RETENTION_CURVE_SQL = f"""

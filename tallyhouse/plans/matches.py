@@ -37,7 +37,7 @@ JOIN maps_medals medals ON medals.medal_id = match_medals.medal_id
 
 
 def match_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the match tables in buckets, then rank players, playlists and maps by combined facts."""
+    """Store the match tables in buckets, then rank players, playlists and maps from them."""
     return matches.run_leaderboards(*workspace(spark, data_dir))
 
 

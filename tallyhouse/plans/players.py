@@ -17,7 +17,8 @@ PLAYER_STATES_CTES = f"""
 counted AS (SELECT * FROM player_seasons WHERE season BETWEEN 1996 AND {LATEST_SEASON}),
 lines AS (
     SELECT * FROM (
-        SELECT player_name, season, if(isnan(pts), NULL, pts) AS pts, if(isnan(ast), NULL, ast) AS ast,
+        SELECT player_name, season,
+               if(isnan(pts), NULL, pts) AS pts, if(isnan(ast), NULL, ast) AS ast,
                if(isnan(reb), NULL, reb) AS reb, weight
         FROM counted)
     QUALIFY row_number() OVER (
@@ -165,7 +166,7 @@ def player_state_changes(
     """Label each season of each player as entering, continuing, retiring or returning."""
     states = players.season_states(Inputs(spark, data_dir), season)
     labelled = state_transitions(states, ["player_name"], "season")
-    return labelled.select("player_name", "season", "is_active", labelled.state.alias("player_state"))
+    return labelled.drop("scoring_class").withColumnRenamed("state", "player_state")
 
 
 PLAYER_STATE_CHANGES_SQL = f"""

@@ -7,10 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import devices, traffic
-from tallyhouse.jobs.activity import site_hits
 from tallyhouse.jobs.experiments import SIGNUP_DONE
-from tallyhouse.operators.datelists import daily_activity
-from tallyhouse.operators.funnels import follow_pairs, funnel_conversion
 from tallyhouse.plans.defaults import RUN_DATE, workspace
 from tallyhouse.sources.inputs import Inputs
 
@@ -26,7 +23,7 @@ pairs AS (
 
 def daily_page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and exact distinct visitors per host, page and day."""
-    return daily_activity(site_hits(Inputs(spark, data_dir)), ["host", "url"], visitor="user_id")
+    return traffic.page_activity(Inputs(spark, data_dir))
 
 
 DAILY_PAGE_ACTIVITY_SQL = """
@@ -38,7 +35,7 @@ FROM web_events WHERE host IS NOT NULL AND url IS NOT NULL AND event_time IS NOT
 
 def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, the share of visits that a completed sign-up follows on the same day."""
-    return funnel_conversion(site_hits(Inputs(spark, data_dir)), SIGNUP_DONE)
+    return traffic.signup_conversion(Inputs(spark, data_dir))
 
 
 SIGNUP_FUNNEL_SQL = f"""
@@ -51,9 +48,32 @@ FROM counted GROUP BY url HAVING num_visits > 100 AND bool_or(converted)
 """
 
 
+def signup_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many get from the home page to the sign-up form and on to a sign-up within a day."""
+    return traffic.signup_steps(Inputs(spark, data_dir))
+
+
+SIGNUP_STEP_FUNNEL_SQL = """
+WITH visits AS (
+    SELECT DISTINCT user_id, event_time::DATE AS day, event_time, url FROM web_events
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+journeys AS (
+    SELECT 1 + sign(count(form.url)) + sign(count(done.url)) AS depth
+    FROM visits home
+    LEFT JOIN visits form ON form.url = '/signup' AND form.user_id = home.user_id
+          AND form.day = home.day AND form.event_time > home.event_time
+    LEFT JOIN visits done ON done.url = '/api/v1/user' AND done.user_id = form.user_id
+          AND done.day = form.day AND done.event_time > form.event_time
+    WHERE home.url = '/' GROUP BY home.user_id, home.day)
+SELECT step, url, (SELECT count(*) FROM journeys WHERE depth >= step) AS num_user_days,
+       (SELECT avg((depth >= step)::INT) FROM journeys) AS pct_of_started
+FROM (VALUES (1, '/'), (2, '/signup'), (3, '/api/v1/user')) steps(step, url)
+"""
+
+
 def page_follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages lead to which, over all later visits of the same user and day."""
-    return follow_pairs(site_hits(Inputs(spark, data_dir)))
+    return traffic.page_follows(Inputs(spark, data_dir))
 
 
 PAGE_FOLLOW_PAIRS_SQL = f"""
@@ -170,3 +190,17 @@ USERS_PER_DEVICE_SQL = """
 SELECT device_id, device_type, list(DISTINCT user_id ORDER BY user_id) AS users
 FROM devices JOIN web_events USING (device_id) WHERE user_id IS NOT NULL GROUP BY ALL
 """
+
+
+def users_per_device_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users seen on each known device, in pages that stay small however many there are."""
+    inputs = Inputs(spark, data_dir)
+    summary = devices.user_device_summary(inputs)
+    return devices.users_per_device(summary, inputs.read("devices"), page_size=100)
+
+
+USERS_PER_DEVICE_PAGED_SQL = f"""
+SELECT device_id, device_type, page::INT AS page, users[100 * page - 99:100 * page] AS users
+FROM (SELECT *, unnest(generate_series(1, (len(users) + 99) // 100)) AS page
+      FROM ({USERS_PER_DEVICE_SQL}))
+"""

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.values import named
 from tallyhouse.sources.schemas import parse_schema
 
 DIALECT = {
@@ -23,30 +23,29 @@ DIALECT = {
 }
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names as written. Spark's reader renames those that differ only by case."""
+    first_line = _reader(spark).option("header", False).csv(path).first()
+    return [name or "" for name in first_line or ()]
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, infer: bool = False
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header.
 
-    Columns named in `schema` take the declared type, wherever they stand in the header; a value
+    Columns named in `schema` take the declared type, wherever they stand in the header; a row
     that does not fit fails the job. All other columns are text, or with `infer` take the type
     that an extra pass over the files finds for them.
     """
-
-    def reader(**options: object):
-        # Spark reads every value equal to `nullValue` as null, quoted or not. A marker that no
-        # file contains leaves only the unquoted empty field to mean null.
-        return spark.read.options(
-            **DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex, **options
-        )
-
-    text = reader().csv(path)
-    found = reader(inferSchema=True).csv(path).schema if infer else text.schema
-    types = {field.name: field.dataType for field in found}
-    declared = {field.name: field.dataType for field in parse_schema(schema)} if schema else {}
-    if missing := [name for name in declared if name not in types]:
+    found = _reader(spark).csv(path, inferSchema=infer)
+    if not schema:
+        return found
+    declared = {field.name: field for field in parse_schema(schema)}
+    if missing := [name for name in declared if name not in found.columns]:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
-    return text.select(*(named(name).cast(kind) for name, kind in (types | declared).items()))
+    fields = [declared.get(field.name, field) for field in found.schema]
+    return _reader(spark).csv(path, StructType(fields), mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -56,3 +55,10 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).csv(path)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Spark reads every value equal to `nullValue` as null, quoted or not. A marker that no file
+    # contains leaves only the unquoted empty field to mean null.
+    marker = uuid.uuid4().hex
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=marker)

@@ -90,8 +90,6 @@ def compare_layouts(copies: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Overwrite one subfolder of `folder` per arrangement of a table, and report their sizes."""
     spark = next(iter(copies.values())).sparkSession
     paths = {name: f"{folder}/{name}" for name in copies}
-    run_together(
-        spark,
-        [partial(write_parquet, rows, paths[name], mode="overwrite") for name, rows in copies.items()],
-    )
+    write = partial(write_parquet, mode="overwrite")
+    run_together(spark, [partial(write, rows, paths[name]) for name, rows in copies.items()])
     return layout_report(spark, paths)

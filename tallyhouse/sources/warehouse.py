@@ -110,6 +110,11 @@ class Warehouse:
         chosen = all_of(F.col(name) == F.lit(value) for name, value in partition.items())
         return self.spark.table(self.name(table)).where(chosen).select(*table.fields.names)
 
+    def sql(self, query: str, **sources: Table | DataFrame) -> DataFrame:
+        """Run Spark SQL in which `{name}` stands for the table or frame given under that name."""
+        frames = {n: self.read(s) if isinstance(s, Table) else s for n, s in sources.items()}
+        return self.spark.sql(query, **frames)
+
     def partitions(self, table: Table) -> list[dict[str, PartitionValue | None]]:
         """The stored partitions, from the catalog alone."""
         self.create(table)
@@ -181,6 +186,8 @@ class Warehouse:
 
     def read_touched(self, table: Table, updates: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `updates` fall into."""
+        if not self.partitions(table):
+            return table.empty(self.spark)
         touched = updates.select(*table.partition_by).distinct().collect()
         values = [
             F.struct(*(F.lit(row[name]).alias(name) for name in table.partition_by))

@@ -55,8 +55,8 @@ def upsert_host_days(warehouse: Warehouse, totals: DataFrame) -> None:
     """Write whole-day totals per host into their slots, rewriting only the months they touch."""
     table, arrays = LIVE_HOST_ACTIVITY, ["hit_array", "unique_visitors"]
     days = totals.withColumnRenamed("num_hits", "hit_array")
-    months = month_arrays(days, ["host"], arrays, idle=None).withColumnRenamed("month_start", "month")
-    with cached(months) as updates:
+    months = month_arrays(days, ["host"], arrays, idle=None)
+    with cached(months.withColumnRenamed("month_start", "month")) as updates:
         stored = warehouse.read_touched(table, updates)
         warehouse.replace_partitions(table, overlay_arrays(stored, updates, table.key, arrays))
 

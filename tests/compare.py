@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,7 +26,7 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as sorted tuples. Maps become dicts, and instants become UTC times without a zone."""
+    """The rows as sorted tuples, with maps as dicts and instants as UTC times without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [map(_plain, column.to_pylist(maps_as_pydicts="strict")) for column in table.columns]
     return sorted(zip(*columns), key=_sort_key)
@@ -33,7 +35,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_rows(result: DataFrame | pa.Table, expected: DataFrame | Iterable[tuple]) -> None:
     """Require the same rows, each as often, with floats equal to nine digits."""
     actual = rows_of(result)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else sorted(expected, key=_sort_key)
+    is_frame = isinstance(expected, DataFrame)
+    wanted = rows_of(expected) if is_frame else sorted(expected, key=_sort_key)
     different = [(got, want) for got, want in zip(actual, wanted) if not _same(got, want)]
     assert not different[:1], f"{len(different)} of {len(wanted)} rows differ: {different[0]}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
@@ -52,6 +55,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     return expected.num_rows
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -60,7 +70,8 @@ def _plain(value: object) -> object:
 
 def _sort_key(row: tuple) -> tuple:
     """Order by the exact columns first, so that a float's last digits cannot reorder rows."""
-    exact = [sorted(v.items()) if isinstance(v, dict) else v for v in row if not isinstance(v, float)]
+    values = (sorted(value.items()) if isinstance(value, dict) else value for value in row)
+    exact = [value for value in values if not isinstance(value, float)]
     return repr(exact), [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
