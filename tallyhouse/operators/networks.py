@@ -40,17 +40,17 @@ class _Leaders(NamedTuple):
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each member's `component_id`, the smallest member it is chained to, and `component_size`.
 
-    Every vertex merges into its neighbour of lowest pseudo-random rank, and the merged graph is
-    treated the same way until no link is left. Each pass removes a constant share of the
-    vertices, so even a long chain takes a logarithmic number of ever cheaper passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Vertices get pseudo-random ranks and merge into a low-ranking vertex nearby, and the merged
+    graph is treated the same way until no link is left. Each pass removes a large share of the
+    vertices, so even a long chain takes a logarithmic number of ever cheaper passes. This follows
+    Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     group = memberships.drop("member").columns
     hubs = memberships.groupBy(*group).agg(F.min("member").alias("hub"))
     links = cut_lineage(_both_ways(lookup_join(memberships, hubs, group), "member", "hub"))
     passes = []
     while size := links.count():
-        leaders = _Leaders(_lowest_neighbours(links, seed=len(passes)), size)
+        leaders = _choose_leaders(links, size, seed=len(passes))
         links = cut_lineage(_both_ways(leaders.relabel(leaders.relabel(links, "vertex"), "other")))
         passes.append(leaders)
 
@@ -188,8 +188,16 @@ def _both_ways(links: DataFrame, one: str = "vertex", other: str = "other") -> D
     return proper.select(F.inline(F.array(link(one, other), link(other, one)))).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, size: int, seed: int) -> _Leaders:
+    """Each vertex asks its lowest neighbour for the lowest vertex that it knows, itself included.
+
+    Looking two steps ahead lets a hub and all its spokes merge in a single pass.
+    """
     own_rank, other_rank = F.xxhash64("vertex", F.lit(seed)), F.xxhash64("other", F.lit(seed))
-    is_lowest = own_rank < F.min(other_rank)
-    leader = F.when(is_lowest, F.col("vertex")).otherwise(F.min_by("other", other_rank))
-    return links.groupBy("vertex").agg(leader.alias("leader"))
+    neighbour = F.min_by("other", other_rank)
+    lowest = F.when(own_rank < F.min(other_rank), F.col("vertex")).otherwise(neighbour)
+    choices = links.groupBy("vertex").agg(neighbour.alias("asked"), lowest.alias("leader"))
+    asking = choices.select("vertex", F.col("asked").alias("leader"))
+    # A checkpoint inherits Spark's size estimate. Left unmeasured, that would be raised to a
+    # power in every pass, until planning stalls on the arithmetic.
+    return _Leaders(measured(_Leaders(choices, size).relabel(asking, "leader")), size)

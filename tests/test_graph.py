@@ -102,9 +102,9 @@ def test_page_rank_equals_brute_force(frame, memberships):
 
 
 def test_a_long_chain_is_one_component(frame):
-    members = Random(2).sample(range(10, 310), 300)
+    members = Random(2).sample(range(10, 100_010), 100_000)
     rows = frame(MEMBERSHIPS, [*chain(members), (-1, 5)])
-    expected = [(5, 5, 1), *((member, 10, 300) for member in members)]
+    expected = [(5, 5, 1), *((member, 10, len(members)) for member in members)]
     assert_rows(networks.connected_components(rows), expected)
 
 

@@ -64,7 +64,7 @@ def test_leaderboards_are_cut_before_their_last_shuffle(spark, awkward_dir):
 def test_a_global_running_maximum_gathers_only_one_row_per_slice(spark, awkward_dir):
     plan = plan_of(streams.stream_lateness_audit(spark, awkward_dir))
     gathered = re.findall(r"Input \[\d+\]: (.*)\nArguments: SinglePartition", plan)
-    assert [re.sub(r"#\d+", "", columns) for columns in gathered] == ["[_slice, front]"]
+    assert [re.sub(r"#\d+", "", columns) for columns in gathered] == ["[_into, _slice, front]"]
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
