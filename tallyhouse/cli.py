@@ -43,6 +43,9 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "rebuild-players-scd": players.rebuild_players_scd,
     "seed-players-history": players.seed_players_history,
     "merge-players-history": players.merge_players_history,
+    "seasons-played": players.seasons_played,
+    "points-ratio": players.points_ratio,
+    "player-states": players.state_changes,
     "seed-actors": actors.seed_actors,
     "load-actors": actors.load_actors,
     "backfill-actors-history": actors.backfill_actors_history,
@@ -53,8 +56,12 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "reconcile": catch_up.reconcile,
     "load-users": activity.USERS_CUMULATED.load,
     "load-user-bitmaps": activity.load_user_bitmaps,
+    "activity-flags": activity.activity_flags,
+    "user-calendar": activity.user_calendar,
     "seed-user-devices": activity.USER_DEVICES_CUMULATED.seed,
     "load-user-devices": activity.USER_DEVICES_CUMULATED.load,
+    "browser-weeks": activity.browser_week_bitmaps,
+    "browser-dates": activity.browser_date_maps,
     "seed-hosts": activity.HOSTS_CUMULATED.seed,
     "load-hosts": activity.HOSTS_CUMULATED.load,
     "load-growth": activity.GROWTH_ACCOUNTING.load,
@@ -65,6 +72,8 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "load-monthly-hits": metrics.load_monthly_hits,
     "backfill-monthly-hits": metrics.backfill_monthly_hits,
     "roll-up-monthly-hits": metrics.roll_up_monthly_hits,
+    "audit-monthly-hits": metrics.audit_monthly_hits,
+    "metric-totals": metrics.daily_metric_totals,
     "retention": engagement.daily_retention,
     "cohort-retention": engagement.weekly_cohort_retention,
     "weekly-growth": engagement.weekly_growth_report,
@@ -80,6 +89,8 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "store-host-sketches": traffic.store_host_sketches,
     "host-visitors": traffic.host_visitor_estimates,
     "stage-user-devices": devices.stage_user_devices,
+    "devices-per-user": devices.devices_per_user,
+    "users-per-device": devices.users_per_device,
     "assign-variants": experiments.user_assignments,
     "task-exposures": experiments.task_exposures,
     "exposure-balance": experiments.exposure_balance,
@@ -129,6 +140,15 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "stream-signups": upserts.start_signup_tracking,
 }
 
+# A job parameter of one of these names gets a stored snapshot: its table, and the name and type
+# of the option that picks the period.
+SNAPSHOT_PARAMETERS = {
+    "lists": (activity.USERS_CUMULATED.table, "day", "date"),
+    "browser_lists": (activity.USER_DEVICES_CUMULATED.table, "day", "date"),
+    "summary": (devices.USER_DEVICE_STAGING, "day", "date"),
+    "careers": (players.PLAYERS, "season", "int"),
+}
+
 # How a job parameter of each type is read from the command line.
 OPTION_TYPES = {
     "int": {"type": int},
@@ -168,19 +188,22 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., object]) -> None:
     signature = inspect.signature(job)
     takes = signature.parameters
+    periods = dict(SNAPSHOT_PARAMETERS[name][1:] for name in takes if name in SNAPSHOT_PARAMETERS)
     if "inputs" in takes:
         parser.add_argument("--input", required=True, help="the folder of the raw tables")
         parser.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
-    if "warehouse" in takes or "lists" in takes:
+    if "warehouse" in takes or periods:
         parser.add_argument("--warehouse", required=True, help="the folder of the stored tables")
         parser.add_argument("--namespace", default="tallyhouse")
     if "config" in takes:
         parser.add_argument("--config", required=True, help="a TOML file naming source and sink")
     if signature.return_annotation == "DataFrame":
         parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    for name, kind in periods.items():
+        parser.add_argument(f"--{name}", required=True, **OPTION_TYPES[kind])
     for name, parameter in takes.items():
         reading = OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
-        if reading is not None:
+        if reading is not None and name not in periods:
             required = parameter.default is parameter.empty
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, required=required, default=argparse.SUPPRESS, **reading)
@@ -195,9 +218,9 @@ def _arguments(
         given["inputs"] = Inputs(spark, options["input"], options["format"])
     if "warehouse" in options:
         given["warehouse"] = Warehouse(spark, options["warehouse"], options["namespace"])
-    if "lists" in takes:
-        users = activity.USERS_CUMULATED.table
-        given["lists"] = read_snapshot(given["warehouse"], users, options["day"])
+    for name, (table, period, _) in SNAPSHOT_PARAMETERS.items():
+        if name in takes:
+            given[name] = read_snapshot(given["warehouse"], table, options[period])
     if "config" in options:
         given["config"], given["locate"] = load_settings(spark, options["config"])
         if "locate" in takes and given["locate"] is None:

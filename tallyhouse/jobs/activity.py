@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.bitmaps import datelist_bitmap
+from tallyhouse.functions.bitmaps import datelist_bitmap, week_bitmap
 from tallyhouse.functions.values import filled
 from tallyhouse.jobs.snapshots import (
     previous_snapshot,
@@ -17,7 +17,13 @@ from tallyhouse.jobs.snapshots import (
     read_snapshot,
     stored_periods,
 )
-from tallyhouse.operators.datelists import date_lists, datelist_step
+from tallyhouse.operators.datelists import (
+    activity_calendar,
+    bitmap_activity,
+    date_lists,
+    datelist_map,
+    datelist_step,
+)
 from tallyhouse.operators.growth import growth_backfill, growth_states
 from tallyhouse.operators.rows import dated
 from tallyhouse.operators.skew import lookup_join
@@ -142,8 +148,34 @@ def load_user_bitmaps(warehouse: Warehouse, day: date) -> DataFrame:
     return publish_snapshot(warehouse, USER_DATELIST_INT, packed, day)
 
 
+def activity_flags(lists: DataFrame, day: date) -> DataFrame:
+    """Each user's activity in the month, the week and the week before that, up to yesterday."""
+    bitmaps = lists.withColumn("datelist_int", datelist_bitmap("dates_active", F.lit(day)))
+    return bitmap_activity(bitmaps, ["user_id"], "datelist_int")
+
+
+def user_calendar(lists: DataFrame, day: date, days: int = 32) -> DataFrame:
+    """One row per user and recent date, saying whether they were active on it."""
+    return activity_calendar(lists, ["user_id"], day, days)
+
+
+def browser_week_bitmaps(browser_lists: DataFrame, day: date) -> DataFrame:
+    """Each user and browser's last seven days as bits, `day` being the lowest, and their count."""
+    model = USER_DEVICES_CUMULATED
+    bitmap = week_bitmap(model.dates, F.lit(day)).alias("datelist_int")
+    weeks = browser_lists.select(*model.keys, bitmap)
+    return weeks.withColumn("days_active_last_week", F.bit_count("datelist_int"))
+
+
+def browser_date_maps(browser_lists: DataFrame, day: date) -> DataFrame:
+    """One map per user, from each browser to the dates on which they used it."""
+    maps = datelist_map(browser_lists, ["user_id"], "browser_type", USER_DEVICES_CUMULATED.dates)
+    return maps.withColumn("date", F.lit(day))
+
+
 def backfill_growth(inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
     """Replace the growth table with the snapshots of all days through `day`."""
     table = GROWTH_ACCOUNTING.table
-    warehouse.overwrite(table, growth_backfill(GROWTH_ACCOUNTING.snapshot(inputs, day), day))
+    snapshots = growth_backfill(GROWTH_ACCOUNTING.snapshot(inputs, day), day)
+    warehouse.overwrite(table, table.gather(snapshots))
     return warehouse.read(table)

@@ -108,7 +108,7 @@ def backfill_actors_history(
     """Replace the history table with every actor's runs of class and activity through `year`."""
     states = year_states(inputs, year, keep_class)
     runs = scd2_backfill(states, CAREERS.keys, "film_year", TRACKED, carry=["actor"])
-    warehouse.overwrite(ACTORS_HISTORY, runs.withColumnsRenamed(RUN_BOUNDS))
+    warehouse.overwrite(ACTORS_HISTORY, ACTORS_HISTORY.gather(runs.withColumnsRenamed(RUN_BOUNDS)))
     return warehouse.read(ACTORS_HISTORY)
 
 

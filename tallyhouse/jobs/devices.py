@@ -51,9 +51,7 @@ def devices_per_user(summary: DataFrame) -> DataFrame:
     )
 
 
-def users_per_device(
-    summary: DataFrame, devices: DataFrame, page_size: int | None = None
-) -> DataFrame:
+def users_per_device(summary: DataFrame, inputs: Inputs, page_size: int | None = None) -> DataFrame:
     """The users of each listed device, once per type that the device is listed with.
 
     One row holds all users of a device. Where a device may have many millions, give a
@@ -64,5 +62,5 @@ def users_per_device(
         users = paged_lists(pairs, ["device_id"], "user_id", "users", page_size)
     else:
         users = collect_sorted(pairs, ["device_id"], "user_id", "users")
-    kinds = devices.select("device_id", "device_type").distinct()
+    kinds = inputs.read("devices").select("device_id", "device_type").distinct()
     return lookup_join(users, kinds, ["device_id"]).select(*kinds.columns, *users.columns[1:])

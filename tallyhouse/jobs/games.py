@@ -68,6 +68,7 @@ def scoring_rollups(inputs: Inputs) -> DataFrame:
         )
     )
     score = F.coalesce(F.col("wins").cast("double"), "total_points")
+    # One row for each of the three levels, whatever the size of the input.
     best_per_level = totals.groupBy(level).agg(F.max(score).alias("best"))
     ranked = totals.join(F.broadcast(best_per_level), "aggregation_level")
     return ranked.select(*totals.columns, (score == F.col("best")).alias("is_leader"))

@@ -19,6 +19,8 @@ from tallyhouse.jobs.snapshots import (
 )
 from tallyhouse.operators.datelists import daily_activity
 from tallyhouse.operators.day_arrays import (
+    arrays_to_daily,
+    audit_array_lengths,
     day_array_step,
     month_arrays,
     month_to_date_snapshots,
@@ -184,6 +186,18 @@ def roll_up_monthly_hits(warehouse: Warehouse, day: date, since: date | None = N
     return warehouse.read(MONTHLY_SITE_HITS_ROLLUP)
 
 
+def audit_monthly_hits(warehouse: Warehouse) -> DataFrame:
+    """Count the stored hit arrays by length, to reveal days that were skipped or loaded twice."""
+    snapshots = warehouse.read(MONTHLY_USER_SITE_HITS)
+    return audit_array_lengths(snapshots, "hit_array", "date_partition")
+
+
+def daily_metric_totals(warehouse: Warehouse) -> DataFrame:
+    """Sum the users' stored metric arrays slot by slot, into one daily series per metric."""
+    stored = warehouse.read(USER_SITE_HITS.table)
+    return arrays_to_daily(stored, ["metric_name"], "month_start", "metric_array")
+
+
 def _user_days(inputs: Inputs, first: date | None, last: date) -> DataFrame:
     daily = daily_activity(site_hits(inputs, first, last), ["user_id"])
     return daily.withColumnRenamed("num_hits", "hit_array")
@@ -195,7 +209,7 @@ def _user_months(inputs: Inputs, day: date) -> DataFrame:
 
 def _store_hit_snapshots(warehouse: Warehouse, snapshots: DataFrame, day: date) -> DataFrame:
     table = MONTHLY_USER_SITE_HITS
-    warehouse.replace_partitions(table, snapshots)
+    warehouse.replace_partitions(table, table.gather(snapshots))
     if day not in stored_periods(warehouse, table):
         publish_snapshot(warehouse, table, table.empty(warehouse.spark), day)
     return warehouse.read(table)

@@ -13,9 +13,11 @@ from tallyhouse.operators.cumulative import (
     cumulate_backfill,
     cumulate_step,
     cumulate_through,
+    latest_to_first_ratio,
     period_spine,
+    unnest_history,
 )
-from tallyhouse.operators.history import scd2_backfill, scd2_step
+from tallyhouse.operators.history import scd2_backfill, scd2_step, state_transitions
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -96,7 +98,7 @@ def load_players(inputs: Inputs, warehouse: Warehouse, season: int) -> DataFrame
 def backfill_players(inputs: Inputs, warehouse: Warehouse, season: int) -> DataFrame:
     """Replace the players table with the snapshots of all seasons through `season`."""
     snapshots = cumulate_backfill(season_rows(inputs), CAREERS, season)
-    warehouse.overwrite(PLAYERS, _with_standing(snapshots, F.col("season")))
+    warehouse.overwrite(PLAYERS, PLAYERS.gather(_with_standing(snapshots, F.col("season"))))
     return warehouse.read(PLAYERS)
 
 
@@ -124,6 +126,23 @@ def merge_players_history(warehouse: Warehouse, season: int) -> DataFrame:
     return _publish_history(warehouse, runs, season)
 
 
+def seasons_played(careers: DataFrame) -> DataFrame:
+    """Turn a snapshot's season arrays back into one row per season played."""
+    return unnest_history(careers, CAREERS.keys, "seasons", position="season_number")
+
+
+def points_ratio(careers: DataFrame) -> DataFrame:
+    """Compare each player's most recent scoring in a snapshot with that of their first season."""
+    return latest_to_first_ratio(careers, CAREERS.keys, "seasons", "pts")
+
+
+def state_changes(inputs: Inputs, season: int) -> DataFrame:
+    """Label each player's seasons through `season` as entering, going on, retiring or returning."""
+    states = season_states(inputs, season).select("player_name", "season", "is_active")
+    labelled = state_transitions(states, CAREERS.keys, "season")
+    return labelled.withColumnRenamed("state", "player_state")
+
+
 def _by_player_and_season(inputs: Inputs) -> GroupedData:
     seasons = inputs.read("player_seasons").where(F.col("season") >= FIRST_SEASON)
     return seasons.groupBy("player_name", "season")

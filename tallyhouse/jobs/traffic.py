@@ -18,7 +18,6 @@ from tallyhouse.operators.sketches import daily_visitor_sketches, estimate_visit
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.trends import rolling_sums, share_of_total, totals_to_date
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.layout import cluster_rows
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # Referrer substrings and their channels. The first that fits wins, and "t.co" also fits any
@@ -130,7 +129,7 @@ def store_host_sketches(
 ) -> None:
     """Store one visitor sketch per host and day through `day`, from `since` or from the start."""
     sketches = daily_visitor_sketches(site_hits(inputs, since, day), ["host"], "user_id")
-    warehouse.replace_partitions(HOST_VISITOR_SKETCHES, cluster_rows(sketches, ["event_date"]))
+    warehouse.replace_partitions(HOST_VISITOR_SKETCHES, HOST_VISITOR_SKETCHES.gather(sketches))
 
 
 def host_visitor_estimates(warehouse: Warehouse) -> DataFrame:

@@ -17,8 +17,8 @@ from tallyhouse.operators.ordered import running_totals
 def dated(events: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The events with an `event_time` from `first` through `last`, with their `event_date`.
 
-    The bounds are put on the raw timestamp, where the file scan can use them. If the input
-    already has an `event_date`, as one partitioned by day does, other days are not opened.
+    If the input already has an `event_date`, as one partitioned by day does, other days are not
+    opened. Otherwise the bounds go on the raw timestamp, so that they are pushed to the source.
     """
     time = F.col("event_time")
     has_date = "event_date" in events.columns

@@ -5,18 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.bitmaps import datelist_bitmap, week_bitmap
 from tallyhouse.functions.dates import ONE_DAY
-from tallyhouse.jobs.activity import (
-    HOSTS_CUMULATED,
-    USER_DEVICES_CUMULATED,
-    USERS_CUMULATED,
-    load_user_bitmaps,
-)
+from tallyhouse.jobs import activity
+from tallyhouse.jobs.activity import HOSTS_CUMULATED, USER_DEVICES_CUMULATED, USERS_CUMULATED
 from tallyhouse.jobs.catch_up import DailyModel
-from tallyhouse.operators.datelists import activity_calendar, bitmap_activity, datelist_map
 from tallyhouse.plans.defaults import RUN_DATE, workspace
 from tallyhouse.sources.inputs import Inputs
 
@@ -95,7 +88,7 @@ def user_datelist_int_load(spark: SparkSession, data_dir: str, day: date = RUN_D
     """Store the users' date lists, then pack and store each one as a 32-bit number."""
     inputs, warehouse = workspace(spark, data_dir)
     USERS_CUMULATED.seed(inputs, warehouse, day)
-    return load_user_bitmaps(warehouse, day)
+    return activity.load_user_bitmaps(warehouse, day)
 
 
 USER_DATELIST_INT_LOAD_SQL = f"""
@@ -108,9 +101,7 @@ FROM (SELECT user_id, {RUN_DAY} - day AS age FROM user_days) GROUP BY user_id
 
 def user_activity_flags(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Read monthly, weekly and previous-week activity off each user's bitmap."""
-    bitmap = datelist_bitmap("dates_active", F.lit(day))
-    bitmaps = user_lists(spark, data_dir, day).withColumn("datelist_int", bitmap)
-    return bitmap_activity(bitmaps, ["user_id"], "datelist_int")
+    return activity.activity_flags(user_lists(spark, data_dir, day), day)
 
 
 USER_ACTIVITY_FLAGS_SQL = f"""
@@ -130,10 +121,8 @@ FROM aged
 
 def user_device_week_bitmap(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Turn each user and browser's date list into a seven-day bitmap and a count of days."""
-    model = USER_DEVICES_CUMULATED
-    bitmap = week_bitmap(model.dates, F.lit(day)).alias("datelist_int")
-    weeks = model.snapshot(Inputs(spark, data_dir), day).select(*model.keys, bitmap)
-    return weeks.withColumn("days_active_last_week", F.bit_count("datelist_int"))
+    lists = USER_DEVICES_CUMULATED.snapshot(Inputs(spark, data_dir), day)
+    return activity.browser_week_bitmaps(lists, day)
 
 
 USER_DEVICE_WEEK_BITMAP_SQL = f"""
@@ -146,10 +135,8 @@ FROM (SELECT *, {RUN_DAY} - unnest(days) AS age FROM browser_lists) GROUP BY ALL
 
 def user_browser_date_map(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Give each user one map from browser to the dates on which they used it."""
-    model = USER_DEVICES_CUMULATED
-    lists = model.snapshot(Inputs(spark, data_dir), day)
-    maps = datelist_map(lists, ["user_id"], "browser_type", model.dates)
-    return maps.withColumn("date", F.lit(day))
+    lists = USER_DEVICES_CUMULATED.snapshot(Inputs(spark, data_dir), day)
+    return activity.browser_date_maps(lists, day)
 
 
 USER_BROWSER_DATE_MAP_SQL = f"""
@@ -162,7 +149,7 @@ FROM browser_lists GROUP BY user_id
 
 def user_activity_calendar(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Expand each user's date list into a dense calendar of the last 32 days."""
-    return activity_calendar(user_lists(spark, data_dir, day), ["user_id"], day)
+    return activity.user_calendar(user_lists(spark, data_dir, day), day)
 
 
 USER_ACTIVITY_CALENDAR_SQL = f"""

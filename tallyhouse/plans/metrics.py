@@ -11,7 +11,6 @@ from tallyhouse.functions.dates import ONE_DAY
 from tallyhouse.jobs import metrics
 from tallyhouse.jobs.catch_up import DAILY_MODELS, catch_up, reconcile, seed_daily_models
 from tallyhouse.jobs.snapshots import stored_periods
-from tallyhouse.operators.day_arrays import arrays_to_daily
 from tallyhouse.plans.activity import RUN_DAY, USER_DAYS_CTES, seed_and_load
 from tallyhouse.plans.defaults import RUN_DATE, workspace
 
@@ -81,8 +80,9 @@ FROM user_slots GROUP BY user_id, month_start
 
 def array_metrics_to_daily(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """Store the users' monthly metric arrays, then sum them back into a daily series."""
-    stored = metrics.USER_SITE_HITS.seed(*workspace(spark, data_dir), day)
-    return arrays_to_daily(stored, ["metric_name"], "month_start", "metric_array")
+    inputs, warehouse = workspace(spark, data_dir)
+    metrics.USER_SITE_HITS.seed(inputs, warehouse, day)
+    return metrics.daily_metric_totals(warehouse)
 
 
 ARRAY_METRICS_TO_DAILY_SQL = f"""

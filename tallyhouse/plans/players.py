@@ -7,8 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import players
-from tallyhouse.operators.cumulative import latest_to_first_ratio, unnest_history
-from tallyhouse.operators.history import state_transitions
 from tallyhouse.plans.defaults import LATEST_SEASON, workspace
 from tallyhouse.runtime import run_together
 from tallyhouse.sources.inputs import Inputs
@@ -130,8 +128,7 @@ def player_history_unnest(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Turn the snapshot's season arrays back into one row per season played."""
-    snapshot = players.players_snapshot(Inputs(spark, data_dir), season)
-    return unnest_history(snapshot, ["player_name"], "seasons", position="season_number")
+    return players.seasons_played(players.players_snapshot(Inputs(spark, data_dir), season))
 
 
 PLAYER_HISTORY_UNNEST_SQL = f"""
@@ -147,8 +144,7 @@ def player_points_ratio(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Compare each player's most recent scoring with that of their first season."""
-    snapshot = players.players_snapshot(Inputs(spark, data_dir), season)
-    return latest_to_first_ratio(snapshot, ["player_name"], "seasons", "pts")
+    return players.points_ratio(players.players_snapshot(Inputs(spark, data_dir), season))
 
 
 PLAYER_POINTS_RATIO_SQL = f"""
@@ -164,9 +160,7 @@ def player_state_changes(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Label each season of each player as entering, continuing, retiring or returning."""
-    states = players.season_states(Inputs(spark, data_dir), season)
-    labelled = state_transitions(states, ["player_name"], "season")
-    return labelled.drop("scoring_class").withColumnRenamed("state", "player_state")
+    return players.state_changes(Inputs(spark, data_dir), season)
 
 
 PLAYER_STATE_CHANGES_SQL = f"""

@@ -183,7 +183,7 @@ FROM ({USER_DEVICE_STAGING_SQL}) GROUP BY ALL
 def users_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users seen on each known device."""
     inputs = Inputs(spark, data_dir)
-    return devices.users_per_device(devices.user_device_summary(inputs), inputs.read("devices"))
+    return devices.users_per_device(devices.user_device_summary(inputs), inputs)
 
 
 USERS_PER_DEVICE_SQL = """
@@ -195,8 +195,7 @@ FROM devices JOIN web_events USING (device_id) WHERE user_id IS NOT NULL GROUP B
 def users_per_device_paged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users seen on each known device, in pages that stay small however many there are."""
     inputs = Inputs(spark, data_dir)
-    summary = devices.user_device_summary(inputs)
-    return devices.users_per_device(summary, inputs.read("devices"), page_size=100)
+    return devices.users_per_device(devices.user_device_summary(inputs), inputs, page_size=100)
 
 
 USERS_PER_DEVICE_PAGED_SQL = f"""

@@ -87,9 +87,14 @@ def layout_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def compare_layouts(copies: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Overwrite one subfolder of `folder` per arrangement of a table, and report their sizes."""
+    """Overwrite one subfolder of `folder` per arrangement of a table, and report their sizes.
+
+    The report is kept beside them, in `layout_report`.
+    """
     spark = next(iter(copies.values())).sparkSession
     paths = {name: f"{folder}/{name}" for name in copies}
     write = partial(write_parquet, mode="overwrite")
     run_together(spark, [partial(write, rows, paths[name]) for name, rows in copies.items()])
-    return layout_report(spark, paths)
+    report, report_path = layout_report(spark, paths), f"{folder}/layout_report"
+    write(report, report_path)
+    return spark.read.schema(report.schema).parquet(report_path)

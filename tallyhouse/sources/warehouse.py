@@ -48,6 +48,13 @@ class Table:
         """Pick the declared columns by name, in declared order and with declared types."""
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.fields))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together before a write that spans many partitions.
+
+        Otherwise every task writes a small file into each. Spark splits those that are too large.
+        """
+        return self.conform(rows).hint("rebalance", *self.partition_by)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without any rows."""
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.fields)

@@ -14,6 +14,11 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Warehouse
 from tests.tables import arrow_table, write_awkward_tables, write_tables
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -76,5 +81,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Plan as for big tables: nothing is broadcast and no small partitions are merged."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)

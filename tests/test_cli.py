@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from tallyhouse.cli import COMMANDS, build_parser, main
-from tallyhouse.plans.streams import STREAM_SESSIONS_SQL
+from tallyhouse.plans.streams import SESSION_STATS_BY_HOST_SQL, STREAM_SESSIONS_SQL
 from tallyhouse.streaming.config import load_settings
 from tallyhouse.streaming.jobs import SESSIONS
 from tallyhouse.streaming.runner import Mode
@@ -37,6 +37,23 @@ def test_commands_build_on_each_other(spark, raw, warehouse, tmp_path):
     )
 
 
+def test_device_reports_read_the_staged_run_date(spark, raw, warehouse, tmp_path):
+    target = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace]
+    for day, device_id in (("2023-01-01", 5), ("2023-01-02", 6), ("2023-01-02", 7)):
+        inputs = raw(web_events=[hit(1, day, device_id=device_id)])
+        main(["stage-user-devices", "--input", inputs.folder, *target, "--day", day], spark)
+    for day, device_id in (("2023-01-01", 5), ("2023-01-02", 7)):
+        main(["devices-per-user", *target, "--day", day, "--output", str(tmp_path / day)], spark)
+        assert_rows(spark.read.parquet(str(tmp_path / day)), [(1, 1, 1, [device_id])])
+
+
+def test_session_stats_can_be_limited_to_hosts(spark, awkward_dir, tmp_path):
+    report = str(tmp_path / "report")
+    main(["session-stats", "--input", awkward_dir, "--hosts", "a", "", "--output", report], spark)
+    sql = f"FROM ({SESSION_STATS_BY_HOST_SQL}) WHERE host IN ('a', '')"
+    assert assert_matches_sql(spark.read.parquet(report), sql, awkward_dir) == 2
+
+
 def test_a_stream_runs_from_its_configuration(spark, awkward_dir, tmp_path):
     path = tmp_path / "stream.toml"
     path.write_text(

@@ -1,36 +1,58 @@
-"""Every ready-made run that SQL can state gives the rows and types of its SQL."""
+"""Every ready-made run that SQL can state gives the rows and types of its SQL.
+
+Each is checked on the sample tables as they are, and on the awkward tables as if they were large.
+"""
 
 from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse import plans
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 
-def stated_runs() -> list:
-    """Each run that has a constant named after it, such as `RETENTION_CURVE_SQL`."""
+def stated_runs() -> dict:
+    """Each run that has a constant named after it, such as `RETENTION_CURVE_SQL`, with that SQL."""
     modules = (
         vars(importlib.import_module(found.name))
         for found in pkgutil.iter_modules(plans.__path__, "tallyhouse.plans.")
     )
-    return [
-        pytest.param(run, module[f"{name.upper()}_SQL"], id=name)
+    return {
+        name: (run, module[f"{name.upper()}_SQL"])
         for module in modules
         for name, run in module.items()
         if callable(run) and f"{name.upper()}_SQL" in module
-    ]
+    }
+
+
+RUNS = stated_runs()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """Start the selected comparisons a few at a time, since one alone leaves most cores idle."""
+    large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        large.conf.set(setting, value)
+    places = {"sample": (spark, str(data_root / "sf0.01")), "awkward": (large, awkward_dir)}
 
+    def compare(tables, name):
+        (session, folder), (run, sql) = places[tables], RUNS[name]
+        return assert_matches_sql(run(session, folder), sql, folder)
 
-@pytest.mark.parametrize(("run", "sql"), stated_runs())
-def test_run_matches_sql_on_sample_tables(spark, data_root, run, sql):
-    folder = str(data_root / "sf0.01")
-    assert assert_matches_sql(run(spark, folder), sql, folder) > 0
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("run", "sql"), stated_runs())
-def test_run_matches_sql_on_awkward_tables(spark, awkward_dir, as_if_large, run, sql):
-    assert assert_matches_sql(run(spark, awkward_dir), sql, awkward_dir) > 0
+@pytest.mark.parametrize("name", RUNS)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_run_matches_its_sql(comparisons, tables, name):
+    assert comparisons[tables, name].result() > 0
