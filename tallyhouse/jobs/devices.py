@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import filled
 from tallyhouse.jobs.snapshots import publish_snapshot
-from tallyhouse.operators.rows import collect_sorted, paged_lists
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.rows import paged_lists
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -61,6 +60,7 @@ def users_per_device(summary: DataFrame, inputs: Inputs, page_size: int | None =
     if page_size:
         users = paged_lists(pairs, ["device_id"], "user_id", "users", page_size)
     else:
-        users = collect_sorted(pairs, ["device_id"], "user_id", "users")
+        everyone = F.sort_array(F.collect_list("user_id")).alias("users")
+        users = pairs.groupBy("device_id").agg(everyone)
     kinds = inputs.read("devices").select("device_id", "device_type").distinct()
-    return lookup_join(users, kinds, ["device_id"]).select(*kinds.columns, *users.columns[1:])
+    return kinds.join(users, "device_id")

@@ -76,7 +76,7 @@ class Warehouse:
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"{namespace!r} is not a valid namespace")
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self.location = _make_folder(spark, str(location))
         self.namespace = namespace
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quote(self.location)}")
 
@@ -103,11 +103,11 @@ class Warehouse:
         if table.buckets:
             count, column = table.buckets
             layout += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS"
+        folder = _make_folder(self.spark, self.path(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING parquet"
-            f"{layout} LOCATION {_quote(self.path(table))}"
+            f"{layout} LOCATION {_quote(folder)}"
         )
-        _make_folder(self.spark, self.path(table))
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
 
@@ -214,10 +214,13 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
 
 
-def _make_folder(spark: SparkSession, path: str) -> None:
+def _make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder and return its full address, which catalog and writers read alike."""
     context = spark.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(folder)
+    file_system = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(folder)
+    return file_system.makeQualified(folder).toString()
 
 
 def _quote(value: object) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -86,6 +87,15 @@ def test_a_write_that_fails_half_way_changes_nothing(spark, stocked):
     assert_rows(restarted.read(ITEMS), STORED)
 
 
+def test_location_may_be_relative_and_hold_spaces(spark, items, tmp_path):
+    nearby = Warehouse(spark, os.path.relpath(tmp_path / "data marts"), "nearby")
+    nearby.upsert(ITEMS, items(*STORED))
+    assert_rows(nearby.read(ITEMS), STORED)
+    nearby.overwrite(ITEMS, items(STORED[0]))
+    assert_rows(nearby.read(ITEMS), STORED[:1])
+    assert len(list((tmp_path / "data marts").rglob("*.parquet"))) == 1
+
+
 def test_namespace_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError, match="namespace"):
         Warehouse(spark, str(tmp_path), "a; b")
