@@ -39,7 +39,7 @@ GAME = Entity("game", "game_id")
 VERTEX_TYPES = ("player", "team", "game")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
 
-# A team's properties, with the columns that they come from.
+# The properties of teams and games, with the columns that they come from.
 TEAM_PROPERTIES = {
     "abbreviation": "abbreviation",
     "nickname": "nickname",
@@ -48,6 +48,14 @@ TEAM_PROPERTIES = {
     "year_founded": "yearfounded",
 }
 
+GAME_PROPERTIES = {
+    "date": "game_date_est",
+    "season": "season",
+    "home_team_id": "home_team_id",
+    "visitor_team_id": "visitor_team_id",
+    "home_team_wins": "home_team_wins",
+}
+
 TEAM_VERTEX = Table(
     "team_vertex",
     "identifier bigint, type string, properties map<string, string>",
@@ -175,8 +183,8 @@ def _for_all_players(inputs: Inputs, findings: DataFrame) -> DataFrame:
 
 def _line_ups(inputs: Inputs) -> DataFrame:
     lines = inputs.read("game_details").where(filled("game_id", "team_abbreviation", "player_id"))
-    side = F.struct("game_id", "team_abbreviation").alias("group")
-    return cut_lineage(lines.select(side, F.col("player_id").alias("member")).distinct())
+    member = F.col("player_id").alias("member")
+    return cut_lineage(lines.select("game_id", "team_abbreviation", member).distinct())
 
 
 def _plays_in_edges(inputs: Inputs) -> DataFrame:
@@ -197,19 +205,14 @@ def _plays_on_edges(inputs: Inputs) -> DataFrame:
 def _all_vertices(inputs: Inputs) -> DataFrame:
     details = inputs.read("game_details")
 
-    def vertices(entity: Entity, listed: DataFrame, properties: dict[str, str]) -> DataFrame:
-        described = listed.select(entity.id_column, *properties.values())
-        if listed is not details:
-            # Ids that only the box scores know become vertices with null properties.
-            mentioned = details.select(entity.id_column).distinct()
-            described = described.unionByName(mentioned, allowMissingColumns=True)
-        return build_vertices(described, entity, property_json(properties))
-
-    game_facts = ("game_date_est", "season", "home_team_id", "visitor_team_id", "home_team_wins")
-    return union_all(
-        [
-            vertices(PLAYER, details, {"player_name": "player_name"}),
-            vertices(TEAM, inputs.read("teams"), TEAM_PROPERTIES),
-            vertices(GAME, inputs.read("games"), {name: name for name in game_facts}),
-        ]
-    )
+    def listed(entity: Entity, table_name: str, properties: dict[str, str]) -> DataFrame:
+        """The table's entities, and with null properties those that only the box scores know."""
+        described = inputs.read(table_name).select(entity.id_column, *properties.values())
+        mentioned = details.select(entity.id_column).distinct()
+        rows = described.unionByName(mentioned, allowMissingColumns=True)
+        return build_vertices(rows, entity, property_json(properties))
+
+    names = details.select("player_id", "player_name").distinct()
+    players = build_vertices(names, PLAYER, property_json({"player_name": "player_name"}))
+    teams, games = listed(TEAM, "teams", TEAM_PROPERTIES), listed(GAME, "games", GAME_PROPERTIES)
+    return union_all([players, teams, games])

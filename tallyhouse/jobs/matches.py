@@ -51,8 +51,11 @@ MATCHES_BY_DAY = Table(
 
 
 def bucketed(table: Table, buckets: int = BUCKETS) -> Table:
-    """The table hashed into buckets by match. Tables bucketed alike join without a shuffle."""
-    return replace(table, buckets=(buckets, "match_id"))
+    """The table hashed into buckets by match. Tables bucketed alike join without a shuffle.
+
+    The count is part of the name, so that files are never read as if they had another.
+    """
+    return replace(table, name=f"{table.name}_{buckets}", buckets=(buckets, "match_id"))
 
 
 def run_leaderboards(inputs: Inputs, warehouse: Warehouse, buckets: int = BUCKETS) -> DataFrame:

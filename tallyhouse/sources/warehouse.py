@@ -79,6 +79,9 @@ class Warehouse:
         self.location = _make_folder(spark, str(location))
         self.namespace = namespace
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quote(self.location)}")
+        registered = spark.catalog.getDatabase(namespace).locationUri
+        if registered != self.location:
+            raise ValueError(f"the namespace {namespace} already lies in {registered}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -152,7 +155,7 @@ class Warehouse:
         """Validate `rows`, then make them the whole content of one partition.
 
         `rows` may be built from the table itself. They are written aside and moved into place
-        only once complete, so readers never see part of them and a failed run changes nothing.
+        only once complete, so readers never see part of them and a failed write changes nothing.
         A partition without rows is recorded too, which tells "loaded" from "missed".
         """
         if set(partition) != set(table.partition_by):

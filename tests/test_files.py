@@ -1,4 +1,4 @@
-"""CSV round trips, checked inputs and the layout of written files."""
+"""Lossless CSV, checked inputs and the layout of written files."""
 
 from __future__ import annotations
 

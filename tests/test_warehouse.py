@@ -56,10 +56,12 @@ def test_overwritten_partitions_stay_gone_after_a_restart(spark, stocked, items)
     assert_rows(restarted.read(ITEMS), [("c", 3, None)])
 
 
-def test_upsert_can_be_repeated(stocked, items):
+def test_upsert_can_be_repeated_and_rewrites_only_its_partition(stocked, items):
+    files = set(stocked.read(ITEMS).inputFiles())
     for _ in range(2):
         stocked.upsert(ITEMS, items(("a/b", 1, None), ("a/b", 2, "L")))
     assert_rows(stocked.read(ITEMS), [("a/b", 1, None), ("a/b", 2, "L"), STORED[1]])
+    assert len(files & set(stocked.read(ITEMS).inputFiles())) == 1
 
 
 def test_publishing_nothing_empties_the_partition_but_records_it(stocked, items):
@@ -101,6 +103,11 @@ def test_namespace_must_be_a_plain_name(spark, tmp_path):
         Warehouse(spark, str(tmp_path), "a; b")
 
 
+def test_a_namespace_cannot_be_pointed_at_a_second_folder(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="already lies in"):
+        Warehouse(spark, str(tmp_path), warehouse.namespace)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
