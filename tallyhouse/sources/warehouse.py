@@ -17,6 +17,7 @@ from tallyhouse.functions.values import all_of
 from tallyhouse.operators.merging import upsert
 from tallyhouse.operators.quality import require_constraints
 from tallyhouse.runtime import cached, scratch_folder
+from tallyhouse.sources.folders import make_folder
 from tallyhouse.sources.schemas import parse_schema
 
 PartitionValue = int | date | str
@@ -76,7 +77,7 @@ class Warehouse:
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"{namespace!r} is not a valid namespace")
         self.spark = spark
-        self.location = _make_folder(spark, str(location))
+        self.location = make_folder(spark, str(location))
         self.namespace = namespace
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quote(self.location)}")
         registered = spark.catalog.getDatabase(namespace).locationUri
@@ -106,7 +107,7 @@ class Warehouse:
         if table.buckets:
             count, column = table.buckets
             layout += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS"
-        folder = _make_folder(self.spark, self.path(table))
+        folder = make_folder(self.spark, self.path(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING parquet"
             f"{layout} LOCATION {_quote(folder)}"
@@ -217,15 +218,6 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
 
 
-def _make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder and return its full address, which catalog and writers read alike."""
-    context = spark.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = folder.getFileSystem(context._jsc.hadoopConfiguration())
-    file_system.mkdirs(folder)
-    return file_system.makeQualified(folder).toString()
-
-
 def _quote(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -6,6 +6,10 @@ again after a stop changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +20,7 @@ from tallyhouse.operators.day_arrays import month_arrays, overlay_arrays
 from tallyhouse.operators.experiments import assign_variants
 from tallyhouse.operators.merging import merge_snapshots
 from tallyhouse.runtime import cached
+from tallyhouse.sources.folders import path_exists
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.messages import timed_messages
 from tallyhouse.streaming.runner import StreamConfig, start_stream
@@ -39,44 +44,81 @@ ADDRESS_PROGRESS = Table(
 ADDRESS_SHARDS = 8
 
 
+@dataclass(frozen=True)
+class BatchUpsert:
+    """Merges batches into a table by `merge(stored, updates)`, rewriting the touched partitions.
+
+    The merged rows go to a journal under `checkpoints` first. A crash while Spark swaps a
+    partition can lose that partition, and the repeated batch then restores it from the journal.
+    """
+
+    warehouse: Warehouse
+    table: Table
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    checkpoints: str
+
+    def apply(self, updates: DataFrame, batch: str) -> None:
+        """Merge one batch's updates, of which there is one per key."""
+        spark, table = self.warehouse.spark, self.table
+        journal = f"{self.checkpoints}/{table.name}-journal"
+        entry = f"{journal}/batch={batch}"
+        with cached(updates) as held:
+            # Counting runs the batch, which a stream with state needs even when it is a repeat.
+            if not held.count():
+                return
+            if not (path_exists(spark, entry) and path_exists(spark, f"{journal}/_SUCCESS")):
+                merged = table.conform(self.merge(self.warehouse.read_touched(table, held), held))
+                writer = merged.withColumn("batch", F.lit(batch)).write.partitionBy("batch")
+                writer.option("partitionOverwriteMode", "static").parquet(journal, "overwrite")
+        journalled = spark.read.schema(table.schema).parquet(entry)
+        self.warehouse.replace_partitions(table, table.gather(journalled))
+
+
 def start_host_activity(
     spark: SparkSession, config: StreamConfig, warehouse: Warehouse
 ) -> list[StreamingQuery]:
     """Keep each host's monthly arrays of hits and distinct addresses current."""
-    totals = daily_totals(timed_messages(config.source.read(spark), ["host", "ip"]), ["host"], "ip")
-
-    def write(changed: DataFrame, label: str) -> None:
-        upsert_host_days(warehouse, changed)
-
-    return [start_stream(totals, config, LIVE_HOST_ACTIVITY.name, write, output_mode="update")]
+    table, arrays = LIVE_HOST_ACTIVITY, ["hit_array", "unique_visitors"]
+    overlay = partial(overlay_arrays, keys=table.key, measures=arrays)
+    upsert = BatchUpsert(warehouse, table, overlay, config.checkpoints)
 
+    def write(changed_days: DataFrame, batch: str) -> None:
+        days = changed_days.withColumnRenamed("num_hits", "hit_array")
+        months = month_arrays(days, ["host"], arrays, idle=None)
+        upsert.apply(months.withColumnRenamed("month_start", "month"), batch)
 
-def upsert_host_days(warehouse: Warehouse, totals: DataFrame) -> None:
-    """Write whole-day totals per host into their slots, rewriting only the months they touch."""
-    table, arrays = LIVE_HOST_ACTIVITY, ["hit_array", "unique_visitors"]
-    days = totals.withColumnRenamed("num_hits", "hit_array")
-    months = month_arrays(days, ["host"], arrays, idle=None)
-    with cached(months.withColumnRenamed("month_start", "month")) as updates:
-        stored = warehouse.read_touched(table, updates)
-        warehouse.replace_partitions(table, overlay_arrays(stored, updates, table.key, arrays))
+    totals = daily_totals(timed_messages(config.source.read(spark), ["host", "ip"]), ["host"], "ip")
+    return [start_stream(totals, config, table.name, write, output_mode="update")]
 
 
 def start_signup_tracking(
     spark: SparkSession, config: StreamConfig, warehouse: Warehouse
 ) -> list[StreamingQuery]:
     """Track each address's first view of the experiment page and last visit to the sign-up page."""
-    visits = timed_messages(config.source.read(spark), ["ip", "url"])
+    table = ADDRESS_PROGRESS
+    rules = {"first_exposed_at": F.least, "last_signup_at": F.greatest}
+    merge = partial(merge_snapshots, keys=table.key, rules=rules)
+    upsert = BatchUpsert(warehouse, table, merge, config.checkpoints)
 
-    def write(batch: DataFrame, label: str) -> None:
-        upsert_address_visits(warehouse, batch)
+    def write(visits: DataFrame, batch: str) -> None:
+        upsert.apply(_address_progress(visits), batch)
 
-    return [start_stream(visits, config, ADDRESS_PROGRESS.name, write)]
+    messages = timed_messages(config.source.read(spark), ["ip", "url"])
+    return [start_stream(messages, config, table.name, write)]
 
 
-def upsert_address_visits(warehouse: Warehouse, visits: DataFrame) -> None:
-    """Merge visits into the stored earliest exposure and latest sign-up visit of each address."""
+def exposed_addresses(warehouse: Warehouse) -> DataFrame:
+    """Each exposed address with its variant, and whether a sign-up visit followed the exposure."""
+    exposed = warehouse.read(ADDRESS_PROGRESS).where(filled("first_exposed_at"))
+    converted = F.coalesce(F.col("last_signup_at") > F.col("first_exposed_at"), F.lit(False))
+    return assign_variants(exposed, "ip", BUTTON_COLOR).select(
+        "ip", "variant", "first_exposed_at", "last_signup_at", converted.alias("converted")
+    )
+
+
+def _address_progress(visits: DataFrame) -> DataFrame:
     url, time = F.col("url"), F.col("event_timestamp")
-    seen = (
+    return (
         visits.where(filled("ip") & url.isin(EXPERIMENT_PAGE, SIGNUP_PAGE))
         .groupBy(F.pmod(F.xxhash64("ip"), F.lit(ADDRESS_SHARDS)).cast("int").alias("shard"), "ip")
         .agg(
@@ -84,17 +126,3 @@ def upsert_address_visits(warehouse: Warehouse, visits: DataFrame) -> None:
             F.max(F.when(url == SIGNUP_PAGE, time)).alias("last_signup_at"),
         )
     )
-    rules = {"first_exposed_at": F.least, "last_signup_at": F.greatest}
-    with cached(seen) as updates:
-        stored = warehouse.read_touched(ADDRESS_PROGRESS, updates)
-        merged = merge_snapshots(stored, updates, ADDRESS_PROGRESS.key, rules)
-        warehouse.replace_partitions(ADDRESS_PROGRESS, merged)
-
-
-def exposed_addresses(warehouse: Warehouse) -> DataFrame:
-    """Each exposed address with its variant, and whether a sign-up visit followed the exposure."""
-    exposed = warehouse.read(ADDRESS_PROGRESS).where(filled("first_exposed_at"))
-    converted = F.coalesce(F.col("last_signup_at") > F.col("first_exposed_at"), F.lit(False))
-    return assign_variants(exposed, "ip", BUTTON_COLOR).select(
-        "ip", "variant", "first_exposed_at", "last_signup_at", converted.alias("converted")
-    )
