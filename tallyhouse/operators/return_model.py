@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +55,7 @@ def fit_return_model(lists: DataFrame, as_of: date, weeks: int = 3) -> ReturnMod
         if len(outcomes) < 2:
             return ReturnModel(math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)))
         training = cases.withColumn("features", array_to_vector(F.array(*_features())))
-        logistic = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01)
-        fitted = logistic.fit(training)
+        fitted = LogisticRegression(weightCol="count", regParam=0.01).fit(training)
     return ReturnModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 

@@ -8,10 +8,13 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.activity import USERS_CUMULATED, site_hits
 from tallyhouse.jobs.engagement import predict_returns
 from tallyhouse.jobs.quality import fill_with_medians
+from tallyhouse.operators.return_model import fit_return_model
+from tallyhouse.operators.rows import repeat_rows
 from tallyhouse.plans.defaults import RUN_DATE
 from tallyhouse.plans.events import approx_median_fill
 from tallyhouse.plans.growth import user_return_model
@@ -101,6 +104,13 @@ def test_return_model_ranks_held_out_users_and_is_calibrated(spark, data_root):
     assert abs(sum(chance - returned for _, chance, returned in scored)) < 0.05 * len(scored)
 
 
+def test_many_more_users_of_the_same_kind_give_the_same_model(spark, data_root):
+    lists = USERS_CUMULATED.snapshot(Inputs(spark, str(data_root / "sf0.01")), CUTOFF)
+    many = repeat_rows(lists.withColumn("copies", F.lit(200)).repartition(8), "copies")
+    small, large = fit_return_model(lists, CUTOFF), fit_return_model(many, CUTOFF)
+    assert large.weights == pytest.approx(small.weights, abs=0.05)
+
+
 def test_later_hits_never_change_a_probability(spark, awkward_dir):
     def chances(known_through):
         lists = USERS_CUMULATED.snapshot(Inputs(spark, awkward_dir), known_through)
