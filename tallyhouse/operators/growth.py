@@ -35,12 +35,11 @@ def growth_states(lists: DataFrame, day: Column) -> DataFrame:
     )
 
 
-def growth_backfill(lists: DataFrame, through: date, since: date | None = None) -> DataFrame:
-    """`growth_states` for every user and day from their first activity, or `since`, on."""
+def growth_backfill(lists: DataFrame, through: date) -> DataFrame:
+    """`growth_states` for every user and day from their first activity on."""
     first = first_item("dates_active")
-    start = F.greatest(first, F.lit(since)) if since else first
-    days = lists.withColumn("_offset", F.explode(days_through(start, F.lit(through))))
-    days = days.withColumn("date", F.date_add(start, "_offset")).drop("_offset")
+    days = lists.withColumn("_offset", F.explode(days_through(first, F.lit(through))))
+    days = days.withColumn("date", F.date_add(first, "_offset")).drop("_offset")
     so_far = F.filter("dates_active", lambda active: active <= F.col("date"))
     return growth_states(days.withColumn("dates_active", so_far), F.col("date"))
 
