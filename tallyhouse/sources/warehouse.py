@@ -80,7 +80,7 @@ class Warehouse:
         self.location = make_folder(spark, str(location))
         self.namespace = namespace
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quote(self.location)}")
-        registered = spark.catalog.getDatabase(namespace).locationUri
+        registered = unquote(spark.catalog.getDatabase(namespace).locationUri)
         if registered != self.location:
             raise ValueError(f"the namespace {namespace} already lies in {registered}")
 
