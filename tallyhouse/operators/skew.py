@@ -17,6 +17,12 @@ LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 # A key outside the heaviest 512 holds under 0.2% of the rows, and is joined without splitting.
 MAX_HOT_KEYS = 512
 
+# Hot keys are found in a sample that takes this many rows of a partition and then thins out.
+SAMPLE_HEAD = 2048
+
+# A key seen less often than this in the sample may be there by chance.
+MIN_SIGHTINGS = 8
+
 
 def row_salt(rows: DataFrame) -> Column:
     """A number that scatters rows and is the same when a task is run again.
@@ -58,9 +64,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the keys, and split those that would fill more than half of an average task."""
-        counts = rows.select(_key_hash(keys).alias("hash")).rollup("hash").count()
-        heaviest = dict(counts.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
+        """Split the keys that, judged by a sample, would fill over half of an average task.
+
+        The sample shapes the plan only: a join has the same rows whichever keys are split.
+        """
+        sample = _weighted_sample(rows.select(_key_hash(keys).alias("hash")))
+        counts = sample.rollup("hash").agg(F.sum("weight").alias("rows"), F.count("*").alias("seen"))
+        likely = counts.where(F.col("seen") >= MIN_SIGHTINGS).select("hash", "rows")
+        heaviest = dict(likely.orderBy(F.desc("rows"), "hash").limit(MAX_HOT_KEYS + 1).collect())
         rows_per_part = max(heaviest.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession)), 1)
         parts = {key: math.ceil(count / rows_per_part) for key, count in heaviest.items()}
         return cls(keys, {key: count for key, count in parts.items() if count > 1})
@@ -95,20 +106,31 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     max_rows: int | None = None,
+    hot_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, in one of the `LOOKUP_JOINS`.
 
     A lookup that passes `fits_broadcast` is broadcast and the facts stay where they are. A larger
-    one is joined through a shuffle in which the facts' hot keys are split.
+    one is joined through a shuffle in which the facts' hot keys are split. Where the facts are
+    costly to compute, name a plain table with the same hot keys as `hot_as_in`; only its key
+    columns are then read to find them.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup join must be one of {LOOKUP_JOINS}, not {how!r}")
     if fits_broadcast(lookup, max_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys.find(facts, keys)
+    hot = HotKeys.find(facts if hot_as_in is None else hot_as_in, keys)
     return hot.spread(facts).join(hot.replicate(lookup), hot.join_columns, how).drop("_part")
 
 
+def _weighted_sample(rows: DataFrame) -> DataFrame:
+    """A few thousand rows of each partition of any size, each with the `weight` it stands for."""
+    # The low 33 bits of this id are the row's place in its partition.
+    place = F.monotonically_increasing_id() % (1 << 33)
+    weighted = rows.withColumn("weight", F.floor(place / SAMPLE_HEAD) + 1)
+    return weighted.where(F.rand(seed=0) * F.col("weight") < 1)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     # Hashing the text keeps an int key and its bigint partner in the other table together.
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
