@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import reports
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.byte_bpe import ByteBpe
 from tests.compare import assert_matches_sql, assert_rows, open_tables, rows_of
 from tests.llm import test_passages
@@ -99,7 +100,8 @@ def test_checksums_of_pieces_match_the_library(spark, folder, texts):
     assert sum(lengths) == sum(map(len, ids.values())) and np.mean(lengths) > 0.98 * 2048
 
 
-def test_sample_embeddings_each_get_a_row(spark, folder):
-    groups = reports.embedding_groups(spark, folder)
+def test_a_report_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["embedding-groups", folder, str(tmp_path / "groups")], spark)
+    groups = spark.read.parquet(str(tmp_path / "groups"))
     assert groups.columns == ["vec_id", "n_links", "component_id", "kept"]
     assert groups.count() == reports.read_table(spark, folder, "embeddings").count()
