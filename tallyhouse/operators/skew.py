@@ -40,6 +40,11 @@ def measured(rows: DataFrame) -> DataFrame:
         return cut_lineage(held.select("*"))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. It is an estimate, and a high one after joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
     """Whether the size is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -48,7 +53,7 @@ def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if max_rows is not None:
         return max_rows * rows._jdf.schema().defaultSize() <= limit
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return planned_bytes(rows) <= limit
 
 
 @dataclass(frozen=True)
@@ -63,18 +68,24 @@ class HotKeys:
     parts_by_hash: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], min_share: float = 0) -> HotKeys:
         """Split the keys that, judged by a sample, would fill over half of an average task.
 
-        The sample shapes the plan only: a join has the same rows whichever keys are split.
+        The sample shapes the plan only: a join has the same rows whichever keys are split. Keys
+        with less than `min_share` of the rows are left whole.
         """
         sample = _weighted_sample(rows.select(_key_hash(keys).alias("hash")))
-        counts = sample.rollup("hash").agg(F.sum("weight").alias("rows"), F.count("*").alias("seen"))
-        likely = counts.where(F.col("seen") >= MIN_SIGHTINGS).select("hash", "rows")
+        counts = sample.rollup("hash").agg(F.sum("weight").alias("rows"), F.count("*").alias("n"))
+        likely = counts.where(F.col("n") >= MIN_SIGHTINGS).select("hash", "rows")
         heaviest = dict(likely.orderBy(F.desc("rows"), "hash").limit(MAX_HOT_KEYS + 1).collect())
-        rows_per_part = max(heaviest.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession)), 1)
-        parts = {key: math.ceil(count / rows_per_part) for key, count in heaviest.items()}
-        return cls(keys, {key: count for key, count in parts.items() if count > 1})
+        total = heaviest.pop(None, 0)
+        rows_per_part = max(total / (2 * shuffle_partitions(rows.sparkSession)), 1)
+        hot = {key: n for key, n in heaviest.items() if n > max(rows_per_part, min_share * total)}
+        return cls(keys, {key: math.ceil(count / rows_per_part) for key, count in hot.items()})
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table with a lookup, the hot keys split."""
+        return self.spread(rows).join(self.replicate(lookup), self.join_columns, how).drop("_part")
 
     @property
     def join_columns(self) -> list[str]:
@@ -119,8 +130,7 @@ def lookup_join(
         raise ValueError(f"a lookup join must be one of {LOOKUP_JOINS}, not {how!r}")
     if fits_broadcast(lookup, max_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys.find(facts if hot_as_in is None else hot_as_in, keys)
-    return hot.spread(facts).join(hot.replicate(lookup), hot.join_columns, how).drop("_part")
+    return HotKeys.find(facts if hot_as_in is None else hot_as_in, keys).join(facts, lookup, how)
 
 
 def _weighted_sample(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two things that Spark's readers and writers cannot do on a cluster's file system."""
+"""The few things that Spark's readers and writers cannot do on a cluster's file system."""
 
 from __future__ import annotations
 
@@ -19,6 +19,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(place)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, without hidden ones. A missing folder has none."""
+    file_system, folder = _locate(spark, path)
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not taken."""
+    file_system, place = _locate(spark, target)
+    file_system.mkdirs(place.getParent())
+    if file_system.exists(place) or not file_system.rename(_locate(spark, source)[1], place):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     context = spark.sparkContext
     place = context._jvm.org.apache.hadoop.fs.Path(path)

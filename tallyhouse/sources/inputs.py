@@ -1,41 +1,65 @@
-"""A folder of raw input tables."""
+"""The raw input tables, in a folder or in a namespace of the catalog."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.schemas import INPUT_SCHEMAS
+from tallyhouse.sources.schemas import INPUT_SCHEMAS, parse_schema
 
-INPUT_FORMATS = ("parquet", "csv")
+INPUT_FORMATS = ("parquet", "csv", "catalog")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Raw tables stored as `NAME.parquet` or `NAME.csv`, each a file or a folder of files."""
+    """Raw tables stored as `NAME.parquet` or `NAME.csv`, each a file or a folder of files.
+
+    With the format `catalog`, `folder` is a namespace and the tables are `folder.NAME`. `filters`
+    may give a table an SQL condition; jobs then see only the rows that meet it.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    filters: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.format not in INPUT_FORMATS:
             raise ValueError(f"input format must be one of {INPUT_FORMATS}, not {self.format!r}")
 
     def path(self, name: str) -> str:
-        """Where the table lies."""
+        """Where the table lies, or its name in the catalog."""
+        if self.format == "catalog":
+            return f"{self.folder}.{name}"
         return f"{str(self.folder).rstrip('/')}/{name}.{self.format}"
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared column types, and its partition columns if it has any."""
-        if self.format == "csv":
-            return read_csv(self.spark, self.path(name), INPUT_SCHEMAS[name])
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        schema = INPUT_SCHEMAS[name]
+        if self.format == "catalog":
+            rows = self._catalog_table(name)
+        elif self.format == "csv":
+            rows = read_csv(self.spark, self.path(name), schema)
+        else:
+            rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows.where(self.filters[name]) if name in self.filters else rows
 
     def read_unchecked(self, name: str) -> DataFrame:
         """The table as stored, CSV being all text, for jobs that validate it row by row."""
+        if self.format == "catalog":
+            return self.spark.table(self.path(name))
         if self.format == "csv":
             return read_csv(self.spark, self.path(name))
         return self.spark.read.parquet(self.path(name))
+
+    def _catalog_table(self, name: str) -> DataFrame:
+        declared = parse_schema(INPUT_SCHEMAS[name])
+        listed = self.spark.catalog.listColumns(self.path(name))
+        return self.read_unchecked(name).select(
+            *(F.col(column.name).cast(column.dataType) for column in declared),
+            *(each.name for each in listed if each.isPartition and each.name not in declared.names),
+        )

@@ -11,6 +11,8 @@ WEB_EVENTS = """
     event_time timestamp_ntz
 """
 
+LATE_WEB_EVENTS = f"{WEB_EVENTS}, stored_at timestamp_ntz"
+
 DEVICES = """
     device_id bigint,
     browser_type string,
@@ -77,8 +79,14 @@ MAPS_MEDALS = """
     mapid string, medal_id bigint, display_name string, description string, classification string
 """
 
+ORDER_LINES = """
+    l_orderkey bigint, l_linenumber int, l_partkey bigint,
+    l_quantity double, l_extendedprice double, l_discount double
+"""
+
 INPUT_SCHEMAS = {
     "web_events": WEB_EVENTS,
+    "late_web_events": LATE_WEB_EVENTS,
     "devices": DEVICES,
     "web_messages": WEB_MESSAGES,
     "events": PRODUCT_EVENTS,
@@ -91,6 +99,10 @@ INPUT_SCHEMAS = {
     "match_details": MATCH_DETAILS,
     "match_medals": MATCH_MEDALS,
     "maps_medals": MAPS_MEDALS,
+    "lineitem": ORDER_LINES,
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "part": "p_partkey bigint, p_retailprice double",
+    "customer": "c_custkey bigint",
 }
 
 

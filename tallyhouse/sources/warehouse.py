@@ -17,7 +17,8 @@ from tallyhouse.functions.values import all_of
 from tallyhouse.operators.merging import upsert
 from tallyhouse.operators.quality import require_constraints
 from tallyhouse.runtime import cached, scratch_folder
-from tallyhouse.sources.folders import make_folder
+from tallyhouse.sources.folders import make_folder, move_folder, path_exists
+from tallyhouse.sources.layout import cluster_rows
 from tallyhouse.sources.schemas import parse_schema
 
 PartitionValue = int | date | str
@@ -40,6 +41,12 @@ class Table:
     sort_by: Sequence[str] = ()
     buckets: tuple[int, str] | None = None
 
+    @classmethod
+    def ledger(cls, name: str, **types: str) -> Table:
+        """A table without rows, whose partitions record finished work. See `Warehouse.record`."""
+        columns = ", ".join(f"{column} {kind}" for column, kind in types.items())
+        return cls(name, f"note string, {columns}", partition_by=list(types))
+
     @property
     def fields(self) -> StructType:
         """The declared columns with their types."""
@@ -121,6 +128,10 @@ class Warehouse:
         chosen = all_of(F.col(name) == F.lit(value) for name, value in partition.items())
         return self.spark.table(self.name(table)).where(chosen).select(*table.fields.names)
 
+    def read_files(self, table: Table) -> DataFrame:
+        """The table's rows split by file size. `read` may give a whole bucket to one task."""
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
     def sql(self, query: str, **sources: Table | DataFrame) -> DataFrame:
         """Run Spark SQL in which `{name}` stands for the table or frame given under that name."""
         frames = {n: self.read(s) if isinstance(s, Table) else s for n, s in sources.items()}
@@ -139,18 +150,35 @@ class Warehouse:
         _laid_out(table, rows).select(*stored_order).write.insertInto(self.name(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Drop the table and create it again from `rows`, with its declared schema and layout."""
-        writer = (
-            _laid_out(table, rows)
-            .write.mode("overwrite")
-            .format("parquet")
-            .options(path=self.path(table), partitionOverwriteMode="static")
-        )
+        """Create the table anew from `rows`, with its declared schema and layout.
+
+        The rows are written aside and validated first, so a failure leaves the table as it was.
+        The version before is kept under `_replaced` in the warehouse folder.
+        """
+        version = f"{table.name}_{uuid.uuid4().hex}"
+        staged = f"{self.location}/_staged/{version}"
+        writer = _laid_out(table, rows).write.format("parquet")
         if table.partition_by:
             writer = writer.partitionBy(*table.partition_by)
         if table.buckets:
+            # Spark writes buckets only through the catalog. Dropping the entry keeps the files.
             writer = writer.bucketBy(*table.buckets).sortBy(table.buckets[1])
-        writer.saveAsTable(self.name(table))
+            writer.saveAsTable(f"{self.namespace}.{version}", path=staged)
+            self.spark.sql(f"DROP TABLE {self.namespace}.{version}")
+        else:
+            writer.save(staged)
+        if table.key or table.domains:
+            table.validate(self.spark.read.schema(table.schema).parquet(staged))
+        if path_exists(self.spark, self.path(table)):
+            move_folder(self.spark, self.path(table), f"{self.location}/_replaced/{version}")
+        move_folder(self.spark, staged, self.path(table))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.create(table)
+
+    def record(self, table: Table, **partition: PartitionValue) -> None:
+        """List a partition as present, even if it has no rows."""
+        self.create(table)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {_spec(partition)}")
 
     def publish(self, table: Table, rows: DataFrame, **partition: PartitionValue) -> None:
         """Validate `rows`, then make them the whole content of one partition.
@@ -162,18 +190,15 @@ class Warehouse:
         if set(partition) != set(table.partition_by):
             raise ValueError(f"{table.name} is partitioned by {', '.join(table.partition_by)}")
         self.create(table)
-        spec = ", ".join(f"{name} = {_quote(value)}" for name, value in partition.items())
         stamped = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
         with cached(table.conform(stamped)) as checked:
             if table.validate(checked):
                 self._swap_partitions(table, checked)
-                self.spark.sql(
-                    f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({spec})"
-                )
+                self.record(table, **partition)
             else:
                 nulls = ", ".join(["NULL"] * (len(table.fields) - len(partition)))
                 self.spark.sql(
-                    f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {nulls} LIMIT 0"
+                    f"INSERT OVERWRITE {self.name(table)} {_spec(partition)} SELECT {nulls} LIMIT 0"
                 )
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -215,9 +240,18 @@ class Warehouse:
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     rows = table.conform(rows)
+    if table.buckets:
+        # Every task writes a file for each bucket it meets, so a task should meet few.
+        count, column = table.buckets
+        rows = cluster_rows(rows, [*table.partition_by, F.pmod(F.hash(column), F.lit(count))])
     return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
 
 
+def _spec(partition: Mapping[str, PartitionValue]) -> str:
+    values = ", ".join(f"{name} = {_quote(value)}" for name, value in partition.items())
+    return f"PARTITION ({values})"
+
+
 def _quote(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 

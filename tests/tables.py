@@ -157,6 +157,26 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
             classification=(None, "KillingSpree", "killingspree"),
         ),
     }
+    stored = [datetime(2023, 4, 3) + timedelta(microseconds=n) for n in (-1, 0, 10**11)]
+    older = [datetime(2022, 11, 30, 23), datetime(2023, 1, 1)]
+    amounts = (None, math.nan, math.inf, *[-2.0, 0.0, 0.25, 0.5, 8.0, 64.0] * 4)
+    order_dates = [datetime(y, m, d) for y in (1995, 1996, 1998) for m, d in ((1, 1), (3, 31))]
+    orders = draw(40, o_custkey=ids(9), o_orderdate=[None, datetime(1996, 4, 1), *order_dates])
+    parts = draw(12, p_retailprice=amounts)
+    tables |= {
+        "late_web_events": draw(
+            150, user_id=ids(60), event_time=[None, *older, *times], stored_at=stored, **browsing
+        ),
+        "lineitem": draw(
+            300,
+            l_orderkey=range(50),
+            l_partkey=ids(14),
+            **dict.fromkeys(("l_quantity", "l_extendedprice", "l_discount"), amounts),
+        ),
+        "orders": [{**order, "o_orderkey": n} for n, order in enumerate(orders)],
+        "part": [{**part, "p_partkey": n} for n, part in enumerate(parts)],
+        "customer": [{"c_custkey": n} for n in range(4, 14)],
+    }
     return write_tables(folder, tables)
 
 

@@ -6,6 +6,7 @@ Each is checked on the sample tables as they are, and on the awkward tables as i
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,12 +35,14 @@ RUNS = stated_runs()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir):
+def comparisons(request, spark, awkward_dir):
     """Start the selected comparisons a few at a time, since one alone leaves most cores idle."""
     large = spark.newSession()
     for setting, value in AS_IF_LARGE.items():
         large.conf.set(setting, value)
-    places = {"sample": (spark, str(data_root / "sf0.01")), "awkward": (large, awkward_dir)}
+    places = {"awkward": (large, awkward_dir)}
+    if "TEST_DATA_DIR" in os.environ:
+        places["sample"] = (spark, str(request.getfixturevalue("data_root") / "sf0.01"))
 
     def compare(tables, name):
         (session, folder), (run, sql) = places[tables], RUNS[name]
@@ -48,11 +51,13 @@ def comparisons(request, spark, data_root, awkward_dir):
     selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in cases}
+    yield {case: pool.submit(compare, *case) for case in cases if case[0] in places}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", RUNS)
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_run_matches_its_sql(comparisons, tables, name):
+def test_run_matches_its_sql(request, comparisons, tables, name):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     assert comparisons[tables, name].result() > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import ConstraintError
 from tallyhouse.runtime import run_together, shared_folder
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tests.compare import assert_rows
 
@@ -95,7 +97,7 @@ def test_location_may_be_relative_and_hold_spaces(spark, items, tmp_path):
     assert_rows(nearby.read(ITEMS), STORED)
     nearby.overwrite(ITEMS, items(STORED[0]))
     assert_rows(nearby.read(ITEMS), STORED[:1])
-    assert len(list((tmp_path / "data marts").rglob("*.parquet"))) == 1
+    assert len(list((tmp_path / "data marts" / "items").rglob("*.parquet"))) == 1
 
 
 def test_namespace_must_be_a_plain_name(spark, tmp_path):
@@ -121,3 +123,35 @@ def test_one_failing_action_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+@pytest.mark.parametrize(
+    ("size", "error"), [("raise_error('disk on fire')", "disk on fire"), ("'XL'", "allowed_values")]
+)
+def test_a_failed_overwrite_leaves_the_old_rows(spark, stocked, size, error):
+    rows = spark.range(9).selectExpr("'c' AS kind", "id", f"if(id < 8, 'S', {size}) AS size")
+    with pytest.raises(Exception, match=error):
+        stocked.overwrite(ITEMS, rows)
+    assert_rows(stocked.read(ITEMS), STORED)
+
+
+def test_a_table_may_be_overwritten_from_itself(stocked):
+    stocked.overwrite(ITEMS, stocked.read(ITEMS).where("size = 'S'"))
+    assert_rows(stocked.read(ITEMS), STORED[:1])
+
+
+def test_bucketed_files_are_few_and_share_out_a_hot_key(spark, warehouse):
+    table = Table("keyed", "k bigint", buckets=(16, "k"))
+    rows = spark.range(30_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    warehouse.overwrite(table, rows)
+    sizes = warehouse.read(table).groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert len(sizes) < 16 + 8 and sizes.sum() == 30_000 and sizes.max() < 30_000 / 5
+
+
+def test_inputs_may_be_catalog_tables(spark, frame, warehouse):
+    stored = Table("events", "user_id int, event_type string, value float, day int, note string")
+    rows = frame(stored.schema, [(1, "signup", 0.5, 7, "x"), (2, "", 1, 7, "")])
+    warehouse.overwrite(replace(stored, partition_by=["day"]), rows)
+    events = Inputs(spark, warehouse.namespace, "catalog", {"events": "user_id < 2"}).read("events")
+    assert [kind for _, kind in events.dtypes] == ["bigint", "string", "double", "int"]
+    assert_rows(events, [(1, "signup", 0.5, 7)])
