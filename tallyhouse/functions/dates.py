@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + ONE_DAY * offset for offset in range((last - first).days + 1)]
 
 
+def month_end(day: date) -> date:
+    """The last date of the month of `day`."""
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 def midnight(day: date) -> Column:
     """The start of `day`, as a timestamp without a zone."""
     return F.lit(day).cast("timestamp_ntz")

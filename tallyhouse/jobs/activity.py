@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from tallyhouse.jobs.snapshots import (
     read_snapshot,
     stored_periods,
 )
+from tallyhouse.operators.cumulative import rewind_history
 from tallyhouse.operators.datelists import (
     activity_calendar,
+    add_dates,
     bitmap_activity,
     date_lists,
     datelist_map,
@@ -73,16 +76,26 @@ class DateListModel:
 
     def load(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
         """Build one day's snapshot from the stored previous one and that day's hits."""
-        stored_keys = {key: F.col(key).cast(self.table.fields[key].dataType) for key in self.keys}
-        today = self.hits(inputs, day, day).withColumns(stored_keys)
-        previous = previous_snapshot(warehouse, self.table, day)
+        today = self._with_stored_keys(self.hits(inputs, day, day))
+        rewind = partial(rewind_history, history=self.dates, stays=lambda active: active < day)
+        previous = previous_snapshot(warehouse, self.table, day, rewind)
         lists = datelist_step(previous, today, self.keys, day, self.dates)
         return self._publish(warehouse, lists, day)
 
+    def amend(self, warehouse: Warehouse, hits: DataFrame, day: date) -> DataFrame:
+        """Add late `hits` of any date through `day` to its snapshot. Known ones change nothing."""
+        late = self._with_stored_keys(hits.where(F.col("event_date") <= day))
+        lists = add_dates(read_snapshot(warehouse, self.table, day), late, self.keys, self.dates)
+        return self._publish(warehouse, lists, day)
+
     def loaded_through(self, warehouse: Warehouse) -> date | None:
         """The latest day that is stored."""
         return max(stored_periods(warehouse, self.table), default=None)
 
+    def _with_stored_keys(self, hits: DataFrame) -> DataFrame:
+        fields = self.table.fields
+        return hits.withColumns({key: F.col(key).cast(fields[key].dataType) for key in self.keys})
+
     def _publish(self, warehouse: Warehouse, lists: DataFrame, day: date) -> DataFrame:
         return publish_snapshot(warehouse, self.table, self.derive(lists, F.lit(day)), day)
 

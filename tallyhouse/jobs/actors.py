@@ -13,15 +13,19 @@ from tallyhouse.jobs.snapshots import (
     read_snapshot,
     stored_periods,
 )
-from tallyhouse.operators.cumulative import Dimension, cumulate_step, cumulate_through, period_spine
+from tallyhouse.operators.cumulative import (
+    Dimension,
+    cumulate_step,
+    cumulate_through,
+    period_spine,
+    rewind_history,
+)
 from tallyhouse.operators.history import scd2_backfill, scd2_rewind, scd2_step
 from tallyhouse.operators.rows import dedupe_by_key
 from tallyhouse.runtime import cut_lineage
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-FIRST_YEAR = 1970
-
 # A quality class needs a mean rating strictly above these. Anything less is "bad".
 QUALITY_CUTS = ((8, "star"), (7, "good"), (6, "average"))
 QUALITY_CLASSES = ("star", "good", "average", "bad")
@@ -64,7 +68,6 @@ def year_rows(inputs: Inputs) -> DataFrame:
     mean_rating = F.round(F.avg(nan_to_null("rating")), 4)
     return (
         inputs.read("actor_films")
-        .where(F.col("film_year") >= FIRST_YEAR)
         .groupBy("actorid", "film_year")
         .agg(
             F.sort_array(F.collect_list(F.struct("filmid", film)))["item"].alias("films"),
@@ -98,7 +101,14 @@ def load_actors(
     An actor without a film that year is rated "bad", or with `keep_class` as in their last year.
     """
     current = year_rows(inputs).where(F.col("film_year") == year)
-    snapshot = cumulate_step(previous_snapshot(warehouse, ACTORS, year), current, CAREERS)
+
+    def rewind(stored: DataFrame) -> DataFrame:
+        # A stored film has no year, so the year's films are recognised by their ids.
+        ids = current.select("actorid", F.col("films.filmid").alias("ids"))
+        known = stored.join(ids, "actorid", "left").withColumn("ids", F.coalesce("ids", F.array()))
+        return rewind_history(known, "films", lambda film: ~F.array_contains("ids", film["filmid"]))
+
+    snapshot = cumulate_step(previous_snapshot(warehouse, ACTORS, year, rewind), current, CAREERS)
     return publish_snapshot(warehouse, ACTORS, _rate_idle_years(snapshot, keep_class), year)
 
 

@@ -16,7 +16,6 @@ from tallyhouse.functions.dates import ONE_DAY, days_between
 from tallyhouse.jobs.activity import GROWTH_ACCOUNTING, USERS_CUMULATED, DateListModel
 from tallyhouse.jobs.metrics import HOST_ACTIVITY, USER_SITE_HITS, MonthArrayModel
 from tallyhouse.jobs.snapshots import MissingPeriodError
-from tallyhouse.operators.day_arrays import arrays_to_daily
 from tallyhouse.operators.rows import union_all
 from tallyhouse.runtime import run_together
 from tallyhouse.sources.inputs import Inputs
@@ -49,7 +48,7 @@ def missing_loads(
     loads = [
         Load(missed, model)
         for model in models
-        for missed in days_between(_progress(warehouse, model) + ONE_DAY, day)
+        for missed in days_between(progress(warehouse, model) + ONE_DAY, day)
     ]
     return sorted(loads, key=attrgetter("day"))
 
@@ -72,11 +71,11 @@ def catch_up(
 def restate(
     inputs: Inputs, warehouse: Warehouse, since: date, models: Sequence[DailyModel] = DAILY_MODELS
 ) -> list[Load]:
-    """Load all stored days from `since` on again, after hits for them have come in late."""
+    """Load all stored days from `since` on again, after their rows in `web_events` have changed."""
     loads = [
         Load(day, model)
         for model in models
-        for day in days_between(since, _progress(warehouse, model))
+        for day in days_between(since, progress(warehouse, model))
     ]
     return _run(sorted(loads, key=attrgetter("day")), inputs, warehouse)
 
@@ -86,12 +85,6 @@ def reconcile(warehouse: Warehouse, day: date, since: date | None = None) -> Dat
     since = since or day
     in_range = F.col("date").between(since, day)
 
-    def slot_sums(model: MonthArrayModel) -> DataFrame:
-        months = warehouse.read(model.table, **model.labels)
-        months = months.where(F.col(model.month).between(since.replace(day=1), day))
-        daily = arrays_to_daily(months, [], model.month, model.measures["num_hits"])
-        return daily.select(F.col("adjusted_date").alias("date"), F.col("value").cast("bigint"))
-
     def counted(users: DataFrame) -> DataFrame:
         return users.select("date", F.lit(1).cast("bigint").alias("value"))
 
@@ -101,8 +94,8 @@ def reconcile(warehouse: Warehouse, day: date, since: date | None = None) -> Dat
         "known_users": counted(warehouse.read(USERS_CUMULATED.table)),
         "active_users": counted(growth.where(state.isin("New", "Retained", "Resurrected"))),
         "new_users": counted(growth.where(state == "New")),
-        "user_hits": slot_sums(USER_SITE_HITS),
-        "host_hits": slot_sums(HOST_ACTIVITY),
+        "user_hits": USER_SITE_HITS.daily_sums(warehouse, "num_hits", since),
+        "host_hits": HOST_ACTIVITY.daily_sums(warehouse, "num_hits", since),
     }
     calendar = warehouse.spark.range((day - since).days + 1, numPartitions=1).select(
         F.date_add(F.lit(since), F.col("id").cast("int")).alias("date")
@@ -115,7 +108,8 @@ def reconcile(warehouse: Warehouse, day: date, since: date | None = None) -> Dat
     return stacked.where(in_range).groupBy("date").agg(*totals)
 
 
-def _progress(warehouse: Warehouse, model: DailyModel) -> date:
+def progress(warehouse: Warehouse, model: DailyModel) -> date:
+    """The last day that the model has loaded. It must have loaded one."""
     reached = model.loaded_through(warehouse)
     if reached is None:
         raise MissingPeriodError(f"{model.table.name} is empty: seed it or load its first day")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import ONE_DAY
+from tallyhouse.functions.dates import ONE_DAY, month_end
 from tallyhouse.jobs.activity import site_hits
 from tallyhouse.jobs.snapshots import (
     MissingPeriodError,
@@ -24,6 +24,7 @@ from tallyhouse.operators.day_arrays import (
     day_array_step,
     month_arrays,
     month_to_date_snapshots,
+    overlay_arrays,
     sum_array_slots,
 )
 from tallyhouse.sources.inputs import Inputs
@@ -68,56 +69,76 @@ class MonthArrayModel:
 
     def seed(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
         """Store all months through `day` at once, for `load` to go on from."""
-        months = month_arrays(self._daily(inputs, None, day), self.keys, self._arrays, through=day)
+        if (reached := self.loaded_through(warehouse)) and reached > day:
+            raise ValueError(f"{self.table.name} has reached {reached}; seeding would cut it short")
+        daily = self._daily(site_hits(inputs, None, day))
+        months = month_arrays(daily, self.keys, self._arrays, through=day)
         labelled = months.withColumnRenamed("month_start", self.month).withColumns(
             {name: F.lit(value) for name, value in self.labels.items()}
         )
         warehouse.replace_partitions(self.table, labelled)
-        if day.replace(day=1) not in self._months(warehouse):
-            warehouse.publish(self.table, self.table.empty(inputs.spark), **self._partition(day))
+        warehouse.record(self._loads, **self.labels, day=day)
         return warehouse.read(self.table)
 
     def load(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
         """Write one day's hits into its slot, reading and rewriting only that month.
 
-        Loading an earlier day of the month again corrects its slot and keeps the later ones.
+        Loading an earlier day again corrects its slot and keeps the later ones. Skipping a day is
+        an error.
         """
-        length = self._stored_length(warehouse, day)
-        month_was_skipped = max(self._months(warehouse), default=day) < day.replace(day=1)
-        if (length or month_was_skipped) and length < day.day - 1:
-            raise MissingPeriodError(f"{self.table.name} lacks {day.replace(day=length + 1)}")
+        reached = self.loaded_through(warehouse)
+        if reached is None and not warehouse.read(self.table, **self.labels).isEmpty():
+            raise MissingPeriodError(f"{self.table.name} has rows but no recorded load: seed it")
+        if reached and day > reached + ONE_DAY:
+            raise MissingPeriodError(f"{self.table.name} lacks {reached + ONE_DAY}")
         stored = warehouse.read(self.table, **self._partition(day))
-        today = self._daily(inputs, day, day)
-        merged = day_array_step(stored, today, self.keys, self._arrays, day, max(length, day.day))
+        today = self._daily(site_hits(inputs, day, day))
+        length = min(max(reached or day, day), month_end(day)).day
+        merged = day_array_step(stored, today, self.keys, self._arrays, day, length)
         warehouse.publish(self.table, merged, **self._partition(day))
+        warehouse.record(self._loads, **self.labels, day=day)
         return warehouse.read(self.table)
 
+    def recount(self, warehouse: Warehouse, hits: DataFrame, month: date) -> None:
+        """Count the slots of one month anew from `hits`, which are all the hits of their days."""
+        own = hits.where(F.col("event_date").between(month, month_end(month)))
+        through = self.loaded_through(warehouse)
+        counted = month_arrays(self._daily(own), self.keys, self._arrays, through, idle=None)
+        stored = warehouse.read(self.table, **self._partition(month))
+        merged = overlay_arrays(stored, counted, self.keys, self._arrays)
+        warehouse.publish(self.table, merged, **self._partition(month))
+
+    def daily_sums(
+        self, warehouse: Warehouse, measure: str, since: date | None = None
+    ) -> DataFrame:
+        """The `value` of a measure over all keys per `date`, from the month of `since` on."""
+        months = warehouse.read(self.table, **self.labels)
+        if since:
+            months = months.where(F.col(self.month) >= since.replace(day=1))
+        daily = arrays_to_daily(months, [], self.month, self.measures[measure])
+        return daily.select(F.col("adjusted_date").alias("date"), F.col("value").cast("bigint"))
+
     def loaded_through(self, warehouse: Warehouse) -> date | None:
-        """The latest day that has a slot. A month without any hits so far counts as not begun."""
-        month = max(self._months(warehouse), default=None)
-        return month and month + ONE_DAY * (self._stored_length(warehouse, month) - 1)
+        """The latest day that has been seeded or loaded, whether or not it had any hits."""
+        loads = warehouse.partitions(self._loads)
+        own = (load["day"] for load in loads if self.labels.items() <= load.items())
+        return max(own, default=None)
+
+    @property
+    def _loads(self) -> Table:
+        labels = dict.fromkeys(self.labels, "string")
+        return Table.ledger(f"{self.table.name}_loads", **labels, day="date")
 
     @property
     def _arrays(self) -> list[str]:
         return list(self.measures.values())
 
-    def _daily(self, inputs: Inputs, first: date | None, last: date) -> DataFrame:
-        daily = daily_activity(site_hits(inputs, first, last), self.keys, self.visitor)
-        return daily.withColumnsRenamed(dict(self.measures))
+    def _daily(self, hits: DataFrame) -> DataFrame:
+        return daily_activity(hits, self.keys, self.visitor).withColumnsRenamed(dict(self.measures))
 
     def _partition(self, day: date) -> dict[str, PartitionValue]:
         return {self.month: day.replace(day=1), **self.labels}
 
-    def _months(self, warehouse: Warehouse) -> list[date]:
-        partitions = warehouse.partitions(self.table)
-        return [each[self.month] for each in partitions if self.labels.items() <= each.items()]
-
-    def _stored_length(self, warehouse: Warehouse, day: date) -> int:
-        # All arrays of a month are equally long, so any one row tells.
-        month = warehouse.read(self.table, **self._partition(day))
-        sample = month.select(F.size(self._arrays[0])).first()
-        return sample[0] if sample else 0
-
 
 USER_SITE_HITS = MonthArrayModel(
     Table(
@@ -166,8 +187,9 @@ def seed_monthly_hits(inputs: Inputs, warehouse: Warehouse, day: date) -> DataFr
 def load_monthly_hits(inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
     """Build one day's snapshot from the stored previous one. Each month starts empty."""
     table = MONTHLY_USER_SITE_HITS
-    is_first = day.day == 1
-    previous = table.empty(inputs.spark) if is_first else previous_snapshot(warehouse, table, day)
+    known_before = F.col("first_found_date").between(day.replace(day=1), day - ONE_DAY)
+    # The day's own slot is written anew, so winding back only has to drop its newcomers.
+    previous = previous_snapshot(warehouse, table, day, lambda stored: stored).where(known_before)
     today = _user_days(inputs, day, day).withColumnRenamed("event_date", "first_found_date")
     first_found = {"first_found_date": F.least}
     snapshot = day_array_step(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -15,14 +17,13 @@ from tallyhouse.operators.cumulative import (
     cumulate_through,
     latest_to_first_ratio,
     period_spine,
+    rewind_history,
     unnest_history,
 )
-from tallyhouse.operators.history import scd2_backfill, scd2_step, state_transitions
+from tallyhouse.operators.history import scd2_backfill, scd2_rewind, scd2_step, state_transitions
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-FIRST_SEASON = 1996
-
 # A scoring class needs strictly more than these points per game. Anything less is "bad".
 SCORING_CUTS = ((20, "star"), (15, "good"), (10, "average"))
 SCORING_CLASSES = ("star", "good", "average", "bad")
@@ -91,7 +92,9 @@ def seed_players(inputs: Inputs, warehouse: Warehouse, season: int) -> DataFrame
 def load_players(inputs: Inputs, warehouse: Warehouse, season: int) -> DataFrame:
     """Build one season's snapshot from the stored previous one and that season's rows."""
     current = season_rows(inputs).where(F.col("season") == season)
-    advanced = cumulate_step(previous_snapshot(warehouse, PLAYERS, season), current, CAREERS)
+    rewind = partial(rewind_history, history="seasons", stays=lambda line: line["season"] < season)
+    previous = previous_snapshot(warehouse, PLAYERS, season, rewind)
+    advanced = cumulate_step(previous, current, CAREERS)
     return publish_snapshot(warehouse, PLAYERS, _with_standing(advanced, F.lit(season)), season)
 
 
@@ -118,7 +121,8 @@ def seed_players_history(inputs: Inputs, warehouse: Warehouse, season: int) -> D
 
 def merge_players_history(warehouse: Warehouse, season: int) -> DataFrame:
     """Merge a stored snapshot into the previous season's history, and store it beside that."""
-    history = previous_snapshot(warehouse, PLAYERS_HISTORY, season).withColumnsRenamed(
+    rewind = partial(scd2_rewind, period=season - 1, start="start_season", end="end_season")
+    history = previous_snapshot(warehouse, PLAYERS_HISTORY, season, rewind).withColumnsRenamed(
         {"start_season": "start_period", "end_season": "end_period"}
     )
     snapshot = read_snapshot(warehouse, PLAYERS, season)
@@ -144,8 +148,7 @@ def state_changes(inputs: Inputs, season: int) -> DataFrame:
 
 
 def _by_player_and_season(inputs: Inputs) -> GroupedData:
-    seasons = inputs.read("player_seasons").where(F.col("season") >= FIRST_SEASON)
-    return seasons.groupBy("player_name", "season")
+    return inputs.read("player_seasons").groupBy("player_name", "season")
 
 
 def _with_standing(snapshots: DataFrame, season: Column) -> DataFrame:

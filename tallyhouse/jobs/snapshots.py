@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,14 +30,21 @@ def read_snapshot(warehouse: Warehouse, table: Table, period: Period) -> DataFra
     return warehouse.read(table, **{table.partition_by[0]: period})
 
 
-def previous_snapshot(warehouse: Warehouse, table: Table, period: Period) -> DataFrame:
-    """The snapshot that `period` builds on, which is empty for a table's first period.
+def previous_snapshot(
+    warehouse: Warehouse, table: Table, period: Period, rewind: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The snapshot that `period` builds on. Only a table without any snapshot starts empty.
 
-    Skipping a period is an error, since it would silently drop all history before the gap.
+    A seeded period has no stored predecessor. To load it again, `rewind` takes the period's own
+    items out of its snapshot. Any other gap is an error, since it would drop the history before it.
     """
-    if not any(stored < period for stored in stored_periods(warehouse, table)):
+    stored = stored_periods(warehouse, table)
+    before = period - (ONE_DAY if isinstance(period, date) else 1)
+    if not stored:
         return table.empty(warehouse.spark)
-    return read_snapshot(warehouse, table, period - (ONE_DAY if isinstance(period, date) else 1))
+    if period in stored and before not in stored:
+        return rewind(read_snapshot(warehouse, table, period))
+    return read_snapshot(warehouse, table, before)
 
 
 def publish_snapshot(

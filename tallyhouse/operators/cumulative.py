@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import append_items, first_item, last_item
@@ -52,6 +52,13 @@ def cumulate_step(previous: DataFrame, current: DataFrame, dimension: Dimension)
     )
 
 
+def rewind_history(
+    snapshot: DataFrame, history: str, stays: Callable[[Column], Column]
+) -> DataFrame:
+    """Keep the history items for which `stays` holds, and the entities that have any left."""
+    return snapshot.withColumn(history, F.filter(history, stays)).where(F.size(history) > 0)
+
+
 def cumulate_through(periods: DataFrame, dimension: Dimension, end: int) -> DataFrame:
     """The snapshot that `cumulate_step` reaches at period `end`, built in one aggregation."""
     timeline = F.col("_timeline")

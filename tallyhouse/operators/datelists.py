@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import append_items
@@ -47,6 +47,15 @@ def datelist_step(
     return merge_snapshots(previous, today, keys, {dates: append_items})
 
 
+def add_dates(lists: DataFrame, events: DataFrame, keys: Sequence[str], dates: str) -> DataFrame:
+    """Put the dates of events, however old, into their places in the lists."""
+
+    def united(stored: Column, found: Column) -> Column:
+        return F.sort_array(F.array_distinct(append_items(stored, found)))
+
+    return merge_snapshots(lists, date_lists(events, keys, dates), keys, {dates: united})
+
+
 def datelist_map(lists: DataFrame, keys: Sequence[str], map_key: str, dates: str) -> DataFrame:
     """Fold one key column into a map, giving one row per `keys` with `map_key` to dates."""
     entries = collect_sorted(lists, keys, F.struct(map_key, dates), dates)

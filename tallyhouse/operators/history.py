@@ -125,10 +125,11 @@ def scd2_step(
     return merged.unionByName(kept)
 
 
-def scd2_rewind(history: DataFrame, period: int) -> DataFrame:
+def scd2_rewind(
+    history: DataFrame, period: int, start: str = "start_period", end: str = "end_period"
+) -> DataFrame:
     """The runs as they stood at `period`, so that the period after it can be merged again."""
-    begun = history.where(F.col("start_period") <= period)
-    return begun.withColumn("end_period", F.least("end_period", F.lit(period)))
+    return history.where(F.col(start) <= period).withColumn(end, F.least(end, F.lit(period)))
 
 
 def scd2_lookup(

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.jobs import actors
-from tallyhouse.plans.defaults import LATEST_FILM_YEAR, workspace
+from tallyhouse.plans.defaults import LATEST_FILM_YEAR, career_workspace
 
 ACTOR_RUNS_CTES = f"""
 counted AS (SELECT * FROM actor_films WHERE film_year BETWEEN 1970 AND {LATEST_FILM_YEAR}),
@@ -37,7 +36,7 @@ def actors_cumulative_load(
     spark: SparkSession, data_dir: str, year: int = LATEST_FILM_YEAR
 ) -> DataFrame:
     """Seed the actor dimension up to the year before, then load `year` on top of it."""
-    inputs, warehouse = workspace(spark, data_dir)
+    inputs, warehouse = career_workspace(spark, data_dir)
     actors.seed_actors(inputs, warehouse, year - 1)
     return actors.load_actors(inputs, warehouse, year)
 
@@ -58,7 +57,7 @@ def actors_last_class_load(
     spark: SparkSession, data_dir: str, year: int = LATEST_FILM_YEAR
 ) -> DataFrame:
     """Load the actor dimension so that idle actors keep the class of their last active year."""
-    inputs, warehouse = workspace(spark, data_dir)
+    inputs, warehouse = career_workspace(spark, data_dir)
     actors.seed_actors(inputs, warehouse, year - 1, keep_class=True)
     return actors.load_actors(inputs, warehouse, year, keep_class=True).drop("films")
 
@@ -76,7 +75,7 @@ def actors_scd_backfill(
     spark: SparkSession, data_dir: str, year: int = LATEST_FILM_YEAR
 ) -> DataFrame:
     """Build and store the whole history of actors' quality class and activity at once."""
-    return actors.backfill_actors_history(*workspace(spark, data_dir), year)
+    return actors.backfill_actors_history(*career_workspace(spark, data_dir), year)
 
 
 ACTORS_SCD_BACKFILL_SQL = f"WITH {ACTOR_RUNS_CTES} SELECT * FROM runs"
@@ -86,10 +85,10 @@ def actors_scd_incremental(
     spark: SparkSession, data_dir: str, year: int = LATEST_FILM_YEAR
 ) -> DataFrame:
     """Build the history up to the year before, merge `year` and say what became of each run."""
-    inputs, warehouse = workspace(spark, data_dir)
+    inputs, warehouse = career_workspace(spark, data_dir)
     actors.backfill_actors_history(inputs, warehouse, year - 1)
-    snapshot = actors.year_states(inputs, year).where(F.col("film_year") == year)
-    return actors.merge_actor_states(warehouse, snapshot, year).drop("actor")
+    actors.seed_actors(inputs, warehouse, year)
+    return actors.merge_actors_history(warehouse, year).drop("actor")
 
 
 ACTORS_SCD_INCREMENTAL_SQL = f"""

@@ -13,7 +13,20 @@ RUN_DATE = date(2023, 3, 31)
 LATEST_SEASON = 2022
 LATEST_FILM_YEAR = 2021
 
+# The runs count careers from these years on. The jobs themselves take any year.
+CAREER_YEARS = {"player_seasons": "season >= 1996", "actor_films": "film_year >= 1970"}
+
 
 def workspace(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
     """The raw tables in `data_dir`, and an empty warehouse to build from them."""
     return Inputs(spark, data_dir), Warehouse.scratch(spark)
+
+
+def career_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The raw tables in `data_dir`, with only the seasons and films of `CAREER_YEARS`."""
+    return Inputs(spark, data_dir, filters=CAREER_YEARS)
+
+
+def career_workspace(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
+    """The `career_inputs`, and an empty warehouse to build from them."""
+    return career_inputs(spark, data_dir), Warehouse.scratch(spark)

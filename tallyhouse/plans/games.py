@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import games
-from tallyhouse.plans.defaults import LATEST_SEASON
+from tallyhouse.plans.defaults import LATEST_SEASON, career_inputs
 from tallyhouse.plans.players import PLAYER_STATES_CTES
 from tallyhouse.sources.inputs import Inputs
 
@@ -106,7 +106,7 @@ def points_by_scoring_class(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Box-score points per season, by the scoring class that each player had at the time."""
-    return games.points_by_scoring_class(Inputs(spark, data_dir), season)
+    return games.points_by_scoring_class(career_inputs(spark, data_dir), season)
 
 
 POINTS_BY_SCORING_CLASS_SQL = f"""

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import players
-from tallyhouse.plans.defaults import LATEST_SEASON, workspace
+from tallyhouse.plans.defaults import LATEST_SEASON, career_inputs, career_workspace
 from tallyhouse.runtime import run_together
-from tallyhouse.sources.inputs import Inputs
 
 PLAYER_STATES_CTES = f"""
 counted AS (SELECT * FROM player_seasons WHERE season BETWEEN 1996 AND {LATEST_SEASON}),
@@ -40,7 +39,7 @@ def players_cumulative_load(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Seed the player dimension up to the season before, then load `season` on top of it."""
-    inputs, warehouse = workspace(spark, data_dir)
+    inputs, warehouse = career_workspace(spark, data_dir)
     players.seed_players(inputs, warehouse, season - 1)
     return players.load_players(inputs, warehouse, season)
 
@@ -63,7 +62,7 @@ def players_cumulative_backfill(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Build and store every season's snapshot of the player dimension at once."""
-    return players.backfill_players(*workspace(spark, data_dir), season)
+    return players.backfill_players(*career_workspace(spark, data_dir), season)
 
 
 PLAYERS_CUMULATIVE_BACKFILL_SQL = f"""
@@ -82,7 +81,7 @@ def players_scd_backfill(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Store all player snapshots, then collapse them into runs of one scoring class."""
-    inputs, warehouse = workspace(spark, data_dir)
+    inputs, warehouse = career_workspace(spark, data_dir)
     players.backfill_players(inputs, warehouse, season)
     return players.rebuild_players_scd(warehouse)
 
@@ -103,7 +102,7 @@ def players_scd_incremental(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Seed the history up to the season before, then merge the snapshot of `season` into it."""
-    inputs, warehouse = workspace(spark, data_dir)
+    inputs, warehouse = career_workspace(spark, data_dir)
     seeds = [
         partial(players.seed_players_history, inputs, warehouse, season - 1),
         partial(players.seed_players, inputs, warehouse, season),
@@ -128,7 +127,8 @@ def player_history_unnest(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Turn the snapshot's season arrays back into one row per season played."""
-    return players.seasons_played(players.players_snapshot(Inputs(spark, data_dir), season))
+    careers = players.players_snapshot(career_inputs(spark, data_dir), season)
+    return players.seasons_played(careers)
 
 
 PLAYER_HISTORY_UNNEST_SQL = f"""
@@ -144,7 +144,7 @@ def player_points_ratio(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Compare each player's most recent scoring with that of their first season."""
-    return players.points_ratio(players.players_snapshot(Inputs(spark, data_dir), season))
+    return players.points_ratio(players.players_snapshot(career_inputs(spark, data_dir), season))
 
 
 PLAYER_POINTS_RATIO_SQL = f"""
@@ -160,7 +160,7 @@ def player_state_changes(
     spark: SparkSession, data_dir: str, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Label each season of each player as entering, continuing, retiring or returning."""
-    return players.state_changes(Inputs(spark, data_dir), season)
+    return players.state_changes(career_inputs(spark, data_dir), season)
 
 
 PLAYER_STATE_CHANGES_SQL = f"""

@@ -168,3 +168,30 @@ def test_actor_merge_recovers_from_a_stop_between_its_writes(films, warehouse, m
         actors.merge_actors_history(warehouse, 2021)
     actors.merge_actors_history(warehouse, 2021)
     assert_rows(warehouse.read(actors.ACTORS_HISTORY), expected)
+
+
+def test_loading_the_seeded_season_again_changes_nothing(seasons, warehouse):
+    seeded = rows_of(players.seed_players(seasons, warehouse, 2022))
+    assert_rows(players.load_players(seasons, warehouse, 2022), seeded)
+    runs = rows_of(players.seed_players_history(seasons, warehouse, 2022))
+    assert_rows(players.merge_players_history(warehouse, 2022), runs)
+
+
+@pytest.mark.parametrize(("keep_class", "idle_class"), [(False, "bad"), (True, "star")])
+def test_loading_the_seeded_year_again_changes_nothing(films, warehouse, keep_class, idle_class):
+    seeded = rows_of(actors.seed_actors(films, warehouse, 2021, keep_class))
+    loaded = actors.load_actors(films, warehouse, 2021, keep_class)
+    assert_rows(loaded, seeded)
+    assert_rows(
+        loaded.select("actorid", "quality_class", "is_active"),
+        [("a", "star", True), ("b", "good", True), ("c", idle_class, False), ("d", "bad", True)],
+    )
+
+
+def test_careers_may_begin_in_any_year(raw, warehouse):
+    inputs = raw(
+        player_seasons=[{"player_name": "early", "season": 1995}],
+        actor_films=[{"actorid": "a", "filmid": "f", "film_year": 1921}],
+    )
+    assert players.load_players(inputs, warehouse, 1995).count() == 1
+    assert actors.load_actors(inputs, warehouse, 1921).count() == 1
