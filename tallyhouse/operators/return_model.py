@@ -16,7 +16,6 @@ from tallyhouse.functions.arrays import first_item, last_item
 from tallyhouse.runtime import cached
 
 HORIZON_DAYS = 7
-MEMORY_DAYS = 56
 TRAITS = ("days_idle", "days_last_week", "days_last_month", "weeks_known")
 
 
@@ -42,26 +41,26 @@ def returned_after(day: Column) -> Column:
 def fit_return_model(lists: DataFrame, as_of: date, weeks: int = 3) -> ReturnModel:
     """Learn from the last `weeks` whole weeks ending on `as_of`, and from nothing later.
 
-    Users with the same traits and outcome are counted together. The traits are small whole
-    numbers, so the optimiser iterates over a few thousand weighted rows however many users
-    there are. Those rows are put in one order, which makes the fit repeatable to the last digit.
+    Users with the same traits and outcome are counted together, so the optimiser iterates over
+    far fewer rows than there are users. The weights are rounded, so that the order in which tasks
+    add up their sums leaves no trace in the scores.
     """
     cutoffs = [F.lit(as_of - timedelta(days=HORIZON_DAYS * n)) for n in range(1, weeks + 1)]
     cutoff = F.col("_cutoff")
     examples = _with_traits(lists.withColumn("_cutoff", F.explode(F.array(*cutoffs))), cutoff)
     counts = examples.groupBy(*TRAITS, returned_after(cutoff).cast("double").alias("label")).count()
-    with cached(counts.repartition(1).sortWithinPartitions(*TRAITS, "label")) as cases:
+    with cached(counts) as cases:
         outcomes = dict(cases.groupBy("label").sum("count").collect())
         if len(outcomes) < 2:
             return ReturnModel(math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)))
         training = cases.withColumn("features", array_to_vector(F.array(*_features())))
         fitted = LogisticRegression(weightCol="count", regParam=0.01).fit(training)
-    return ReturnModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    return ReturnModel(round(fitted.intercept, 6), fitted.coefficients.toArray().round(6).tolist())
 
 
 def _with_traits(lists: DataFrame, day: Column) -> DataFrame:
     past = F.filter("dates_active", lambda active: active <= day)
-    ages = F.transform(past, lambda active: F.least(F.datediff(day, active), F.lit(MEMORY_DAYS)))
+    ages = F.transform(past, lambda active: F.datediff(day, active))
     traits = {
         "days_idle": last_item("_ages"),
         "days_last_week": F.size(F.filter("_ages", lambda age: age < 7)),
