@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tallyhouse.operators.cleaning import (
     clean_table,
     columns_of_type,
     fill_missing,
     normal_names,
+    parse_numbers,
     profile_missing,
 )
 from tallyhouse.operators.quality import check_constraints, require_types
@@ -52,12 +53,9 @@ def clean_csv(
     """
     names = normal_names(read_header(spark, path))
     expected_types = {f.name: f.dataType for f in parse_schema(expected)} if expected else {}
-    numeric = [
-        field
-        for name, field in zip(names, read_csv(spark, path, infer=True).schema)
-        if isinstance(field.dataType, NumericType) and expected_types.get(name) != StringType()
-    ]
-    cleaned = clean_table(read_csv(spark, path, StructType(numeric).toDDL()), strategy)
+    texts = read_csv(spark, path).toDF(*names)
+    open_columns = [name for name in names if expected_types.get(name) != StringType()]
+    cleaned = clean_table(parse_numbers(texts, open_columns), strategy)
     return require_types(cleaned, expected) if expected else cleaned
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from tallyhouse.functions.values import named, nan_to_null
+from tallyhouse.functions.values import first_match, named, nan_to_null
 from tallyhouse.operators.ordered import exact_medians
 from tallyhouse.runtime import cut_lineage
 
@@ -18,6 +18,16 @@ FILL_STRATEGIES = ("median", "approx_median", "mean")
 # An approximate median is off by at most 1 / MEDIAN_ACCURACY in rank.
 MEDIAN_ACCURACY = 1000
 
+# How numbers are written, from the narrowest type on. Codes such as 007 or 12F are not numbers.
+WHOLE_NUMBER = r"[+-]?(0|[1-9]\d*)"
+REAL_NUMBER = r"[+-]?(((0|[1-9]\d*)(\.\d*)?|\.\d+)([eE][+-]?\d+)?|Inf|Infinity)|NaN"
+NUMBER_TYPES = {
+    "int": WHOLE_NUMBER,
+    "bigint": WHOLE_NUMBER,
+    "decimal(38, 0)": WHOLE_NUMBER,
+    "double": REAL_NUMBER,
+}
+
 
 def normal_names(headers: Sequence[str]) -> list[str]:
     """The headers in lower case with underscores for spaces, unless two would then collide."""
@@ -37,6 +47,26 @@ def columns_of_type(rows: DataFrame, *types: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
 
 
+def parse_numbers(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each of the text columns the first of the `NUMBER_TYPES` that all its values fit.
+
+    One aggregation decides for all columns. Empty text is missing, and a column without any value
+    stays text.
+    """
+
+    def number_type(text: Column) -> Column:
+        def all_fit(kind: str, pattern: str) -> Column:
+            fits = text.rlike(rf"\A *({pattern}) *\z") & text.try_cast(kind).isNotNull()
+            return F.bool_and(F.when(text != "", fits))
+
+        return first_match((all_fit(*each), each[0]) for each in NUMBER_TYPES.items())
+
+    if not columns:
+        return texts
+    kinds = zip(columns, texts.agg(*(number_type(named(name)) for name in columns)).first())
+    return texts.withColumns({name: named(name).try_cast(kind) for name, kind in kinds if kind})
+
+
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Read NaN as missing in every floating-point column."""
     floats = columns_of_type(rows, FloatType, DoubleType)

@@ -1,12 +1,13 @@
 """CSV with headers, in a dialect that gives every value back unchanged.
 
-Quotes inside a value are doubled, and a quoted value may span lines. An empty field is null
-and `""` is empty text. Files that allow line breaks cannot be split, so a large input needs to
-come as many files.
+Rows end in LF or CRLF. Quotes inside a value are doubled, and a quoted value may span lines. An
+empty field is null and `""` is empty text. Files that allow line breaks cannot be split, so a large
+input needs to come as many files.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -25,27 +26,28 @@ DIALECT = {
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names as written. Spark's reader renames those that differ only by case."""
-    first_line = _reader(spark).option("header", False).csv(path).first()
+    first_line = _reader(spark, path).option("header", False).csv(path).first()
     return [name or "" for name in first_line or ()]
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, infer: bool = False
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files that share one header.
+    """Read a CSV file, or a folder of files that share one header and line ending.
 
     Columns named in `schema` take the declared type, wherever they stand in the header; a row
     that does not fit fails the job. All other columns are text, or with `infer` take the type
     that an extra pass over the files finds for them.
     """
-    found = _reader(spark).csv(path, inferSchema=infer)
+    reader = _reader(spark, path)
+    found = reader.csv(path, inferSchema=infer)
     if not schema:
         return found
     declared = {field.name: field for field in parse_schema(schema)}
     if missing := [name for name in declared if name not in found.columns]:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
     fields = [declared.get(field.name, field) for field in found.schema]
-    return _reader(spark).csv(path, StructType(fields), mode="FAILFAST")
+    return reader.csv(path, StructType(fields), mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -57,8 +59,12 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     ).csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     # Spark reads every value equal to `nullValue` as null, quoted or not. A marker that no file
     # contains leaves only the unquoted empty field to mean null.
     marker = uuid.uuid4().hex
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=marker)
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=marker)
+    # Left to guess the line ending, the parser would also rewrite it inside quotes.
+    header = spark.read.text(path, lineSep="\n").first()
+    unquoted = "".join(header.value.split('"')[::2]) if header else ""
+    return reader.option("lineSep", re.search(r"\r\n?|\n", unquoted + "\n")[0])

@@ -68,3 +68,9 @@ def test_each_kind_of_violation_is_counted(frame):
     report = check_constraints(rows, key=["k"], not_null=["v"], domains={"v": ["a"]})
     violations = {"key_not_null": 2, "key_unique": 2, "not_null": 1, "allowed_values": 2}
     assert_rows(report, [(rule, 5, count) for rule, count in violations.items()])
+
+
+def test_codes_that_only_look_like_numbers_stay_text(clean):
+    big = 10**20 + 1
+    cleaned = clean(f"seat,zip,big,size\n12F,007,{big},1e1\n3D,12,1,.5\n,,2,\n")
+    assert_rows(cleaned, [("12F", "007", big, 10.0), ("3D", "12", 1, 0.5), (None, None, 2, 5.25)])

@@ -155,3 +155,12 @@ def test_one_day_of_bucketed_matches_joins_without_a_shuffle(
     assert "Exchange" not in plan
     assert "PartitionFilters: [isnotnull(completion_day" in plan
     assert_matches_sql(results, match_plans.MATCH_BUCKETED_DAY_JOIN_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("ending", ["\r\n", "\n"])
+def test_quoted_line_breaks_stay_as_written(spark, tmp_path, ending):
+    texts = ["a\r\nb", "a\nb", "a\rb", "\r\n", "\r\nb", "a\r\n", "a\r", "\n\r", ""]
+    lines = ["first,n,last", *(f'"{text}",1,"{text}"' for text in texts), "plain,2,plain", ",3,"]
+    (tmp_path / "table.csv").write_bytes((ending.join(lines) + ending).encode())
+    expected = [(text, 1, text) for text in texts] + [("plain", 2, "plain"), (None, 3, None)]
+    assert_rows(read_csv(spark, str(tmp_path), "n int"), expected)
