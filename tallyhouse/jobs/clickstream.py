@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import LOCATION_FIELDS, Resolver, resolve_keys
+from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.sessions import (
     arrival_fronts,
     session_length_quantiles,
     session_stats,
     sessionize,
 )
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.runtime import cut_lineage
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.jobs import SESSIONS
 from tallyhouse.streaming.messages import decode_messages, timed_messages
+from tallyhouse.streaming.sinks import DatabaseSink, FolderSink
 from tallyhouse.streaming.windows import SESSION_DELAY, WINDOW_DELAY, WINDOW_SIZE, milliseconds
 
 SESSION_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -28,7 +33,7 @@ IP_LOCATIONS = Table(
 )
 
 
-def stored_sessions(inputs: Inputs, hosts: Sequence[str] | None = None) -> DataFrame:
+def message_sessions(inputs: Inputs, hosts: Sequence[str] | None = None) -> DataFrame:
     """The sessions of each address on each host, or on the listed `hosts` only."""
     messages = timed_messages(inputs.read("web_messages"), ["ip", "host"])
     if hosts is not None:
@@ -38,12 +43,57 @@ def stored_sessions(inputs: Inputs, hosts: Sequence[str] | None = None) -> DataF
 
 def host_session_stats(inputs: Inputs, hosts: Sequence[str] | None = None) -> DataFrame:
     """Compare hosts by their number of sessions and the events per session."""
-    return session_stats(stored_sessions(inputs, hosts), ["host"])
+    return session_stats(message_sessions(inputs, hosts), ["host"])
+
+
+def report_stored_sessions(
+    spark: SparkSession, source: str, platform_ending: str, kind: str = "files"
+) -> DataFrame:
+    """The `session_report` of the table that the stream job writes. No raw message is read.
+
+    By `kind`, `source` is the job's output folder (`files`), its JDBC address (`database`) or the
+    name of a table (`catalog`).
+    """
+    readers = {
+        "files": lambda: FolderSink(source).read(spark, SESSIONS),
+        "database": lambda: DatabaseSink(source).read(spark, SESSIONS, "session_start"),
+        "catalog": lambda: spark.table(source),
+    }
+    if kind not in readers:
+        raise ValueError(f"kind must be one of {', '.join(readers)}, not {kind!r}")
+    return session_report(readers[kind](), platform_ending)
+
+
+def session_report(sessions: DataFrame, platform_ending: str) -> DataFrame:
+    """Sessions, visitors and events per session, for each `scope` that has any.
+
+    The scopes are each `host`, the `platform` of all hosts with the given ending, and `all`. Hosts
+    get a `place` by their mean, which ties share.
+    """
+    events, host = F.col("event_count"), F.col("host")
+    platform = F.when(host.endswith(platform_ending), "platform")
+    scopes = F.array(F.lit("host"), F.lit("all"), platform)
+    scoped = sessions.withColumn("scope", F.explode(F.array_compact(scopes)))
+    is_host = F.col("scope") == "host"
+    groups = scoped.groupBy("scope", F.when(is_host, host).alias("host")).agg(
+        F.count("*").alias("total_sessions"),
+        F.count_distinct("ip").alias("num_visitors"),
+        (F.sum(events) / F.count("*")).alias("avg_events_per_session"),
+        F.min(events).alias("min_events"),
+        F.max(events).alias("max_events"),
+    )
+    groups = cut_lineage(groups.withColumn("order", -F.col("avg_events_per_session")))
+    ties = groups.where(is_host).groupBy("scope", "order").count()
+    places = running_totals(ties, ["scope"], ["order"], through=F.col("count")).select(
+        "scope", "order", (F.col("through") - F.col("count") + 1).alias("place")
+    )
+    ranked = lookup_join(groups, places, ["scope", "order"], "left")
+    return ranked.select(*groups.drop("order").columns, "place")
 
 
 def host_session_quantiles(inputs: Inputs, hosts: Sequence[str] | None = None) -> DataFrame:
     """The median and the tail of session length per host."""
-    return session_length_quantiles(stored_sessions(inputs, hosts), ["host"], SESSION_QUANTILES)
+    return session_length_quantiles(message_sessions(inputs, hosts), ["host"], SESSION_QUANTILES)
 
 
 def lateness_audit(inputs: Inputs) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.folders import path_exists
 from tallyhouse.streaming.messages import timed_messages
 from tallyhouse.streaming.sinks import Sink
 from tallyhouse.streaming.sources import Source, as_pattern
@@ -44,6 +45,7 @@ class Mode(StrEnum):
     - `LIVE` runs until stopped, with a batch every `interval`.
     - `AVAILABLE` takes what is waiting and stops. Open windows stay open for the next run.
     - `FINAL` takes what is waiting as the end of the stream and closes every window for good.
+      A windowed job that gets another message after that fails.
     """
 
     LIVE = "live"
@@ -96,15 +98,21 @@ def closed_windows(
 
     Spark has no signal for the end of a stream. A `FINAL` run makes one: a marker from the end
     of time arrives in the same batch as all waiting messages, and moves the watermark past every
-    window without being counted.
+    window without being counted. Any later message would be dropped as late, so it fails the job.
     """
     is_final = config.mode == Mode.FINAL
     end_signal = f"{config.checkpoints}/{name}-end"
-    if is_final:
+    has_ended = path_exists(spark, end_signal) and _has_ended(spark, f"{config.checkpoints}/{name}")
+    if is_final and not has_ended:
         spark.range(1, numPartitions=1).write.parquet(end_signal, mode="append")
     end_of_time = F.timestamp_micros(F.lit(END_OF_TIME_MICROS))
     markers = spark.readStream.schema("id bigint").parquet(as_pattern(end_signal))
-    messages = timed_messages(config.source.read(spark, paced=not is_final), fields)
+    arriving = config.source.read(spark, paced=not is_final)
+    if has_ended:
+        refusal = f"{name} was ended by a final run; new messages need a new checkpoints folder"
+        refused = F.when(F.col("payload").isNotNull(), F.raise_error(F.lit(refusal)).cast("string"))
+        arriving = arriving.withColumn("payload", refused)
+    messages = timed_messages(arriving, fields)
     windows = aggregate(
         messages.select(*fields, _shifted("event_timestamp", CLOCK_SHIFT_MICROS))
         .unionByName(markers.select(end_of_time.alias("event_timestamp")), allowMissingColumns=True)
@@ -126,6 +134,17 @@ def await_streams(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _has_ended(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the batch with the end marker is done. Until then, a restart has to run it again."""
+    commits = f"{checkpoint}/commits"
+    if not path_exists(spark, commits):
+        return False
+    # Each commit records the watermark that the next batch starts from.
+    watermarks = spark.read.schema("nextBatchWatermarkMs bigint").json(commits)
+    past_all_events = F.col("nextBatchWatermarkMs") * 1000 > END_OF_TIME_MICROS // 2
+    return not watermarks.where(past_all_events).isEmpty()
+
+
 def _shifted(column: str, micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(column) + micros).alias(column)
 

@@ -1,115 +1,107 @@
 """The click-stream jobs that keep a warehouse table current, however late messages come.
 
-Both write values that do not depend on how often a batch is applied, so a batch that is run
-again after a stop changes nothing.
+Their tables are change logs: a batch writes only its own rows, and a batch that is run again after
+a stop changes nothing. The streams themselves hold no state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.values import filled
 from tallyhouse.jobs.experiments import BUTTON_COLOR, EXPERIMENT_PAGE, SIGNUP_PAGE
-from tallyhouse.operators.day_arrays import month_arrays, overlay_arrays
+from tallyhouse.operators.day_arrays import month_arrays
 from tallyhouse.operators.experiments import assign_variants
-from tallyhouse.operators.merging import merge_snapshots
+from tallyhouse.operators.merging import new_entities
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.runtime import cached
-from tallyhouse.sources.folders import path_exists
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.changes import ChangeLog
 from tallyhouse.streaming.messages import timed_messages
 from tallyhouse.streaming.runner import StreamConfig, start_stream
-from tallyhouse.streaming.windows import daily_totals
 
-LIVE_HOST_ACTIVITY = Table(
+HOST_DAYS = Table(
     "live_host_activity",
-    "month date, host string, hit_array array<bigint>, unique_visitors array<bigint>",
-    key=["month", "host"],
-    partition_by=["month"],
+    "event_date date, host string, hits bigint, visitors bigint",
+    key=["event_date", "host"],
+)
+
+HOST_SIGHTINGS = Table(
+    "live_host_sightings",
+    "event_date date, host string, ip string",
+    key=["event_date", "host", "ip"],
 )
 
-# Addresses are spread over shards so that a small batch rewrites only part of the table. Those
-# that have signed up but have not been exposed yet are stored too: the exposure may still come.
+# Addresses that have signed up but have not been exposed are stored too: that may still come.
 ADDRESS_PROGRESS = Table(
     "experiment_addresses",
-    "ip string, first_exposed_at timestamp, last_signup_at timestamp, shard int",
-    key=["shard", "ip"],
-    partition_by=["shard"],
+    "ip string, first_exposed_at timestamp, last_signup_at timestamp",
+    key=["ip"],
 )
-ADDRESS_SHARDS = 8
-
-
-@dataclass(frozen=True)
-class BatchUpsert:
-    """Merges batches into a table by `merge(stored, updates)`, rewriting the touched partitions.
-
-    The merged rows go to a journal under `checkpoints` first. A crash while Spark swaps a
-    partition can lose that partition, and the repeated batch then restores it from the journal.
-    """
-
-    warehouse: Warehouse
-    table: Table
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
-    checkpoints: str
-
-    def apply(self, updates: DataFrame, batch: str) -> None:
-        """Merge one batch's updates, of which there is one per key."""
-        spark, table = self.warehouse.spark, self.table
-        journal = f"{self.checkpoints}/{table.name}-journal"
-        entry = f"{journal}/batch={batch}"
-        with cached(updates) as held:
-            # Counting runs the batch, which a stream with state needs even when it is a repeat.
-            if not held.count():
-                return
-            if not (path_exists(spark, entry) and path_exists(spark, f"{journal}/_SUCCESS")):
-                merged = table.conform(self.merge(self.warehouse.read_touched(table, held), held))
-                writer = merged.withColumn("batch", F.lit(batch)).write.partitionBy("batch")
-                writer.option("partitionOverwriteMode", "static").parquet(journal, "overwrite")
-        journalled = spark.read.schema(table.schema).parquet(entry)
-        self.warehouse.replace_partitions(table, table.gather(journalled))
+
+MERGE_RULES = {
+    HOST_DAYS.name: {"hits": F.sum, "visitors": F.sum},
+    HOST_SIGHTINGS.name: {},
+    ADDRESS_PROGRESS.name: {"first_exposed_at": F.min, "last_signup_at": F.max},
+}
+
+
+def change_log(warehouse: Warehouse, table: Table) -> ChangeLog:
+    """Where and how the warehouse keeps one of the tables above."""
+    return ChangeLog(warehouse.spark, warehouse.path(table), table, MERGE_RULES[table.name])
 
 
 def start_host_activity(
     spark: SparkSession, config: StreamConfig, warehouse: Warehouse
 ) -> list[StreamingQuery]:
-    """Keep each host's monthly arrays of hits and distinct addresses current."""
-    table, arrays = LIVE_HOST_ACTIVITY, ["hit_array", "unique_visitors"]
-    overlay = partial(overlay_arrays, keys=table.key, measures=arrays)
-    upsert = BatchUpsert(warehouse, table, overlay, config.checkpoints)
-
-    def write(changed_days: DataFrame, batch: str) -> None:
-        days = changed_days.withColumnRenamed("num_hits", "hit_array")
-        months = month_arrays(days, ["host"], arrays, idle=None)
-        upsert.apply(months.withColumnRenamed("month_start", "month"), batch)
-
-    totals = daily_totals(timed_messages(config.source.read(spark), ["host", "ip"]), ["host"], "ip")
-    return [start_stream(totals, config, table.name, write, output_mode="update")]
+    """Keep each host's daily hits and distinct addresses current. `host_activity` reads them."""
+    totals, sightings = change_log(warehouse, HOST_DAYS), change_log(warehouse, HOST_SIGHTINGS)
+    key = list(HOST_SIGHTINGS.key)
+
+    def write(messages: DataFrame, batch: str) -> None:
+        hits = messages.where(filled("host")).withColumn("event_date", utc_date("event_timestamp"))
+        with cached(hits.groupBy(*key).agg(F.count("*").alias("hits"))) as counts:
+            days = [row.event_date for row in counts.select("event_date").distinct().collect()]
+            seen = counts.where(filled("ip")).select(*key)
+            earlier = sightings.changes(before=batch).where(F.col("event_date").isin(days))
+            if fits_broadcast(seen):
+                earlier = earlier.join(F.broadcast(seen), key, "left_semi")
+            with cached(new_entities(seen, earlier, key)) as first_seen:
+                sightings.add(first_seen, batch)
+                both = counts.drop("ip").unionByName(first_seen, allowMissingColumns=True)
+                added = F.sum("hits").alias("hits"), F.count("ip").alias("visitors")
+                totals.add(both.groupBy(*HOST_DAYS.key).agg(*added), batch)
+
+    messages = timed_messages(config.source.read(spark), ["host", "ip"])
+    return [start_stream(messages, config, HOST_DAYS.name, write)]
+
+
+def host_activity(warehouse: Warehouse) -> DataFrame:
+    """Each host's months so far, with the stream's hits and distinct addresses in day slots."""
+    arrays = {"hits": "hit_array", "visitors": "unique_visitors"}
+    days = change_log(warehouse, HOST_DAYS).read().withColumnsRenamed(arrays)
+    months = month_arrays(days, ["host"], list(arrays.values()))
+    return months.select(F.col("month_start").alias("month"), "host", *arrays.values())
 
 
 def start_signup_tracking(
     spark: SparkSession, config: StreamConfig, warehouse: Warehouse
 ) -> list[StreamingQuery]:
     """Track each address's first view of the experiment page and last visit to the sign-up page."""
-    table = ADDRESS_PROGRESS
-    rules = {"first_exposed_at": F.least, "last_signup_at": F.greatest}
-    merge = partial(merge_snapshots, keys=table.key, rules=rules)
-    upsert = BatchUpsert(warehouse, table, merge, config.checkpoints)
 
     def write(visits: DataFrame, batch: str) -> None:
-        upsert.apply(_address_progress(visits), batch)
+        change_log(warehouse, ADDRESS_PROGRESS).add(_address_progress(visits), batch)
 
     messages = timed_messages(config.source.read(spark), ["ip", "url"])
-    return [start_stream(messages, config, table.name, write)]
+    return [start_stream(messages, config, ADDRESS_PROGRESS.name, write)]
 
 
 def exposed_addresses(warehouse: Warehouse) -> DataFrame:
     """Each exposed address with its variant, and whether a sign-up visit followed the exposure."""
-    exposed = warehouse.read(ADDRESS_PROGRESS).where(filled("first_exposed_at"))
+    exposed = change_log(warehouse, ADDRESS_PROGRESS).read().where(filled("first_exposed_at"))
     converted = F.coalesce(F.col("last_signup_at") > F.col("first_exposed_at"), F.lit(False))
     return assign_variants(exposed, "ip", BUTTON_COLOR).select(
         "ip", "variant", "first_exposed_at", "last_signup_at", converted.alias("converted")
@@ -120,7 +112,7 @@ def _address_progress(visits: DataFrame) -> DataFrame:
     url, time = F.col("url"), F.col("event_timestamp")
     return (
         visits.where(filled("ip") & url.isin(EXPERIMENT_PAGE, SIGNUP_PAGE))
-        .groupBy(F.pmod(F.xxhash64("ip"), F.lit(ADDRESS_SHARDS)).cast("int").alias("shard"), "ip")
+        .groupBy("ip")
         .agg(
             F.min(F.when(url == EXPERIMENT_PAGE, time)).alias("first_exposed_at"),
             F.max(F.when(url == SIGNUP_PAGE, time)).alias("last_signup_at"),
