@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.values import filled
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import lookup_join, measured
+from tallyhouse.operators.skew import HotKeys, lookup_join, measured
 from tallyhouse.runtime import cut_lineage, shuffle_partitions
 
 USER_DAY = ("user_id", "event_date")
@@ -81,27 +81,44 @@ def follow_pairs(events: DataFrame, block_size: int = 64) -> DataFrame:
     Gives `num_pairs` and the distinct `num_users` behind them. A user's day is cut into
     consecutive blocks of about `block_size` visits, and most days are a single block. Times are
     compared only within a block. Visits in earlier blocks enter as one running count per url, so
-    no task and no array holds a busy user's whole day.
+    no task and no array holds a busy user's whole day. Urls are numbered first, and their text
+    comes back only once the pairs are summed.
     """
     hits = events.where(filled("user_id", "url")).select(*USER_DAY, "event_time", "url")
-    busy_days = measured(hits.groupBy(*USER_DAY).count().where(F.col("count") > block_size))
-    quiet = lookup_join(hits, busy_days, USER_DAY, "left_anti").withColumn("block", F.lit(0))
-    busy = _in_blocks(lookup_join(hits, busy_days, USER_DAY, "left_semi").distinct(), block_size)
-    return (
-        _pairs_within_blocks(quiet.unionByName(busy))
+    # The ids follow the order of rows, which only a stored table keeps if a task runs again.
+    pages = measured(hits.select("url").distinct())
+    pages = cut_lineage(pages.withColumn("id", F.monotonically_increasing_id()))
+    numbered = lookup_join(hits, pages, ["url"]).withColumn("url", F.col("id")).drop("id")
+    visits = cut_lineage(numbered.distinct())
+    busy_days = measured(visits.groupBy(*USER_DAY).count().where(F.col("count") > block_size))
+    quiet = lookup_join(visits, busy_days, USER_DAY, "left_anti").withColumn("block", F.lit(0))
+    busy = _in_blocks(lookup_join(visits, busy_days, USER_DAY, "left_semi"), block_size)
+    pairs = (
+        _pairs_within_blocks(quiet.unionByName(busy.where(~F.col("is_flood")).drop("is_flood")))
         .unionByName(_pairs_across_blocks(busy))
         .groupBy("url", "later_url")
         .agg(F.sum("pairs").alias("num_pairs"), F.count_distinct("user_id").alias("num_users"))
     )
+    for side in ("url", "later_url"):
+        texts = pages.withColumnRenamed("url", side)
+        pairs = pairs.withColumnRenamed(side, "id").join(texts, "id").drop("id")
+    return pairs.select("url", "later_url", "num_pairs", "num_users")
 
 
 def _in_blocks(visits: DataFrame, block_size: int) -> DataFrame:
-    """Number each day's blocks backwards, so that the last is 0. Equal times share a block."""
+    """Number each day's blocks backwards, so that the last is 0. Equal times share a block.
+
+    A time with two blocks' worth of visits `is_flood`. It spans a block number that no other time
+    has and takes that one, so its visits, which form no pairs, are never gathered.
+    """
+    moment = [*USER_DAY, "event_time"]
     backwards = F.col("event_date").cast("timestamp_ntz") - F.col("event_time")
-    placed = running_totals(
-        visits.withColumn("backwards", backwards), USER_DAY, ["backwards"], place=F.lit(1)
-    )
-    return placed.select(*visits.columns, F.floor((F.col("place") - 1) / block_size).alias("block"))
+    moments = visits.groupBy(*moment).count().withColumn("backwards", backwards)
+    placed = running_totals(moments, USER_DAY, ["backwards"], place=F.col("count"))
+    is_flood = F.col("count") >= 2 * block_size
+    block = F.floor((F.col("place") - 1) / block_size) - is_flood.cast("int")
+    blocks = placed.select(*moment, block.alias("block"), is_flood.alias("is_flood"))
+    return cut_lineage(lookup_join(visits, blocks, moment))
 
 
 def _pairs_within_blocks(hits: DataFrame) -> DataFrame:
@@ -130,8 +147,10 @@ def _pairs_across_blocks(visits: DataFrame) -> DataFrame:
         .where(F.col("block") > 0)
         .withColumn("block", F.explode(F.sequence("until", F.col("block") - 1)))
         .select(*BLOCK, "url", "so_far")
-        .repartition(shuffle_partitions(visits.sparkSession), *BLOCK)
     )
-    later = counts.withColumnRenamed("url", "later_url")
+    hot = HotKeys.find(visits, BLOCK)
+    later = hot.spread(counts.withColumnRenamed("url", "later_url"))
+    tasks = shuffle_partitions(visits.sparkSession)
+    earlier = hot.replicate(earlier).repartition(tasks, *hot.join_columns)
     pairs = (F.col("so_far") * F.col("count")).alias("pairs")
-    return earlier.join(later, list(BLOCK)).select("user_id", "url", "later_url", pairs)
+    return earlier.join(later, hot.join_columns).select("user_id", "url", "later_url", pairs)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merging import new_entities
 from tallyhouse.operators.property_graph import member_pairs
 from tallyhouse.operators.rows import collect_sorted, union_all
-from tallyhouse.operators.skew import HotKeys, lookup_join, measured
+from tallyhouse.operators.skew import HotKeys, fits_broadcast, lookup_join, measured
 from tallyhouse.runtime import cached, cut_lineage, shuffle_partitions
 
 ITERATIONS_PER_CHECKPOINT = 2
@@ -70,12 +70,13 @@ def hops_to_nearest(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable member's `hops` from the `nearest` source, the smallest one if several tie.
 
     `sources` has one row per source `member`. The search goes breadth-first until nothing new is
-    reached. Links go both ways, so only the last two levels can be met again.
+    reached. Links go both ways, so only the last two levels of members and the last level of
+    groups can be met again.
     """
     group = memberships.drop("member").columns
     nearest = F.min("nearest").alias("nearest")
     frontier = cut_lineage(sources.select("member", F.col("member").alias("nearest")))
-    behind = frontier.limit(0)
+    behind, visited = frontier.limit(0), memberships.limit(0)
     levels = []
     with (
         _joinable(memberships, ["member"]) as groups_of,
@@ -83,12 +84,13 @@ def hops_to_nearest(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     ):
         for hops in count():
             levels.append(frontier.select("member", F.lit(hops).alias("hops"), "nearest"))
-            if frontier.isEmpty():
+            if not (size := frontier.count()):
                 break
             if len(levels) == LEVELS_PER_CHECKPOINT:
                 levels = [cut_lineage(union_all(levels).repartition("member"))]
-            groups = groups_of(frontier).groupBy(*group).agg(nearest)
-            reached = members_of(groups).groupBy("member").agg(nearest)
+            groups = groups_of(frontier, size).groupBy(*group).agg(nearest)
+            visited = cut_lineage(new_entities(groups, visited, group))
+            reached = members_of(visited, visited.count()).groupBy("member").agg(nearest)
             unseen = new_entities(reached, frontier.unionByName(behind), ["member"])
             behind, frontier = frontier, cut_lineage(unseen)
     return union_all(levels)
@@ -170,14 +172,23 @@ def _crowd_reach(class_of: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _joinable(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition `rows` once, hot keys split, for many joins with tables of one row per key."""
+def _joinable(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[..., DataFrame]]:
+    """Partition `rows` once, hot keys split, for many joins with tables of one row per key.
+
+    Such a table is broadcast if its number of rows is given and passes the size check.
+    """
     hot = HotKeys.find(rows, keys)
     placed = hot.spread(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.join_columns)
+
+    def join(values: DataFrame, size: int | None = None) -> DataFrame:
+        if size is not None and fits_broadcast(values, size):
+            return held.join(F.broadcast(values), list(keys))
+        return held.join(hot.replicate(values).hint("merge"), hot.join_columns)
+
     with cached(placed.sortWithinPartitions(*hot.join_columns)) as held:
         # Spark plans around the partitioning of a cached table only once it is filled.
         held.count()
-        yield lambda values: held.join(hot.replicate(values).hint("merge"), hot.join_columns)
+        yield join
 
 
 def _both_ways(links: DataFrame, one: str = "vertex", other: str = "other") -> DataFrame:

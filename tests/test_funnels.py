@@ -50,6 +50,7 @@ def test_pairs_equal_brute_force_whatever_the_blocks(visits, as_if_large, block_
         (random.choice([0] * 20 + list(range(9))), random.choice(times), random.choice("aaabcde"))
         for _ in range(300)
     ]
+    rows += [(0, time, f"flood {n}") for time in times[9:11] for n in range(40)]
     users = defaultdict(list)
     for (user, time, url), (other, later, later_url) in product(set(rows), repeat=2):
         if user == other and time[:10] == later[:10] and time < later:
