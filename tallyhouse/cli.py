@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,11 @@ from tallyhouse.jobs import (
     experiments,
     games,
     graph,
+    late_hits,
     matches,
     metrics,
     players,
+    profit,
     quality,
     traffic,
 )
@@ -53,6 +56,8 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "seed-daily-models": catch_up.seed_daily_models,
     "catch-up": catch_up.catch_up,
     "restate": catch_up.restate,
+    "restate-late-hits": late_hits.restate_late_hits,
+    "totals-to-date": late_hits.totals_to_date,
     "reconcile": catch_up.reconcile,
     "load-users": activity.USERS_CUMULATED.load,
     "load-user-bitmaps": activity.load_user_bitmaps,
@@ -99,6 +104,9 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "variant-retention": experiments.variant_retention,
     "button-lift": experiments.button_lift,
     "offer-lift": experiments.offer_lift,
+    "decide-hypotheses": experiments.decide_hypotheses,
+    "load-unit-profit": profit.load_unit_profit,
+    "investor-report": profit.publish_investor_report,
     "leading-metric": experiments.leading_metric_fit,
     "dedupe-box-scores": games.deduped_lines,
     "scoring-rollups": games.scoring_rollups,
@@ -119,6 +127,7 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "store-matches": matches.store_matches_by_day,
     "match-results": matches.results_of_day,
     "match-dashboard": matches.dashboard_counts,
+    "build-match-explorer": matches.build_match_explorer,
     "ingest-events": events.ingest_events_csv,
     "load-events": events.load_events_table,
     "enrich-events": events.enrich_typed_events,
@@ -128,8 +137,10 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "clean-csv": quality.clean_csv,
     "fill-medians": quality.fill_with_medians,
     "session-stats": clickstream.host_session_stats,
+    "session-report": clickstream.report_stored_sessions,
     "session-quantiles": clickstream.host_session_quantiles,
     "lateness": clickstream.lateness_audit,
+    "build-ip-locations": clickstream.build_ip_locations,
     "stream-decode": streams.start_decoding,
     "stream-enrich": streams.start_enrichment,
     "stream-hits": streams.start_hit_counts,
@@ -138,6 +149,8 @@ COMMANDS: Mapping[str, Callable[..., object]] = {
     "stream-site": streams.start_site_jobs,
     "stream-host-activity": upserts.start_host_activity,
     "stream-signups": upserts.start_signup_tracking,
+    "live-host-activity": upserts.host_activity,
+    "exposed-addresses": upserts.exposed_addresses,
 }
 
 # A job parameter of one of these names gets a stored snapshot: its table, and the name and type
@@ -152,11 +165,13 @@ SNAPSHOT_PARAMETERS = {
 # How a job parameter of each type is read from the command line.
 OPTION_TYPES = {
     "int": {"type": int},
+    "float": {"type": float},
     "str": {},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[int]": {"type": int, "nargs": "+"},
-    "Sequence[str]": {"nargs": "+"},
+    "Sequence[str]": {"nargs": "*"},
 }
 
 
@@ -190,13 +205,16 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., object]) ->
     takes = signature.parameters
     periods = dict(SNAPSHOT_PARAMETERS[name][1:] for name in takes if name in SNAPSHOT_PARAMETERS)
     if "inputs" in takes:
-        parser.add_argument("--input", required=True, help="the folder of the raw tables")
+        parser.add_argument("--input", required=True, help="the raw tables' folder or namespace")
         parser.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
     if "warehouse" in takes or periods:
         parser.add_argument("--warehouse", required=True, help="the folder of the stored tables")
         parser.add_argument("--namespace", default="tallyhouse")
     if "config" in takes:
         parser.add_argument("--config", required=True, help="a TOML file naming source and sink")
+    elif "locate" in takes:
+        service = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+        parser.add_argument("--locate", required=True, help="the location service", **service)
     if signature.return_annotation == "DataFrame":
         parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
     for name, kind in periods.items():

@@ -15,6 +15,7 @@ from tallyhouse.operators.experiments import (
     Cell,
     Experiment,
     assign_variants,
+    decide,
     events_since_entry,
     experiment_lift,
     fit_lines,
@@ -40,6 +41,8 @@ BUTTON_COLOR = Experiment(
 
 SIGNUP_OFFER = Experiment("signup_offer")
 
+HYPOTHESES = ("revenue", "engagement", "signup_rate")
+
 # Users with these buttons are shown the tasks with even ids. All others get the odd ones.
 EVEN_TASK_COLORS = ("Red", "Orange")
 
@@ -120,8 +123,8 @@ def button_lift(inputs: Inputs) -> DataFrame:
     return experiment_lift(user_outcomes(inputs), ["visited_signup", "signed_up", "later_hits"])
 
 
-def offer_lift(inputs: Inputs) -> DataFrame:
-    """Whether the offer raised sign-ups and revenue per user."""
+def offer_outcomes(inputs: Inputs) -> DataFrame:
+    """One row per user of the product, with their offer variant, `signups` and `revenue`."""
     kind = F.col("event_type")
     revenue = F.zeroifnull(F.sum(F.when(kind == "purchase", finite_or_null("value"))))
     users = (
@@ -130,7 +133,29 @@ def offer_lift(inputs: Inputs) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count_if(kind == "signup").alias("signups"), revenue.alias("revenue"))
     )
-    return experiment_lift(assign_variants(users, "user_id", SIGNUP_OFFER), ["signups", "revenue"])
+    return assign_variants(users, "user_id", SIGNUP_OFFER)
+
+
+def offer_lift(inputs: Inputs) -> DataFrame:
+    """Whether the offer raised sign-ups and revenue per user."""
+    return experiment_lift(offer_outcomes(inputs), ["signups", "revenue"])
+
+
+def decide_hypotheses(
+    inputs: Inputs, level: float = 0.05, two_sided: Sequence[str] = ("engagement",)
+) -> DataFrame:
+    """Decide whether the offer raised revenue, and the button engagement and the sign-up rate.
+
+    Each of the `HYPOTHESES` is one-sided, for test above control, unless listed as `two_sided`.
+    """
+    if unknown := set(two_sided) - set(HYPOTHESES):
+        raise ValueError(f"there is no hypothesis {', '.join(sorted(unknown))}")
+    button = {"later_hits": "engagement", "signed_up": "signup_rate"}
+    viewers = user_outcomes(inputs).withColumnsRenamed(button)
+    lifts = experiment_lift(offer_outcomes(inputs), ["revenue"], with_error=True).unionByName(
+        experiment_lift(viewers, list(button.values()), with_error=True)
+    )
+    return decide(lifts, two_sided, level)
 
 
 def variant_daily_growth(lists: DataFrame, day: date) -> DataFrame:

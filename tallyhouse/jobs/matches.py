@@ -10,18 +10,20 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.values import filled
 from tallyhouse.operators.rollups import aggregate_levels
 from tallyhouse.operators.rows import repeat_rows, split_copies, top_k, union_all
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import HotKeys, fits_broadcast, lookup_join
 from tallyhouse.runtime import cached, run_together, shuffle_partitions
 from tallyhouse.sources import schemas
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.layout import cluster_rows, compare_layouts
+from tallyhouse.sources.layout import compare_layouts
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 BUCKETS = 16
@@ -49,6 +51,17 @@ MATCHES_BY_DAY = Table(
     partition_by=["completion_day"],
 )
 
+EXPLORER_FILTERS = ("month", "playlist_id", "mapid", "is_team_game")
+
+MATCH_EXPLORER = Table(
+    "match_explorer",
+    """
+    filters string, month date, playlist_id string, mapid string, is_team_game boolean,
+    num_matches bigint, num_players bigint, kills bigint, deaths bigint, medals bigint
+    """,
+    sort_by=["filters", *EXPLORER_FILTERS],
+)
+
 
 def bucketed(table: Table, buckets: int = BUCKETS) -> Table:
     """The table hashed into buckets by match. Tables bucketed alike join without a shuffle.
@@ -63,7 +76,10 @@ def run_leaderboards(inputs: Inputs, warehouse: Warehouse, buckets: int = BUCKET
     tables = {name: bucketed(table, buckets) for name, table in BUCKETED_TABLES.items()}
     writes = [partial(warehouse.overwrite, tables[name], inputs.read(name)) for name in tables]
     run_together(inputs.spark, writes)
-    return weighted_leaderboards(*map(warehouse.read, tables.values()), inputs.read("maps_medals"))
+    matches, results = (warehouse.read(tables[name]) for name in ("arena_matches", "match_details"))
+    # Awards are summed first, and by file a match with very many of them is summed by many tasks.
+    awards = warehouse.read_files(tables["match_medals"])
+    return weighted_leaderboards(matches, results, awards, inputs.read("maps_medals"))
 
 
 def weighted_leaderboards(
@@ -165,9 +181,8 @@ def store_matches_by_day(inputs: Inputs, warehouse: Warehouse, buckets: int = BU
     """Recreate the matches table, partitioned by day, and the results table, bucketed alike."""
     day = F.to_date("completion_date")
     matches = inputs.read("arena_matches").withColumn("completion_day", day)
-    bucket = F.pmod(F.hash("match_id"), F.lit(buckets))
     contents = (
-        (MATCHES_BY_DAY, cluster_rows(MATCHES_BY_DAY.conform(matches), ["completion_day", bucket])),
+        (MATCHES_BY_DAY, matches),
         (BUCKETED_TABLES["match_details"], inputs.read("match_details")),
     )
     writes = [
@@ -177,10 +192,17 @@ def store_matches_by_day(inputs: Inputs, warehouse: Warehouse, buckets: int = BU
 
 
 def results_of_day(warehouse: Warehouse, day: date, buckets: int = BUCKETS) -> DataFrame:
-    """One day's stored matches with their player results, joined bucket by bucket."""
+    """One day's stored matches with their player results.
+
+    A small day is broadcast. A large one is joined bucket by bucket, unless some match fills two
+    buckets and has to be split over tasks.
+    """
     matches = warehouse.read(bucketed(MATCHES_BY_DAY, buckets), completion_day=day)
     results = warehouse.read(bucketed(BUCKETED_TABLES["match_details"], buckets))
-    return results.join(matches.drop("completion_day"), "match_id")
+    matches = matches.drop("completion_day")
+    if fits_broadcast(matches):
+        return results.join(F.broadcast(matches), "match_id")
+    return HotKeys.find(results, ["match_id"], min_share=2 / buckets).join(results, matches)
 
 
 def dashboard_counts(inputs: Inputs) -> DataFrame:
@@ -204,6 +226,49 @@ def dashboard_counts(inputs: Inputs) -> DataFrame:
     )
 
 
+def build_match_explorer(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Recreate the dashboard's totals under every combination of its four filters.
+
+    Distinct players cannot be added up, so each combination gets rows of its own, named in
+    `filters`. A repeated result or award counts once, with its greatest numbers.
+    """
+    player = "player_gamertag"
+
+    def greatest(column: str, missing: int) -> Column:
+        return F.coalesce(F.max(column), F.lit(missing))
+
+    results = inputs.read("match_details").groupBy("match_id", player)
+    results = results.agg(
+        greatest("player_total_kills", 0).alias("kills"),
+        greatest("player_total_deaths", 0).alias("deaths"),
+    )
+    awards = (
+        inputs.read("match_medals")
+        .groupBy("match_id", player, "medal_id")
+        .agg(greatest("medal_count", 1).alias("medals"))
+        .groupBy("match_id")
+        .agg(F.sum("medals").alias("medals"))
+    )
+    matches = inputs.read("arena_matches")
+    matches = matches.withColumn("month", month_start(F.to_date("completion_date")))
+    matches = matches.select("match_id", *EXPLORER_FILTERS)
+    per_match = matches.join(awards, "match_id", "left").withColumn("num_matches", F.lit(1))
+    per_result = lookup_join(results, matches, ["match_id"], hot_as_in=inputs.read("match_details"))
+
+    # Rows are reduced to the finest level before each is copied for the sixteen combinations.
+    sums = [F.zeroifnull(F.sum(n)).alias(n) for n in ("num_matches", "kills", "deaths", "medals")]
+    facts = per_match.unionByName(per_result, allowMissingColumns=True)
+    finest = facts.groupBy(*EXPLORER_FILTERS, player).agg(*sums)
+    subsets = {
+        ",".join(subset) or "(overall)": subset
+        for size in range(len(EXPLORER_FILTERS) + 1)
+        for subset in combinations(EXPLORER_FILTERS, size)
+    }
+    measures = [*sums, F.count_distinct(player).alias("num_players")]
+    warehouse.overwrite(MATCH_EXPLORER, aggregate_levels(finest, subsets, measures, "filters"))
+    return warehouse.read(MATCH_EXPLORER)
+
+
 def _with_map_names(matches: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each match with each `map_name` of its map, and the number of `listings` under that name."""
     names = lookups.where(filled("mapid")).groupBy("mapid", F.col("display_name").alias("map_name"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import as_column, filled, first_match
@@ -14,6 +14,11 @@ from tallyhouse.operators.skew import lookup_join
 
 BUCKETS = 1 << 32
 
+VERDICTS = """
+    hypothesis string, difference double, ci_low double, ci_high double, p_value double,
+    significant boolean
+"""
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -102,12 +107,17 @@ def events_since_entry(
 
 
 def experiment_lift(
-    units: DataFrame, metrics: Sequence[str], control: str = "control", test: str = "test"
+    units: DataFrame,
+    metrics: Sequence[str],
+    control: str = "control",
+    test: str = "test",
+    with_error: bool = False,
 ) -> DataFrame:
     """Compare two variants on per-unit metrics, giving one row per `metric`.
 
     `lift` is the relative change of the mean. `t_stat` and `dof` are Welch's t and its degrees
     of freedom. Whatever cannot be computed, for lack of units or of variance, is null.
+    `with_error` adds the `standard_error` of the difference between the means.
     """
 
     def summary(metric: str) -> Column:
@@ -135,9 +145,38 @@ def experiment_lift(
         (F.try_divide("mean_test", "mean_control") - 1).alias("lift"),
         F.try_divide(F.col("mean_test") - F.col("mean_control"), F.sqrt(noise)).alias("t_stat"),
         F.try_divide(noise**2, dof_term("control") + dof_term("test")).alias("dof"),
+        *([F.sqrt(noise).alias("standard_error")] if with_error else []),
     )
 
 
+def decide(lifts: DataFrame, two_sided: Collection[str] = (), level: float = 0.05) -> DataFrame:
+    """Turn each row of `experiment_lift`, made `with_error`, into a verdict on its `hypothesis`.
+
+    Gives the `difference` of the means with its two-sided interval at confidence 1 - `level`, the
+    `p_value` of Welch's test, and whether that is `significant`. A metric is tested for being
+    higher than control's unless it is listed as `two_sided`. Without a test, all these are null.
+    """
+    if not 0 < level < 1:
+        raise ValueError(f"the significance level must lie between 0 and 1, not {level}")
+    # Spark has no function for Student's distribution, but ships a library that does.
+    distributions = lifts.sparkSession.sparkContext._jvm.org.apache.commons.math3.distribution
+
+    def verdict(lift: Row) -> tuple:
+        if lift.t_stat is None or lift.dof is None:
+            return lift.metric, None, None, None, None, None
+        student = distributions.TDistribution(lift.dof, 1e-12)
+        difference = lift.mean_test - lift.mean_control
+        margin = student.inverseCumulativeProbability(1 - level / 2) * lift.standard_error
+        if lift.metric in two_sided:
+            chance = 2 * student.cumulativeProbability(-abs(lift.t_stat))
+        else:
+            chance = student.cumulativeProbability(-lift.t_stat)
+        interval = (difference - margin, difference + margin)
+        return lift.metric, difference, *interval, chance, chance < level
+
+    return lifts.sparkSession.createDataFrame(map(verdict, lifts.collect()), VERDICTS)
+
+
 def fit_lines(units: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group, the least-squares line of `y` on `x`, with `num_units` and `r_squared`.
 

@@ -19,6 +19,10 @@ class ConstraintError(ValueError):
     """Rows break a rule of the table that they were meant for."""
 
 
+class ReconciliationError(ValueError):
+    """Totals that ought to agree do not."""
+
+
 class CheckedRows(NamedTuple):
     """The rows that fit a schema, and those that were set aside."""
 

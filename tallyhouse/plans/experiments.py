@@ -185,3 +185,8 @@ SELECT variant, n AS num_users, xy / nullif(xx, 0) AS slope, mean_y - slope * me
        xy * xy / nullif(xx * yy, 0) AS r_squared
 FROM sums
 """
+
+
+def experiment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide the hypotheses on revenue, engagement and sign-ups, with p-values and intervals."""
+    return experiments.decide_hypotheses(Inputs(spark, data_dir))

@@ -109,3 +109,32 @@ SELECT chart, category,
        num_matches
 FROM (SELECT *, count(*) AS num_matches FROM charted GROUP BY ALL)
 """
+
+
+def match_explorer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the exploratory dashboard's totals under every combination of four filters."""
+    return matches.build_match_explorer(*workspace(spark, data_dir))
+
+
+MATCH_EXPLORER_EXTRACT_SQL = """
+WITH facts AS (
+    SELECT match_id FROM arena_matches
+    UNION ALL BY NAME
+    SELECT match_id, player_gamertag, max(player_total_kills) AS k, max(player_total_deaths) AS d
+    FROM match_details GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT match_id, coalesce(max(medal_count), 1) AS m
+    FROM match_medals GROUP BY match_id, player_gamertag, medal_id),
+placed AS (
+    SELECT *, date_trunc('month', completion_date)::DATE AS month
+    FROM facts JOIN arena_matches USING (match_id))
+SELECT coalesce(nullif(concat_ws(',',
+           if(grouping(month) = 0, 'month', NULL),
+           if(grouping(playlist_id) = 0, 'playlist_id', NULL),
+           if(grouping(mapid) = 0, 'mapid', NULL),
+           if(grouping(is_team_game) = 0, 'is_team_game', NULL)), ''), '(overall)') AS filters,
+       month, playlist_id, mapid, is_team_game, count(DISTINCT match_id) AS num_matches,
+       count(DISTINCT player_gamertag) AS num_players, coalesce(sum(k), 0)::BIGINT AS kills,
+       coalesce(sum(d), 0)::BIGINT AS deaths, coalesce(sum(m), 0)::BIGINT AS medals
+FROM placed GROUP BY CUBE (month, playlist_id, mapid, is_team_game) HAVING count(*) > 0
+"""

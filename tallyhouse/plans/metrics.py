@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import ONE_DAY
 from tallyhouse.jobs import metrics
 from tallyhouse.jobs.catch_up import DAILY_MODELS, catch_up, reconcile, seed_daily_models
+from tallyhouse.jobs.late_hits import restate_late_hits, totals_to_date
 from tallyhouse.jobs.snapshots import stored_periods
+from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity import RUN_DAY, USER_DAYS_CTES, seed_and_load
 from tallyhouse.plans.defaults import RUN_DATE, workspace
+from tallyhouse.runtime import cut_lineage
+
+FIRST_LATE_CUTOFF = datetime(2023, 4, 3)
 
 USER_SLOTS_CTES = f"""
 {USER_DAYS_CTES},
@@ -135,3 +141,41 @@ SELECT date,
        (SELECT count(host) FROM hits WHERE day = date) AS host_hits
 FROM (SELECT {RUN_DAY} - unnest([2, 1, 0]) AS date)
 """
+
+
+def daily_models_restate(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = RUN_DATE,
+    snapshots: int = 4,
+    cutoffs: Sequence[datetime | None] = (FIRST_LATE_CUTOFF, None),
+) -> DataFrame:
+    """Build the daily tables, restate them at each cut-off, and total them before and after."""
+    inputs, warehouse = workspace(spark, data_dir)
+    seed_daily_models(inputs, warehouse, day - ONE_DAY * (snapshots - 1))
+    catch_up(inputs, warehouse, day)
+    totals = [cut_lineage(totals_to_date(warehouse))]
+    for cutoff in cutoffs:
+        restate_late_hits(inputs, warehouse, cutoff)
+        totals.append(cut_lineage(totals_to_date(warehouse)))
+    return union_all([rows.select(F.lit(n).alias("round"), "*") for n, rows in enumerate(totals)])
+
+
+DAILY_MODELS_RESTATE_SQL = f"""
+WITH hits AS (
+    SELECT 0 AS since, host, user_id, event_time::DATE AS day FROM web_events
+    UNION ALL
+    SELECT if(stored_at < TIMESTAMP '{FIRST_LATE_CUTOFF}', 1, 2), host, user_id, event_time::DATE
+    FROM late_web_events),
+states AS (
+    SELECT round, {RUN_DAY} - age AS date
+    FROM unnest([0, 1, 2]) cutoffs(round), unnest([0, 1, 2, 3]) ages(age))
+SELECT round, date, count(DISTINCT user_id) FILTER (day = date) AS active_users,
+       count(DISTINCT user_id) - count(DISTINCT user_id) FILTER (day < date) AS new_users,
+       count(DISTINCT user_id) AS known_users,
+       count(DISTINCT (user_id, day)) FILTER (user_id IS NOT NULL) AS user_days,
+       count(DISTINCT (host, user_id, day)) FILTER (user_id IS NOT NULL AND host IS NOT NULL)
+           AS host_visitor_days,
+       count(user_id) AS user_hits_to_date, count(host) AS host_hits_to_date
+FROM states LEFT JOIN hits ON since <= round AND day <= date GROUP BY round, date
+"""

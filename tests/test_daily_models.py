@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tallyhouse.functions.dates import days_between
-from tallyhouse.jobs import activity, metrics
+from tallyhouse.jobs import activity, late_hits, metrics
 from tallyhouse.jobs.catch_up import catch_up, missing_loads, reconcile, restate, seed_daily_models
 from tallyhouse.jobs.snapshots import MissingPeriodError, stored_periods
+from tallyhouse.operators.quality import ReconciliationError
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Warehouse
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.tables import hit
 
 FEB_27, FEB_28, MAR_1, MAR_2, MAR_3 = DAYS = days_between(date(2023, 2, 27), date(2023, 3, 3))
@@ -81,7 +82,10 @@ def test_array_upserts_leave_other_months_metrics_and_days_alone(spark, frame, i
     assert_rows(stored.where("metric_name = 'purchases'"), [other])
 
 
-@pytest.mark.parametrize(("seeded", "loaded"), [(MAR_2, date(2023, 3, 4)), (FEB_28, MAR_2)])
+@pytest.mark.parametrize(
+    ("seeded", "loaded"),
+    [(MAR_2, date(2023, 3, 4)), (FEB_28, MAR_2), (date(2023, 2, 25), MAR_1), (MAR_1, MAR_3)],
+)
 def test_array_upserts_refuse_to_skip_a_day(inputs, warehouse, seeded, loaded):
     metrics.HOST_ACTIVITY.seed(inputs, warehouse, seeded)
     with pytest.raises(MissingPeriodError):
@@ -110,3 +114,74 @@ def test_restating_takes_in_late_hits(raw, inputs, warehouse):
     assert_rows(
         reconcile(warehouse, MAR_3, since=MAR_2), [(MAR_2, 3, 2, 1, 3, 4), (MAR_3, 3, 1, 0, 1, 0)]
     )
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        activity.USERS_CUMULATED,
+        activity.USER_DEVICES_CUMULATED,
+        activity.HOSTS_CUMULATED,
+        activity.GROWTH_ACCOUNTING,
+    ],
+    ids=lambda model: model.table.name,
+)
+def test_loading_the_seeded_day_again_changes_nothing(raw, warehouse, model):
+    hits = [{**each, "device_id": 1} for each in HITS]
+    inputs = raw(web_events=hits, devices=[{"device_id": 1}])
+    seeded = rows_of(model.seed(inputs, warehouse, MAR_3))
+    assert_rows(model.load(inputs, warehouse, MAR_3), seeded)
+    with pytest.raises(MissingPeriodError):
+        model.load(inputs, warehouse, MAR_2)
+
+
+def test_monthly_hits_keep_their_seed_and_refuse_a_gap_at_month_end(spark, inputs, warehouse):
+    seeded = rows_of(metrics.seed_monthly_hits(inputs, warehouse, MAR_3))
+    metrics.load_monthly_hits(inputs, warehouse, MAR_3)
+    assert_rows(warehouse.read(metrics.MONTHLY_USER_SITE_HITS), seeded)
+    assert_rows(metrics.audit_monthly_hits(warehouse), [(FEB_28, 28, 2, True), (MAR_3, 3, 2, True)])
+
+    behind = Warehouse.scratch(spark)
+    metrics.seed_monthly_hits(inputs, behind, FEB_27)
+    with pytest.raises(MissingPeriodError):
+        metrics.load_monthly_hits(inputs, behind, MAR_1)
+
+
+def test_restating_from_the_seeded_day_keeps_all_users(inputs, warehouse):
+    seed_daily_models(inputs, warehouse, MAR_2)
+    restate(inputs, warehouse, since=MAR_2)
+    assert_rows(reconcile(warehouse, MAR_2), [(MAR_2, 2, 1, 0, 2, 3)])
+
+
+def test_late_hits_are_taken_in_once_even_after_a_stop(raw, warehouse, monkeypatch):
+    late = [
+        hit(2, "2023-03-03 01:00", stored_at=datetime(2023, 3, 5)),
+        hit(3, "2023-01-31", stored_at=datetime(2023, 3, 6)),
+        hit(1, "2023-03-02", stored_at=datetime(2023, 3, 6)),
+        hit(4, "2023-03-04", stored_at=datetime(2023, 3, 5)),
+    ]
+    inputs = raw(web_events=HITS, late_web_events=late)
+    seed_daily_models(inputs, warehouse, MAR_2)
+    catch_up(inputs, warehouse, MAR_3)
+
+    def untouched_files():
+        tables = (activity.USERS_CUMULATED.table, metrics.HOST_ACTIVITY.table)
+        files = (name for table in tables for name in warehouse.read(table).inputFiles())
+        return {name for name in files if "=2023-03-02" in name or "=2023-02-01" in name}
+
+    before = untouched_files()
+    assert late_hits.restate_late_hits(inputs, warehouse, datetime(2023, 3, 6)) == [MAR_3]
+    assert untouched_files() == before != set()
+
+    with monkeypatch.context() as patched, pytest.raises(ReconciliationError, match="host_hits"):
+        patched.setattr(metrics.MonthArrayModel, "recount", lambda *arguments: None)
+        late_hits.restate_late_hits(inputs, warehouse)
+    assert late_hits.restate_late_hits(inputs, warehouse) == [date(2023, 1, 31), MAR_2]
+    assert late_hits.restate_late_hits(inputs, warehouse) == []
+    assert_rows(
+        late_hits.totals_to_date(warehouse),
+        [(MAR_2, 1, 0, 3, 5, 5, 7, 8), (MAR_3, 2, 0, 3, 7, 6, 9, 9)],
+    )
+
+    catch_up(inputs, warehouse, date(2023, 3, 4))
+    assert late_hits.restate_late_hits(inputs, warehouse) == [date(2023, 3, 4)]

@@ -7,15 +7,17 @@ import math
 
 import pytest
 
-from tallyhouse.jobs.experiments import task_exposures
+from tallyhouse.jobs.experiments import decide_hypotheses, task_exposures
 from tallyhouse.operators.experiments import (
     Cell,
     Experiment,
     assign_variants,
+    decide,
     experiment_lift,
     fit_lines,
     sample_ratio,
 )
+from tallyhouse.sources.inputs import Inputs
 from tests.compare import assert_rows, rows_of
 from tests.tables import hit
 
@@ -71,3 +73,28 @@ def test_users_without_a_task_of_their_parity_see_nothing(raw):
     inputs = raw(web_events=[hit(user, "2023-01-01", url="/tasks") for user in range(30)])
     shown = task_exposures(inputs, task_ids=[4, 6, 6]).select("task_id", "button_color").distinct()
     assert_rows(shown, [(task, color) for task in (4, 6) for color in ("Red", "Orange")])
+
+
+def test_verdicts_follow_students_distribution(frame):
+    rows = [("control", 0, 5), ("control", 2, 5), ("test", 6, 9), ("test", 8, 9)]
+    units = frame("variant string, up int, flat int", rows).selectExpr("*", "up AS any", "-up down")
+    lifts = experiment_lift(units, ["up", "any", "down", "flat"], with_error=True)
+    # Here t squared is 18 at two degrees of freedom, for which the distribution has a closed form.
+    tail, margin = (1 - math.sqrt(18 / 20)) / 2, 2 * 0.95 / math.sqrt(1 - 0.95**2)
+    assert_rows(
+        decide(lifts, two_sided=["any"]),
+        [
+            ("up", 6.0, 6 - margin, 6 + margin, tail, True),
+            ("any", 6.0, 6 - margin, 6 + margin, 2 * tail, False),
+            ("down", -6.0, -6 - margin, -6 + margin, 1 - tail, False),
+            ("flat", None, None, None, None, None),
+        ],
+    )
+
+
+def test_every_hypothesis_gets_a_row_even_without_users(spark, raw, awkward_dir):
+    nobody = rows_of(decide_hypotheses(raw(web_events=[], events=[{"user_id": 1}])))
+    assert nobody == [(name, *[None] * 5) for name in ("engagement", "revenue", "signup_rate")]
+    for verdict in decide_hypotheses(Inputs(spark, awkward_dir), level=0.2).collect():
+        assert verdict.ci_low < verdict.difference < verdict.ci_high
+        assert verdict.significant == (verdict.p_value < 0.2)
