@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
-    BLOCK_BYTES,
     Ragged,
     WordCache,
     changes,
@@ -30,11 +29,16 @@ from tallyhouse.llm.arrays import (
     offsets_of,
     per_text,
     runs,
+    struct_of,
 )
+from tallyhouse.llm.columns import with_fields
 
 # How texts are split into words for the public byte-level vocabularies of about 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merges are replayed over the new words of this much text at a time.
+CORPUS_BYTES = 4 << 20
+
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -72,40 +76,32 @@ class ByteBpe:
                     merges.append((ranks[token[:cut]] * len(tokens) + ranks[token[cut:]], rank))
         pairs, pair_ranks = np.array(sorted(merges)).T.copy()
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        return cls(pa.array(tokens, pa.binary()), byte_ids, pairs, pair_ranks, pattern)
+        return cls(pa.array(tokens, pa.binary()), byte_ids, pairs, np.int32(pair_ranks), pattern)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the token `ids` of each text. A null or empty text has none.
 
         There are no special tokens: their spellings are encoded like any other text.
         """
-
-        def start() -> Callable[[pa.Array], pa.Array]:
-            split, cache = regex.compile(self.pattern).findall, WordCache(self.encode_words)
-
-            def encode(texts: pa.Array) -> pa.Array:
-                words = [pa.array(split(text.as_py() or ""), pa.string()) for text in texts]
-                ids = cache(pa.concat_arrays(words).cast(pa.binary()))
-                return ids.joined(offsets_of([len(each) for each in words])).to_lists()
-
-            return encode
-
-        return docs.withColumn("ids", per_text(start, "array<int>", 4 * BLOCK_BYTES))
+        return docs.withColumn("ids", per_text(self._encoder, "array<int>", CORPUS_BYTES))
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add the `decoded` bytes of each row's `ids`. Null gives none; an unknown id is an error."""
+        """Add the `decoded` bytes of each row's `ids`. Null gives none; an unknown id fails."""
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings, used = Ragged.of_bytes(self.tokens), np.array(self.tokens.is_valid())
-            for batch in batches:
-                for block in chunks(Ragged.of_lists(batch).lengths, BLOCK_BYTES // 4):
-                    ids, offsets = Ragged.of_lists(batch[block])
-                    if not ((ids >= 0) & (ids < len(used))).all() or not used[ids].all():
-                        raise ValueError("some ids are not in the vocabulary")
-                    yield spellings.take(ids).joined(offsets).to_binary()
+            return map(self._decoded, batches)
 
         return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The result of `encode` and then `decode`, from one Python worker per task and not two."""
+
+        def start() -> Callable[[pa.Array], pa.Array]:
+            encode = self._encoder()
+            return lambda texts: struct_of(ids=(ids := encode(texts)), decoded=self._decoded(ids))
+
+        return with_fields(docs, per_text(start, "ids array<int>, decoded binary", CORPUS_BYTES))
+
     def encode_words(self, words: pa.Array) -> Ragged:
         """The ids of each of the words, which are binary and not empty."""
         return _Replay(self, words).run()
@@ -116,6 +112,26 @@ class ByteBpe:
         places = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[places] == pairs, self.pair_ranks[places], NO_MERGE)
 
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
+        split, cache = regex.compile(self.pattern).findall, WordCache(self.encode_words, 1 << 19)
+
+        def encode(texts: pa.Array) -> pa.Array:
+            words = [pa.array(split(text.as_py() or ""), pa.string()) for text in texts]
+            ids = cache(pa.concat_arrays(words).cast(pa.binary()))
+            return ids.joined(offsets_of([len(each) for each in words])).to_lists()
+
+        return encode
+
+    def _decoded(self, lists: pa.Array) -> pa.Array:
+        spellings, used = Ragged.of_bytes(self.tokens), np.array(self.tokens.is_valid())
+        texts = [pa.array([], pa.binary())]
+        for block in chunks(Ragged.of_lists(lists).lengths, 1 << 16):
+            ids, offsets = Ragged.of_lists(lists[block])
+            if not ((ids >= 0) & (ids < len(used))).all() or not used[ids].all():
+                raise ValueError("some ids are not in the vocabulary")
+            texts.append(spellings.take(ids).joined(offsets).to_binary())
+        return pa.concat_arrays(texts)
+
 
 class _Replay:
     """Words as linked tokens. A token stands at its first byte, and links end at a last place."""
@@ -125,7 +141,7 @@ class _Replay:
         self.bpe, self.unused, end = bpe, len(bpe.tokens) - 1, len(data)
         self.word = Ragged(data, self.offsets).row_numbers
         self.ids = np.append(bpe.byte_ids[data], self.unused)
-        self.next, self.previous = np.arange(1, end + 2), np.arange(-1, end)
+        self.next, self.previous = np.arange(end + 1, dtype=np.int32) + np.int32([[1], [-1]])
         self.next[self.offsets - 1] = self.previous[self.offsets] = end
 
         # A word that is a token stays whole, even if no merges lead to it.
@@ -133,10 +149,10 @@ class _Replay:
         self.ids[:-1][whole[self.word] >= 0] = self.unused
         self.ids[self.offsets[:-1][whole >= 0]] = whole[whole >= 0]
 
-        self.rank = np.full(end + 1, NO_MERGE)
+        self.rank = np.full(end + 1, NO_MERGE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.pending: list[int] = []
-        self._post(np.arange(end))
+        self._post(np.arange(end, dtype=np.int32))
 
     def run(self) -> Ragged:
         while self.pending:

@@ -144,7 +144,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text, and digest both the ids and the decoded bytes."""
     bpe = ByteBpe.load(tokenizer_file(BYTE_VOCABULARY))
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"))).select(
+    return bpe.round_trip(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -54,6 +54,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(frame):
     encode = library_encoder(bpe)
     expected = [(key, text, encode(text or ""), (text or "").encode()) for key, text in rows]
     assert_rows(bpe.decode(bpe.encode(frame(DOCS, rows))), expected)
+    assert_rows(bpe.round_trip(frame(DOCS, rows)), expected)
 
 
 @pytest.mark.parametrize("seed", range(12))
