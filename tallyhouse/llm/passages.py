@@ -261,14 +261,14 @@ class _Job:
 
 def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
     """For each window, the smallest hash among its strings of about half its length."""
-    words = max(window // 16, 1)
+    size = max(9 * window // 16, 8)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(0xBF58476D1CE4E5B9)
     eights ^= eights >> 32
-    hashes = np.zeros(len(data) - 8 * words + 1, np.uint64)
-    for word in range(words):
-        hashes += eights[8 * word : 8 * word + len(hashes)]
+    hashes = np.zeros(len(data) - size + 1, np.uint64)
+    for start in [*range(0, size - 8, 8), size - 8]:
+        hashes += eights[start : start + len(hashes)]
         hashes *= np.uint64(0x94D049BB133111EB)
-    covered, strings = 1, window - 8 * words + 1
+    covered, strings = 1, window - size + 1
     while step := min(covered, strings - covered):
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
     return hashes

@@ -27,6 +27,9 @@ from tallyhouse.llm.arrays import changes, ranges, runs
 PREFIX_BITS = 15
 MAX_PREFIX = (1 << PREFIX_BITS) - 2
 
+# The prefix of neighbours that did not come by the same way. They are compared directly.
+UNKNOWN = -1
+
 # Positions of suffixes in order, and each one's common prefix with the suffix before it.
 Suffixes = tuple[np.ndarray, np.ndarray]
 
@@ -112,12 +115,11 @@ class _Level:
 
     def __init__(self, text: np.ndarray, block: int) -> None:
         self.text, self.block, self.bounds = text, block, _band_bounds(text, block)
-        self.band = big_array(len(text), np.min_scalar_type(len(self.bounds) - 2), block)
+        self.band = big_array(len(text), np.min_scalar_type(len(self.bounds) - 1), block)
         self.rising = big_array(len(text), bool, block)
         for part in reversed(slices(len(text), block)):
             own, after = text[part], text[part.start + 1 : part.stop + 1]
-            is_byte = text.dtype == np.uint8
-            self.band[part] = own if is_byte else np.searchsorted(self.bounds, own, "right") - 1
+            self.band[part] = _bands_of(own, self.bounds)
             # A run of equal symbols goes the way that its last symbol goes.
             ends = np.flatnonzero(own[: len(after)] != after)
             ways = np.append(own[ends] < after[ends], self.rising[part.stop : part.stop + 1].any())
@@ -137,12 +139,14 @@ class _Level:
         count, parts = len(valleys), slices(len(valleys), self.block)
         names = big_array(count, np.int64, self.block)
         numbers = big_array(len(self.text) // 2 + 1, np.int64, self.block)
+        is_valley = big_array(len(self.text), bool, self.block)
         for part in parts:
+            is_valley[valleys[part]] = True
             numbers[valleys[part] >> 1] = np.arange(part.start, part.stop)
         name, last_start, last_size = count, 0, 0
         unsorted = ((valleys[part], np.zeros_like(valleys[part])) for part in parts)
         for positions, _ in self.induce(unsorted, 0):
-            starts = positions[self.rising[positions] & ~self.rising[np.maximum(positions - 1, 0)]]
+            starts = positions[np.flatnonzero(is_valley[positions])]
             if len(starts):
                 own = numbers[starts >> 1]
                 # The last stretch equals no other, and gets a size that no other has.
@@ -162,10 +166,11 @@ class _Level:
                 order = np.argsort(bands, kind="stable")
                 seeds.push(bands[order], positions[order], common[order])
             up.push(self.band[-1:], np.array([len(self.text) - 1]), 0)
-            for positions, common in self._scan(up, seeds, False, max_prefix):
-                keep = np.flatnonzero(~self.rising[positions])
-                falling.push(self.band[positions[keep]], positions[keep], common[keep])
-            yield from self._scan(down, falling, True, max_prefix)
+            for positions, common in _Scan(self, up, seeds, rising=False).run(max_prefix):
+                falls = ~self.rising[positions]
+                positions = positions[falls]
+                falling.push(self.band[positions], positions, common[falls])
+            yield from _Scan(self, down, falling, rising=True).run(max_prefix)
 
     def common_prefix(self, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Compare suffixes symbol by symbol."""
@@ -175,94 +180,129 @@ class _Level:
 
         return _streaks(equal, np.minimum(most, len(self.text) - np.maximum(one, other)))
 
-    def _scan(
-        self, queue: SuffixQueue, seeds: SuffixQueue, rising: bool, max_prefix: int
-    ) -> Iterator[Suffixes]:
-        """Merge the queue and the seeds in order. Each suffix queues the one a symbol longer."""
-        bands = range(len(self.bounds) - 1)
-        lowest, previous = np.zeros(len(bands), np.int16), len(self.text)
-        for band in reversed(bands) if rising else bands:
-            # A band of one symbol may be of any size, and is in order as it arrives.
-            about = self.block if self.bounds[band + 1] - self.bounds[band] == 1 else np.inf
-            while band in queue or band in seeds:
-                seeds_due = band not in queue or about == np.inf
-                queued, queued_common = queue.pop(band, about)
-                given, given_common = seeds.pop(band, about if seeds_due else 0, backwards=True)
-                depth = 0 if band in queue else min(about / max(len(queued), 1), len(self.text))
-                positions, origin, ends = self._arrange(queued, given, band, rising, int(depth))
-                common = np.zeros(len(positions), np.int16)
+
+class _Scan:
+    """One pass of induction, which merges the queue and the seeds in order.
+
+    It goes up from the smallest suffix for falling ones, and down from the largest for rising ones.
+    Each suffix queues the one a symbol longer into its `target` band, if that goes the pass's way.
+    """
+
+    def __init__(self, level: _Level, queue: SuffixQueue, seeds: SuffixQueue, rising: bool) -> None:
+        self.level, self.queue, self.seeds, self.rising = level, queue, seeds, rising
+        self.nowhere = level.band.dtype.type(len(level.bounds) - 1)
+        self.target = big_array(len(level.text), level.band.dtype, level.block)
+        self.target[0] = self.nowhere
+        for part in slices(len(level.text) - 1, level.block):
+            wrong_way = level.rising[part] != rising
+            self.target[1:][part] = np.maximum(level.band[part], wrong_way * self.nowhere)
+
+    def run(self, max_prefix: int) -> Iterator[Suffixes]:
+        """The suffixes in the order of the pass. A `max_prefix` of 0 saves work on prefixes."""
+        level, bands = self.level, range(self.nowhere)
+        lowest, previous = np.zeros(len(bands), np.int16), len(level.text)
+        for band in reversed(bands) if self.rising else bands:
+            while band in self.queue or band in self.seeds:
+                if level.bounds[band + 1] - level.bounds[band] == 1:
+                    positions, targets, common = self._next_block(band)
+                else:
+                    positions, targets, common = self._whole_band(band, max_prefix > 0)
                 if max_prefix:
-                    before = _shifted(positions, previous)
-                    common = self._carried(positions, origin, queued_common, given_common)
-                    seams = np.flatnonzero(common < 0)
-                    common[seams] = self.common_prefix(positions[seams], before[seams], max_prefix)
-                    common = np.minimum(common, max_prefix)
+                    common[0] = UNKNOWN
+                    seams = np.flatnonzero(common == UNKNOWN)
+                    before = np.where(seams > 0, positions[seams - 1], previous)
+                    common[seams] = level.common_prefix(positions[seams], before, max_prefix)
+                common = common.clip(0, max_prefix)
                 yield positions, common
                 previous = positions[-1]
 
-                at = np.flatnonzero(ends & (self.rising[positions - 1] == rising) & (positions > 0))
-                targets = self.band[positions[at] - 1]
-                order = np.argsort(targets, kind="stable")
-                at, targets = at[order], targets[order]
+                at = np.argsort(targets, kind="stable")[: np.count_nonzero(targets != self.nowhere)]
+                targets = targets[at]
                 carry = _carry(common, at, targets, lowest) if max_prefix else 0
-                queue.push(targets, positions[at] - 1, carry)
+                self.queue.push(targets, positions[at] - 1, carry)
 
-    def _arrange(
-        self, queued: np.ndarray, given: np.ndarray, band: int, rising: bool, depth: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Order a band's suffixes, with the chains of longer ones that they lead to within it.
+    def _next_block(self, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions, targets and prefixes from a band of one symbol, which may be of any size.
 
-        Gives their positions, their places among queued, given and chained suffixes laid end to
-        end, and whether each ends its chain.
+        Its suffixes are in order as they arrive, so only a block of them is taken at a time.
         """
-        arrived = np.concatenate([queued, given])
-
-        def stays(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-            longer = arrived[rows] - 1 - steps
-            return (self.band[longer] == band) & (self.rising[longer] == rising)
-
-        reach = _streaks(stays, np.minimum(arrived, depth))
-        heads = np.flatnonzero(reach)
-        roots, steps = np.repeat(heads, reach[heads]), ranges(1, reach[heads])
-        positions = np.concatenate([arrived, arrived[roots] - steps])
+        if band not in self.queue:
+            positions, common = self.seeds.pop(band, self.level.block, backwards=True)
+            return positions, self.target[positions], common
+        queued, common = self.queue.pop(band, self.level.block)
+        depth = 0 if band in self.queue else self.level.block // len(queued)
+        positions, targets, _, steps = self._with_chains(queued, band, depth)
+        by_length = len(queued) + np.argsort(steps, kind="stable")
+        positions[len(queued) :], targets[len(queued) :] = positions[by_length], targets[by_length]
+        return positions, targets, np.append(common + 1, np.full(len(steps), UNKNOWN, np.int16))
+
+    def _whole_band(self, band: int, prefixes: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions, targets and prefixes of a band of several symbols, which fits in memory.
+
+        Within a symbol the queued suffixes come first, then the chained ones and then the seeds.
+        """
+        queued, queued_common = self.queue.pop(band, np.inf)
+        given, given_common = self.seeds.pop(band, np.inf, backwards=True)
+        arrived, text = np.concatenate([queued, given]), self.level.text
+        positions, targets, roots, steps = self._with_chains(arrived, band, len(text))
         own, seeded, chained = np.split(np.arange(len(positions)), [len(queued), len(arrived)])
-        shorter = np.concatenate([own, seeded, np.where(steps == 1, roots, chained - 1)])
-        ends = np.ones(len(positions), bool)
-        ends[shorter[chained]] = False
-
-        origin, (low, high) = np.concatenate([own, chained, seeded]), self.bounds[band : band + 2]
-        keys = np.zeros(len(positions), np.min_scalar_type(high - low))
-        if high - low > 1:
-            keys[:] = high - self.text[positions] if rising else self.text[positions] - low
-            origin = origin[np.argsort(keys[origin], kind="stable")]
+
+        low, high = self.level.bounds[band : band + 2]
+        keys = high - text[positions] if self.rising else text[positions] - low
+        keys, origin = keys.astype(np.min_scalar_type(high - low)), np.r_[own, chained, seeded]
+        origin = origin[np.argsort(keys[origin], kind="stable")]
         if len(chained):
+            shorter = np.concatenate([own, seeded, np.where(steps == 1, roots, chained - 1)])
             _settle_chains(origin, chained, keys[chained], shorter)
-        return positions[origin], origin, ends[origin]
-
-    def _carried(
-        self, positions: np.ndarray, origin: np.ndarray, queued: np.ndarray, given: np.ndarray
-    ) -> np.ndarray:
-        """The common prefixes that follow from the tuples, and -1 where two sources meet."""
-        source = (origin >= len(queued)).view(np.int8) + (origin >= len(queued) + len(given))
-        same_symbol = ~changes(self.text[positions])
-        follows = same_symbol & ~changes(source)
-        common = -same_symbol.astype(np.int16)
-        common[0] = -1
-        at = np.flatnonzero(follows & (source == 0))
-        common[at] = 1 + _range_minima(queued, origin[at - 1] + 1, origin[at] + 1)
-        at = np.flatnonzero(follows & (source == 1))
-        common[at] = given[origin[at] - len(queued)]
-        return common
+
+        common = np.zeros(len(origin), np.int16)
+        if prefixes:
+            source = (origin >= len(queued)).view(np.int8) + (origin >= len(arrived))
+            same_symbol = ~changes(keys[origin])
+            common += same_symbol * np.int16(UNKNOWN)
+            follows = same_symbol & ~changes(source)
+            at = np.flatnonzero(follows & (source == 0))
+            common[at] = 1 + _range_minima(queued_common, origin[at - 1] + 1, origin[at] + 1)
+            at = np.flatnonzero(follows & (source == 1))
+            common[at] = given_common[origin[at] - len(queued)]
+        return positions[origin], targets[origin], common
+
+    def _with_chains(self, arrived: np.ndarray, band: int, depth: int) -> tuple[np.ndarray, ...]:
+        """Add the chains of ever longer suffixes that would be queued into this very band.
+
+        Gives all positions and targets, and for the added ones their root and distance from it.
+        Only the end of a chain still has a target.
+        """
+        targets = self.target[arrived]
+        heads = np.flatnonzero(targets == band)
+        starts = arrived[heads]
+
+        def stays(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+            return self.target[starts[rows] - steps] == band
+
+        reach = _streaks(stays, np.minimum(starts, depth))
+        roots, steps = np.repeat(heads, reach), ranges(1, reach)
+        added = arrived[roots] - steps
+        targets[roots] = self.nowhere
+        ends = np.where(steps == np.repeat(reach, reach), self.target[added], self.nowhere)
+        return np.concatenate([arrived, added]), np.concatenate([targets, ends]), roots, steps
 
 
 def _band_bounds(text: np.ndarray, block: int) -> np.ndarray:
     """Cut the alphabet by a sample: a band holds one symbol, or the starts of under a block."""
-    if text.dtype == np.uint8:
-        return np.arange(257)
-    bands = max(min(len(text) // 16_384, 32), 4 * len(text) // block, 1)
-    sample = np.sort(text[np.random.default_rng(0).integers(len(text), size=32 * bands)])
-    heavy = sample[16:][sample[16:] == sample[:-16]]
-    return np.unique(np.concatenate([[text.min(), text.max() + 1], sample[32::32], heavy, heavy + 1]))
+    bands = max(min(len(text) // 8192, 32), 4 * len(text) // block, 1)
+    places = np.random.default_rng(0).integers(len(text), size=32 * bands)
+    sample = np.sort(text[places]).astype(np.int64)
+    heavy = sample[8:][sample[8:] == sample[:-8]]
+    return np.unique(np.r_[text.min(), int(text.max()) + 1, sample[32::32], heavy, heavy + 1])
+
+
+def _bands_of(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each symbol's band, from a table if the alphabet is small enough for one."""
+    if bounds[-1] > len(symbols):
+        return np.searchsorted(bounds[1:], symbols, "right")
+    bands = np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds)))
+    return np.repeat(bands, np.diff(bounds[1:], prepend=0))[symbols]
 
 
 def _settle_chains(
@@ -318,7 +358,7 @@ def _streaks(holds: Callable[[np.ndarray, np.ndarray], np.ndarray], most: np.nda
         gained = held[0] if width == 1 else np.logical_and.accumulate(held).sum(axis=0)
         lengths[rows] = np.minimum(gained + done, limits)
         done += width
-        rows = rows[(gained == width) & (limits > done)]
+        rows = rows[np.flatnonzero((gained == width) & (limits > done))]
     return lengths
 
 
