@@ -28,12 +28,16 @@ from tallyhouse.llm.arrays import (
     split_words,
     text_blocks,
 )
+from tallyhouse.operators.skew import planned_bytes
 from tallyhouse.runtime import scratch_folder
 
 CAPACITY = 2048
 
 # A class is split into lanes of about this many pieces, and each lane is filled by one worker.
-LANE_PIECES = 16_384
+LANE_PIECES = 2048
+
+# A task encodes each distinct word once, so small input partitions are merged up to this size.
+TASK_BYTES = 96 << 20
 
 # New words go to the tokenizer this many at a time.
 WORDS_PER_CALL = 200
@@ -87,7 +91,10 @@ def cut_documents(
             )
 
     fields = "doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, fields)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(planned_bytes(docs) // TASK_BYTES, cores), np.iinfo(np.int32).max)
+    return texts.coalesce(tasks).mapInArrow(cut, fields)
 
 
 def piece_lengths(tokens: int, capacity: int, max_waste: float) -> list[int]:
