@@ -32,10 +32,11 @@ VECTORS_PER_CELL = 16
 MAX_CODES = 2048
 
 # A vector travels once to each stripe, a run of this many cells in one row of the grid.
-STRIPE_CELLS = 256
+STRIPE_CELLS = 64
 
-# A tile holds about this many of a stripe's residents, and four times as many of its visitors.
-TILE_RESIDENTS = 512
+# A tile holds up to about this many of a stripe's residents, and eight times as many visitors.
+# That is a whole stripe unless it is crowded.
+TILE_RESIDENTS = 2048
 
 TILE_LINKS = "first_id bigint, partners bigint, root bigint"
 
@@ -211,7 +212,7 @@ def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFra
     at_home = F.col("stripe") == stripe(F.col("cells")[0])
     layouts = stops.groupBy("stripe").agg(
         F.ceil(F.count_if(at_home) / TILE_RESIDENTS).alias("houses"),
-        F.ceil(F.count("*") / (4 * TILE_RESIDENTS)).alias("parties"),
+        F.ceil(F.count("*") / (8 * TILE_RESIDENTS)).alias("parties"),
     )
 
     # Each party of visitors calls at each house of residents. A resident is in a party too.
@@ -243,12 +244,8 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     ids, copies = tile["first_id"].to_numpy(), tile["copies"].to_numpy()
     vectors, cells = _rescaled(matrix_of(tile["vector"])), matrix_of(tile["cells"])
     norms, homes = np.linalg.norm(vectors, axis=1), cells[:, 0]
-    resides, visits = (np.array(tile[role]) for role in ("resides", "visits"))
     partners, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for cell in np.unique(homes[resides]):
-        hosts = np.flatnonzero(resides & (homes == cell))
-        guests = np.flatnonzero(cells == cell) // cells.shape[1]
-        guests = guests[visits[guests]]
+    for hosts, guests in _meetings(cells, np.array(tile["resides"]), np.array(tile["visits"])):
         linked = vectors[guests] @ vectors[hosts].T / np.outer(norms[guests], norms[hosts])
         linked = linked >= min_cosine
         guests, linked = guests[linked.any(axis=1)], linked[linked.any(axis=1)]
@@ -267,6 +264,18 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     )
 
 
+def _meetings(
+    cells: np.ndarray, resides: np.ndarray, visits: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that live in a cell, each time with a few hundred of the rows that visit it."""
+    for cell in np.unique(cells[resides, 0]):
+        hosts = np.flatnonzero(resides & (cells[:, 0] == cell))
+        guests = np.flatnonzero(cells == cell) // cells.shape[1]
+        guests = guests[visits[guests]]
+        for start in range(0, len(guests), 256):
+            yield hosts, guests[start : start + 256]
+
+
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each item's smallest fellow once the given pairs are joined."""
     while (apart := roots[one] != roots[other]).any():
