@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -89,15 +91,22 @@ class WordCache:
         """The token ids of each of the binary words."""
         if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = self._encode(self._words[known:])
+        # The known words are looked up among the given ones, so no large hash table is needed.
+        numbered = words.dictionary_encode()
+        found = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new_words = numbered.dictionary.take(unknown)
+        new = self._encode(new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
         self._ids = Ragged(
             np.concatenate([self._ids.values, new.values], dtype=np.int32),
             np.concatenate([self._ids.offsets, new.offsets[1:] + self._ids.offsets[-1]]),
         )
-        return self._ids.take(numbered.indices.to_numpy()[known:])
+        return self._ids.take(places).take(numbered.indices.to_numpy())
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
@@ -198,11 +207,23 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.concat_batches(parts)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Hand Arrow's spare memory back after a task. Its worker lives on and would hold it idle."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def per_text(
     start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, limit: int = BLOCK_BYTES
 ) -> Column:
     """A column computed from `text`. Each task calls `start`, then its result block by block."""
 
+    @releasing_memory
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         each_block = start()
         for texts in batches:

@@ -25,6 +25,7 @@ from tallyhouse.llm.arrays import (
     Ragged,
     WordCache,
     offsets_of,
+    releasing_memory,
     split_words,
     text_blocks,
 )
@@ -67,12 +68,13 @@ def cut_documents(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_wordwise(Tokenizer.from_str(definition))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         cache = WordCache(lambda words: _encode_words(tokenizer, words))
         cuts_of = lru_cache(4 * capacity)(lambda size: piece_lengths(size, capacity, max_waste))
-        for block in text_blocks(batches, limit=4 * BLOCK_BYTES):
+        for block in text_blocks(batches, limit=2 * BLOCK_BYTES):
             words, offsets = split_words(block["text"])
             texts = cache(words).joined(offsets)
             ids = np.insert(texts.values, texts.offsets[1:], end_id).astype("<u4")
