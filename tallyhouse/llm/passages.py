@@ -6,7 +6,7 @@ such a way that equal strings always meet:
 1. Each window of `min_bytes` has an anchor, the smallest hash of the shorter strings inside it.
    Equal windows have equal anchors, and neighbouring windows mostly share theirs.
 2. Anchors are counted over the corpus. One that is in a single document cannot begin a repeat.
-   Any other gets an owner, the first document that has it.
+   Any other gets an owner: the page of text on which it first stands.
 3. Each run of windows with one owner travels to that owner's shard as one passage.
 4. A shard's suffixes are sorted. Equal windows then lie side by side, as the common-prefix values
    show, and all but those of the first document are marked.
@@ -38,6 +38,11 @@ from tallyhouse.runtime import shuffle_partitions
 
 NO_ANCHOR = -1
 HASHING_BLOCK = 1 << 16
+
+# An owner is a page of this size, so its passages are short however long its document is.
+PAGE_BYTES = 2048
+PAGE_BITS = 8
+
 SHARD_KEY = ["owner", "parts", "part"]
 
 SIGHTINGS = "bucket bigint, block bigint, anchor array<bigint>, owner array<bigint>, n array<int>"
@@ -56,7 +61,7 @@ def drop_repeated_passages(
     min_bytes: int = 50,
     block_bytes: int = 8 << 20,
     sort_block: int = 1 << 20,
-    documents_per_part: int = 256,
+    documents_per_part: int = 4096,
 ) -> DataFrame:
     """Remove each byte within a string of `min_bytes` that a smaller `doc_id` also holds.
 
@@ -131,7 +136,8 @@ class _Job:
         heads = np.flatnonzero(changes(anchors))
         # Counting changes of holder gives 1 exactly if one document has all sightings.
         counts = np.add.reduceat(changes(anchors, holders), heads, dtype=np.int32)
-        anchors, owners = anchors[heads], np.minimum.reduceat(holders, heads)
+        pages = (ids[row_of] << PAGE_BITS) + (starts - texts.offsets[row_of]) // PAGE_BYTES
+        anchors, owners = anchors[heads], np.minimum.reduceat(pages[order], heads)
         buckets = anchors // math.ceil(2**self.anchor_bits / self.blocks)
         table = _gathered("bucket", buckets, anchor=anchors, owner=owners, n=counts)
         return table.add_column(1, "block", pa.repeat(rows["block"][0], len(table)))
