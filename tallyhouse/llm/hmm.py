@@ -94,7 +94,8 @@ class Chain(NamedTuple):
         for start, end in pairwise(steps):
             ahead = ahead[: end - start]
             emitted[start:end] /= ((ahead * emitted[start:end]) @ ones)[:, None]
-            ahead = np.multiply(ahead, emitted[start:end], out=occupied[start:end]) @ self.transition
+            np.multiply(ahead, emitted[start:end], out=occupied[start:end])
+            ahead = occupied[start:end] @ self.transition
 
         moves, later = np.zeros_like(self.transition), emitted[:0]
         for end, start in pairwise(reversed(steps)):

@@ -46,7 +46,7 @@ class Network(NamedTuple):
         inputs[1, PADDING::SYMBOLS] = -1000
         recurrent = random.normal(0, 0.3 / np.sqrt(units), (3, 2, units, units))
         outputs = random.normal(0, 1 / np.sqrt(units), (2, languages, units))
-        return cls(*(w.astype(np.float32) for w in (inputs, recurrent, outputs, np.zeros(languages))))
+        return cls(*map(np.float32, (inputs, recurrent, outputs, np.zeros(languages))))
 
     def label(self, windows: np.ndarray) -> np.ndarray:
         """The probabilities by (position, language, window). They are 0 at padding."""
@@ -78,8 +78,9 @@ class Network(NamedTuple):
 
         cells = np.arange(self.inputs.size).reshape(self.inputs.shape)
         cells = cells.take(_both_ways(windows), axis=1).swapaxes(0, 1)
+        per_cell = np.bincount(cells.ravel(), to_input.ravel(), self.inputs.size)
         return Network(
-            np.bincount(cells.ravel(), to_input.ravel(), self.inputs.size).reshape(self.inputs.shape),
+            per_cell.reshape(self.inputs.shape),
             (states[:-1, None].mT @ to_recalled).sum(axis=0),
             (errors @ states[1:]).sum(axis=0),
             errors[:, 0].sum(axis=(0, 2)),

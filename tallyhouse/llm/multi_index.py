@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, matrix_of, offsets_of, ranges, sorted_groups
+from tallyhouse.llm.arrays import Ragged, matrix_of, offsets_of, sorted_groups
 from tallyhouse.llm.columns import with_findings
 from tallyhouse.llm.components import smallest_linked
 from tallyhouse.llm.sampling import balanced_sample
@@ -101,7 +101,7 @@ class MultiIndex:
                 rows = batch[start : start + 1024]
                 units = _units(Ragged.of_lists(rows["vector"]), 2 * self.codebooks.shape[2])
                 cells = np.column_stack(list(islice(self.traverse(units), self.visits)))
-                lists = Ragged(cells.ravel().astype(np.int32), offsets_of([self.visits] * len(rows)))
+                lists = Ragged(np.int32(cells.ravel()), offsets_of([self.visits] * len(rows)))
                 yield rows.append_column("cells", lists.to_lists())
 
 
@@ -295,9 +295,8 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
 def _units(vectors: Ragged, width: int) -> np.ndarray:
     """The vectors padded or cut to one width, at length 1."""
     matrix = np.zeros((len(vectors.lengths), width))
-    columns = ranges(0, vectors.lengths)
-    fits = columns < width
-    matrix[vectors.row_numbers[fits], columns[fits]] = vectors.values[fits]
+    for row, vector in zip(matrix, vectors.rows()):
+        row[: len(vector)] = vector[:width]
     matrix = _rescaled(matrix)
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 0.5)
 

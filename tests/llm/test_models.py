@@ -76,7 +76,8 @@ def test_language_is_pooled_over_the_whole_text(frame):
         ("bb", prose(91, 2000, letters["aa"]) + prose(92, 9000, letters["bb"])),
         *(("und", text) for text in (None, "", "12 + 3 😀")),
     ]
-    for expected, _, found, score in rows_of(model.identify(frame("e string, text string", unseen))):
+    identified = model.identify(frame("expected string, text string", unseen))
+    for expected, _, found, score in rows_of(identified):
         assert found == expected and (score == 0 if found == "und" else 0.6 < score <= 1)
 
 

@@ -41,7 +41,8 @@ def odd_docs(frame):
     rows = [(n, text, "ab"[n % 2], "host") for n, text in enumerate([*ODD_TEXTS, prose(0, 60_000)])]
     rows += [rows[6], (6, "another text", None, None), (None, "no id", "a", None), (None,) * 4]
     docs = frame("doc_id int, text string, lang string, source string", rows)
-    return docs.withColumns(dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.timestamp_seconds(F.lit(9))))
+    instant = F.timestamp_seconds(F.lit(9))
+    return docs.withColumns(dict.fromkeys(WORKING_NAMES + RESULT_NAMES, instant))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
