@@ -32,7 +32,7 @@ from tallyhouse.runtime import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Empty texts stay, and without any labels all documents do."""
+    """Drop what the classifier rejects. Empty texts stay, and without labels all documents do."""
     classifier = QualityClassifier.fit(docs, quality_labels(spark, sf_dir))
     return _unwrapped(classifier.score(_wrapped(docs)).where("predicted = 1"))
 
