@@ -26,12 +26,22 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.arrays import Ragged, changes, offsets_of, runs, scramble, struct_of
+from tallyhouse.functions.values import named
+from tallyhouse.llm.arrays import (
+    Ragged,
+    changes,
+    offsets_of,
+    runs,
+    scramble,
+    single,
+    struct_of,
+    word_hashes,
+)
 from tallyhouse.llm.columns import keyed_texts
 from tallyhouse.llm.suffix_sorting import MAX_PREFIX, big_array, slices, sorted_suffixes, spill_file
 from tallyhouse.runtime import shuffle_partitions
@@ -45,11 +55,18 @@ PAGE_BITS = 8
 
 SHARD_KEY = ["owner", "parts", "part"]
 
+# Anchors and marks are many and small. They travel as lists, one row for each destination.
 SIGHTINGS = "bucket bigint, block bigint, anchor array<bigint>, owner array<bigint>, n array<int>"
 ROUTES = "block bigint, anchor array<bigint>, owner array<bigint>, parts array<bigint>"
-PLACE = "block bigint, row bigint, doc_id bigint, start bigint"
-PASSAGES = f"owner bigint, parts bigint, part bigint, {PLACE}, bytes binary"
-MARKS = f"{PLACE}, length bigint, window binary"
+PASSAGES = (
+    "owner bigint, parts bigint, part bigint, "
+    "block bigint, row bigint, doc_id bigint, start bigint, bytes binary"
+)
+STRETCHES = "row array<bigint>, start array<bigint>, length array<bigint>"
+MARKS = (
+    f"bucket bigint, block array<bigint>, doc_id array<bigint>, {STRETCHES}, window array<binary>"
+)
+SPANS = f"block bigint, {STRETCHES}"
 RESULTS = (
     "text string, kept_bytes binary, removed array<struct<start: bigint, length: bigint>>, "
     "n_bytes bigint, n_removed bigint"
@@ -61,7 +78,7 @@ def drop_repeated_passages(
     min_bytes: int = 50,
     block_bytes: int = 8 << 20,
     sort_block: int = 1 << 20,
-    documents_per_part: int = 4096,
+    documents_per_part: int = 256,
 ) -> DataFrame:
     """Remove each byte within a string of `min_bytes` that a smaller `doc_id` also holds.
 
@@ -80,7 +97,7 @@ def drop_repeated_passages(
         raise ValueError(f"min_bytes must be from 8 to {MAX_PREFIX}, not {min_bytes}")
     tasks = shuffle_partitions(docs.sparkSession)
     others = [name for name in docs.columns if name.lower() != "text"]
-    texts = keyed_texts(docs, others=F.struct(*(docs[f"`{name}`"] for name in others)))
+    texts = keyed_texts(docs, others=F.struct(*map(named, others)))
     total = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
     job = _Job(min_bytes, max(total // block_bytes, tasks), total, sort_block, documents_per_part)
 
@@ -95,13 +112,8 @@ def drop_repeated_passages(
     routes = routes.applyInArrow(lambda sightings: job.routes(sightings), ROUTES).groupBy("block")
     passages = blocks().cogroup(routes).applyInArrow(lambda a, b: job.passages(a, b), PASSAGES)
     shards = passages.repartition(tasks, *SHARD_KEY).sortWithinPartitions(*SHARD_KEY)
-    marks = shards.mapInArrow(lambda batches: job.marks(batches), MARKS)
-
-    # Marks without a window are final already. Their place only scatters them over the tasks.
-    final = F.col("window").isNull()
-    rivals = Window.partitionBy("window", F.when(final, F.xxhash64("block", "row")))
-    lost = marks.withColumn("lost", final | (F.col("doc_id") > F.min("doc_id").over(rivals)))
-    spans = lost.where("lost").select("block", "row", "start", "length").groupBy("block")
+    marks = shards.mapInArrow(lambda batches: job.marks(batches), MARKS).groupBy("bucket")
+    spans = marks.applyInArrow(lambda found: job.spans(found), SPANS).groupBy("block")
 
     added = StructType.fromDDL(RESULTS)
     schema = StructType([texts.schema["others"], *added])
@@ -146,7 +158,8 @@ class _Job:
         """For each block, its anchors that several documents have, and where these go."""
         found, owners, counts = (Ragged.of_lists(sightings[n]) for n in ("anchor", "owner", "n"))
         order = np.argsort(found.values)
-        anchors, blocks = found.values[order], sightings["block"].to_numpy()[found.row_numbers[order]]
+        anchors = found.values[order]
+        blocks = sightings["block"].to_numpy()[found.row_numbers[order]]
         first = changes(anchors)
         heads, number = np.flatnonzero(first), np.cumsum(first) - 1
         owners = np.minimum.reduceat(owners.values[order], heads)[number]
@@ -163,7 +176,7 @@ class _Job:
         """The longest runs of windows of a block that go to one shard."""
         rows, texts, ids = _read_block(rows)
         bounds, anchors = self._segments(texts)
-        shared, owners, splits = (Ragged.of_lists(routes[n]).values for n in routes.column_names[1:])
+        shared, owners, splits = _flattened(routes, "anchor", "owner", "parts")
         route = pc.index_in(anchors, pa.array(shared)).fill_null(-1).to_numpy()
         owners, splits = np.append(owners, 0)[route], np.append(splits, 0)[route]
         heads = np.flatnonzero(changes(owners, splits))
@@ -199,6 +212,17 @@ class _Job:
                 shard = np.memmap(file, np.uint8, "r").view(np.ndarray)
                 yield from self._shard_marks(shard, pa.concat_batches(places))
 
+    def spans(self, marks: pa.Table) -> pa.Table:
+        """The final marks, and the windows that an earlier document has in another shard."""
+        ids, blocks = _flattened(marks, "doc_id", "block")
+        kinds = single(marks["window"]).flatten().dictionary_encode().indices
+        kinds, earliest = kinds.fill_null(-1).to_numpy(), np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, kinds, ids)
+        lost = np.flatnonzero((kinds < 0) | (ids > earliest[kinds]))
+        lost = lost[np.argsort(blocks[lost])]
+        row, start, length = (part[lost] for part in _flattened(marks, "row", "start", "length"))
+        return _gathered("block", blocks[lost], row=row, start=start, length=length)
+
     def _numbered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         """Give passages a shard number. A full shard ends where the next owner or part begins."""
         shard, filled, current = 0, 0, None
@@ -214,7 +238,7 @@ class _Job:
             yield shard, batch[begin:]
 
     def _shard_marks(self, text: np.ndarray, places: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Spans of repeated windows, and singly the first windows of anchors that are split."""
+        """Final marks for spans of repeats, and the first `window`s of anchors that are split."""
         offsets, parts = offsets_of(places["size"].to_numpy()), slices(len(text), self.sort_block)
         ranks = np.unique(places["doc_id"].to_numpy(), return_inverse=True)[1]
         is_split, starts = places["parts"].to_numpy() > 1, places["start"].to_numpy()
@@ -222,11 +246,19 @@ class _Job:
         def passage_at(part: slice) -> np.ndarray:
             return np.repeat(np.arange(len(places)), np.diff(offsets.clip(part.start, part.stop)))
 
-        def marks(at: np.ndarray, lengths: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
+        def marks(at: np.ndarray, lengths: np.ndarray, windows: pa.Array) -> list[pa.RecordBatch]:
+            # A bucket must not depend on the order of passages, which differs if a task runs again.
             passage = np.searchsorted(offsets, at, "right") - 1
-            place = {name: places[name].take(passage) for name in ("block", "row", "doc_id")}
+            if windows.null_count:
+                buckets = places["block"].to_numpy()[passage]
+            else:
+                buckets = (word_hashes(windows) % self.blocks).view(np.int64)
+            columns = {name: places[name].take(passage) for name in ("block", "doc_id", "row")}
             start = starts[passage] + at - offsets[passage]
-            return pa.record_batch({**place, "start": start, "length": lengths, "window": windows})
+            columns |= {"start": start, "length": lengths, "window": windows}
+            order = np.argsort(buckets)
+            by_bucket = {name: values.take(order) for name, values in columns.items()}
+            return _gathered("bucket", buckets[order], **by_bucket).to_batches()
 
         # An earlier document has the greater claim. Where no whole window begins, it is 0.
         number = np.min_scalar_type(len(text))
@@ -244,10 +276,10 @@ class _Job:
             whole, beaten = claim[part] > 0, claim[part] < best[kind[part]]
             edges = np.flatnonzero(np.diff(whole & beaten, prepend=False, append=False))
             lengths = edges[1::2] - edges[::2] + self.min_bytes - 1
-            yield marks(edges[::2] + part.start, lengths, pa.nulls(len(lengths), pa.binary()))
+            yield from marks(edges[::2] + part.start, lengths, pa.nulls(len(lengths), pa.binary()))
             firsts = np.flatnonzero(whole & ~beaten & is_split[passage_at(part)]) + part.start
             lengths = np.full(len(firsts), self.min_bytes)
-            yield marks(firsts, lengths, _slices_of(text, firsts, lengths))
+            yield from marks(firsts, lengths, _slices_of(text, firsts, lengths))
 
     def _segments(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of windows with one anchor begins, and that anchor."""
@@ -291,13 +323,17 @@ def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("version", "ascending")])
 
 
-def _gathered(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def _gathered(name: str, keys: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
     """One row per run of keys, with each column's values as a list."""
     offsets = np.append(np.flatnonzero(changes(keys)), len(keys))
     lists = {column: Ragged(values, offsets).to_lists() for column, values in columns.items()}
     return pa.table({name: keys[offsets[:-1]], **lists})
 
 
+def _flattened(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [Ragged.of_lists(table[name]).values for name in names]
+
+
 def _slices_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     bounds = zip(starts.tolist(), (starts + sizes).tolist())
     return pa.array([data[start:end].tobytes() for start, end in bounds], pa.binary())
@@ -305,9 +341,9 @@ def _slices_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Ar
 
 def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
     """Merge the overlapping spans of a block's rows, and take them out of the texts."""
-    rows, spans = _in_order(rows), spans.sort_by([("row", "ascending"), ("start", "ascending")])
+    rows, spans = _in_order(rows), np.array(_flattened(spans, "length", "start", "row"))
     texts = Ragged.of_bytes(rows["text"])
-    row, starts, lengths = (spans[name].to_numpy() for name in ("row", "start", "length"))
+    lengths, starts, row = spans[:, np.lexsort(spans)]
     shift = texts.offsets[row] + row
     ends = np.maximum.accumulate(shift + starts + lengths)
     opens = shift + starts > np.concatenate([[-1], ends])[:-1]
