@@ -261,7 +261,7 @@ def _corpus_counts(encoded: DataFrame, chain: Chain) -> Chain:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((bounds[-1], len(states)))
-        for block in text_blocks(batches, "symbols", BLOCK_BYTES // 2):
+        for block in text_blocks(batches, "symbols", BLOCK_BYTES // 4):
             data = Ragged.of_bytes(block["symbols"])
             symbols, counts = data.values.view(np.uint16), -(-data.lengths // (2 * TRAINING_RUN))
             number = ranges(0, counts)
