@@ -144,16 +144,15 @@ def neighbour_counts(memberships: DataFrame, crowd_size: int = 256) -> DataFrame
     ordinary = lookup_join(memberships, crowds, ["group"], "left_anti")
     classed = lookup_join(ordinary, class_of, ["member"], "left")
     rosters = collect_sorted(classed, ["group"], F.struct("member", "crowds"), "roster")
-    met_in_a_crowd = F.coalesce(F.arrays_overlap("one.crowds", "other.crowds"), F.lit(False))
-    met = (
-        rosters.select("roster")
-        .distinct()
-        .withColumn("one", F.explode("roster"))
-        .withColumn("other", F.explode("roster"))
-        .where((F.col("one.member") != F.col("other.member")) & ~met_in_a_crowd)
-        .groupBy(F.col("one.member").alias("member"))
-        .agg(F.count_distinct("other.member").alias("num_neighbours"))
+    own_crowds = F.col("one.crowds")
+    strangers = F.filter(
+        "roster", lambda other: ~F.arrays_overlap(own_crowds, other["crowds"]).eqNullSafe(True)
     )
+    listed = F.when(own_crowds.isNull(), F.col("roster.member")).otherwise(strangers["member"])
+    handed = rosters.select("roster").distinct().withColumn("one", F.explode("roster"))
+    handed = handed.select("one.member", F.array_remove(listed, F.col("one.member")).alias("met"))
+    busy = measured(memberships.groupBy("member").count().where(F.col("count") > crowd_size))
+    met = _count_met(handed.where(F.size("met") > 0), busy, memberships)
     if class_of.isEmpty():
         return met
     in_crowds = lookup_join(class_of, _crowd_reach(class_of), ["crowds"]).drop("crowds")
@@ -161,6 +160,18 @@ def neighbour_counts(memberships: DataFrame, crowd_size: int = 256) -> DataFrame
     return met.unionByName(in_crowds).groupBy("member").agg(total)
 
 
+def _count_met(handed: DataFrame, busy: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Merge each member's `met` lists as sets. Those of `busy` members are spread by neighbour."""
+    few, many = (
+        lookup_join(handed, busy, ["member"], how, hot_as_in=memberships)
+        for how in ("left_anti", "left_semi")
+    )
+    merged = F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("num_neighbours")
+    counted = F.count_distinct("met").alias("num_neighbours")
+    spread = many.withColumn("met", F.explode("met")).groupBy("member").agg(counted)
+    return few.repartition("member").groupBy("member").agg(merged).unionByName(spread)
+
+
 def _crowd_reach(class_of: DataFrame) -> DataFrame:
     """For each set of `crowds`, how many others one of its members meets in them."""
     classes = class_of.groupBy("crowds").agg(F.count("*").alias("size"))
