@@ -85,14 +85,15 @@ def follow_pairs(events: DataFrame, block_size: int = 64) -> DataFrame:
     comes back only once the pairs are summed.
     """
     hits = events.where(filled("user_id", "url")).select(*USER_DAY, "event_time", "url")
-    # The ids follow the order of rows, which only a stored table keeps if a task runs again.
-    pages = measured(hits.select("url").distinct())
-    pages = cut_lineage(pages.withColumn("id", F.monotonically_increasing_id()))
+    urls = hits.select("url").distinct()
+    pages = measured(urls.withColumn("id", F.monotonically_increasing_id()))
+    busy_days = measured(hits.groupBy(*USER_DAY).count().where(F.col("count") > block_size))
     numbered = lookup_join(hits, pages, ["url"]).withColumn("url", F.col("id")).drop("id")
-    visits = cut_lineage(numbered.distinct())
-    busy_days = measured(visits.groupBy(*USER_DAY).count().where(F.col("count") > block_size))
-    quiet = lookup_join(visits, busy_days, USER_DAY, "left_anti").withColumn("block", F.lit(0))
-    busy = _in_blocks(lookup_join(visits, busy_days, USER_DAY, "left_semi"), block_size)
+    quiet, busy = (
+        lookup_join(numbered, busy_days, USER_DAY, how, hot_as_in=hits)
+        for how in ("left_anti", "left_semi")
+    )
+    quiet, busy = quiet.withColumn("block", F.lit(0)), _in_blocks(busy.distinct(), block_size)
     pairs = (
         _pairs_within_blocks(quiet.unionByName(busy.where(~F.col("is_flood")).drop("is_flood")))
         .unionByName(_pairs_across_blocks(busy))
@@ -113,12 +114,14 @@ def _in_blocks(visits: DataFrame, block_size: int) -> DataFrame:
     """
     moment = [*USER_DAY, "event_time"]
     backwards = F.col("event_date").cast("timestamp_ntz") - F.col("event_time")
-    moments = visits.groupBy(*moment).count().withColumn("backwards", backwards)
-    placed = running_totals(moments, USER_DAY, ["backwards"], place=F.col("count"))
-    is_flood = F.col("count") >= 2 * block_size
+    placed = running_totals(
+        visits.withColumn("backwards", backwards), USER_DAY, ["backwards"], place=F.lit(1)
+    )
+    floods = measured(placed.groupBy(*moment).count().where(F.col("count") >= 2 * block_size))
+    is_flood = filled("count")
     block = F.floor((F.col("place") - 1) / block_size) - is_flood.cast("int")
-    blocks = placed.select(*moment, block.alias("block"), is_flood.alias("is_flood"))
-    return cut_lineage(lookup_join(visits, blocks, moment))
+    marked = lookup_join(placed, floods, moment, "left")
+    return marked.select(*visits.columns, block.alias("block"), is_flood.alias("is_flood"))
 
 
 def _pairs_within_blocks(hits: DataFrame) -> DataFrame:

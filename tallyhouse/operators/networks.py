@@ -70,13 +70,14 @@ def hops_to_nearest(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable member's `hops` from the `nearest` source, the smallest one if several tie.
 
     `sources` has one row per source `member`. The search goes breadth-first until nothing new is
-    reached. Links go both ways, so only the last two levels of members and the last level of
-    groups can be met again.
+    reached. Links go both ways, so only the last two levels can be met again. A frontier is
+    broadcast while it is small, and so are the groups that it can reach.
     """
     group = memberships.drop("member").columns
     nearest = F.min("nearest").alias("nearest")
     frontier = cut_lineage(sources.select("member", F.col("member").alias("nearest")))
-    behind, visited = frontier.limit(0), memberships.limit(0)
+    behind = frontier.limit(0)
+    most_groups = memberships.groupBy("member").count().agg(F.max("count")).first()[0] or 0
     levels = []
     with (
         _joinable(memberships, ["member"]) as groups_of,
@@ -89,8 +90,7 @@ def hops_to_nearest(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             if len(levels) == LEVELS_PER_CHECKPOINT:
                 levels = [cut_lineage(union_all(levels).repartition("member"))]
             groups = groups_of(frontier, size).groupBy(*group).agg(nearest)
-            visited = cut_lineage(new_entities(groups, visited, group))
-            reached = members_of(visited, visited.count()).groupBy("member").agg(nearest)
+            reached = members_of(groups, size * most_groups).groupBy("member").agg(nearest)
             unseen = new_entities(reached, frontier.unionByName(behind), ["member"])
             behind, frontier = frontier, cut_lineage(unseen)
     return union_all(levels)
