@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ SESSION_DEFAULTS = {
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tallyhouse",
@@ -82,21 +85,16 @@ def settle(rows: DataFrame) -> DataFrame:
     They would otherwise fill the executors' disks until some later garbage collection. Do not use
     this on rows that come from a cached table, which needs those files to recover lost parts.
     """
-    with configured(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
-        return cut_lineage(rows.select("*"))
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    settings = rows.sparkSession.conf
+    # A DataFrame takes this setting as it is made, so it needs to hold only that long.
+    with _settings_lock:
+        before = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            marked = rows.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP, before)
+    return cut_lineage(marked)
 
 
 @contextmanager
