@@ -18,10 +18,10 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, matrix_of, offsets_of, sorted_groups
+from tallyhouse.llm.arrays import Ragged, changes, matrix_of, offsets_of, sorted_groups, struct_of
 from tallyhouse.llm.columns import with_findings
 from tallyhouse.llm.components import smallest_linked
 from tallyhouse.llm.sampling import balanced_sample
@@ -31,13 +31,15 @@ from tallyhouse.runtime import settle, shuffle_partitions
 VECTORS_PER_CELL = 16
 MAX_CODES = 2048
 
-# A vector travels once to each stripe, a run of this many cells in one row of the grid.
+# A vector travels once to each stripe, a run of this many cells in one row of the grid. The cells
+# that it visits there are the bits of one number.
 STRIPE_CELLS = 64
 
 # A tile holds up to about this many of a stripe's residents, and eight times as many visitors.
 # That is a whole stripe unless it is crowded.
 TILE_RESIDENTS = 2048
 
+STOPS = "array<struct<stripe: int, visited: bigint>>"
 TILE_LINKS = "first_id bigint, partners bigint, root bigint"
 
 
@@ -95,14 +97,14 @@ class MultiIndex:
             frontier[each, row] = down[each, row] + across[each, column + 1]
 
     def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the `cells` that each `vector` visits."""
+        """Add the `cells` that each `vector` visits, and the same by stripe as its `stops`."""
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 rows = batch[start : start + 1024]
                 units = _units(Ragged.of_lists(rows["vector"]), 2 * self.codebooks.shape[2])
-                cells = np.column_stack(list(islice(self.traverse(units), self.visits)))
-                lists = Ragged(np.int32(cells.ravel()), offsets_of([self.visits] * len(rows)))
-                yield rows.append_column("cells", lists.to_lists())
+                cells = np.int32(np.column_stack(list(islice(self.traverse(units), self.visits))))
+                lists = Ragged(cells.ravel(), offsets_of([self.visits] * len(rows))).to_lists()
+                yield rows.append_column("cells", lists).append_column("stops", _stops(cells))
 
 
 def group_similar_vectors(
@@ -200,16 +202,31 @@ def _sample(vectors: DataFrame, max_rows: int) -> pa.Table:
     return chosen.toArrow().sort_by("vec_id")
 
 
+def _stops(cells: np.ndarray) -> pa.Array:
+    """For each row of cells, its distinct stripes with a bit for each cell that is `visited`."""
+    stripes, places = np.divmod(np.sort(cells).ravel(), STRIPE_CELLS)
+    rows = np.repeat(np.arange(len(cells)), cells.shape[1])
+    heads = np.flatnonzero(changes(rows, stripes))
+    visited = np.bitwise_or.reduceat(1 << places.astype(np.int64), heads)
+    offsets = np.searchsorted(rows[heads], np.arange(len(cells) + 1))
+    return Ragged(struct_of(stripe=stripes[heads], visited=visited), offsets).to_lists()
+
+
 def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
     """Bring each stripe's residents and visitors together in tiles, and compare them there."""
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
+    added = {"cells": F.lit(None).cast("array<int>"), "stops": F.lit(None).cast(STOPS)}
+    schema = vectors.withColumns(added).schema
     indexed = settle(vectors.mapInArrow(lambda batches: index.assign(batches), schema))
 
-    def stripe(cell: Column) -> Column:
-        return F.xxhash64(F.size("vector"), F.floor(cell / STRIPE_CELLS))
-
-    stops = indexed.withColumn("stripe", F.explode(F.array_distinct(F.transform("cells", stripe))))
-    at_home = F.col("stripe") == stripe(F.col("cells")[0])
+    # The list of cells grows with the grid, and so does the number of stops. It travels only home.
+    stops = indexed.select("*", F.col("cells")[0].alias("home"), F.inline("stops")).drop("stops")
+    stops = stops.withColumns(
+        {
+            "cells": F.when(F.expr(f"stripe = home div {STRIPE_CELLS}"), F.col("cells")),
+            "stripe": F.xxhash64(F.size("vector"), "stripe"),
+        }
+    )
+    at_home = F.col("cells").isNotNull()
     layouts = stops.groupBy("stripe").agg(
         F.ceil(F.count_if(at_home) / TILE_RESIDENTS).alias("houses"),
         F.ceil(F.count("*") / (8 * TILE_RESIDENTS)).alias("parties"),
@@ -241,19 +258,20 @@ def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFra
 
 def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     """For each linked vector of a tile, its partners there and the smallest id they lead to."""
-    ids, copies = tile["first_id"].to_numpy(), tile["copies"].to_numpy()
-    vectors, cells = _rescaled(matrix_of(tile["vector"])), matrix_of(tile["cells"])
-    norms, homes = np.linalg.norm(vectors, axis=1), cells[:, 0]
+    ids, copies, homes = (tile[name].to_numpy() for name in ("first_id", "copies", "home"))
+    vectors, cells = _rescaled(matrix_of(tile["vector"])), Ragged.of_lists(tile["cells"])
+    norms = np.linalg.norm(vectors, axis=1)
     partners, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for hosts, guests in _meetings(cells, np.array(tile["resides"]), np.array(tile["visits"])):
+    for hosts, guests in _meetings(tile):
         linked = vectors[guests] @ vectors[hosts].T / np.outer(norms[guests], norms[hosts])
         linked = linked >= min_cosine
         guests, linked = guests[linked.any(axis=1)], linked[linked.any(axis=1)]
 
         # Two vectors that visit each other's cells count when the one with the smaller id visits.
+        tours = cells.take(hosts).values.reshape(len(hosts), -1)
         for home in np.unique(homes[guests]):
             rows = homes[guests] == home
-            linked[rows] &= (guests[rows, None] < hosts) | ~(cells[hosts] == home).any(axis=1)
+            linked[rows] &= (guests[rows, None] < hosts) | ~(tours == home).any(axis=1)
         partners[guests] += linked @ copies[hosts]
         partners[hosts] += copies[guests] @ linked
         rows, columns = np.nonzero(linked)
@@ -264,14 +282,13 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     )
 
 
-def _meetings(
-    cells: np.ndarray, resides: np.ndarray, visits: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _meetings(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows that live in a cell, each time with a few hundred of the rows that visit it."""
-    for cell in np.unique(cells[resides, 0]):
-        hosts = np.flatnonzero(resides & (cells[:, 0] == cell))
-        guests = np.flatnonzero(cells == cell) // cells.shape[1]
-        guests = guests[visits[guests]]
+    homes, resides = tile["home"].to_numpy(), np.array(tile["resides"])
+    visited = tile["visited"].to_numpy() * np.array(tile["visits"])
+    for cell in np.unique(homes[resides]):
+        hosts = np.flatnonzero(resides & (homes == cell))
+        guests = np.flatnonzero((visited >> (cell % STRIPE_CELLS)) & 1)
         for start in range(0, len(guests), 256):
             yield hosts, guests[start : start + 256]
 

@@ -48,6 +48,15 @@ def test_links_are_counted_once_across_tiles(frame, as_if_large, monkeypatch):
     assert_rows(grouped.drop("embedding"), expected)
 
 
+def test_every_cell_is_reached_when_a_row_of_the_grid_has_several_stripes(frame, monkeypatch):
+    monkeypatch.setattr(multi_index, "VECTORS_PER_CELL", 0.04)
+    vectors = clustered(200, 10, 16)
+    table = frame(VECTORS, list(enumerate(vectors.tolist())))
+    grouped = group_similar_vectors(table, target_recall=math.inf)
+    expected = list(enumerate(true_links(vectors).sum(axis=1).tolist()))
+    assert_rows(grouped.select("vec_id", "n_links"), expected)
+
+
 def test_recall_meets_the_target_near_the_threshold(frame):
     vectors = clustered(4000, 800, 64)
     grouped = group_similar_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))))
