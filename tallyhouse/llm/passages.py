@@ -42,9 +42,9 @@ from tallyhouse.llm.arrays import (
     struct_of,
     word_hashes,
 )
-from tallyhouse.llm.columns import keyed_texts
+from tallyhouse.llm.columns import keyed_texts, row_key, with_findings
 from tallyhouse.llm.suffix_sorting import MAX_PREFIX, big_array, slices, sorted_suffixes, spill_file
-from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.runtime import settle, shuffle_partitions
 
 NO_ANCHOR = -1
 HASHING_BLOCK = 1 << 16
@@ -95,11 +95,36 @@ def drop_repeated_passages(
     """
     if not 8 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must be from 8 to {MAX_PREFIX}, not {min_bytes}")
+    total, piled_up = _measure(docs)
+    blocks = max(total // block_bytes, shuffle_partitions(docs.sparkSession))
+    job = _Job(min_bytes, blocks, total, sort_block, documents_per_part)
+    if piled_up <= block_bytes:
+        return _cut_in_blocks(docs, job)
+
+    # Rows with the same id and text share a block. These would overfill it, so one stands for all.
+    key = F.struct(*(value.alias(name) for name, value in row_key().items()))
+    distinct = settle(docs.select("doc_id", "text", key.alias("key")).dropDuplicates(["key"]))
+    return with_findings(
+        docs,
+        settle(_cut_in_blocks(distinct, job)),
+        {"key": key},
+        lambda found: {name: found[name] for name in StructType.fromDDL(RESULTS).names},
+    )
+
+
+def _measure(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all distinct rows, and the most bytes that the repeats of one row add."""
+    sized = keyed_texts(docs).withColumn("size", F.octet_length("text") + 32)
+    rows = sized.groupBy(*row_key(), "size").count()
+    total, piled_up = rows.agg(F.sum("size"), F.max(F.col("size") * (F.col("count") - 1))).first()
+    return total or 1, piled_up or 0
+
+
+def _cut_in_blocks(docs: DataFrame, job: _Job) -> DataFrame:
+    """Deal the documents into blocks and take them through the job's steps."""
     tasks = shuffle_partitions(docs.sparkSession)
     others = [name for name in docs.columns if name.lower() != "text"]
     texts = keyed_texts(docs, others=F.struct(*map(named, others)))
-    total = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
-    job = _Job(min_bytes, max(total // block_bytes, tasks), total, sort_block, documents_per_part)
 
     # The text is shuffled once, and all three steps that need it read that one shuffle.
     block = F.pmod(F.xxhash64("doc_id", "version"), F.lit(job.blocks))

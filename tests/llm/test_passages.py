@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.passages import drop_repeated_passages
 from tallyhouse.llm.suffix_sorting import sorted_suffixes
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose
 
 
@@ -88,3 +88,19 @@ def test_split_characters_and_odd_ids(frame):
             (None, passage, [], 50, 0),
         ],
     )
+
+
+def test_a_flood_of_one_row_is_cut_once_and_every_copy_comes_back(frame):
+    passage = prose(1, 40)
+    distinct = [(1, passage), (2, f"{prose(2, 9)} {passage}"), (3, None)]
+    first, second, empty = brute_force(distinct, 50)
+    rows = [*distinct, *[distinct[1]] * 300, *[(None, passage)] * 300]
+    docs = frame(DOCS, rows).selectExpr("*", "'mine' AS key", "'stale' AS n_bytes")
+    result = drop_repeated_passages(docs, block_bytes=3000)
+    assert "InArrow" not in plan_of(result)
+    assert result.dtypes == drop_repeated_passages(docs).dtypes
+    expected = [first, empty, *[second] * 301, *[(None, passage.encode(), 0)] * 300]
+    assert_rows(
+        result.selectExpr("doc_id", "kept_bytes", "size(removed)", "key"),
+        [(*row, "mine") for row in expected],
+    )
