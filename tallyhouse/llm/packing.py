@@ -29,7 +29,7 @@ from tallyhouse.llm.arrays import (
     split_words,
     text_blocks,
 )
-from tallyhouse.operators.skew import planned_bytes
+from tallyhouse.operators.skew import HotKeys, planned_bytes
 from tallyhouse.runtime import scratch_folder
 
 CAPACITY = 2048
@@ -115,14 +115,20 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there. Sequence ids are not consecutive.
 
     Pieces have a `doc_id`, `start` and `length`, and their other columns are carried along. The
-    last sequences of the classes are partly empty, so they are combined where they fit.
+    last sequences of the classes are partly empty, so they are combined where they fit. The pieces
+    of an id that very many rows share, such as null, are spread over lanes like any others.
     """
     spark, path = pieces.sparkSession, scratch_folder(pieces.sparkSession, "pieces")
     packed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     packed.write.parquet(path, compression="zstd")
     length = F.col("piece.length")
-    classed = spark.read.schema(packed.schema).parquet(path)
-    classed = classed.withColumn("slots", F.floor(F.try_divide(F.lit(capacity), length)))
+    stored = spark.read.schema(packed.schema).parquet(path)
+    classed = stored.select(
+        "piece",
+        F.floor(F.try_divide(F.lit(capacity), length)).alias("slots"),
+        F.xxhash64("piece.doc_id", "piece.start").alias("origin"),
+        F.xxhash64("piece").alias("content"),
+    )
     counts = dict(classed.groupBy("slots").count().collect())
     if any(slots is None or slots < 1 for slots in counts):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
@@ -130,10 +136,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # There are under twice the square root of the capacity in classes.
     fields = "slots bigint, lanes bigint, full bigint, last_sequence bigint"
     classes = F.broadcast(spark.createDataFrame(_plan_classes(counts, capacity), fields))
-    order = [F.col("piece.doc_id"), F.col("piece.start"), length, F.xxhash64("piece")]
-    laned = classed.join(classes, "slots").withColumn(
-        "lane", F.pmod(F.xxhash64(*order[:2]), F.col("lanes"))
-    )
+    order = [F.col("piece.doc_id"), F.col("piece.start"), length, F.col("content")]
+    hot = HotKeys.find(classed, ["origin"])
+    lane = F.pmod(F.xxhash64(*hot.join_columns), F.col("lanes"))
+    laned = hot.spread(classed).join(classes, "slots").withColumn("lane", lane)
 
     # Classes that share their last sequence go to one worker, so that one shuffle does it all.
     own_lane = F.col("lane") * (capacity + 1) + F.col("slots")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 from random import Random
 
@@ -102,6 +102,16 @@ def test_a_class_fills_sequences_with_a_fixed_count(frame):
     assert_rows(counts, [(3,), (3,), (2,), (2,), (2,)])
 
 
+def test_pieces_that_share_an_id_are_spread_over_workers(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_PIECES", 100)
+    columns = ["CAST(NULL AS bigint) AS doc_id", "0 AS start", "25 AS length", "id"]
+    placed = place_pieces(spark.range(4000).selectExpr(*columns), capacity=100)
+    pieces = placed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(piece.id for piece in pieces) == list(range(4000))
+    assert max(Counter(piece.task for piece in pieces).values()) < 2000
+    assert np.mean(sequence_lengths(pieces, 100)) > 98
+
+
 def test_odd_rows_are_packed_and_sequences_padded(frame):
     rows = [(None, None, 7), (1, "", 7), (1, "", 7)]
     docs, path = frame(f"{DOCS}, offset int", rows), tokenizer_file(WORD_TOKENIZER)
