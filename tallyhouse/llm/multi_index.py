@@ -231,6 +231,7 @@ def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFra
         F.ceil(F.count_if(at_home) / TILE_RESIDENTS).alias("houses"),
         F.ceil(F.count("*") / (8 * TILE_RESIDENTS)).alias("parties"),
     )
+    layouts = settle(layouts.where("houses > 0"))
 
     # Each party of visitors calls at each house of residents. A resident is in a party too.
     houses, parties = F.col("houses"), F.col("parties")
@@ -238,7 +239,7 @@ def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFra
     party = F.pmod(F.xxhash64("first_id", F.lit("party")), parties)
     calls = F.transform(F.sequence(F.lit(0), houses - 1), lambda other: other * parties + party)
     hosts = F.when(at_home, F.sequence(house * parties, (house + 1) * parties - 1))
-    tiled = lookup_join(stops, layouts.where(houses > 0), ["stripe"]).withColumn(
+    tiled = lookup_join(stops, layouts, ["stripe"], max_rows=layouts.count()).withColumn(
         "tile", F.explode(F.array_union(calls, F.coalesce(hosts, calls)))
     )
     tiled = tiled.select(
