@@ -27,10 +27,23 @@ def merge_snapshots(
 
     A column with a rule becomes `rule(old, new)`, where an absent side is null. The other
     columns of `current` pass through; the other columns of `previous` are dropped.
+
+    Unlike a full join, this leaves the result partitioned by the keys, so checking them takes no
+    further shuffle. A key that a side repeats is repeated in the result, for that check to find.
     """
-    old = previous.select(*keys, *(F.col(name).alias(f"_old_{name}") for name in rules))
-    merged = {name: rule(F.col(f"_old_{name}"), F.col(name)) for name, rule in rules.items()}
-    return current.join(old, list(keys), "full").withColumns(merged).select(*current.columns)
+    values = [name for name in current.columns if name not in keys]
+    old = previous.select(*keys, F.struct(*rules).alias("_old"))
+    new = current.select(*keys, F.struct(*values).alias("_new"))
+    # The sides meet only after the shuffle, so aggregating before it would be a sort for nothing.
+    both = old.unionByName(new, allowMissingColumns=True).repartition(*keys)
+    paired = both.groupBy(*keys).agg(
+        *(F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")),
+        F.greatest(F.count("_old"), F.count("_new")).alias("_copies"),
+    )
+    merged = {name: F.col("_new")[name] for name in values}
+    merged |= {name: rule(F.col("_old")[name], merged[name]) for name, rule in rules.items()}
+    repeated = paired.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.withColumns(merged).select(*current.columns)
 
 
 def new_entities(current: DataFrame, previous: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,8 +13,11 @@ from tallyhouse.jobs.players import PLAYERS, season_rows
 from tallyhouse.operators.cumulative import latest_to_first_ratio
 from tallyhouse.operators.datelists import bitmap_activity
 from tallyhouse.operators.history import scd2_backfill
+from tallyhouse.operators.merging import merge_snapshots, take_new
+from tallyhouse.operators.quality import check_constraints
 from tallyhouse.plans import games, growth, matches, streams, traffic
 from tallyhouse.plans.defaults import RUN_DATE
+from tallyhouse.runtime import cached
 from tallyhouse.sources.inputs import Inputs
 from tests.compare import plan_of
 
@@ -48,6 +51,16 @@ def test_history_is_built_in_one_shuffle(warehouse):
     assert shuffles(runs) == 1
 
 
+def test_checking_the_keys_of_a_merge_does_not_shuffle_them_again(spark, as_if_large):
+    old, new = (spark.range(n, n + 99).selectExpr("id * 2 AS k", "array(id) AS a") for n in (0, 50))
+    merged = merge_snapshots(old, new, ["k"], {"a": take_new}).withColumn("day", F.lit(RUN_DATE))
+    with cached(merged) as held:
+        report = check_constraints(held, ["k", "day"])
+        report.collect()
+        final_plan = plan_of(report).split("InMemoryRelation")[0]
+    assert final_plan.count("Exchange") == 1
+
+
 def test_all_windows_of_a_series_share_one_shuffle(spark, awkward_dir):
     assert shuffles(traffic.page_running_totals(spark, awkward_dir)) == 2
 

@@ -33,6 +33,13 @@ def test_merge_rules_see_a_missing_side_as_null(frame):
     assert_rows(merged, [(1, "old", "new"), (2, "new", "old"), (3, "x", "x"), (4, "y", "y")])
 
 
+def test_a_merge_does_not_hide_a_repeated_key(frame):
+    old = frame("k int, a string", [(1, "x"), (1, "x"), (2, "x")])
+    new = frame("k int, a string", [(2, "y"), (3, "y"), (3, "y")])
+    merged = merge_snapshots(old, new, ["k"], {"a": take_new})
+    assert_rows(merged, [(1, "x"), (1, "x"), (2, "y"), (3, "y"), (3, "y")])
+
+
 def test_upsert_can_write_null_and_spare_columns(frame):
     target = frame("k int, a int, b int", [(1, 1, 1), (2, 2, 2)])
     updates = frame("k int, a int, b int", [(2, None, 20), (3, 30, 30)])
