@@ -117,6 +117,9 @@ class _Level:
         self.text, self.block, self.bounds = text, block, _band_bounds(text, block)
         self.band = big_array(len(text), np.min_scalar_type(len(self.bounds) - 1), block)
         self.rising = big_array(len(text), bool, block)
+        padded = big_array(len(text) + 8, text.dtype, block)
+        padded[: len(text)] = text
+        self.eights = np.ndarray(len(text) + 1, "<u8", padded, strides=padded.strides)
         for part in reversed(slices(len(text), block)):
             own, after = text[part], text[part.start + 1 : part.stop + 1]
             self.band[part] = _bands_of(own, self.bounds)
@@ -137,8 +140,9 @@ class _Level:
     def name(self, valleys: np.ndarray) -> np.ndarray:
         """For each stretch from one valley to the next, a number that sorts as the stretch does."""
         count, parts = len(valleys), slices(len(valleys), self.block)
-        names = big_array(count, np.int64, self.block)
-        numbers = big_array(len(self.text) // 2 + 1, np.int64, self.block)
+        number = np.min_scalar_type(-count - 1)
+        names = big_array(count, number, self.block)
+        numbers = big_array(len(self.text) // 2 + 1, number, self.block)
         is_valley = big_array(len(self.text), bool, self.block)
         for part in parts:
             is_valley[valleys[part]] = True
@@ -148,7 +152,7 @@ class _Level:
         for positions, _ in self.induce(unsorted, 0):
             starts = positions[np.flatnonzero(is_valley[positions])]
             if len(starts):
-                own = numbers[starts >> 1]
+                own = numbers[starts >> 1].astype(np.intp)
                 # The last stretch equals no other, and gets a size that no other has.
                 sizes = valleys[np.minimum(own + 1, count - 1)] - starts + 1
                 alike = sizes * (sizes == _shifted(sizes, last_size))
@@ -173,12 +177,18 @@ class _Level:
             yield from _Scan(self, down, falling, rising=True).run(max_prefix)
 
     def common_prefix(self, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
-        """Compare suffixes symbol by symbol."""
+        """Compare suffixes eight bytes at a time. The lowest differing bit tells the symbol."""
+        most = np.minimum(most, len(self.text) - np.maximum(one, other))
+        stride = 8 // self.text.itemsize
 
         def equal(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-            return self.text[one[rows] + steps] == self.text[other[rows] + steps]
+            ahead = stride * steps
+            return self.eights[one[rows] + ahead] == self.eights[other[rows] + ahead]
 
-        return _streaks(equal, np.minimum(most, len(self.text) - np.maximum(one, other)))
+        passed = stride * _streaks(equal, (most - 1) // stride)
+        differing = self.eights[one + passed] ^ self.eights[other + passed]
+        equal_bits = np.bitwise_count((differing - 1) & ~differing)
+        return np.minimum(passed + equal_bits // (8 * self.text.itemsize), most)
 
 
 class _Scan:
