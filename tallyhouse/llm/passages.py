@@ -6,7 +6,7 @@ such a way that equal strings always meet:
 1. Each window of `min_bytes` has an anchor, the smallest hash of the shorter strings inside it.
    Equal windows have equal anchors, and neighbouring windows mostly share theirs.
 2. Anchors are counted over the corpus. One that is in a single document cannot begin a repeat.
-   Any other gets an owner: the page of text on which it first stands.
+   Any other gets an owner: the first page on which it stands, in the order of the blocks.
 3. Each run of windows with one owner travels to that owner's shard as one passage.
 4. A shard's suffixes are sorted. Equal windows then lie side by side, as the common-prefix values
    show, and all but those of the first document are marked.
@@ -51,12 +51,15 @@ HASHING_BLOCK = 1 << 16
 
 # An owner is a page of this size, so its passages are short however long its document is.
 PAGE_BYTES = 2048
-PAGE_BITS = 8
+
+# A block's page numbers wrap around here. Pages with the same number merely share a shard.
+PAGES = 1 << 15
 
 SHARD_KEY = ["owner", "parts", "part"]
 
 # Anchors and marks are many and small. They travel as lists, one row for each destination.
-SIGHTINGS = "bucket bigint, block bigint, anchor array<bigint>, owner array<bigint>, n array<int>"
+# A sighting numbers its anchor within the bucket and its page within the block.
+SIGHTINGS = "bucket bigint, block bigint, anchor array<int>, page array<smallint>, n array<int>"
 ROUTES = "block bigint, anchor array<bigint>, owner array<bigint>, parts array<bigint>"
 PASSAGES = (
     "owner bigint, parts bigint, part bigint, "
@@ -159,12 +162,12 @@ class _Job:
     documents_per_part: int
 
     @property
-    def anchor_bits(self) -> int:
-        """Enough bits that about one anchor in a thousand is shared by chance."""
-        return min(self.total_bytes.bit_length() + 6, 63)
+    def bucket_width(self) -> int:
+        """Enough values in a bucket that about one anchor in a thousand is shared by chance."""
+        return min(128 * math.ceil(self.total_bytes / self.blocks), 1 << 31)
 
     def sightings(self, rows: pa.Table) -> pa.Table:
-        """A block's distinct anchors, each with its first document and its number of rows."""
+        """A block's distinct anchors, each with its first page and its number of rows."""
         rows, texts, ids = _read_block(rows)
         starts, anchors = self._segments(texts)
         row_of = np.repeat(np.arange(len(ids)), np.diff(np.searchsorted(starts, texts.offsets)))
@@ -173,21 +176,22 @@ class _Job:
         heads = np.flatnonzero(changes(anchors))
         # Counting changes of holder gives 1 exactly if one document has all sightings.
         counts = np.add.reduceat(changes(anchors, holders), heads, dtype=np.int32)
-        pages = (ids[row_of] << PAGE_BITS) + (starts - texts.offsets[row_of]) // PAGE_BYTES
-        anchors, owners = anchors[heads], np.minimum.reduceat(pages[order], heads)
-        buckets = anchors // math.ceil(2**self.anchor_bits / self.blocks)
-        table = _gathered("bucket", buckets, anchor=anchors, owner=owners, n=counts)
+        first_pages = offsets_of(texts.lengths // PAGE_BYTES + 1)
+        pages = first_pages[row_of] + (starts - texts.offsets[row_of]) // PAGE_BYTES
+        pages = (np.minimum.reduceat(pages[order], heads) % PAGES).astype(np.int16)
+        buckets, anchors = np.divmod(anchors[heads], self.bucket_width)
+        table = _gathered("bucket", buckets, anchor=anchors.astype(np.int32), page=pages, n=counts)
         return table.add_column(1, "block", pa.repeat(rows["block"][0], len(table)))
 
     def routes(self, sightings: pa.Table) -> pa.Table:
         """For each block, its anchors that several documents have, and where these go."""
-        found, owners, counts = (Ragged.of_lists(sightings[n]) for n in ("anchor", "owner", "n"))
+        found, pages, counts = (Ragged.of_lists(sightings[n]) for n in ("anchor", "page", "n"))
         order = np.argsort(found.values)
-        anchors = found.values[order]
+        anchors = sightings["bucket"].to_numpy()[0] * self.bucket_width + found.values[order]
         blocks = sightings["block"].to_numpy()[found.row_numbers[order]]
         first = changes(anchors)
         heads, number = np.flatnonzero(first), np.cumsum(first) - 1
-        owners = np.minimum.reduceat(owners.values[order], heads)[number]
+        owners = np.minimum.reduceat(blocks * PAGES + pages.values[order], heads)[number]
         counts = np.add.reduceat(counts.values[order], heads, dtype=np.int64)[number]
         shared = np.flatnonzero(counts > 1)
         shared = shared[np.argsort(blocks[shared])]
@@ -316,7 +320,7 @@ class _Job:
         for part in slices(len(whole), HASHING_BLOCK):
             least = _least_hashes(data[part.start : part.stop + self.min_bytes - 1], self.min_bytes)
             heads = np.flatnonzero(changes(least, whole[part]))
-            short = (scramble(least[heads]) >> (64 - self.anchor_bits)).view(np.int64)
+            short = (scramble(least[heads]) % (self.blocks * self.bucket_width)).view(np.int64)
             starts.append(heads + part.start)
             anchors.append(np.where(whole[part][heads], short, NO_ANCHOR))
         return np.concatenate(starts), np.concatenate(anchors)

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.passages import drop_repeated_passages
+from tallyhouse.llm.passages import PAGES, drop_repeated_passages
 from tallyhouse.llm.suffix_sorting import sorted_suffixes
 from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose
@@ -76,6 +76,14 @@ def test_removal_equals_brute_force(frame, as_if_large, options):
     assert_rows(result.selectExpr("doc_id", "kept_bytes", "size(removed)"), expected)
 
 
+def test_extreme_ids_and_a_block_with_more_pages_than_numbers(frame, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = [(n, prose(n % (PAGES + 100), 4)) for n in range(PAGES + 300)]
+    rows += [(-(2**63), prose(PAGES + 7, 4)), (2**63 - 1, prose(PAGES + 8, 4))]
+    result = drop_repeated_passages(frame(DOCS, rows), min_bytes=11)
+    assert_rows(result.selectExpr("doc_id", "kept_bytes", "size(removed)"), brute_force(rows, 11))
+
+
 def test_split_characters_and_odd_ids(frame):
     passage = "0123456789" * 5
     rows = [(1, f"{passage}é"), (1, f"{passage}é"), (2, f"x{passage}èy"), (None, passage)]
