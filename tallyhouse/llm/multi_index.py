@@ -2,8 +2,10 @@
 
 Each half of a vector is quantized by its own codebook, and the pair of codes is the vector's cell
 in a product grid. A vector visits its nearest cells in the order of the multi-sequence algorithm
-(Babenko and Lempitsky, "The inverted multi-index"), as many as the target recall needs, and the
-exact cosine is computed with the vectors that live there.
+(Babenko and Lempitsky, "The inverted multi-index"), and the exact cosine is computed with the
+vectors that live there. Its tour ends at a distance, so a vector in a crowd visits as many cells as
+the crowd was cut into. That distance is widened until real links, found by brute force for a sample
+of the vectors, meet the target recall.
 
 Comparisons happen in bounded tiles. A tile reports a count and one link per vector, so the pairs
 within a large group are counted without ever being listed.
@@ -12,7 +14,7 @@ within a large group are counted without ever being listed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import islice
 
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, changes, matrix_of, offsets_of, sorted_groups, struct_of
+from tallyhouse.llm.arrays import Ragged, matrix_of, offsets_of, sorted_groups, struct_of
 from tallyhouse.llm.columns import with_findings
 from tallyhouse.llm.components import smallest_linked
 from tallyhouse.llm.sampling import balanced_sample
@@ -34,30 +36,45 @@ MAX_CODES = 2048
 # A vector travels once to each stripe, a run of this many cells in one row of the grid. The cells
 # that it visits there are the bits of one number.
 STRIPE_CELLS = 64
+MAX_STRIPES = MAX_CODES * MAX_CODES // STRIPE_CELLS
 
 # A tile holds up to about this many of a stripe's residents, and eight times as many visitors.
 # That is a whole stripe unless it is crowded.
 TILE_RESIDENTS = 2048
 
+# Recall is measured on one vector in this many, and on more in a small table.
+QUERY_STRIDE = 20
+MIN_QUERIES = 2000
+
+# The values that `MultiIndex.reach` is chosen from. The last one takes in every cell.
+REACHES = np.concatenate([[0], np.geomspace(1e-3, 4, 126), [np.inf]])
+
 STOPS = "array<struct<stripe: int, visited: bigint>>"
 TILE_LINKS = "first_id bigint, partners bigint, root bigint"
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks of equal shape, and the number of cells that each vector visits."""
+    """Two codebooks of equal shape, and three bounds. A vector visits the cells within any one."""
 
     codebooks: np.ndarray
     visits: int = 1
+    """The least number of cells."""
+
+    radius: float = 0
+    """The squared distance to a cell's centre."""
+
+    reach: float = 0
+    """By how much that distance exceeds the one to the centre of the vector's own cell."""
 
     @classmethod
     def fit(
         cls, sample: Ragged, codes: int, min_cosine: float, target_recall: float
     ) -> MultiIndex:
-        """Run k-means on each half, then traverse until the target recall is met.
+        """Run k-means on each half, and set the shortest tours, which `widened` then extends.
 
-        Recall is taken on the hardest pairs there can be: sample vectors, and partners made for
-        them at exactly `min_cosine`. Closer pairs are found more surely.
+        They take in each cell whose centre is as near as a link, and enough cells to meet the
+        target for partners made at exactly `min_cosine` in a random direction.
         """
         random = np.random.default_rng(0)
         half = math.ceil(np.median(sample.lengths) / 2)
@@ -75,7 +92,25 @@ class MultiIndex:
             found |= (cells == homes).reshape(2, -1).any(axis=0)
             if found.mean() >= target_recall:
                 break
-        return replace(index, visits=visits)
+        return replace(index, visits=visits, radius=2 - 2 * min_cosine)
+
+    def widened(
+        self, vectors: DataFrame, queries: pa.Table, min_cosine: float, target_recall: float
+    ) -> MultiIndex:
+        """Take the least `reach` that finds the target share of the queries' true links.
+
+        Queries are classed by their number of links, so that neither crowded nor isolated ones hide
+        the others' losses. Each class has to meet the target with two standard errors to spare.
+        """
+        found = _links_by_reach(vectors, queries, self, min_cosine).cumsum(axis=1)
+        found = found[found[:, -1] > 0]
+        recalls, classes = found / found[:, -1:], np.log2(found[:, -1]) // 2
+        short = np.zeros(len(REACHES), bool)
+        for each in np.unique(classes):
+            alike = recalls[classes == each]
+            error = alike.std(axis=0) / math.sqrt(len(alike))
+            short |= alike.mean(axis=0) - 2 * error < target_recall
+        return replace(self, reach=REACHES[~short].min(initial=np.inf))
 
     def traverse(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """The next nearest cell of every vector, over and over. The first is its own.
@@ -96,15 +131,59 @@ class MultiIndex:
             taken[each, row] = column + 1
             frontier[each, row] = down[each, row] + across[each, column + 1]
 
+    def tours(self, vectors: Ragged) -> Tours:
+        """Where each vector lives, and how far it goes."""
+        units = _units(vectors, 2 * self.codebooks.shape[2])
+        down, across = (_distances(*pair) for pair in zip(np.hsplit(units, 2), self.codebooks))
+        nearest = list(islice(self.traverse(units), self.visits))
+        each = np.arange(len(units))
+        tours = Tours(down, across, nearest[0], self.radius - (units * units).sum(axis=1))
+        own, last = tours.distance(each, nearest[0]), tours.distance(each, nearest[-1])
+        return replace(tours, limits=np.max([tours.limits, last, own + self.reach], axis=0))
+
     def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the `cells` that each `vector` visits, and the same by stripe as its `stops`."""
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                rows = batch[start : start + 1024]
-                units = _units(Ragged.of_lists(rows["vector"]), 2 * self.codebooks.shape[2])
-                cells = np.int32(np.column_stack(list(islice(self.traverse(units), self.visits))))
-                lists = Ragged(cells.ravel(), offsets_of([self.visits] * len(rows))).to_lists()
-                yield rows.append_column("cells", lists).append_column("stops", _stops(cells))
+        """Add the `home` cell of each `vector`, and the cells that it visits as its `stops`."""
+        for rows in _blocks(batches):
+            tours = self.tours(Ragged.of_lists(rows["vector"]))
+            homes = pa.array(tours.homes, pa.int32())
+            yield rows.append_column("home", homes).append_column("stops", tours.stops())
+
+
+@dataclass(frozen=True)
+class Tours:
+    """Some vectors' `_distances` to both codebooks, their cells, and the distance each goes to."""
+
+    down: np.ndarray
+    across: np.ndarray
+    homes: np.ndarray
+    limits: np.ndarray
+
+    def distance(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """From each numbered vector to the cell given for it."""
+        rows, columns = np.divmod(cells, MAX_CODES)
+        return self.down[vectors, rows] + self.across[vectors, columns]
+
+    def reach_needed(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The reach that takes each numbered vector to its given cell; 0 if it gets there now."""
+        away = self.distance(vectors, cells)
+        beyond = away - self.distance(vectors, self.homes[vectors])
+        return np.where(away <= self.limits[vectors], 0, beyond)
+
+    def stops(self) -> pa.Array:
+        """Each vector's stripes in ascending order, with a bit for each cell that is `visited`."""
+        codes, parts = self.down.shape[1], []
+        entered = self.down + self.across.min(axis=1, keepdims=True) <= self.limits[:, None]
+        for row in np.flatnonzero(entered.any(axis=0)):
+            going = np.flatnonzero(entered[:, row])
+            near = self.down[going, row, None] + self.across[going] <= self.limits[going, None]
+            near = np.pad(near, [(0, 0), (0, -codes % STRIPE_CELLS)])
+            bits = np.ascontiguousarray(np.packbits(near, axis=1, bitorder="little")).view("<i8")
+            who, stripe = np.nonzero(bits)
+            parts.append((going[who], row * MAX_CODES // STRIPE_CELLS + stripe, bits[who, stripe]))
+        vectors, stripes, visited = map(np.concatenate, zip(*parts))
+        order = np.argsort(vectors, kind="stable")
+        stops = struct_of(stripe=np.int32(stripes[order]), visited=visited[order])
+        return Ragged(stops, offsets_of(np.bincount(vectors))).to_lists()
 
 
 def group_similar_vectors(
@@ -117,7 +196,9 @@ def group_similar_vectors(
 
     Adds `n_links`, the other vectors linked directly; `component_id`, the smallest `vec_id` that
     links lead to; and `kept`, true for that one. The codebooks are fitted on at most `max_sample`
-    vectors. Every vector is indexed, and no link is below `min_cosine`.
+    vectors. Every vector is indexed, and no link is below `min_cosine`. The search is widened until
+    it meets `target_recall` for one vector in `QUERY_STRIDE`, again at most `max_sample`, each
+    compared with the whole table.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of different lengths never link. Rows that share an id are judged together by one of
@@ -132,9 +213,12 @@ def group_similar_vectors(
     distinct = settle(copies)
     found = embeddings.sparkSession.createDataFrame([], TILE_LINKS)
     if count := distinct.count():
-        sample = _sample(distinct.withColumnRenamed("first_id", "vec_id"), max_sample)
+        named = distinct.withColumnRenamed("first_id", "vec_id")
+        sample = _sample(named, max_sample)
         codes = min(math.ceil(math.sqrt(count / VECTORS_PER_CELL)), MAX_CODES)
         index = MultiIndex.fit(Ragged.of_lists(sample["vector"]), codes, min_cosine, target_recall)
+        queries = _sample(named, min(max(count // QUERY_STRIDE, MIN_QUERIES), max_sample), seed=1)
+        index = index.widened(named.drop("digest"), queries, min_cosine, target_recall)
         found = settle(_search(distinct.drop("digest"), index, min_cosine))
 
     links = found.where("first_id != root").selectExpr("first_id AS child", "root AS parent")
@@ -196,37 +280,78 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return chosen.agg(F.min(vector).alias("vector")).withColumn("digest", digest)
 
 
-def _sample(vectors: DataFrame, max_rows: int) -> pa.Table:
-    ids = balanced_sample(vectors.select("vec_id", F.lit(0).alias("label")), max_rows)
+def _sample(vectors: DataFrame, max_rows: int, seed: int = 0) -> pa.Table:
+    ids = balanced_sample(vectors.select("vec_id", F.lit(seed).alias("label")), max_rows)
     chosen = vectors.select("vec_id", "vector").join(F.broadcast(ids), "vec_id", "left_semi")
     return chosen.toArrow().sort_by("vec_id")
 
 
-def _stops(cells: np.ndarray) -> pa.Array:
-    """For each row of cells, its distinct stripes with a bit for each cell that is `visited`."""
-    stripes, places = np.divmod(np.sort(cells).ravel(), STRIPE_CELLS)
-    rows = np.repeat(np.arange(len(cells)), cells.shape[1])
-    heads = np.flatnonzero(changes(rows, stripes))
-    visited = np.bitwise_or.reduceat(1 << places.astype(np.int64), heads)
-    offsets = np.searchsorted(rows[heads], np.arange(len(cells) + 1))
-    return Ragged(struct_of(stripe=stripes[heads], visited=visited), offsets).to_lists()
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[start : start + 1024] for start in range(0, len(batch), 1024))
+
+
+def _links_by_reach(
+    vectors: DataFrame, queries: pa.Table, index: MultiIndex, min_cosine: float
+) -> np.ndarray:
+    """Each query's true links, counted by the first of the `REACHES` that finds them."""
+    counts = np.zeros((len(queries), len(REACHES)))
+
+    def tally(some: pa.Table) -> pa.Table:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, asking = np.zeros(len(some) * len(REACHES)), None
+            for rows in _blocks(batches):
+                asking = asking or index.tours(Ragged.of_lists(some["vector"]))
+                ones, others = _linked_rows(some, rows, min_cosine)
+                if not len(ones):
+                    continue
+                linked, others = np.unique(others, return_inverse=True)
+                answering = index.tours(Ragged.of_lists(rows["vector"]).take(linked))
+                needed = np.minimum(
+                    asking.reach_needed(ones, answering.homes[others]),
+                    answering.reach_needed(others, asking.homes[ones]),
+                )
+                places = ones * len(REACHES) + np.searchsorted(REACHES, needed)
+                sums += np.bincount(places, rows["copies"].to_numpy()[linked][others], len(sums))
+            yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums > 0]})
+
+        partial = vectors.mapInArrow(count, "place bigint, n double")
+        return partial.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+
+    # A task holds the distances from each query of a pass to both codebooks.
+    for start in range(0, len(queries), 4096):
+        added = tally(queries.take(np.arange(start, min(start + 4096, len(queries)))))
+        counts.flat[start * len(REACHES) + added["place"].to_numpy()] = added["n"].to_numpy()
+    return counts
+
+
+def _linked_rows(ones: pa.Table, others: pa.RecordBatch, min_cosine: float) -> np.ndarray:
+    """The row numbers of both ends of every link between two tables, by brute force."""
+    sides = [Ragged.of_lists(side["vector"]) for side in (ones, others)]
+    pairs = [np.empty((2, 0), int)]
+    for width in np.intersect1d(*(side.lengths for side in sides)):
+        rows = [np.flatnonzero(side.lengths == width) for side in sides]
+        left, right = (_units(side.take(chosen), width) for side, chosen in zip(sides, rows))
+        ends = np.nonzero(left @ right.T >= min_cosine)
+        pairs.append(np.stack([chosen[end] for chosen, end in zip(rows, ends)]))
+    pairs = np.hstack(pairs)
+    return pairs[:, ones["vec_id"].to_numpy()[pairs[0]] != others["vec_id"].to_numpy()[pairs[1]]]
 
 
 def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFrame:
     """Bring each stripe's residents and visitors together in tiles, and compare them there."""
-    added = {"cells": F.lit(None).cast("array<int>"), "stops": F.lit(None).cast(STOPS)}
+    added = {"home": F.lit(None).cast("int"), "stops": F.lit(None).cast(STOPS)}
     schema = vectors.withColumns(added).schema
     indexed = settle(vectors.mapInArrow(lambda batches: index.assign(batches), schema))
 
-    # The list of cells grows with the grid, and so does the number of stops. It travels only home.
-    stops = indexed.select("*", F.col("cells")[0].alias("home"), F.inline("stops")).drop("stops")
-    stops = stops.withColumns(
+    # The list of stops grows with the grid and with a crowd, so it travels only home.
+    stops = indexed.select("*", F.inline("stops")).withColumns(
         {
-            "cells": F.when(F.expr(f"stripe = home div {STRIPE_CELLS}"), F.col("cells")),
+            "stops": F.when(F.expr(f"stripe = home div {STRIPE_CELLS}"), F.col("stops")),
             "stripe": F.xxhash64(F.size("vector"), "stripe"),
         }
     )
-    at_home = F.col("cells").isNotNull()
+    at_home = F.col("stops").isNotNull()
     layouts = stops.groupBy("stripe").agg(
         F.ceil(F.count_if(at_home) / TILE_RESIDENTS).alias("houses"),
         F.ceil(F.count("*") / (8 * TILE_RESIDENTS)).alias("parties"),
@@ -260,7 +385,10 @@ def _search(vectors: DataFrame, index: MultiIndex, min_cosine: float) -> DataFra
 def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     """For each linked vector of a tile, its partners there and the smallest id they lead to."""
     ids, copies, homes = (tile[name].to_numpy() for name in ("first_id", "copies", "home"))
-    vectors, cells = _rescaled(matrix_of(tile["vector"])), Ragged.of_lists(tile["cells"])
+    vectors, stops = _rescaled(matrix_of(tile["vector"])), tile["stops"].flatten()
+    owners = np.repeat(np.arange(len(ids)), tile["stops"].value_lengths().fill_null(0))
+    stop_keys = owners * MAX_STRIPES + stops.field("stripe").to_numpy()
+    stop_bits = stops.field("visited").to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     partners, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for hosts, guests in _meetings(tile):
@@ -269,10 +397,12 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
         guests, linked = guests[linked.any(axis=1)], linked[linked.any(axis=1)]
 
         # Two vectors that visit each other's cells count when the one with the smaller id visits.
-        tours = cells.take(hosts).values.reshape(len(hosts), -1)
-        for home in np.unique(homes[guests]):
-            rows = homes[guests] == home
-            linked[rows] &= (guests[rows, None] < hosts) | ~(tours == home).any(axis=1)
+        stripes, stripe_of = np.unique(homes[guests] // STRIPE_CELLS, return_inverse=True)
+        wanted = hosts * MAX_STRIPES + stripes[:, None]
+        places = np.searchsorted(stop_keys, wanted).clip(max=len(stop_keys) - 1)
+        visited = np.where(stop_keys[places] == wanted, stop_bits[places], 0)[stripe_of]
+        returned = (visited >> (homes[guests, None] % STRIPE_CELLS)) & 1
+        linked &= (guests[:, None] < hosts) | (returned == 0)
         partners[guests] += linked @ copies[hosts]
         partners[hosts] += copies[guests] @ linked
         rows, columns = np.nonzero(linked)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm import multi_index
 from tallyhouse.llm.multi_index import MAX_CODES, MultiIndex, group_similar_vectors, link_recall
@@ -68,6 +69,20 @@ def test_recall_meets_the_target_near_the_threshold(frame):
     assert math.isclose(link_recall(grouped, max_queries=4000), recall)
 
 
+@pytest.mark.parametrize(("crowd", "directions", "spread"), [(8000, 64, 0.25), (12_000, 6, 0.6)])
+def test_recall_holds_in_a_crowd_and_outside_it(frame, crowd, directions, spread):
+    random, vectors = np.random.default_rng(1), clustered(20_000, 4000, 64)
+    axes = np.linalg.qr(random.normal(size=(64, directions)))[0].T * math.sqrt(64 / directions)
+    vectors[:crowd] = vectors[0] + spread * random.normal(size=(crowd, directions)) @ axes
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = np.concatenate([(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.split(units, 40)])
+    grouped = group_similar_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))))
+    found = grouped.select("vec_id", "n_links").toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert (found <= true).all()
+    recalls = [found[rows].sum() / true[rows].sum() for rows in (true > 16, true <= 16)]
+    assert min(recalls) > 0.97, recalls
+
+
 def test_odd_vectors_link_with_nothing(frame):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate([*odd, *odd, [1.0, 1.0, 0.0]]))
