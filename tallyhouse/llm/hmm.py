@@ -4,45 +4,66 @@ A text is its words, with A-Z in lower case, and then one end token. Each token
 of a few latent states. Baum-Welch training sums expected counts in every partition and adds them
 across the cluster; the scaled forward recursion then gives the exact likelihood of a whole text.
 
-The states emit the frequent words one by one, and all others as a single rare symbol. That symbol's
-probability is shared out by exact corpus counts, with the Witten-Bell share for unseen words. The
-table of counts grows with the corpus and stays a DataFrame.
+Every training word has expected counts of its own in each state. One more sighting is added to each
+word and to a symbol for unseen words, so no state rates an unseen word above a seen one.
+
+The counts grow with the corpus and stay a DataFrame, in shards by the hash of the word. Texts lie
+in blocks that number their own words, and a shard and a block trade the counts of the words they
+share as one row. The row that holds a shard itself has no `block`, and the other way round.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby, pairwise, repeat
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import (
     BLOCK_BYTES,
     Ragged,
+    chunks,
     offsets_of,
-    per_text,
     ranges,
-    single,
+    releasing_memory,
+    runs,
+    scramble,
     split_words,
-    struct_of,
     text_blocks,
 )
-from tallyhouse.llm.columns import keyed_texts, row_key, with_fields, with_findings
-from tallyhouse.operators.skew import lookup_join
-from tallyhouse.runtime import settle
+from tallyhouse.llm.columns import keyed_texts, row_key, with_findings
+from tallyhouse.runtime import settle, shuffle_partitions
 
-END = 0
+END = b""
 
 # Training cuts texts into runs of this many tokens, so that a task's memory is bounded.
 TRAINING_RUN = 512
 
+# Many blocks are handled in this many waves, so that only one wave's trades lie on disk at a time.
+WAVES = 3
+
+# Arrays travel as their bytes, and words with a space between them. `n` is how often each word
+# occurs, `places` are its numbers in the shard, and `counts` are its expected counts by state.
+BLOCKS = "keys binary, offsets binary, symbols binary, words binary"
+REQUESTS = "shard int, block bigint, words binary, n binary"
+LEXICON = f"{REQUESTS}, places binary"
+SHARDS = "shard int, counts binary, sums array<double>"
+TRADES = f"{SHARDS}, block bigint, places binary, n binary"
+SCORES = "doc_id bigint, version bigint, tokens bigint, known bigint, base double, model double"
+
+Rows = Iterator[dict]
+
 
 class Chain(NamedTuple):
     """Probabilities, or expected counts, with one column per state."""
@@ -53,27 +74,6 @@ class Chain(NamedTuple):
     transition: np.ndarray
     emission: np.ndarray
 
-    @classmethod
-    def untrained(cls, frequencies: np.ndarray, states: int) -> Chain:
-        """States that lean towards different ranges of frequency, which speeds up training."""
-        leaning = np.random.default_rng(0).gamma(2, 0.5, (len(frequencies), states))
-        band = ((np.cumsum(frequencies) - frequencies / 2) * states).astype(int)
-        leaning[np.arange(len(band)), band] += states
-        emission = frequencies[:, None] * leaning
-        even = np.full((states + 2, states), 1 / states)
-        return cls(even[:2], even[2:], emission / emission.sum(axis=0))
-
-    def normalized(self, frequencies: np.ndarray) -> Chain:
-        """The probabilities for these counts. A prior pulls emissions towards `frequencies`."""
-        entry, transition = self.entry + 0.1, self.transition + 0.1
-        shares = (self.emission.sum(axis=0) + 1) / (self.emission.sum() + len(transition))
-        emission = self.emission + np.outer(len(frequencies) * frequencies, shares)
-        return Chain(
-            entry / entry.sum(axis=1, keepdims=True),
-            transition / transition.sum(axis=1, keepdims=True),
-            emission / emission.sum(axis=0),
-        )
-
     def log10_likelihood(self, sequences: Ragged) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
         order, symbols, steps = _by_time(sequences)
@@ -111,81 +111,80 @@ class Chain(NamedTuple):
         )
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The end token and then the most frequent words, with their training counts."""
+class States(NamedTuple):
+    """The part of a model that does not grow with the corpus, with one column per state."""
 
-    words: pa.Array
-    counts: np.ndarray
-    rare: int
-    """The rare symbol. The words before it are symbols of their own."""
+    entry: np.ndarray
+    transition: np.ndarray
+    prior: np.ndarray
+    """How the added sighting of each word is shared out: like the average distinct word."""
 
-    def ranks(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
-        """Each text's tokens by their place here, or past the end; and the words not listed."""
-        words, offsets = split_words(texts, lower=True)
-        places = pc.index_in(words, self.words)
-        ranks = np.insert(places.fill_null(len(self.words)).to_numpy(), offsets[1:], END)
-        missing = np.flatnonzero(places.is_null())
-        unlisted = Ragged(words.take(missing), np.searchsorted(missing, offsets)).to_lists()
-        return Ragged(ranks, offsets + np.arange(len(offsets))), unlisted
+    mass: np.ndarray
+    """The counts of all words, with the added sightings."""
 
-    def symbols(self, ranks: Ragged) -> Ragged:
-        """What the states emit for these tokens."""
-        return Ragged(np.minimum(ranks.values, self.rare).astype(np.uint16), ranks.offsets)
+    @classmethod
+    def of_shards(cls, shards: DataFrame, states: int, words: int) -> States:
+        """Add up the `sums` that `_shard_row` gives each shard."""
+        added = shards.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
+        sums = np.zeros((states + 4, states))
+        for place, value in added.collect():
+            sums.flat[place] = value
+        moves, emitted, prior = sums[:-2] + 0.1, sums[-2], sums[-1] + 0.1
+        moves, prior = moves / moves.sum(axis=1, keepdims=True), prior / prior.sum()
+        return cls(moves[:2], moves[2:], prior, emitted + (words + 1) * prior)
+
+    def chain(self, counts: np.ndarray) -> Chain:
+        """The probabilities for words with these expected counts. An unseen word has zeros."""
+        emission = (counts.reshape(-1, len(self.prior)) + self.prior) / self.mass
+        return Chain(self.entry, self.transition, emission)
 
 
 @dataclass(frozen=True)
 class HmmLanguageModel:
-    """A trained chain, and the corpus counts behind it."""
+    """Trained states, and the shards of the words and their counts."""
 
-    chain: Chain
-    lexicon: Lexicon
-    word_counts: DataFrame
+    states: States
+    vocabulary: DataFrame
+    state_counts: DataFrame
+    shards: int
     train_tokens: int
     distinct_tokens: int
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        states: int = 8,
-        iterations: int = 6,
-        symbols: int = 16_384,
-        lexicon_words: int = 131_072,
+        cls, docs: DataFrame, states: int = 8, iterations: int = 6, shard_words: int = 1 << 19
     ) -> HmmLanguageModel:
         """Train on every token of every row; repeated rows count each time, and ids play no part.
 
-        Up to `symbols` words that occur twice or more are emitted one by one. The counts of up to
-        `lexicon_words` words of at most 64 bytes are sent to each task; others are found by a join.
+        `shard_words` shapes the work only: the blocks ask each shard for about that many words.
         """
-        if not 1 <= symbols <= min(lexicon_words, np.iinfo(np.uint16).max):
-            raise ValueError("symbols must be positive, fit 16 bits and not exceed lexicon_words")
-        texts = docs.select("text")
-        counted = texts.mapInArrow(_count_tokens, "word binary, n bigint")
-        word_counts = settle(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        size, n = F.length("word"), F.col("n")
-        tokens, distinct, ends = (
-            total or 0
-            for total in word_counts.agg(F.sum(n), F.count(n), F.sum(F.when(size == 0, n))).first()
-        )
-        frequent = word_counts.where(size.between(1, 64) & (n > 1)).orderBy(n.desc(), "word")
-        head = frequent.limit(lexicon_words - 1).toArrow()
-        words = pa.concat_arrays([pa.array([b""]), single(head["word"])])
-        counts = np.concatenate([[ends], head["n"].to_numpy()])
-        lexicon = Lexicon(words, counts, min(symbols, len(words)))
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, limit=2 * BLOCK_BYTES):
-                encoded = lexicon.symbols(lexicon.ranks(block["text"])[0])
-                yield pa.record_batch({"symbols": encoded.to_binary()})
-
-        own = counts[: lexicon.rare]
-        frequencies = (np.append(own, tokens - own.sum()) + 1) / (tokens + len(own) + 1)
-        chain = Chain.untrained(frequencies, states)
-        encoded = settle(texts.mapInArrow(encode, "symbols binary"))
+        blocks = _Interim(_encoded(docs.select("text")))
+        asked = _mapped(blocks.rows, lambda row: [{"n": row["words"].count(b" ") + 1}], "n bigint")
+        asked = asked.agg(F.sum("n")).first()[0] or 0
+        shards = max(math.ceil(asked / shard_words), shuffle_partitions(docs.sparkSession))
+        requests = _mapped(blocks.rows, partial(_requests, shards), REQUESTS)
+        lexicon = settle(_grouped("shard", [requests], _number_words, LEXICON))
+        vocabulary = lexicon.where("block IS NULL").select("shard", "words", "n")
+        routes = lexicon.where("block IS NOT NULL").select("shard", "block", "places")
+        symbols = blocks.rows.select("block", "offsets", "symbols")
+        waves = [(_Interim(symbols.where(wave)), routes.where(wave)) for wave in _waves(symbols)]
+        blocks.release()
+
+        spectrum = _mapped(vocabulary, _spectrum, "n bigint, words bigint").groupBy("n")
+        spectrum = sorted(spectrum.agg(F.sum("words")).collect())
+        n, words = np.array(spectrum, np.int64).reshape(-1, 2).T
+        tokens, distinct = int(n @ words), int(words.sum())
+        bands = ((tokens - np.cumsum(n * words) + n * words / 2) * states // tokens).astype(int)
+
+        counts = _Interim(_mapped(vocabulary, partial(_untrained, states, n, bands), SHARDS))
+        model = States.of_shards(counts.rows, states, distinct)
         for _ in range(iterations):
-            chain = _corpus_counts(encoded, chain).normalized(frequencies)
-        return cls(chain, lexicon, word_counts, tokens, distinct)
+            earlier, counts = counts, _corpus_counts(waves, vocabulary, counts.rows, model)
+            earlier.release()
+            model = States.of_shards(counts.rows, states, distinct)
+        for texts, _ in waves:
+            texts.release()
+        return cls(model, vocabulary, counts.rows, shards, tokens, distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the log10 probability of each whole text, and what to compare it with.
@@ -194,48 +193,19 @@ class HmmLanguageModel:
         `base_score` is the log10 probability under add-one unigram counts. A null or empty text is
         the end token alone. Ids play no part, so null and repeated ones are scored like any other.
         """
-        chain, lexicon = self.chain, self.lexicon
-        unseen = max(self.distinct_tokens - lexicon.rare, 0) + 1
-        rare_mass = self.train_tokens - int(lexicon.counts[: lexicon.rare].sum()) + unseen
-        counts = np.append(lexicon.counts, 0)
-        share = np.zeros(len(counts))
-        share[lexicon.rare : -1] = np.log10(counts[lexicon.rare : -1] / rare_mass)
-
-        def score_listed(texts: pa.Array) -> pa.Array:
-            ranks, unlisted = lexicon.ranks(texts)
-
-            def total(by_rank: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(by_rank[ranks.values], ranks.offsets[:-1])
-
-            return struct_of(
-                tokens=ranks.lengths,
-                known=total(np.sign(counts)),
-                base=total(np.log10(counts + 1)),
-                model=chain.log10_likelihood(lexicon.symbols(ranks)) + total(share),
-                unlisted=unlisted,
-            )
-
         key = {**row_key(), "doc_id": F.coalesce(row_key()["doc_id"], F.lit(0))}
-        fields = "tokens bigint, known bigint, base double, model double, unlisted array<binary>"
-        listed = with_fields(
-            keyed_texts(docs, **key), per_text(lambda: score_listed, fields, 4 * BLOCK_BYTES)
-        )
-        listed = settle(listed.drop("text").dropDuplicates(list(key)))
-        others = listed.select(*key, F.explode("unlisted").alias("word"))
-        n = F.col("n")
-        others = lookup_join(others, self.word_counts, ["word"], "left").select(
-            *key,
-            F.lit(0).alias("tokens"),
-            n.isNotNull().cast("int").alias("known"),
-            F.log10(F.coalesce(n, F.lit(0)) + 1).alias("base"),
-            F.log10(F.coalesce(n, F.lit(unseen)) / rare_mass).alias("model"),
-        )
-        sums = [F.sum(name).alias(name) for name in ("tokens", "known", "base", "model")]
-        totals = listed.drop("unlisted").unionByName(others).groupBy(*key).agg(*sums)
+        blocks, parts = _Interim(_encoded(keyed_texts(docs, **key), *key)), []
+        look_up, judge = partial(_look_up, len(self.states.prior)), partial(_scores, self.states)
+        for wave in map(blocks.rows.where, _waves(blocks.rows)):
+            asked = _mapped(wave, partial(_requests, self.shards), REQUESTS).drop("n")
+            served = _grouped("shard", [self.vocabulary, self.state_counts, asked], look_up, TRADES)
+            parts.append(settle(_grouped("block", [wave.drop("words"), served], judge, SCORES)))
+        blocks.release()
+        totals = reduce(lambda one, other: one.union(other), parts)
         per_token = math.log10(self.train_tokens + self.distinct_tokens + 1)
         return with_findings(
             docs,
-            totals,
+            settle(totals.dropDuplicates(list(key))),
             key,
             lambda found: {
                 "n_tokens": found["tokens"],
@@ -246,36 +216,232 @@ class HmmLanguageModel:
         )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of words. The empty word stands for the end token."""
-    for batch in batches:
-        words = [split_words(block["text"], lower=True)[0] for block in text_blocks([batch])]
-        counted = pc.value_counts(pa.chunked_array([*words, pa.repeat(b"", len(batch))]))
-        yield pa.record_batch({"word": counted.field("values"), "n": counted.field("counts")})
-
-
-def _corpus_counts(encoded: DataFrame, chain: Chain) -> Chain:
-    """The expected counts of the corpus. Each partition sends one sum, of the chain's size."""
-    states = [f"state_{state}" for state in range(len(chain.transition))]
-    bounds = offsets_of([len(table) for table in chain])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((bounds[-1], len(states)))
-        for block in text_blocks(batches, "symbols", BLOCK_BYTES // 4):
-            data = Ragged.of_bytes(block["symbols"])
-            symbols, counts = data.values.view(np.uint16), -(-data.lengths // (2 * TRAINING_RUN))
-            number = ranges(0, counts)
-            starts = np.repeat(data.offsets[:-1] // 2, counts) + number * TRAINING_RUN
-            sequences = Ragged(symbols, np.append(starts, len(symbols)))
-            sums += np.concatenate(chain.expected_counts(sequences, number > 0))
-        rows = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"row": rows, **dict(zip(states, sums[rows].T))})
-
-    partial = encoded.mapInArrow(count, ", ".join(["row bigint", *(f"{s} double" for s in states)]))
-    added = partial.groupBy("row").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
-    sums = np.zeros((bounds[-1], len(states)))
-    sums[added["row"].to_numpy()] = np.column_stack([added[state].to_numpy() for state in states])
-    return Chain(*np.split(sums, bounds[1:-1]))
+class _Interim:
+    """Rows settled into a checkpoint of their own, which can be given up when they have served."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = settle(rows)
+        self._made = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+    def release(self) -> None:
+        """Remove the checkpoint that this object made, and nothing else."""
+        context = self.rows.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self._made)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _waves(blocks: DataFrame) -> list[Column]:
+    """One filter for each wave. Every block passes exactly one of them."""
+    waves = min(blocks.count() // (2 * shuffle_partitions(blocks.sparkSession)) + 1, WAVES)
+    return [F.pmod(F.xxhash64("block"), F.lit(waves)) == wave for wave in range(waves)]
+
+
+def _corpus_counts(
+    waves: list[tuple[_Interim, DataFrame]], vocabulary: DataFrame, counts: DataFrame, model: States
+) -> _Interim:
+    """The shards' next expected counts, summed over the texts and routes of all waves."""
+    states, total = len(model.prior), None
+    for texts, routes in waves:
+        served = _grouped("shard", [counts, routes], partial(_serve, states), TRADES)
+        expected = _grouped("block", [texts.rows, served], partial(_expect, model), TRADES)
+        earlier, so_far = total, total.rows if total else vocabulary.select("shard", "n")
+        total = _Interim(_grouped("shard", [so_far, expected], partial(_add, states), SHARDS))
+        if earlier:
+            earlier.release()
+    return total
+
+
+def _encoded(texts: DataFrame, *keys: str) -> DataFrame:
+    """Blocks of texts with their bigint `keys`. Each numbers its words in order of their hashes."""
+
+    @releasing_memory
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=4 * BLOCK_BYTES):
+            tokens, offsets = split_words(block["text"], lower=True)
+            tokens = tokens.dictionary_encode()
+            words = np.array([*tokens.dictionary.to_numpy(zero_copy_only=False), END], object)
+            order = np.argsort(_hashes(words))
+            tokens = np.insert(tokens.indices.to_numpy(), offsets[1:], len(words) - 1)
+            symbols = np.argsort(order).astype(np.uint32)[tokens]
+            row = {
+                "keys": b"".join(block[key].to_numpy().tobytes() for key in keys),
+                "offsets": (offsets + np.arange(len(offsets))).tobytes(),
+                # Bytes of equal weight lie together, so that the high ones compress.
+                "symbols": symbols.view(np.uint8).reshape(-1, 4).T.tobytes(),
+                "words": b" ".join(words[order]),
+            }
+            yield pa.RecordBatch.from_pylist([row])
+
+    return texts.mapInArrow(encode, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+
+
+def _texts(block: dict) -> Ragged:
+    symbols = np.column_stack(np.frombuffer(block["symbols"], np.uint8).reshape(4, -1))
+    return Ragged(symbols.view(np.uint32).ravel(), np.frombuffer(block["offsets"], np.int64))
+
+
+def _hashes(words: list[bytes] | np.ndarray) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _joined(rows: list[dict], column: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(row[column] for row in rows), dtype)
+
+
+def _requests(shards: int, block: dict) -> Rows:
+    """A block's words by shard. Shards are ranges of hashes, so answers keep the block's order."""
+    words, n = block["words"].split(b" "), np.bincount(_texts(block).values)
+    owners = (_hashes(words) >> 32) * shards >> 32
+    for part in runs(owners):
+        route = {"shard": int(owners[part.start]), "block": block["block"]}
+        yield route | {"words": b" ".join(words[part]), "n": n[part].tobytes()}
+
+
+def _number_words(requests: Rows) -> Rows:
+    """The `places` of each request's words, and then the shard's words with their corpus counts."""
+    numbers, n = {}, np.zeros(0, np.int64)
+    for row in requests:
+        words = row["words"].split(b" ")
+        places = np.int32([numbers.setdefault(word, len(numbers)) for word in words])
+        if len(numbers) > len(n):
+            n = np.pad(n, (0, len(numbers)))
+        n[places] += np.frombuffer(row["n"], np.int64)
+        yield {"shard": row["shard"], "block": row["block"], "places": places.tobytes()}
+    yield {"shard": row["shard"], "words": b" ".join(numbers), "n": n[: len(numbers)].tobytes()}
+
+
+def _spectrum(shard: dict) -> Rows:
+    """How many words occur `n` times. There are fewer such counts than twice the tokens' root."""
+    spectrum = np.unique(np.frombuffer(shard["n"], np.int64), return_counts=True)
+    return ({"n": n, "words": words} for n, words in zip(*spectrum))
+
+
+def _untrained(states: int, spectrum: np.ndarray, bands: np.ndarray, shard: dict) -> Rows:
+    """States that lean towards different ranges of frequency, which speeds up training."""
+    n, hashes = np.frombuffer(shard["n"], np.int64), _hashes(shard["words"].split(b" "))
+    draws = scramble(hashes[:, None] + np.arange(states, dtype=np.uint64))
+    noise = -np.log(((draws >> 32) + 0.5) * ((draws & 0xFFFFFFFF) + 0.5) / 2**64) / 2
+    # A rare word has too few sightings to unlearn much noise.
+    leaning = 1 + (noise - 1) * (n / (n + states))[:, None]
+    leaning[np.arange(len(n)), bands[np.searchsorted(spectrum, n)]] += states
+    counts = leaning * (n / leaning.sum(axis=1))[:, None]
+    yield _shard_row(shard["shard"], counts, np.zeros((states + 2) * states))
+
+
+def _shard_row(shard: int, counts: np.ndarray, moves: np.ndarray) -> dict:
+    """The counts, with `sums` of entries and transitions, of tokens and of distinct words."""
+    sums = np.concatenate([moves, counts.sum(axis=0), (1 / counts.sum(axis=1).clip(0.5)) @ counts])
+    return {"shard": shard, "counts": counts.astype(np.float32).tobytes(), "sums": sums}
+
+
+def _serve(states: int, rows: Rows) -> Rows:
+    counts = np.frombuffer(next(rows)["counts"], np.float32).reshape(-1, states)
+    for row in rows:
+        yield row | {"counts": counts.take(np.frombuffer(row["places"], np.int32), 0).tobytes()}
+
+
+def _expect(model: States, rows: Rows) -> Rows:
+    """A block's expected counts by shard. Its entries and transitions go to just one of them."""
+    block, *served = rows
+    chain, texts = model.chain(_joined(served, "counts", np.float32)), _texts(block)
+    pieces = -(-texts.lengths // TRAINING_RUN)
+    number = ranges(0, pieces)
+    starts = np.repeat(texts.offsets[:-1], pieces) + number * TRAINING_RUN
+    offsets, sums = np.append(starts, len(texts.values)), Chain(*map(np.zeros_like, chain))
+    for part in chunks(np.diff(offsets), BLOCK_BYTES // 8):
+        sequences = Ragged(texts.values, offsets[part.start : part.stop + 1])
+        for total, more in zip(sums, chain.expected_counts(sequences, number[part] > 0)):
+            total += more
+    served[len(texts.values) % len(served)]["sums"] = np.append(sums.entry, sums.transition)
+    counts = sums.emission.astype(np.float32).tobytes()
+    bounds = offsets_of([len(row["counts"]) for row in served])
+    for row, (start, end) in zip(served, pairwise(bounds)):
+        yield row | {"counts": counts[start:end]}
+
+
+def _add(states: int, rows: Rows) -> Rows:
+    """Add the counts that blocks send a shard to those it has from earlier waves."""
+    shard, moves = next(rows), np.zeros((states + 2) * states)
+    if shard["counts"] is None:
+        counts = np.zeros((len(np.frombuffer(shard["n"], np.int64)), states))
+    else:
+        counts = np.frombuffer(shard["counts"], np.float32).reshape(-1, states).astype(float)
+        moves += shard["sums"][: len(moves)]
+    for row in rows:
+        more = np.frombuffer(row["counts"], np.float32).reshape(-1, states)
+        counts[np.frombuffer(row["places"], np.int32)] += more
+        moves += row["sums"] or 0
+    yield _shard_row(shard["shard"], counts, moves)
+
+
+def _look_up(states: int, rows: Rows) -> Rows:
+    """Both kinds of counts for the words of each request. Unseen words get a last row of zeros."""
+    numbers, n, counts = {}, np.zeros(1, np.int64), np.zeros((1, states), np.float32)
+    for row in rows:
+        if row["counts"] is not None:
+            own = np.frombuffer(row["counts"], np.float32).reshape(-1, states)
+            counts = np.vstack([own, counts])
+        elif row["block"] is None:
+            numbers = {word: place for place, word in enumerate(row["words"].split(b" "))}
+            n = np.append(np.frombuffer(row["n"], np.int64), n)
+        else:
+            places = np.fromiter(map(numbers.get, row["words"].split(b" "), repeat(-1)), np.intp)
+            route = {"shard": row["shard"], "block": row["block"]}
+            yield route | {"n": n[places].tobytes(), "counts": counts[places].tobytes()}
+
+
+def _scores(model: States, rows: Rows) -> Rows:
+    block, *served = rows
+    texts, n = _texts(block), _joined(served, "n", np.int64)
+    ids, versions = np.frombuffer(block["keys"], np.int64).reshape(2, -1)
+    scores = {
+        "doc_id": ids,
+        "version": versions,
+        "tokens": texts.lengths,
+        "known": np.add.reduceat(np.sign(n)[texts.values], texts.offsets[:-1]),
+        "base": np.add.reduceat(np.log10(n + 1)[texts.values], texts.offsets[:-1]),
+        "model": model.chain(_joined(served, "counts", np.float32)).log10_likelihood(texts),
+    }
+    yield from pa.record_batch(scores).to_pylist()
+
+
+def _grouped(
+    key: str, tables: list[DataFrame], each_group: Callable[[Rows], Rows], schema: str
+) -> DataFrame:
+    """Stream the rows of each `shard` or `block` through a function, its own rows first."""
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    tasks = shuffle_partitions(rows.sparkSession)
+    rows = rows.repartitionById(tasks, key) if key == "shard" else rows.repartition(tasks, key)
+
+    def each_task(rows: Rows) -> Rows:
+        for _, group in groupby(rows, itemgetter(key)):
+            yield from each_group(group)
+
+    return _streamed(rows.sortWithinPartitions(key, "shard", "block"), each_task, schema)
+
+
+def _mapped(table: DataFrame, each_row: Callable[[dict], Rows], schema: str) -> DataFrame:
+    return _streamed(table, lambda rows: (made for row in rows for made in each_row(row)), schema)
+
+
+def _streamed(table: DataFrame, each_task: Callable[[Rows], Rows], schema: str) -> DataFrame:
+    """Pass each partition through a function of rows, which may each be several megabytes."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    @releasing_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[at : at + 16] for batch in batches for at in range(0, len(batch), 16))
+        held, size = [], 0
+        for made in each_task(row for part in parts for row in part.to_pylist()):
+            held.append(made)
+            size += sum(len(value) if isinstance(value, bytes) else 64 for value in made.values())
+            if size >= BLOCK_BYTES:
+                yield pa.RecordBatch.from_pylist(held, layout)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, layout)
+
+    return table.mapInArrow(run, schema)
 
 
 def _by_time(sequences: Ragged) -> tuple[np.ndarray, np.ndarray, list[int]]:

@@ -84,7 +84,7 @@ def test_language_is_pooled_over_the_whole_text(frame):
 def test_recursions_equal_a_sum_over_all_paths():
     random = np.random.default_rng(0)
     counts = Chain(*(random.random(shape) * 9 for shape in ((2, 3), (3, 3), (4, 3))))
-    chain = counts.normalized(np.full(4, 0.25))
+    chain = Chain(*(n / n.sum(axis, keepdims=True) for n, axis in zip(counts, (1, 1, 0))))
     sequences, resumed = [[1, 2], [3, 1, 1, 2, 0], [0], [2, 2, 0]], np.array([0, 1, 0, 0])
     expected, likelihoods = Chain(*map(np.zeros_like, chain)), []
     for symbols, entry in zip(sequences, resumed):
@@ -120,9 +120,34 @@ def test_language_model_learns_word_order(frame):
 def test_scores_do_not_depend_on_which_counts_are_sent_to_tasks(frame, as_if_large):
     docs = frame(DOCS, [(n, prose(n, 200, "abc")) for n in range(12)] + [(None, "AB zz")] * 2)
     small, large = (
-        HmmLanguageModel.fit(docs.where("doc_id < 9"), 2, 1, 10, lexicon_words=size).score(docs)
+        HmmLanguageModel.fit(docs.where("doc_id < 9"), 2, 1, shard_words=size).score(docs)
         for size in (10, 10_000)
     )
     assert_rows(small, large)
     assert_rows(small.where("doc_id IS NULL").select("n_tokens", "n_known"), [(3, 2)] * 2)
     assert small.where(F.col("score").isNull()).isEmpty()
+
+
+def test_scores_do_not_depend_on_the_number_of_blocks(frame, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    docs = frame(DOCS, [(n, prose(n, 200, "abc")) for n in range(24)])
+    one, many = (
+        dict(rows_of(HmmLanguageModel.fit(rows, 2, 2).score(rows).select("doc_id", "score")))
+        for rows in (docs.repartition(1), docs.repartition(12, "doc_id"))
+    )
+    assert len(one) == 24 and many == pytest.approx(one)
+
+
+def test_rare_words_of_a_large_vocabulary_learn_their_own_states(frame):
+    rows = [(n, f"the noun{n} the noun{n} to verb{n} to verb{n} the") for n in range(10_000)]
+    model = HmmLanguageModel.fit(frame(DOCS, [*rows, (None, "the zebra to zoom")]))
+    texts = ["the zebra to zoom", "the zoom to zebra"]
+    as_seen, swapped = model.score(frame(DOCS, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert as_seen.score > swapped.score + 0.01
+
+
+def test_an_unseen_word_scores_below_a_word_seen_once(frame):
+    model = HmmLanguageModel.fit(frame(DOCS, [(n, f"the word{n}") for n in range(200)]), 4, 2)
+    texts = list(enumerate(["the word7", "the unheard", "word7 the", "unheard the"]))
+    scores = [row.score for row in model.score(frame(DOCS, texts)).orderBy("doc_id").collect()]
+    assert scores[1] < scores[0] and scores[3] < scores[2]
