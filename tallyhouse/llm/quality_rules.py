@@ -44,6 +44,9 @@ class QualityRules:
     min_left_percent: int = 50
     """The share of its words that a document must have left without boilerplate."""
 
+    line_documents_ceiling: int = 100
+    """A line in more of a host's documents than this is boilerplate, however large the host."""
+
 
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
@@ -62,9 +65,11 @@ def apply_quality_rules(
     texts = keyed_texts(docs, host=F.xxhash64(host))
     lines = hashed_lines(texts, min_chars=1)
     sizes = texts.groupBy("host").agg(F.count_distinct("doc_id").alias("host_documents"))
-    counts = document_counts(lines, ["host"]).where(F.col("documents") > rules.max_line_documents)
+    documents, ceiling = F.col("documents"), rules.line_documents_ceiling
+    fewest = min(rules.max_line_documents, ceiling)
+    counts = document_counts(lines, ["host"]).where(documents > fewest)
     boilerplate = lookup_join(counts, sizes, ["host"], hot_as_in=lines).where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
+        (documents > rules.max_line_share * F.col("host_documents")) | (documents > ceiling)
     )
     removed = positions_by_row(lookup_join(lines, boilerplate, ["host", "line_hash"], "left_semi"))
 

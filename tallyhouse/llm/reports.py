@@ -106,7 +106,8 @@ QUALITY_RULE_VERDICTS_SQL = f"""
 WITH {_LINES}, counted AS (
     SELECT *, len(regexp_extract_all(line, {_WORD})) AS words,
         count(DISTINCT doc_id) OVER (PARTITION BY source, key)
-            > greatest(5, 0.002 * count(DISTINCT doc_id) OVER (PARTITION BY source)) AS boilerplate
+            > least(100, greatest(5, 0.002 * count(DISTINCT doc_id) OVER (PARTITION BY source)))
+            AS boilerplate
     FROM keyed
 ), by_lines AS (
     SELECT doc_id, sum(if(boilerplate, 0, words))::BIGINT AS n_words_left,

@@ -85,6 +85,20 @@ def test_boilerplate_is_counted_per_host_and_depletes_documents(frame, as_if_lar
     assert judged.where("doc_id = 1").first().text == prose(1, 30)
 
 
+def test_a_template_is_boilerplate_in_a_small_host_and_in_a_hot_one(spark, frame):
+    template, copied = prose(1, 30), prose(2, 30)
+    planted = [(template, "small")] * 101 + [(template, "hot")] * 101 + [(copied, "hot")] * 100
+    others = spark.range(1000, 67_500).selectExpr(
+        "id AS doc_id", "string(id) AS text", "if(id < 1500, 'small', 'hot') AS source"
+    )
+    docs = frame(HOSTED, [(n, *row) for n, row in enumerate(planted)]).unionByName(others)
+    judged = apply_quality_rules(docs).where("doc_id < 1000")
+    assert_rows(
+        judged.groupBy("source", "n_words_left", "kept").count(),
+        [("small", 0, False, 101), ("hot", 0, False, 101), ("hot", 30, True, 100)],
+    )
+
+
 def test_no_python_runs_in_either_operator(frame):
     docs = frame(HOSTED, [(1, "text", "host")])
     for result in (drop_repeated_lines(docs), apply_quality_rules(docs)):
