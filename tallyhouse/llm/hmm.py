@@ -50,6 +50,12 @@ END = b""
 # Training cuts texts into runs of this many tokens, so that a task's memory is bounded.
 TRAINING_RUN = 512
 
+# The recursions rescale once in this many tokens. Even at 1e-30 each, their product fits a double.
+SCALING_STEPS = 8
+
+# Counts are added state by state for this many tokens at a time, which the processor's cache holds.
+CACHED_TOKENS = 2048
+
 # Many blocks are handled in this many waves, so that only one wave's trades lie on disk at a time.
 WAVES = 3
 
@@ -78,37 +84,59 @@ class Chain(NamedTuple):
         """The exact likelihood of each sequence, summed over all paths of states."""
         order, symbols, steps = _by_time(sequences)
         ahead, ones = self.entry[[0] * len(order)], np.ones(len(self.transition))
-        scales = np.empty(len(symbols))
-        for start, end in pairwise(steps):
-            forward = ahead[: end - start] * self.emission.take(symbols[start:end], axis=0)
-            scale = scales[start:end] = forward @ ones
-            ahead = forward @ self.transition / scale[:, None]
+        scales, endings = np.ones(len(symbols)), set(sequences.lengths.tolist())
+        for step, (start, end) in enumerate(pairwise(steps), 1):
+            forward = self.emission.take(symbols[start:end], axis=0)
+            forward *= ahead[: end - start]
+            if step % SCALING_STEPS == 0 or step in endings:
+                scale = scales[start:end] = forward @ ones
+                forward /= scale[:, None]
+            ahead = forward.dot(self.transition)
         return np.bincount(order[ranges(0, np.diff(steps))], np.log10(scales), len(order))
 
     def expected_counts(self, sequences: Ragged, resumed: np.ndarray) -> Chain:
-        """The E step: scaled forward and backward recursions over all sequences at once."""
+        """The E step: scaled forward and backward recursions, over many sequences at once."""
+        sums = Chain(*(np.zeros(part.shape) for part in self))
+        parts = list(chunks(sequences.lengths, BLOCK_BYTES // 8))
+        longest = max(sequences.lengths[part].sum() for part in parts)
+        room = np.empty((2, longest, len(self.transition)))
+        for part in parts:
+            some = Ragged(sequences.values, sequences.offsets[part.start : part.stop + 1])
+            self._add_expected(some, resumed[part], sums, room)
+        return sums
+
+    def _add_expected(
+        self, sequences: Ragged, resumed: np.ndarray, sums: Chain, room: np.ndarray
+    ) -> None:
+        """Add to `sums` in place, so that the cost follows the tokens and not the vocabulary."""
         order, symbols, steps = _by_time(sequences)
         entries, ones = resumed[order].astype(int), np.ones(len(self.transition))
-        emitted = self.emission.take(symbols, axis=0)
-        occupied, ahead = np.empty_like(emitted), self.entry[entries]
-        for start, end in pairwise(steps):
+        (emitted, occupied), ahead = room[:, : len(symbols)], self.entry[entries]
+        for step, (start, end) in enumerate(pairwise(steps), 1):
             ahead = ahead[: end - start]
-            emitted[start:end] /= ((ahead * emitted[start:end]) @ ones)[:, None]
-            np.multiply(ahead, emitted[start:end], out=occupied[start:end])
-            ahead = occupied[start:end] @ self.transition
-
-        moves, later = np.zeros_like(self.transition), emitted[:0]
+            # Only the default mode would copy through a buffer. No symbol is out of range.
+            now = self.emission.take(symbols[start:end], 0, emitted[start:end], "clip")
+            if step % SCALING_STEPS == 0:
+                now /= ((ahead * now) @ ones)[:, None]
+            ahead = np.multiply(ahead, now, out=occupied[start:end]).dot(self.transition)
+        # Any scales will do on the way, as long as each sequence ends on a sum of one.
+        last = np.take(steps, sequences.lengths[order] - 1) + np.arange(len(order))
+        room[:, last] /= (occupied[last] @ ones)[:, None]
+
+        moves, later, back = np.zeros_like(self.transition), emitted[:0], self.transition.T.copy()
         for end, start in pairwise(reversed(steps)):
-            going_on, backward = slice(start, start + len(later)), later @ self.transition.T
-            moves += occupied[going_on].T @ later
-            occupied[going_on] *= backward
-            emitted[going_on] *= backward
+            going_on, backward = slice(start, start + len(later)), later.dot(back)
+            forward, now = occupied[going_on], emitted[going_on]
+            moves += forward.T.dot(later)
+            forward *= backward
+            now *= backward
             later = emitted[start:end]
-        return Chain(
-            np.eye(2)[entries].T @ occupied[: len(order)],
-            moves * self.transition,
-            np.column_stack([np.bincount(symbols, w, len(self.emission)) for w in occupied.T]),
-        )
+        np.add.at(sums.entry, entries, occupied[: len(order)])
+        sums.transition[:] += moves * self.transition
+        for start in range(0, len(symbols), CACHED_TOKENS):
+            part = slice(start, start + CACHED_TOKENS)
+            for total, shares in zip(sums.emission.T, occupied[part].T):
+                np.add.at(total, symbols[part], shares)
 
 
 class States(NamedTuple):
@@ -135,7 +163,8 @@ class States(NamedTuple):
 
     def chain(self, counts: np.ndarray) -> Chain:
         """The probabilities for words with these expected counts. An unseen word has zeros."""
-        emission = (counts.reshape(-1, len(self.prior)) + self.prior) / self.mass
+        emission = counts.reshape(-1, len(self.prior)) + self.prior
+        emission /= self.mass
         return Chain(self.entry, self.transition, emission)
 
 
@@ -241,11 +270,14 @@ def _corpus_counts(
 ) -> _Interim:
     """The shards' next expected counts, summed over the texts and routes of all waves."""
     states, total = len(model.prior), None
+    # A shard has little to do in a wave, less than starting a task costs, so waves share the tasks.
+    tasks = math.ceil(shuffle_partitions(counts.sparkSession) / len(waves))
+    by_shard = partial(_grouped, "shard", tasks=tasks)
     for texts, routes in waves:
-        served = _grouped("shard", [counts, routes], partial(_serve, states), TRADES)
+        served = by_shard([counts, routes], partial(_serve, states), TRADES)
         expected = _grouped("block", [texts.rows, served], partial(_expect, model), TRADES)
         earlier, so_far = total, total.rows if total else vocabulary.select("shard", "n")
-        total = _Interim(_grouped("shard", [so_far, expected], partial(_add, states), SHARDS))
+        total = _Interim(by_shard([so_far, expected], partial(_add, states), SHARDS))
         if earlier:
             earlier.release()
     return total
@@ -347,11 +379,8 @@ def _expect(model: States, rows: Rows) -> Rows:
     pieces = -(-texts.lengths // TRAINING_RUN)
     number = ranges(0, pieces)
     starts = np.repeat(texts.offsets[:-1], pieces) + number * TRAINING_RUN
-    offsets, sums = np.append(starts, len(texts.values)), Chain(*map(np.zeros_like, chain))
-    for part in chunks(np.diff(offsets), BLOCK_BYTES // 8):
-        sequences = Ragged(texts.values, offsets[part.start : part.stop + 1])
-        for total, more in zip(sums, chain.expected_counts(sequences, number[part] > 0)):
-            total += more
+    sequences = Ragged(texts.values, np.append(starts, len(texts.values)))
+    sums = chain.expected_counts(sequences, number > 0)
     served[len(texts.values) % len(served)]["sums"] = np.append(sums.entry, sums.transition)
     counts = sums.emission.astype(np.float32).tobytes()
     bounds = offsets_of([len(row["counts"]) for row in served])
@@ -406,11 +435,15 @@ def _scores(model: States, rows: Rows) -> Rows:
 
 
 def _grouped(
-    key: str, tables: list[DataFrame], each_group: Callable[[Rows], Rows], schema: str
+    key: str,
+    tables: list[DataFrame],
+    each_group: Callable[[Rows], Rows],
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stream the rows of each `shard` or `block` through a function, its own rows first."""
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
     rows = rows.repartitionById(tasks, key) if key == "shard" else rows.repartition(tasks, key)
 
     def each_task(rows: Rows) -> Rows:

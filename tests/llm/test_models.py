@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -101,6 +102,37 @@ def test_recursions_equal_a_sum_over_all_paths():
     assert all(map(np.allclose, chain.expected_counts(ragged, resumed), expected))
 
 
+def test_recursions_stay_exact_over_long_runs_of_unlikely_tokens():
+    chain = Chain(np.full((2, 2), 0.5), np.full((2, 2), 0.5), np.array([[1e-30, 3e-30]]))
+    lengths = np.array([*range(1, 20), *[511] * 600])
+    texts = Ragged(np.zeros(lengths.sum(), np.uint32), np.append(0, lengths.cumsum()))
+    assert chain.log10_likelihood(texts) == pytest.approx(lengths * math.log10(2e-30))
+    counts, shares = chain.expected_counts(texts, lengths < 20), np.array([0.25, 0.75])
+    assert counts.entry == pytest.approx(np.outer([600, 19], shares))
+    assert counts.transition == pytest.approx((lengths - 1).sum() * np.outer(shares, shares))
+    assert counts.emission[0] == pytest.approx(lengths.sum() * shares)
+
+
+def test_counting_makes_only_one_table_of_the_vocabulary():
+    chain = Chain(np.full((2, 4), 0.25), np.full((4, 4), 0.25), np.full((100_000, 4), 1e-5))
+    texts = Ragged(np.arange(50), np.array([0, 50]))
+    tracemalloc.start()
+    try:
+        chain.expected_counts(texts, np.array([False]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * chain.emission.nbytes
+
+
+def test_waves_of_training_share_their_tasks(frame, configure):
+    configure("spark.sql.shuffle.partitions", 4)
+    docs = frame(DOCS, [(n, prose(n, 20, "abc")) for n in range(8)])
+    model = HmmLanguageModel.fit(docs.repartitionById(8, F.col("doc_id").cast("int")), 2, 1)
+    assert model.state_counts.rdd.getNumPartitions() == 2
+    assert model.state_counts.count() == model.vocabulary.count()
+
+
 def test_language_model_learns_word_order(frame):
     random = Random(0)
     slots = [["the", "a"], ["cat", "dog", "fox"], ["runs", "sleeps", "eats"]]
