@@ -23,6 +23,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# One task has to read a whole file, so no written file holds more rows than this.
+FILE_ROWS = 250_000
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names as written. Spark's reader renames those that differ only by case."""
@@ -50,10 +53,13 @@ def read_csv(
     return reader.csv(path, StructType(fields), mode="FAILFAST")
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one CSV file per partition, each with a header and with microsecond times."""
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = FILE_ROWS
+) -> None:
+    """Write all rows, in files of up to `file_rows` with a header and with microsecond times."""
     rows.write.mode(mode).options(
         **DIALECT,
+        maxRecordsPerFile=file_rows,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).csv(path)

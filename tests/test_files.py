@@ -53,6 +53,13 @@ def test_hits_survive_csv_unchanged(frame, warehouse, tmp_path):
     assert_rows(events.ingest_events_csv(warehouse, path, overwrite=True), hits)
 
 
+def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(300_000, numPartitions=1), str(tmp_path / "ids"))
+    files = [path.read_text().split() for path in sorted((tmp_path / "ids").glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [("id", 250_000), ("id", 50_000)]
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(300_000))
+
+
 def test_csv_columns_are_declared_inferred_or_text(spark, warehouse, tmp_path):
     path = tmp_path / "rows.csv"
     path.write_text("b,a\r\n1.5,2\r\n")
