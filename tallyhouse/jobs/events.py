@@ -23,6 +23,9 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 COLUMN_TYPINGS = ("declared", "inferred", "text")
 EXPORT_ORDER = ("event_date", "host", "event_time", "user_id", "device_id", "url", "referrer")
 
+# A task sorts about this many hits at most. In memory they take many times their stored size.
+SORTED_HITS = 500_000
+
 # What a row must hold to be enriched. A field marked NOT NULL is required.
 REQUIRED_SCHEMAS = {
     "web_events": """
@@ -72,7 +75,7 @@ def load_events_table(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Recreate the table of all hits with their device's families, by year and sorted in files."""
     families = {f"{part}_type": f"{part}_family" for part in ("browser", "os", "device")}
     devices = inputs.read("devices").select("device_id", *families).withColumnsRenamed(families)
-    hits = lookup_join(_with_date(inputs).drop("user_id"), devices, ["device_id"], "left")
+    hits = _sortable_with_devices(_with_date(inputs).drop("user_id"), devices)
     warehouse.overwrite(EVENTS, hits.withColumn("event_year", F.year("event_date")))
     return warehouse.read(EVENTS)
 
@@ -119,5 +122,9 @@ def export_sorted_events(inputs: Inputs, folder: str) -> DataFrame:
     return read_ordered(inputs.spark, path)
 
 
+def _sortable_with_devices(hits: DataFrame, devices: DataFrame) -> DataFrame:
+    return lookup_join(hits, devices, ["device_id"], "left", task_rows=SORTED_HITS)
+
+
 def _with_date(inputs: Inputs) -> DataFrame:
     return inputs.read("web_events").withColumn("event_date", F.to_date("event_time"))

@@ -33,6 +33,21 @@ def row_salt(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
+def split_partitions(rows: DataFrame, task_rows: int) -> DataFrame:
+    """Cut every partition into as many parts as bring the largest down to about `task_rows`.
+
+    Rows of different partitions are not mixed, so input that came by date stays close by date.
+    The rows are counted first, and are not shuffled if no partition is too large.
+    """
+    sizes = rows.groupBy(F.spark_partition_id().alias("partition")).count()
+    last, largest = sizes.agg(F.max("partition"), F.max("count")).first()
+    parts = math.ceil((largest or 0) / task_rows)
+    if parts <= 1:
+        return rows
+    task = F.spark_partition_id() * parts + F.pmod(row_salt(rows), F.lit(parts)).cast("int")
+    return rows.withColumn("_task", task).repartitionById((last + 1) * parts, "_task").drop("_task")
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Compute a lookup once, so that joins know its real size and need not guess it."""
     with cached(rows) as held:
@@ -68,24 +83,31 @@ class HotKeys:
     parts_by_hash: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], min_share: float = 0) -> HotKeys:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], min_share: float = 0, tasks: int | None = None
+    ) -> HotKeys:
         """Split the keys that, judged by a sample, would fill over half of an average task.
 
         The sample shapes the plan only: a join has the same rows whichever keys are split. Keys
-        with less than `min_share` of the rows are left whole.
+        with less than `min_share` of the rows are left whole. `tasks` defaults to the session's.
         """
         sample = _weighted_sample(rows.select(_key_hash(keys).alias("hash")))
         counts = sample.rollup("hash").agg(F.sum("weight").alias("rows"), F.count("*").alias("n"))
         likely = counts.where(F.col("n") >= MIN_SIGHTINGS).select("hash", "rows")
         heaviest = dict(likely.orderBy(F.desc("rows"), "hash").limit(MAX_HOT_KEYS + 1).collect())
         total = heaviest.pop(None, 0)
-        rows_per_part = max(total / (2 * shuffle_partitions(rows.sparkSession)), 1)
+        rows_per_part = max(total / (2 * (tasks or shuffle_partitions(rows.sparkSession))), 1)
         hot = {key: n for key, n in heaviest.items() if n > max(rows_per_part, min_share * total)}
         return cls(keys, {key: math.ceil(count / rows_per_part) for key, count in hot.items()})
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table with a lookup, the hot keys split."""
-        return self.spread(rows).join(self.replicate(lookup), self.join_columns, how).drop("_part")
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", tasks: int | None = None
+    ) -> DataFrame:
+        """Join the table with a lookup, the hot keys split, in that many `tasks` if given."""
+        rows, lookup = self.spread(rows), self.replicate(lookup)
+        if tasks:
+            rows, lookup = (side.repartition(tasks, *self.join_columns) for side in (rows, lookup))
+        return rows.join(lookup, self.join_columns, how).drop("_part")
 
     @property
     def join_columns(self) -> list[str]:
@@ -118,6 +140,7 @@ def lookup_join(
     how: str = "inner",
     max_rows: int | None = None,
     hot_as_in: DataFrame | None = None,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Join facts to a table with few rows per key, in one of the `LOOKUP_JOINS`.
 
@@ -125,12 +148,20 @@ def lookup_join(
     one is joined through a shuffle in which the facts' hot keys are split. Where the facts are
     costly to compute, name a plain table with the same hot keys as `hot_as_in`; only its key
     columns are then read to find them.
+
+    With `task_rows`, either way of joining takes enough tasks to give each about that many facts
+    or fewer, whatever the session's settings. That bounds the memory of a sort that follows.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup join must be one of {LOOKUP_JOINS}, not {how!r}")
     if fits_broadcast(lookup, max_rows):
+        facts = split_partitions(facts, task_rows) if task_rows else facts
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return HotKeys.find(facts if hot_as_in is None else hot_as_in, keys).join(facts, lookup, how)
+    tasks = None
+    if task_rows:
+        tasks = max(math.ceil(facts.count() / task_rows), shuffle_partitions(facts.sparkSession))
+    hot = HotKeys.find(facts if hot_as_in is None else hot_as_in, keys, tasks=tasks)
+    return hot.join(facts, lookup, how, tasks)
 
 
 def _weighted_sample(rows: DataFrame) -> DataFrame:

@@ -42,6 +42,25 @@ def csv_inputs(spark, awkward_dir, tmp_path_factory):
     return inputs
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def more_hits_than_a_task_sorts(request, raw, configure, monkeypatch):
+    """2,000 hits, of which 500 have no device and 500 share one that is listed twice."""
+    configure("spark.sql.autoBroadcastJoinThreshold", request.param)
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(events, "SORTED_HITS", 200)
+    hits = [
+        {
+            "url": f"/{n}",
+            "host": f"host{n % 7}",
+            "device_id": (None, 0, n, n)[n % 4],
+            "event_time": datetime(2023, 1, 1 + n % 31),
+        }
+        for n in range(2000)
+    ]
+    devices = [{"device_id": n, "browser_type": f"b{n}"} for n in (0, *range(1000))]
+    return raw(web_events=hits, devices=devices)
+
+
 def test_hits_survive_csv_unchanged(frame, warehouse, tmp_path):
     skipped_hour = datetime(2023, 3, 12, 2, 30, 0, 123_456)
     hits = [(text, text, 2**63 - 1, None, text, skipped_hour) for text in TRICKY_TEXTS]
@@ -117,6 +136,15 @@ def test_events_table_is_partitioned_by_year_and_sorted(spark, awkward_dir, ware
     assert all(map(is_sorted, stored_files(warehouse.path(events.EVENTS), "event_date", "host")))
 
 
+def test_events_table_is_sorted_in_bounded_parts(more_hits_than_a_task_sorts, warehouse):
+    inputs = more_hits_than_a_task_sorts
+    loaded = events.load_events_table(inputs, warehouse)
+    files = stored_files(warehouse.path(events.EVENTS), "event_date", "host")
+    assert max(map(len, files)) < 700
+    assert all(map(is_sorted, files))
+    assert_matches_sql(loaded, event_plans.EVENTS_DEVICE_TABLE_LOAD_SQL, inputs.folder)
+
+
 def test_layout_report_measures_the_stored_files(spark, awkward_dir, warehouse, as_if_large):
     report = events.compare_event_layouts(Inputs(spark, awkward_dir), warehouse)
     expected, contents = [], {}
