@@ -83,9 +83,9 @@ def load_events_table(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def compare_event_layouts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Store the enriched hits twice, sorted within files and not, and report what each takes.
 
-    Both tables keep the partitions of the input, so their files differ in order alone.
+    Both tables are written from the same partitions, so their files differ in order alone.
     """
-    hits = lookup_join(_with_date(inputs), inputs.read("devices"), ["device_id"], "left")
+    hits = _sortable_with_devices(_with_date(inputs), inputs.read("devices"))
     unsorted = Table("events_unsorted", hits.schema.toDDL())
     tables = {
         "sorted": replace(unsorted, name="events_sorted", sort_by=["event_date", "host"]),

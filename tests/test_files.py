@@ -160,6 +160,18 @@ def test_layout_report_measures_the_stored_files(spark, awkward_dir, warehouse,
         assert sorted(one, key=repr) == sorted(other, key=repr)
 
 
+def test_both_layouts_share_the_same_bounded_parts(more_hits_than_a_task_sorts, warehouse):
+    report = events.compare_event_layouts(more_hits_than_a_task_sorts, warehouse)
+    assert_rows(report.select("layout", "num_rows"), [("sorted", 2500), ("unsorted", 2500)])
+    ordered, unordered = (
+        stored_files(f"{warehouse.location}/events_{layout}", "event_date", "host", "url")
+        for layout in ("sorted", "unsorted")
+    )
+    assert max(map(len, ordered)) < 700
+    assert all(is_sorted([row[:2] for row in file]) for file in ordered)
+    assert list(map(sorted, ordered)) == list(map(sorted, unordered))
+
+
 def test_ordered_files_split_a_run_of_copies(spark, frame, tmp_path):
     rows = [(None,), *[(5,)] * 400, *((n,) for n in range(400))]
     path = str(tmp_path / "ordered")
