@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
@@ -218,6 +219,16 @@ def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator
     return run
 
 
+def trim_memory() -> None:
+    """Hand back the spare memory of Arrow and, where the C library can, that of numpy too.
+
+    Each keeps what it has freed for itself, so the peaks of a worker's steps would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def per_text(
     start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, limit: int = BLOCK_BYTES
 ) -> Column:

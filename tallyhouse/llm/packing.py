@@ -9,6 +9,7 @@ slot, so documents are cut where they would lack much.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
@@ -28,6 +29,7 @@ from tallyhouse.llm.arrays import (
     releasing_memory,
     split_words,
     text_blocks,
+    trim_memory,
 )
 from tallyhouse.operators.skew import HotKeys, planned_bytes
 from tallyhouse.runtime import scratch_folder
@@ -70,11 +72,13 @@ def cut_documents(
 
     @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trim_memory()
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         cache = WordCache(lambda words: _encode_words(tokenizer, words))
         cuts_of = lru_cache(4 * capacity)(lambda size: piece_lengths(size, capacity, max_waste))
-        for block in text_blocks(batches, limit=2 * BLOCK_BYTES):
+
+        def cut_block(block: pa.RecordBatch) -> pa.RecordBatch:
             words, offsets = split_words(block["text"])
             texts = cache(words).joined(offsets)
             ids = np.insert(texts.values, texts.offsets[1:], end_id).astype("<u4")
@@ -82,7 +86,7 @@ def cut_documents(
             cuts = [cuts_of(size) for size in sizes.tolist()]
             rows = np.repeat(np.arange(len(cuts)), [len(lengths) for lengths in cuts])
             pieces = Ragged(ids, offsets_of(np.concatenate(cuts)))
-            yield pa.record_batch(
+            return pa.record_batch(
                 {
                     "doc_id": block["doc_id"].take(rows),
                     "doc_tokens": sizes[rows],
@@ -92,6 +96,10 @@ def cut_documents(
                 }
             )
 
+        for block in text_blocks(batches, limit=2 * BLOCK_BYTES):
+            yield cut_block(block)
+            trim_memory()
+
     fields = "doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -197,12 +205,12 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
     words = words.cast(pa.string())
     starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
     spellings = words.to_numpy(zero_copy_only=False)
-    ids, places = [], []
+    ids, places = array("i"), array("q")
     for first in range(0, len(words), WORDS_PER_CALL):
         text, shift = " ".join(spellings[first : first + WORDS_PER_CALL]), int(starts[first])
         encoded = tokenizer.encode(text, add_special_tokens=False)
-        ids += encoded.ids
-        places += [start + shift for start, _ in encoded.offsets]
+        ids.fromlist(encoded.ids)
+        places.fromlist([start + shift for start, _ in encoded.offsets])
     return Ragged(np.array(ids, np.int32), np.searchsorted(np.array(places, np.int64), starts))
 
 

@@ -19,7 +19,7 @@ Hashes only route text. Every removal rests on a comparison of the bytes themsel
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -40,6 +40,7 @@ from tallyhouse.llm.arrays import (
     scramble,
     single,
     struct_of,
+    trim_memory,
     word_hashes,
 )
 from tallyhouse.llm.columns import keyed_texts, row_key, with_findings
@@ -136,21 +137,31 @@ def _cut_in_blocks(docs: DataFrame, job: _Job) -> DataFrame:
     def blocks() -> GroupedData:
         return dealt.toDF(*dealt.columns).groupBy("block")
 
-    routes = blocks().applyInArrow(lambda rows: job.sightings(rows), SIGHTINGS).groupBy("bucket")
-    routes = routes.applyInArrow(lambda sightings: job.routes(sightings), ROUTES).groupBy("block")
-    passages = blocks().cogroup(routes).applyInArrow(lambda a, b: job.passages(a, b), PASSAGES)
+    sightings = blocks().applyInArrow(lambda rows: _trimmed(job.sightings, rows), SIGHTINGS)
+    buckets = sightings.groupBy("bucket")
+    routes = buckets.applyInArrow(lambda seen: _trimmed(job.routes, seen), ROUTES)
+    routed = blocks().cogroup(routes.groupBy("block"))
+    passages = routed.applyInArrow(lambda a, b: _trimmed(job.passages, a, b), PASSAGES)
     shards = passages.repartition(tasks, *SHARD_KEY).sortWithinPartitions(*SHARD_KEY)
     marks = shards.mapInArrow(lambda batches: job.marks(batches), MARKS).groupBy("bucket")
-    spans = marks.applyInArrow(lambda found: job.spans(found), SPANS).groupBy("block")
+    spans = marks.applyInArrow(lambda found: _trimmed(job.spans, found), SPANS).groupBy("block")
 
     added = StructType.fromDDL(RESULTS)
     schema = StructType([texts.schema["others"], *added])
     types = to_arrow_schema(schema)
-    cut = blocks().cogroup(spans).applyInArrow(lambda a, b: _cut(a, b).cast(types), schema)
+    marked = blocks().cogroup(spans)
+    cut = marked.applyInArrow(lambda a, b: _trimmed(_cut, a, b).cast(types), schema)
     columns = {name.lower(): F.col("others")[name].alias(name) for name in docs.columns}
     return cut.select(*(columns | {name: F.col(name) for name in added.names}).values())
 
 
+def _trimmed(step: Callable[..., pa.Table], *groups: pa.Table) -> pa.Table:
+    """The step's result, with its working memory handed back. The worker goes on to other steps."""
+    result = step(*groups)
+    trim_memory()
+    return result
+
+
 @dataclass(frozen=True)
 class _Job:
     """The steps that run in tasks. None of them holds more than a block of text or anchors."""
@@ -240,6 +251,7 @@ class _Job:
                 file.flush()
                 shard = np.memmap(file, np.uint8, "r").view(np.ndarray)
                 yield from self._shard_marks(shard, pa.concat_batches(places))
+            trim_memory()
 
     def spans(self, marks: pa.Table) -> pa.Table:
         """The final marks, and the windows that an earlier document has in another shard."""
