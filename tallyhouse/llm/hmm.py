@@ -15,17 +15,18 @@ share as one row. The row that holds a shard itself has no `block`, and the othe
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise, repeat
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,13 +40,15 @@ from tallyhouse.llm.arrays import (
     releasing_memory,
     runs,
     scramble,
-    split_words,
     text_blocks,
 )
 from tallyhouse.llm.columns import keyed_texts, row_key, with_findings
 from tallyhouse.runtime import settle, shuffle_partitions
 
-END = b""
+# A block trades each of its words once a pass, so large blocks trade less for the same text. One
+# ends at this many tokens, or when the distinct words of its parts take this many bytes.
+BLOCK_TOKENS = 5 << 20
+BLOCK_WORD_BYTES = 16 << 20
 
 # Training cuts texts into runs of this many tokens, so that a task's memory is bounded.
 TRAINING_RUN = 512
@@ -59,9 +62,15 @@ CACHED_TOKENS = 2048
 # Many blocks are handled in this many waves, so that only one wave's trades lie on disk at a time.
 WAVES = 3
 
+# Beyond this many tasks for each core, only the size of a vocabulary is a reason to split it.
+TASKS_PER_CORE = 3
+
 # Arrays travel as their bytes, and words with a space between them. `n` is how often each word
 # occurs, `places` are its numbers in the shard, and `counts` are its expected counts by state.
-BLOCKS = "keys binary, offsets binary, symbols binary, words binary"
+BLOCKS = (
+    "keys binary, offsets binary, symbols binary, words binary, n binary, hashes binary,"
+    " n_tokens bigint, n_words bigint"
+)
 REQUESTS = "shard int, block bigint, words binary, n binary"
 LEXICON = f"{REQUESTS}, places binary"
 SHARDS = "shard int, counts binary, sums array<double>"
@@ -82,24 +91,26 @@ class Chain(NamedTuple):
 
     def log10_likelihood(self, sequences: Ragged) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
-        order, symbols, steps = _by_time(sequences)
+        order, running = _longest_first(sequences)
+        starts, endings = sequences.offsets[order], set(sequences.lengths.tolist())
         ahead, ones = self.entry[[0] * len(order)], np.ones(len(self.transition))
-        scales, endings = np.ones(len(symbols)), set(sequences.lengths.tolist())
-        for step, (start, end) in enumerate(pairwise(steps), 1):
-            forward = self.emission.take(symbols[start:end], axis=0)
-            forward *= ahead[: end - start]
+        totals = np.zeros(len(order))
+        for step, alive in enumerate(running.tolist(), 1):
+            forward = self.emission.take(sequences.values[step - 1 :].take(starts[:alive]), axis=0)
+            forward *= ahead[:alive]
             if step % SCALING_STEPS == 0 or step in endings:
-                scale = scales[start:end] = forward @ ones
+                scale = forward @ ones
                 forward /= scale[:, None]
+                totals[:alive] += np.log10(scale)
             ahead = forward.dot(self.transition)
-        return np.bincount(order[ranges(0, np.diff(steps))], np.log10(scales), len(order))
+        return totals[np.argsort(order)]
 
     def expected_counts(self, sequences: Ragged, resumed: np.ndarray) -> Chain:
         """The E step: scaled forward and backward recursions, over many sequences at once."""
-        sums = Chain(*(np.zeros(part.shape) for part in self))
+        sums = Chain(*(_aligned_zeros(*part.shape) for part in self))
         parts = list(chunks(sequences.lengths, BLOCK_BYTES // 8))
         longest = max(sequences.lengths[part].sum() for part in parts)
-        room = np.empty((2, longest, len(self.transition)))
+        room = _aligned_zeros(2, longest, len(self.transition))
         for part in parts:
             some = Ragged(sequences.values, sequences.offsets[part.start : part.stop + 1])
             self._add_expected(some, resumed[part], sums, room)
@@ -133,10 +144,7 @@ class Chain(NamedTuple):
             later = emitted[start:end]
         np.add.at(sums.entry, entries, occupied[: len(order)])
         sums.transition[:] += moves * self.transition
-        for start in range(0, len(symbols), CACHED_TOKENS):
-            part = slice(start, start + CACHED_TOKENS)
-            for total, shares in zip(sums.emission.T, occupied[part].T):
-                np.add.at(total, symbols[part], shares)
+        _add_rows(sums.emission, symbols, occupied)
 
 
 class States(NamedTuple):
@@ -163,7 +171,8 @@ class States(NamedTuple):
 
     def chain(self, counts: np.ndarray) -> Chain:
         """The probabilities for words with these expected counts. An unseen word has zeros."""
-        emission = counts.reshape(-1, len(self.prior)) + self.prior
+        counts = counts.reshape(-1, len(self.prior))
+        emission = np.add(counts, self.prior, out=_aligned_zeros(*counts.shape))
         emission /= self.mass
         return Chain(self.entry, self.transition, emission)
 
@@ -188,15 +197,16 @@ class HmmLanguageModel:
         `shard_words` shapes the work only: the blocks ask each shard for about that many words.
         """
         blocks = _Interim(_encoded(docs.select("text")))
-        asked = _mapped(blocks.rows, lambda row: [{"n": row["words"].count(b" ") + 1}], "n bigint")
-        asked = asked.agg(F.sum("n")).first()[0] or 0
-        shards = max(math.ceil(asked / shard_words), shuffle_partitions(docs.sparkSession))
-        requests = _mapped(blocks.rows, partial(_requests, shards), REQUESTS)
-        lexicon = settle(_grouped("shard", [requests], _number_words, LEXICON))
+        load, spark = _Load.of_blocks(blocks.rows), docs.sparkSession
+        busy = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        shards = max(math.ceil(load.words / shard_words), min(busy, shuffle_partitions(spark)))
+        listed = load.blocks.select("block", "words", "hashes", "n")
+        requests = _mapped(listed, partial(_requests, shards), REQUESTS)
+        lexicon = settle(_grouped("shard", [requests], _number_words, LEXICON, shards))
         vocabulary = lexicon.where("block IS NULL").select("shard", "words", "n")
         routes = lexicon.where("block IS NOT NULL").select("shard", "block", "places")
-        symbols = blocks.rows.select("block", "offsets", "symbols")
-        waves = [(_Interim(symbols.where(wave)), routes.where(wave)) for wave in _waves(symbols)]
+        symbols = load.blocks.select("block", "offsets", "symbols")
+        waves = [(_Interim(symbols.where(wave)), routes.where(wave)) for wave in load.waves]
         blocks.release()
 
         spectrum = _mapped(vocabulary, _spectrum, "n bigint, words bigint").groupBy("n")
@@ -207,8 +217,9 @@ class HmmLanguageModel:
 
         counts = _Interim(_mapped(vocabulary, partial(_untrained, states, n, bands), SHARDS))
         model = States.of_shards(counts.rows, states, distinct)
+        recount = partial(_corpus_counts, waves, load.wave_blocks, vocabulary, shards)
         for _ in range(iterations):
-            earlier, counts = counts, _corpus_counts(waves, vocabulary, counts.rows, model)
+            earlier, counts = counts, recount(counts.rows, model)
             earlier.release()
             model = States.of_shards(counts.rows, states, distinct)
         for texts, _ in waves:
@@ -225,10 +236,14 @@ class HmmLanguageModel:
         key = {**row_key(), "doc_id": F.coalesce(row_key()["doc_id"], F.lit(0))}
         blocks, parts = _Interim(_encoded(keyed_texts(docs, **key), *key)), []
         look_up, judge = partial(_look_up, len(self.states.prior)), partial(_scores, self.states)
-        for wave in map(blocks.rows.where, _waves(blocks.rows)):
-            asked = _mapped(wave, partial(_requests, self.shards), REQUESTS).drop("n")
-            served = _grouped("shard", [self.vocabulary, self.state_counts, asked], look_up, TRADES)
-            parts.append(settle(_grouped("block", [wave.drop("words"), served], judge, SCORES)))
+        load, known = _Load.of_blocks(blocks.rows), [self.vocabulary, self.state_counts]
+        for wave in map(load.blocks.where, load.waves):
+            listed = wave.select("block", "words", "hashes", "n")
+            asked = _mapped(listed, partial(_requests, self.shards), REQUESTS).drop("n")
+            served = _grouped("shard", [*known, asked], look_up, TRADES, self.shards)
+            texts = wave.select("block", "keys", "offsets", "symbols")
+            scores = _grouped("block", [texts, served], judge, SCORES, load.wave_blocks)
+            parts.append(settle(scores))
         blocks.release()
         totals = reduce(lambda one, other: one.union(other), parts)
         per_token = math.log10(self.train_tokens + self.distinct_tokens + 1)
@@ -259,23 +274,52 @@ class _Interim:
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _waves(blocks: DataFrame) -> list[Column]:
+class _Load(NamedTuple):
+    """Blocks numbered without gaps, so that waves and tasks get equally many of them."""
+
+    blocks: DataFrame
+    words: int
+    """How many words they trade in one pass."""
+
+    wave_blocks: int
+    waves: list[Column]
     """One filter for each wave. Every block passes exactly one of them."""
-    waves = min(blocks.count() // (2 * shuffle_partitions(blocks.sparkSession)) + 1, WAVES)
-    return [F.pmod(F.xxhash64("block"), F.lit(waves)) == wave for wave in range(waves)]
+
+    @classmethod
+    def of_blocks(cls, blocks: DataFrame) -> _Load:
+        """From the totals of each task. A block weighs its millions of tokens, rounded up."""
+        weight = F.sum(F.ceil(F.col("n_tokens") / 1e6))
+        totals = blocks.groupBy("task").agg(F.min("block"), F.count("*"), F.sum("n_words"), weight)
+        tasks, first, count, words, weight = np.array(totals.collect(), np.int64).reshape(-1, 5).T
+        counts, firsts = np.zeros((2, tasks.max(initial=0) + 1), np.int64)
+        counts[tasks], firsts[tasks] = count, first
+        shifts = F.lit(offsets_of(counts)[:-1] - firsts)
+        blocks = blocks.withColumn("block", F.col("block") + shifts[F.col("task")])
+
+        waves = min(weight.sum() // (2 * shuffle_partitions(blocks.sparkSession)) + 1, WAVES)
+        end = int(count.sum()) or 1
+        size = math.ceil(end / waves)
+        filters = [F.col("block").between(at, at + size - 1) for at in range(0, end, size)]
+        return cls(blocks, int(words.sum()), size, filters)
 
 
 def _corpus_counts(
-    waves: list[tuple[_Interim, DataFrame]], vocabulary: DataFrame, counts: DataFrame, model: States
+    waves: list[tuple[_Interim, DataFrame]],
+    wave_blocks: int,
+    vocabulary: DataFrame,
+    shards: int,
+    counts: DataFrame,
+    model: States,
 ) -> _Interim:
     """The shards' next expected counts, summed over the texts and routes of all waves."""
     states, total = len(model.prior), None
     # A shard has little to do in a wave, less than starting a task costs, so waves share the tasks.
-    tasks = math.ceil(shuffle_partitions(counts.sparkSession) / len(waves))
+    tasks = math.ceil(min(shards, shuffle_partitions(counts.sparkSession)) / len(waves))
     by_shard = partial(_grouped, "shard", tasks=tasks)
+    by_block = partial(_grouped, "block", tasks=wave_blocks)
     for texts, routes in waves:
         served = by_shard([counts, routes], partial(_serve, states), TRADES)
-        expected = _grouped("block", [texts.rows, served], partial(_expect, model), TRADES)
+        expected = by_block([texts.rows, served], partial(_expect, model), TRADES)
         earlier, so_far = total, total.rows if total else vocabulary.select("shard", "n")
         total = _Interim(by_shard([so_far, expected], partial(_add, states), SHARDS))
         if earlier:
@@ -288,23 +332,69 @@ def _encoded(texts: DataFrame, *keys: str) -> DataFrame:
 
     @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=4 * BLOCK_BYTES):
-            tokens, offsets = split_words(block["text"], lower=True)
-            tokens = tokens.dictionary_encode()
-            words = np.array([*tokens.dictionary.to_numpy(zero_copy_only=False), END], object)
-            order = np.argsort(_hashes(words))
-            tokens = np.insert(tokens.indices.to_numpy(), offsets[1:], len(words) - 1)
-            symbols = np.argsort(order).astype(np.uint32)[tokens]
-            row = {
-                "keys": b"".join(block[key].to_numpy().tobytes() for key in keys),
-                "offsets": (offsets + np.arange(len(offsets))).tobytes(),
-                # Bytes of equal weight lie together, so that the high ones compress.
-                "symbols": symbols.view(np.uint8).reshape(-1, 4).T.tobytes(),
-                "words": b" ".join(words[order]),
-            }
-            yield pa.RecordBatch.from_pylist([row])
-
-    return texts.mapInArrow(encode, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+        parts, tokens, word_bytes = [], 0, 0
+        for rows in text_blocks(batches):
+            parts.append(_Part.of_rows(rows, keys))
+            tokens += len(parts[-1].tokens)
+            word_bytes += parts[-1].tokens.dictionary.nbytes
+            if tokens >= BLOCK_TOKENS or word_bytes >= BLOCK_WORD_BYTES:
+                yield _block_of(parts)
+                parts, tokens, word_bytes = [], 0, 0
+        if parts:
+            yield _block_of(parts)
+
+    origin = {"task": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+    return texts.mapInArrow(encode, BLOCKS).withColumns(origin)
+
+
+class _Part(NamedTuple):
+    """A few texts, whose words are numbered while the processor's cache holds them."""
+
+    keys: list[bytes]
+    lengths: np.ndarray
+    tokens: pa.DictionaryArray
+
+    @classmethod
+    def of_rows(cls, rows: pa.RecordBatch, keys: Iterable[str]) -> _Part:
+        """A space is put after each text. The empty word behind it is the end token."""
+        texts = pc.binary_join_element_wise(rows["text"].cast(pa.string()).fill_null(""), "", " ")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(texts)))
+        return cls(
+            [rows[key].to_numpy().tobytes() for key in keys],
+            words.value_lengths().to_numpy(),
+            words.flatten().view(pa.binary()).dictionary_encode(),
+        )
+
+
+def _block_of(parts: list[_Part]) -> pa.RecordBatch:
+    keys, lengths, tokens = zip(*parts)
+    merged = pa.concat_arrays([part.dictionary for part in tokens]).dictionary_encode()
+    hashes = _hashes(merged.dictionary.to_numpy(zero_copy_only=False))
+    order, numbers = np.argsort(hashes), np.empty(len(hashes), np.uint32)
+    numbers[order] = np.arange(len(order))
+    numbers = numbers.take(merged.indices)
+    starts = offsets_of([len(part.dictionary) for part in tokens])
+    symbols = np.concatenate([numbers[at:].take(part.indices) for at, part in zip(starts, tokens)])
+    row = {
+        "keys": b"".join(map(b"".join, zip(*keys))),
+        "offsets": offsets_of(np.concatenate(lengths)).tobytes(),
+        # Bytes of equal weight lie together, so that the high ones compress.
+        "symbols": symbols.view(np.uint8).reshape(-1, 4).T.copy().tobytes(),
+        "words": _spaced(merged.dictionary.take(order)),
+        "n": np.bincount(symbols).astype(np.uint32).tobytes(),
+        "hashes": (hashes[order] >> 32).astype(np.uint32).tobytes(),
+        "n_tokens": len(symbols),
+        "n_words": len(order),
+    }
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _spaced(words: pa.Array) -> bytes:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")[0].as_py()
+
+
+def _words(rows: list[dict]) -> pa.ListArray:
+    return pc.split_pattern(pa.array([row["words"] for row in rows], pa.binary()), " ")
 
 
 def _texts(block: dict) -> Ragged:
@@ -322,24 +412,25 @@ def _joined(rows: list[dict], column: str, dtype: type) -> np.ndarray:
 
 def _requests(shards: int, block: dict) -> Rows:
     """A block's words by shard. Shards are ranges of hashes, so answers keep the block's order."""
-    words, n = block["words"].split(b" "), np.bincount(_texts(block).values)
-    owners = (_hashes(words) >> 32) * shards >> 32
+    words, n = block["words"], np.frombuffer(block["n"], np.uint32)
+    starts = np.flatnonzero(np.frombuffer(b" " + words + b" ", np.uint8) == ord(" "))
+    owners = np.frombuffer(block["hashes"], np.uint32).astype(np.int64) * shards >> 32
     for part in runs(owners):
         route = {"shard": int(owners[part.start]), "block": block["block"]}
-        yield route | {"words": b" ".join(words[part]), "n": n[part].tobytes()}
+        some = words[starts[part.start] : starts[part.stop] - 1]
+        yield route | {"words": some, "n": n[part].tobytes()}
 
 
 def _number_words(requests: Rows) -> Rows:
     """The `places` of each request's words, and then the shard's words with their corpus counts."""
-    numbers, n = {}, np.zeros(0, np.int64)
-    for row in requests:
-        words = row["words"].split(b" ")
-        places = np.int32([numbers.setdefault(word, len(numbers)) for word in words])
-        if len(numbers) > len(n):
-            n = np.pad(n, (0, len(numbers)))
-        n[places] += np.frombuffer(row["n"], np.int64)
-        yield {"shard": row["shard"], "block": row["block"], "places": places.tobytes()}
-    yield {"shard": row["shard"], "words": b" ".join(numbers), "n": n[: len(numbers)].tobytes()}
+    requests = list(requests)
+    words = _words(requests)
+    numbered = words.flatten().dictionary_encode()
+    places = Ragged(numbered.indices.to_numpy(), words.offsets.to_numpy())
+    for row, own in zip(requests, places.rows()):
+        yield {"shard": row["shard"], "block": row["block"], "places": own.tobytes()}
+    n = np.bincount(places.values, _joined(requests, "n", np.uint32)).astype(np.int64)
+    yield {"shard": row["shard"], "words": _spaced(numbered.dictionary), "n": n.tobytes()}
 
 
 def _spectrum(shard: dict) -> Rows:
@@ -362,7 +453,8 @@ def _untrained(states: int, spectrum: np.ndarray, bands: np.ndarray, shard: dict
 
 def _shard_row(shard: int, counts: np.ndarray, moves: np.ndarray) -> dict:
     """The counts, with `sums` of entries and transitions, of tokens and of distinct words."""
-    sums = np.concatenate([moves, counts.sum(axis=0), (1 / counts.sum(axis=1).clip(0.5)) @ counts])
+    n = counts @ np.ones(counts.shape[1])
+    sums = np.concatenate([moves, np.ones(len(n)) @ counts, (1 / n.clip(0.5)) @ counts])
     return {"shard": shard, "counts": counts.astype(np.float32).tobytes(), "sums": sums}
 
 
@@ -398,25 +490,30 @@ def _add(states: int, rows: Rows) -> Rows:
         moves += shard["sums"][: len(moves)]
     for row in rows:
         more = np.frombuffer(row["counts"], np.float32).reshape(-1, states)
-        counts[np.frombuffer(row["places"], np.int32)] += more
+        _add_rows(counts, np.frombuffer(row["places"], np.int32), more)
         moves += row["sums"] or 0
     yield _shard_row(shard["shard"], counts, moves)
 
 
 def _look_up(states: int, rows: Rows) -> Rows:
     """Both kinds of counts for the words of each request. Unseen words get a last row of zeros."""
-    numbers, n, counts = {}, np.zeros(1, np.int64), np.zeros((1, states), np.float32)
-    for row in rows:
-        if row["counts"] is not None:
-            own = np.frombuffer(row["counts"], np.float32).reshape(-1, states)
-            counts = np.vstack([own, counts])
-        elif row["block"] is None:
-            numbers = {word: place for place, word in enumerate(row["words"].split(b" "))}
-            n = np.append(np.frombuffer(row["n"], np.int64), n)
-        else:
-            places = np.fromiter(map(numbers.get, row["words"].split(b" "), repeat(-1)), np.intp)
+    known = pa.array([], pa.binary())
+    n, counts = np.zeros(1, np.int64), np.zeros((1, states), np.float32)
+    for some in _gathered(rows, 8 * BLOCK_BYTES):
+        requests = []
+        for row in some:
+            if row["counts"] is not None:
+                own = np.frombuffer(row["counts"], np.float32).reshape(-1, states)
+                counts = np.vstack([own, counts])
+            elif row["block"] is None:
+                known, n = _words([row]).flatten(), np.append(np.frombuffer(row["n"], np.int64), n)
+            else:
+                requests.append(row)
+        words = _words(requests)
+        found = pc.index_in(words.flatten(), known).fill_null(-1).to_numpy()
+        for row, places in zip(requests, Ragged(found, words.offsets.to_numpy()).rows()):
             route = {"shard": row["shard"], "block": row["block"]}
-            yield route | {"n": n[places].tobytes(), "counts": counts[places].tobytes()}
+            yield route | {"n": n[places].tobytes(), "counts": counts.take(places, 0).tobytes()}
 
 
 def _scores(model: States, rows: Rows) -> Rows:
@@ -439,12 +536,12 @@ def _grouped(
     tables: list[DataFrame],
     each_group: Callable[[Rows], Rows],
     schema: str,
-    tasks: int | None = None,
+    tasks: int,
 ) -> DataFrame:
     """Stream the rows of each `shard` or `block` through a function, its own rows first."""
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
-    tasks = tasks or shuffle_partitions(rows.sparkSession)
-    rows = rows.repartitionById(tasks, key) if key == "shard" else rows.repartition(tasks, key)
+    tasks = min(tasks, shuffle_partitions(rows.sparkSession))
+    rows = rows.repartitionById(tasks, F.col(key).cast("int"))
 
     def each_task(rows: Rows) -> Rows:
         for _, group in groupby(rows, itemgetter(key)):
@@ -464,23 +561,51 @@ def _streamed(table: DataFrame, each_task: Callable[[Rows], Rows], schema: str)
     @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[at : at + 16] for batch in batches for at in range(0, len(batch), 16))
-        held, size = [], 0
-        for made in each_task(row for part in parts for row in part.to_pylist()):
-            held.append(made)
-            size += sum(len(value) if isinstance(value, bytes) else 64 for value in made.values())
-            if size >= BLOCK_BYTES:
-                yield pa.RecordBatch.from_pylist(held, layout)
-                held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held, layout)
+        made = each_task(row for part in parts for row in part.to_pylist())
+        for rows in _gathered(made, BLOCK_BYTES):
+            yield pa.RecordBatch.from_pylist(rows, layout)
 
     return table.mapInArrow(run, schema)
 
 
+def _gathered(rows: Rows, limit: int) -> Iterator[list[dict]]:
+    """The rows in lists of about `limit` bytes."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) if isinstance(value, bytes) else 64 for value in row.values())
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _aligned_zeros(*shape: int) -> np.ndarray:
+    """Zeros that begin on a cache line, so that a row of eight states lies in just one."""
+    spare = np.zeros(math.prod(shape) + 7)
+    return spare[-spare.ctypes.data % 64 // 8 :][: math.prod(shape)].reshape(shape)
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row at its place, which may repeat. As complex numbers, two columns go at once."""
+    unit = float if table.shape[1] % 2 else complex
+    for start in range(0, len(places), CACHED_TOKENS):
+        part = slice(start, start + CACHED_TOKENS)
+        at, some = np.asarray(places[part], np.intp), np.asarray(rows[part], float)
+        for total, shares in zip(table.view(unit).T, some.view(unit).T):
+            np.add.at(total, at, shares)
+
+
+def _longest_first(sequences: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences from the longest down, and how many of them are running at each step."""
+    order = np.argsort(-sequences.lengths, kind="stable")
+    return order, len(order) - np.cumsum(np.bincount(sequences.lengths))[:-1]
+
+
 def _by_time(sequences: Ragged) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """The sequences from the longest down, their symbols step by step, and where steps begin."""
-    order = np.argsort(-sequences.lengths, kind="stable")
-    running = len(order) - np.cumsum(np.bincount(sequences.lengths))[:-1]
-    places = sequences.offsets[order][ranges(0, running)]
-    places += np.repeat(np.arange(len(running)), running)
-    return order, sequences.values[places].astype(np.intp), offsets_of(running).tolist()
+    order, running = _longest_first(sequences)
+    values, starts = sequences.values, sequences.offsets[order]
+    steps = [values[at:].take(starts[:alive]) for at, alive in enumerate(running.tolist())]
+    return order, np.concatenate(steps, dtype=np.intp), offsets_of(running).tolist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tracemalloc
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import hmm
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.hmm import Chain, HmmLanguageModel
 from tallyhouse.llm.language_id import LanguageIdentifier, Network, cut_windows
@@ -133,6 +135,62 @@ def test_waves_of_training_share_their_tasks(frame, configure):
     assert model.state_counts.count() == model.vocabulary.count()
 
 
+def test_a_task_trades_a_word_once_for_all_its_batches(frame, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    docs = frame(DOCS, [(n, f"the word{n % 2}") for n in range(10)]).coalesce(1)
+    traded = [word for block in hmm._encoded(docs).collect() for word in block.words.split(b" ")]
+    assert sorted(traded) == [b"", b"the", b"word0", b"word1"]
+
+
+def test_a_small_vocabulary_does_not_start_a_task_for_every_partition(spark, frame, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", 8 * cores)
+    model = HmmLanguageModel.fit(frame(DOCS, [(1, prose(1, 200))]), 2, 1)
+    assert model.state_counts.rdd.getNumPartitions() == 3 * cores
+
+
+def test_waves_get_equally_many_blocks_from_uneven_partitions(frame, configure, monkeypatch):
+    monkeypatch.setattr(hmm, "BLOCK_TOKENS", 1)
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    docs = frame(DOCS, [(n, "word") for n in (1, 1, 1, 1, 4, 6)])
+    blocks = hmm._encoded(docs.repartitionById(8, F.col("doc_id").cast("int")))
+    load = hmm._Load.of_blocks(blocks)
+    waves = [sorted(row.block for row in load.blocks.where(wave).collect()) for wave in load.waves]
+    assert waves == [[0, 1, 2], [3, 4, 5]]
+
+
+@pytest.mark.parametrize("limit", ["BLOCK_TOKENS", "BLOCK_WORD_BYTES"])
+def test_full_blocks_end_without_changing_scores(frame, configure, monkeypatch, limit):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    docs = frame(DOCS, [(n, prose(n, 100, "abc")) for n in range(13)]).coalesce(1)
+
+    def scores():
+        return dict(rows_of(HmmLanguageModel.fit(docs, 3, 1).score(docs).select("doc_id", "score")))
+
+    whole = scores()
+    monkeypatch.setattr(hmm, limit, 400)
+    assert hmm._encoded(docs).count() > 3
+    assert len(whole) == 13 and scores() == pytest.approx(whole)
+
+
+def test_tokens_are_split_and_lowered_as_ascii_only(frame):
+    # These texts, the broken UTF-8 among them, are made up for the test.
+    texts = [None, b"", b" \t\n", b" A\x0ba\x0c\rb  ", b"a\x1cb\x00 \xff\x85"]
+    texts.append("É é\xa0a".encode())
+    rows = list(enumerate([*texts, b"b unseen\n"]))
+    docs = frame("doc_id bigint, text binary", rows).selectExpr("doc_id", "string(text) AS text")
+    tokens = [[*(text or b"").lower().split(), b""] for _, text in rows]
+    seen = Counter(token for own in tokens[:-1] for token in own)
+    model = HmmLanguageModel.fit(docs.where(F.col("doc_id") < len(texts)), 2, 1)
+    assert (model.train_tokens, model.distinct_tokens) == (seen.total(), len(seen))
+    scored = model.score(docs).drop("text").orderBy("doc_id").collect()
+    for row, own in zip(scored, tokens, strict=True):
+        base = sum(math.log10((seen[token] + 1) / (seen.total() + len(seen) + 1)) for token in own)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(token in seen for token in own))
+        assert row.base_score == pytest.approx(base)
+
+
 def test_language_model_learns_word_order(frame):
     random = Random(0)
     slots = [["the", "a"], ["cat", "dog", "fox"], ["runs", "sleeps", "eats"]]
