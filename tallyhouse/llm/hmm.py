op7_lm_scoring: keep texts and routes in place while training

Symptom: Training and scoring the language model shuffled 22 times the input, 11,203 MB for 0.51 GB of documents.
Evidence: Each of the six passes moved about 1,630 MB, although the encoded texts and the word routes never change, and each wave shuffled all shard counts only to pair them with their routes.
Fix: Texts and routes are partitioned once and cogrouped with the counts that travel, and counts are served from the partition they were added up in. Scores are unchanged.
Effect: at 0.6 GB of input CPU 730 -> 708 s, shuffle 10.55 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 69 -> 71 MB; at 6 GB of input CPU 4961 -> 5044 s, shuffle 107.73 -> 74.48 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 420 -> 440 s, shuffle 3.34 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -10,6 +10,9 @@ word and to a symbol for unseen words, so no state rates an unseen word above a
 The counts grow with the corpus and stay a DataFrame, in shards by the hash of the word. Texts lie
 in blocks that number their own words, and a shard and a block trade the counts of the words they
 share as one row. The row that holds a shard itself has no `block`, and the other way round.
+
+Training moves only counts from pass to pass. The texts stay with their blocks, and the routes,
+which say where a block's words lie in a shard, stay with their shards.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ from tallyhouse.llm.arrays import (
     text_blocks,
 )
 from tallyhouse.llm.columns import keyed_texts, row_key, with_findings
-from tallyhouse.runtime import settle, shuffle_partitions
+from tallyhouse.runtime import settle, settle_by, shuffle_partitions
 
 # A block trades each of its words once a pass, so large blocks trade less for the same text. One
 # ends at this many tokens, or when the distinct words of its parts take this many bytes.
@@ -71,10 +74,11 @@ BLOCKS = (
     "keys binary, offsets binary, symbols binary, words binary, n binary, hashes binary,"
     " n_tokens bigint, n_words bigint"
 )
-REQUESTS = "shard int, block bigint, words binary, n binary"
+REQUESTS = "shard int, block int, words binary, n binary"
 LEXICON = f"{REQUESTS}, places binary"
-SHARDS = "shard int, counts binary, sums array<double>"
-TRADES = f"{SHARDS}, block bigint, places binary, n binary"
+TRADES = "shard int, block int, counts binary, sums array<double>"
+SHARDS = f"{TRADES}, places binary"
+ANSWERS = "shard int, block int, counts binary, n binary"
 SCORES = "doc_id bigint, version bigint, tokens bigint, known bigint, base double, model double"
 
 Rows = Iterator[dict]
@@ -204,10 +208,13 @@ class HmmLanguageModel:
         requests = _mapped(listed, partial(_requests, shards), REQUESTS)
         lexicon = settle(_grouped("shard", [requests], _number_words, LEXICON, shards))
         vocabulary = lexicon.where("block IS NULL").select("shard", "words", "n")
-        routes = lexicon.where("block IS NOT NULL").select("shard", "block", "places")
         symbols = load.blocks.select("block", "offsets", "symbols")
-        waves = [(_Interim(symbols.where(wave)), routes.where(wave)) for wave in load.waves]
+        texts = [_Resident(symbols.where(wave), "block", load.wave_blocks) for wave in load.waves]
         blocks.release()
+        # A shard has less to do in a wave than starting a task costs, so waves share the tasks.
+        tasks = math.ceil(min(shards, shuffle_partitions(spark)) / len(load.waves))
+        places = lexicon.where("block IS NOT NULL").select("shard", "block", "places")
+        routes = _Resident(places, "shard", tasks)
 
         spectrum = _mapped(vocabulary, _spectrum, "n bigint, words bigint").groupBy("n")
         spectrum = sorted(spectrum.agg(F.sum("words")).collect())
@@ -215,16 +222,17 @@ class HmmLanguageModel:
         tokens, distinct = int(n @ words), int(words.sum())
         bands = ((tokens - np.cumsum(n * words) + n * words / 2) * states // tokens).astype(int)
 
-        counts = _Interim(_mapped(vocabulary, partial(_untrained, states, n, bands), SHARDS))
+        untrained = partial(_untrained, states, n, bands)
+        counts = _Interim(_in_place("shard", lexicon, untrained, SHARDS))
         model = States.of_shards(counts.rows, states, distinct)
-        recount = partial(_corpus_counts, waves, load.wave_blocks, vocabulary, shards)
+        recount = partial(_corpus_counts, load.waves, texts, routes, vocabulary)
         for _ in range(iterations):
             earlier, counts = counts, recount(counts.rows, model)
             earlier.release()
             model = States.of_shards(counts.rows, states, distinct)
-        for texts, _ in waves:
-            texts.release()
-        return cls(model, vocabulary, counts.rows, shards, tokens, distinct)
+        for resident in (*texts, routes):
+            resident.release()
+        return cls(model, vocabulary, _without_routes(counts.rows), shards, tokens, distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the log10 probability of each whole text, and what to compare it with.
@@ -240,7 +248,7 @@ class HmmLanguageModel:
         for wave in map(load.blocks.where, load.waves):
             listed = wave.select("block", "words", "hashes", "n")
             asked = _mapped(listed, partial(_requests, self.shards), REQUESTS).drop("n")
-            served = _grouped("shard", [*known, asked], look_up, TRADES, self.shards)
+            served = _grouped("shard", [*known, asked], look_up, ANSWERS, self.shards)
             texts = wave.select("block", "keys", "offsets", "symbols")
             scores = _grouped("block", [texts, served], judge, SCORES, load.wave_blocks)
             parts.append(settle(scores))
@@ -263,8 +271,8 @@ class HmmLanguageModel:
 class _Interim:
     """Rows settled into a checkpoint of their own, which can be given up when they have served."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = settle(rows)
+    def __init__(self, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = settle) -> None:
+        self.rows = store(rows)
         self._made = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
 
     def release(self) -> None:
@@ -274,6 +282,30 @@ class _Interim:
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+class _Resident(_Interim):
+    """Rows that are dealt out once by `shard` or `block`, and stay there while others visit."""
+
+    def __init__(self, rows: DataFrame, key: str, tasks: int) -> None:
+        # Spark would deal a single partition out anew for each cogroup.
+        self._key, self._tasks = key, max(min(tasks, shuffle_partitions(rows.sparkSession)), 2)
+        super().__init__(rows, partial(settle_by, key=key, tasks=self._tasks))
+
+    def meet(
+        self, visitors: DataFrame, each_group: Callable[[Rows, Rows], Rows], schema: str
+    ) -> DataFrame:
+        """Pass each key's own rows and its visitors, by shard and block, through a function."""
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+
+        def run(own: pa.Table, others: pa.Table) -> pa.Table:
+            made = each_group(iter(own.to_pylist()), _in_order(others))
+            result = pa.Table.from_batches(_batches(made, layout), layout)
+            pa.default_memory_pool().release_unused()
+            return result
+
+        arriving = visitors.repartitionById(self._tasks, self._key).groupBy(self._key)
+        return self.rows.groupBy(self._key).cogroup(arriving).applyInArrow(run, schema)
+
+
 class _Load(NamedTuple):
     """Blocks numbered without gaps, so that waves and tasks get equally many of them."""
 
@@ -294,7 +326,7 @@ class _Load(NamedTuple):
         counts, firsts = np.zeros((2, tasks.max(initial=0) + 1), np.int64)
         counts[tasks], firsts[tasks] = count, first
         shifts = F.lit(offsets_of(counts)[:-1] - firsts)
-        blocks = blocks.withColumn("block", F.col("block") + shifts[F.col("task")])
+        blocks = blocks.withColumn("block", (F.col("block") + shifts[F.col("task")]).cast("int"))
 
         waves = min(weight.sum() // (2 * shuffle_partitions(blocks.sparkSession)) + 1, WAVES)
         end = int(count.sum()) or 1
@@ -304,29 +336,34 @@ class _Load(NamedTuple):
 
 
 def _corpus_counts(
-    waves: list[tuple[_Interim, DataFrame]],
-    wave_blocks: int,
+    waves: list[Column],
+    texts: list[_Resident],
+    routes: _Resident,
     vocabulary: DataFrame,
-    shards: int,
     counts: DataFrame,
     model: States,
 ) -> _Interim:
-    """The shards' next expected counts, summed over the texts and routes of all waves."""
+    """The shards' next expected counts, summed over the texts of all waves.
+
+    A shard's counts come and go in one partition with its routes, so serving takes no shuffle.
+    """
     states, total = len(model.prior), None
-    # A shard has little to do in a wave, less than starting a task costs, so waves share the tasks.
-    tasks = math.ceil(min(shards, shuffle_partitions(counts.sparkSession)) / len(waves))
-    by_shard = partial(_grouped, "shard", tasks=tasks)
-    by_block = partial(_grouped, "block", tasks=wave_blocks)
-    for texts, routes in waves:
-        served = by_shard([counts, routes], partial(_serve, states), TRADES)
-        expected = by_block([texts.rows, served], partial(_expect, model), TRADES)
-        earlier, so_far = total, total.rows if total else vocabulary.select("shard", "n")
-        total = _Interim(by_shard([so_far, expected], partial(_add, states), SHARDS))
+    for wave, blocks in zip(waves, texts):
+        asked = counts.where(F.col("block").isNull() | wave)
+        served = _in_place("shard", asked, partial(_serve, states), TRADES)
+        expected = blocks.meet(served, partial(_expect, model), TRADES)
+        so_far = _without_routes(total.rows) if total else vocabulary.select("shard", "n")
+        parts = so_far.unionByName(expected, allowMissingColumns=True)
+        earlier, total = total, _Interim(routes.meet(parts, partial(_add, states), SHARDS))
         if earlier:
             earlier.release()
     return total
 
 
+def _without_routes(shards: DataFrame) -> DataFrame:
+    return shards.where("block IS NULL").select("shard", "counts", "sums")
+
+
 def _encoded(texts: DataFrame, *keys: str) -> DataFrame:
     """Blocks of texts with their bigint `keys`. Each numbers its words in order of their hashes."""
 
@@ -439,8 +476,9 @@ def _spectrum(shard: dict) -> Rows:
     return ({"n": n, "words": words} for n, words in zip(*spectrum))
 
 
-def _untrained(states: int, spectrum: np.ndarray, bands: np.ndarray, shard: dict) -> Rows:
+def _untrained(states: int, spectrum: np.ndarray, bands: np.ndarray, rows: Rows) -> Rows:
     """States that lean towards different ranges of frequency, which speeds up training."""
+    shard, *routes = rows
     n, hashes = np.frombuffer(shard["n"], np.int64), _hashes(shard["words"].split(b" "))
     draws = scramble(hashes[:, None] + np.arange(states, dtype=np.uint64))
     noise = -np.log(((draws >> 32) + 0.5) * ((draws & 0xFFFFFFFF) + 0.5) / 2**64) / 2
@@ -449,6 +487,7 @@ def _untrained(states: int, spectrum: np.ndarray, bands: np.ndarray, shard: dict
     leaning[np.arange(len(n)), bands[np.searchsorted(spectrum, n)]] += states
     counts = leaning * (n / leaning.sum(axis=1))[:, None]
     yield _shard_row(shard["shard"], counts, np.zeros((states + 2) * states))
+    yield from routes
 
 
 def _shard_row(shard: int, counts: np.ndarray, moves: np.ndarray) -> dict:
@@ -464,9 +503,9 @@ def _serve(states: int, rows: Rows) -> Rows:
         yield row | {"counts": counts.take(np.frombuffer(row["places"], np.int32), 0).tobytes()}
 
 
-def _expect(model: States, rows: Rows) -> Rows:
+def _expect(model: States, own: Rows, rows: Rows) -> Rows:
     """A block's expected counts by shard. Its entries and transitions go to just one of them."""
-    block, *served = rows
+    block, served = next(own), list(rows)
     chain, texts = model.chain(_joined(served, "counts", np.float32)), _texts(block)
     pieces = -(-texts.lengths // TRAINING_RUN)
     number = ranges(0, pieces)
@@ -480,8 +519,9 @@ def _expect(model: States, rows: Rows) -> Rows:
         yield row | {"counts": counts[start:end]}
 
 
-def _add(states: int, rows: Rows) -> Rows:
+def _add(states: int, routes: Rows, rows: Rows) -> Rows:
     """Add the counts that blocks send a shard to those it has from earlier waves."""
+    by_block = {route["block"]: route for route in routes}
     shard, moves = next(rows), np.zeros((states + 2) * states)
     if shard["counts"] is None:
         counts = np.zeros((len(np.frombuffer(shard["n"], np.int64)), states))
@@ -490,9 +530,10 @@ def _add(states: int, rows: Rows) -> Rows:
         moves += shard["sums"][: len(moves)]
     for row in rows:
         more = np.frombuffer(row["counts"], np.float32).reshape(-1, states)
-        _add_rows(counts, np.frombuffer(row["places"], np.int32), more)
+        _add_rows(counts, np.frombuffer(by_block[row["block"]]["places"], np.int32), more)
         moves += row["sums"] or 0
     yield _shard_row(shard["shard"], counts, moves)
+    yield from by_block.values()
 
 
 def _look_up(states: int, rows: Rows) -> Rows:
@@ -538,10 +579,16 @@ def _grouped(
     schema: str,
     tasks: int,
 ) -> DataFrame:
-    """Stream the rows of each `shard` or `block` through a function, its own rows first."""
+    """Bring the rows of each `shard` or `block` together, and stream them through a function."""
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
     tasks = min(tasks, shuffle_partitions(rows.sparkSession))
-    rows = rows.repartitionById(tasks, F.col(key).cast("int"))
+    return _in_place(key, rows.repartitionById(tasks, key), each_group, schema)
+
+
+def _in_place(
+    key: str, rows: DataFrame, each_group: Callable[[Rows], Rows], schema: str
+) -> DataFrame:
+    """Stream groups that each lie in one partition through a function, their own rows first."""
 
     def each_task(rows: Rows) -> Rows:
         for _, group in groupby(rows, itemgetter(key)):
@@ -562,12 +609,21 @@ def _streamed(table: DataFrame, each_task: Callable[[Rows], Rows], schema: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[at : at + 16] for batch in batches for at in range(0, len(batch), 16))
         made = each_task(row for part in parts for row in part.to_pylist())
-        for rows in _gathered(made, BLOCK_BYTES):
-            yield pa.RecordBatch.from_pylist(rows, layout)
+        yield from _batches(made, layout)
 
     return table.mapInArrow(run, schema)
 
 
+def _in_order(trades: pa.Table) -> Rows:
+    """The rows by shard and block, a shard's own row first, copied out one at a time."""
+    order = np.lexsort([trades["block"].fill_null(-1), trades["shard"]])
+    return (row for at in order for row in trades.slice(at, 1).to_pylist())
+
+
+def _batches(rows: Rows, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(some, layout) for some in _gathered(rows, BLOCK_BYTES))
+
+
 def _gathered(rows: Rows, limit: int) -> Iterator[list[dict]]:
     """The rows in lists of about `limit` bytes."""
     held, size = [], 0

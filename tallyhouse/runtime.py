@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -97,6 +97,23 @@ def settle(rows: DataFrame) -> DataFrame:
     return cut_lineage(marked)
 
 
+def settle_by(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Like `settle`, with the rows dealt over `tasks` partitions by an int column and sorted by it.
+
+    A cogroup with rows that are dealt alike then neither shuffles nor sorts these again.
+    """
+    settings = rows.sparkSession.conf
+    # The checkpoint of an adaptive plan forgets its partitioning, so this one is planned without.
+    wanted = {SHUFFLE_CLEANUP: "true", "spark.sql.adaptive.enabled": "false"}
+    with _settings_lock, ExitStack() as undo:
+        for name, value in wanted.items():
+            undo.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
+        dealt = rows.repartitionById(tasks, key).sortWithinPartitions(key)
+        dealt._jdf.queryExecution().executedPlan()
+    return cut_lineage(dealt)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""

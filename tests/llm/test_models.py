@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tracemalloc
 from collections import Counter
 from itertools import product
@@ -19,7 +20,8 @@ from tallyhouse.llm.hmm import Chain, HmmLanguageModel
 from tallyhouse.llm.language_id import LanguageIdentifier, Network, cut_windows
 from tallyhouse.llm.quality_classifier import QualityClassifier
 from tallyhouse.llm.sampling import sample_texts
-from tests.compare import assert_rows, rows_of
+from tallyhouse.runtime import SHUFFLE_CLEANUP, settle_by
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import DOCS, prose
 
 
@@ -135,6 +137,45 @@ def test_waves_of_training_share_their_tasks(frame, configure):
     assert model.state_counts.count() == model.vocabulary.count()
 
 
+def test_a_training_pass_shuffles_neither_texts_nor_routes(frame, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 4)
+    docs = frame(DOCS, [(n, prose(n, 20, "abc")) for n in range(8)])
+    docs = docs.repartitionById(8, F.col("doc_id").cast("int"))
+    checkpoint, moved = type(docs).checkpoint, Counter()
+
+    def counting_shuffles(rows):
+        for columns in re.findall(r"\) Exchange\nInput .*: (.*)", plan_of(rows)):
+            moved.update(set(re.findall(r"(\w+)#", columns)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(docs), "checkpoint", counting_shuffles)
+    passes, waves = 3, 2
+    HmmLanguageModel.fit(docs, 2, passes)
+    assert (moved["symbols"], moved["places"], moved["counts"]) == (waves, 1, 2 * passes * waves)
+
+
+def test_settling_by_a_key_leaves_the_settings_as_they_were(spark, frame):
+    names = (SHUFFLE_CLEANUP, "spark.sql.adaptive.enabled")
+    before = list(map(spark.conf.get, names))
+    settled = settle_by(frame("n int", [(3,), (0,), (1,), (1,)]), "n", 2)
+    assert_rows(settled.select("n", F.spark_partition_id()), [(0, 0), (1, 1), (1, 1), (3, 1)])
+    assert list(map(spark.conf.get, names)) == before
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_null_empty_and_repeated_rows_count_in_every_wave(frame, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    rows = [(n % 5, prose(n % 7, 30, "abc")) for n in range(14)]
+    rows += [(1, None), (1, ""), (None, "a b"), (None, "a b"), (None, None)]
+    docs = frame(DOCS, rows).repartition(12)
+    model = HmmLanguageModel.fit(docs, 1, 2)
+    assert model.train_tokens == sum(len((text or "").split()) + 1 for _, text in rows)
+    scored = model.score(docs).toArrow()
+    assert_rows(scored.select(["doc_id", "text"]), rows)
+    # With one state, the model is the unigram model.
+    assert scored["score"].to_pylist() == pytest.approx(scored["base_score"].to_pylist())
+
+
 def test_a_task_trades_a_word_once_for_all_its_batches(frame, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     docs = frame(DOCS, [(n, f"the word{n % 2}") for n in range(10)]).coalesce(1)
