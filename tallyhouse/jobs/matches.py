@@ -170,11 +170,13 @@ def export_match_facts(inputs: Inputs, folder: str) -> DataFrame:
     results = inputs.read("match_details").drop("player_total_deaths")
     counted = split_copies(lookup_join(results, awarded, ["match_id"]), "copies")
     with cached(counted.repartition(shuffle_partitions(inputs.spark))) as facts:
+        # Counting also fills the cache, which each of the writers would otherwise set out to do.
+        num_rows = facts.agg(F.zeroifnull(F.sum("copies"))).first()[0]
         copies = {
             name: repeat_rows(facts.sortWithinPartitions(column), "copies")
             for name, column in EXPORT_ORDERS.items()
         }
-        return compare_layouts(copies, folder)
+        return compare_layouts(copies, folder, num_rows)
 
 
 def store_matches_by_day(inputs: Inputs, warehouse: Warehouse, buckets: int = BUCKETS) -> None:

@@ -67,34 +67,44 @@ def read_ordered(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(offsets), "_file").select(position, *stored.columns)
 
 
-def file_stats(spark: SparkSession, path: str) -> DataFrame:
+def file_stats(spark: SparkSession, path: str, num_rows: int | None = None) -> DataFrame:
     """One row with the `num_rows`, `num_files` and `size_bytes` of a Parquet folder.
 
-    Only file listings and footers are read. Markers and checksums do not count.
+    Only file listings and footers are read, and no file is opened if the caller knows `num_rows`.
+    Markers and checksums do not count.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    rows = spark.read.parquet(path).select(F.lit(None).cast("bigint").alias("length"))
-    return rows.unionByName(files.select("length")).agg(
-        F.count_if(F.col("length").isNull()).alias("num_rows"),
+    lengths, count = files.select("length"), F.lit(num_rows).cast("bigint")
+    if num_rows is None:
+        rows = spark.read.parquet(path).select(F.lit(None).cast("bigint").alias("length"))
+        lengths, count = rows.unionByName(lengths), F.count_if(F.col("length").isNull())
+    return lengths.agg(
+        count.alias("num_rows"),
         F.count("length").alias("num_files"),
         F.sum("length").alias("size_bytes"),
     )
 
 
-def layout_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def layout_report(
+    spark: SparkSession, paths: Mapping[str, str], num_rows: int | None = None
+) -> DataFrame:
     """The `file_stats` of several folders, labelled by `layout`."""
-    return union_all({name: file_stats(spark, path) for name, path in paths.items()}, "layout")
+    stats = {name: file_stats(spark, path, num_rows) for name, path in paths.items()}
+    return union_all(stats, "layout")
 
 
-def compare_layouts(copies: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def compare_layouts(
+    copies: Mapping[str, DataFrame], folder: str, num_rows: int | None = None
+) -> DataFrame:
     """Overwrite one subfolder of `folder` per arrangement of a table, and report their sizes.
 
-    The report is kept beside them, in `layout_report`.
+    The report is kept beside them, in `layout_report`. Give the table's `num_rows`, if known, to
+    save counting each copy.
     """
     spark = next(iter(copies.values())).sparkSession
     paths = {name: f"{folder}/{name}" for name in copies}
     write = partial(write_parquet, mode="overwrite")
     run_together(spark, [partial(write, rows, paths[name]) for name, rows in copies.items()])
-    report, report_path = layout_report(spark, paths), f"{folder}/layout_report"
+    report, report_path = layout_report(spark, paths, num_rows), f"{folder}/layout_report"
     write(report, report_path)
     return spark.read.schema(report.schema).parquet(report_path)

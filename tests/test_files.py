@@ -192,6 +192,35 @@ def test_match_export_writes_the_same_facts_in_three_orders(spark, awkward_dir,
     assert {row[:2] for row in rows_of(report)} == {(name, facts) for name in matches.EXPORT_ORDERS}
 
 
+def test_match_export_reports_without_reading_its_copies(spark, awkward_dir, tmp_path, monkeypatch):
+    read, opened = type(spark.read).parquet, []
+
+    def noting_paths(reader, path):
+        opened.append(Path(path).name)
+        return read(reader, path)
+
+    monkeypatch.setattr(type(spark.read), "parquet", noting_paths)
+    matches.export_match_facts(Inputs(spark, awkward_dir), str(tmp_path))
+    assert "match_details.parquet" in opened
+    assert not set(opened) & set(matches.EXPORT_ORDERS)
+
+
+@pytest.mark.parametrize("awards", [0, 5000])
+def test_match_export_reports_what_is_stored_for_odd_rows(raw, tmp_path, awards):
+    inputs = raw(
+        arena_matches=[{"match_id": "m", "mapid": "a"}, {"match_id": "unmapped"}],
+        match_details=[{"match_id": name} for name in ("m", "m", "unmapped", "unknown", None)],
+        match_medals=[{"match_id": name, "medal_id": 1} for name in [None, *["m"] * awards]],
+        maps_medals=[{"mapid": "a"}, {"mapid": "a"}, {"medal_id": 1}],
+    )
+    report, expected = matches.export_match_facts(inputs, str(tmp_path)), []
+    for name in matches.EXPORT_ORDERS:
+        sizes = [path.stat().st_size for path in (tmp_path / name).glob("*.parquet")]
+        assert sum(map(len, stored_files(tmp_path / name, "match_id"))) == 4 * awards
+        expected.append((name, 4 * awards, len(sizes), sum(sizes)))
+    assert_rows(report, expected)
+
+
 def test_one_day_of_bucketed_matches_joins_without_a_shuffle(
     csv_inputs, awkward_dir, warehouse, as_if_large
 ):
