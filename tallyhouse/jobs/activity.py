daily_models_restate: share scans among the daily tables

Symptom: Building and restating the four daily tables from 4.2 million hits read 83 million rows.
Evidence: web_events was scanned 18 times, 16 of them once per table and day. Restating reread the raw hits for every month and table, rebuilt the late date lists for every snapshot, and read each snapshot table twice for its totals.
Fix: Hits are counted once per day, host and user, and seeding, catching up, recounting and reconciling share those counts. Late date lists are built once per table, and the totals read each snapshot table once. recount and mismatches now take the result of count_visits, add_dates takes date lists, and amend takes several days and returns nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2288 -> 2505 s, shuffle 2.63 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 8.32 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 5811 -> 5512 s, shuffle 15.63 -> 16.98 GB, spill 0.00 -> 0.00 GB, read 75.26 -> 49.07 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 504 -> 445 MB; with hot keys, at 1 GB of input CPU 1976 -> 2241 s, shuffle 2.56 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 12.55 -> 8.16 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 202 -> 118 MB.

@@ -30,11 +30,14 @@ from tallyhouse.operators.datelists import (
 from tallyhouse.operators.growth import growth_backfill, growth_states
 from tallyhouse.operators.rows import dated
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.runtime import cut_lineage
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 LIFECYCLE_STATES = ("New", "Retained", "Resurrected", "Churned", "Stale")
 
+HIT_COLUMNS = ("event_date", "host", "user_id")
+
 
 def site_hits(inputs: Inputs, first: date | None = None, last: date | None = None) -> DataFrame:
     """The page hits dated from `first` through `last`, with their `event_date`."""
@@ -49,11 +52,17 @@ def browser_hits(inputs: Inputs, first: date | None = None, last: date | None =
     return lookup_join(hits.select("user_id", "device_id", "event_date"), browsers, ["device_id"])
 
 
+def count_visits(hits: DataFrame) -> DataFrame:
+    """The `num_hits` per day, host and user, null ones too, computed once for several tables."""
+    return cut_lineage(hits.groupBy(*HIT_COLUMNS).agg(F.count("*").alias("num_hits")))
+
+
 @dataclass(frozen=True)
 class DateListModel:
     """A table with one snapshot per day, holding each key's active dates in the `dates` column.
 
-    `hits` reads the activity of a range of days, and `derive` adds any further columns.
+    `hits` reads the activity of a range of days, and `derive` adds any further columns. A model
+    that `takes_visits` may be given the `count_visits` of those days, and then reads no hits.
     """
 
     table: Table
@@ -66,27 +75,43 @@ class DateListModel:
         """The columns that identify a row within a snapshot."""
         return [name for name in self.table.key if name not in self.table.partition_by]
 
-    def snapshot(self, inputs: Inputs, day: date) -> DataFrame:
+    @property
+    def takes_visits(self) -> bool:
+        """Whether the `count_visits` of the site's hits hold all that this model needs."""
+        return self.hits is site_hits and set(self.keys) <= set(HIT_COLUMNS)
+
+    def snapshot(self, inputs: Inputs, day: date, visits: DataFrame | None = None) -> DataFrame:
         """The lists that loading every day in turn would reach on `day`."""
-        return date_lists(self.hits(inputs, None, day), self.keys, self.dates)
+        hits = self.hits(inputs, None, day) if visits is None else visits
+        return date_lists(hits, self.keys, self.dates)
 
-    def seed(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
+    def seed(
+        self, inputs: Inputs, warehouse: Warehouse, day: date, visits: DataFrame | None = None
+    ) -> DataFrame:
         """Store the snapshot of `day` from all history so far, for `load` to go on from."""
-        return self._publish(warehouse, self.snapshot(inputs, day), day)
+        return self._publish(warehouse, self.snapshot(inputs, day, visits), day)
 
-    def load(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
+    def load(
+        self, inputs: Inputs, warehouse: Warehouse, day: date, visits: DataFrame | None = None
+    ) -> DataFrame:
         """Build one day's snapshot from the stored previous one and that day's hits."""
-        today = self._with_stored_keys(self.hits(inputs, day, day))
+        today = self._with_stored_keys(self.hits(inputs, day, day) if visits is None else visits)
         rewind = partial(rewind_history, history=self.dates, stays=lambda active: active < day)
         previous = previous_snapshot(warehouse, self.table, day, rewind)
         lists = datelist_step(previous, today, self.keys, day, self.dates)
         return self._publish(warehouse, lists, day)
 
-    def amend(self, warehouse: Warehouse, hits: DataFrame, day: date) -> DataFrame:
-        """Add late `hits` of any date through `day` to its snapshot. Known ones change nothing."""
-        late = self._with_stored_keys(hits.where(F.col("event_date") <= day))
-        lists = add_dates(read_snapshot(warehouse, self.table, day), late, self.keys, self.dates)
-        return self._publish(warehouse, lists, day)
+    def amend(self, warehouse: Warehouse, hits: DataFrame, *days: date) -> None:
+        """Add to each day's snapshot the late `hits` through that day. Known ones do no harm."""
+        late = cut_lineage(date_lists(self._with_stored_keys(hits), self.keys, self.dates))
+
+        def late_through(day: date) -> DataFrame:
+            return rewind_history(late, self.dates, stays=lambda active: active <= day)
+
+        for day in days:
+            stored = read_snapshot(warehouse, self.table, day)
+            lists = add_dates(stored, late_through(day), self.keys, self.dates)
+            self._publish(warehouse, lists, day)
 
     def loaded_through(self, warehouse: Warehouse) -> date | None:
         """The latest day that is stored."""

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ONE_DAY, days_between
-from tallyhouse.jobs.activity import GROWTH_ACCOUNTING, USERS_CUMULATED, DateListModel
+from tallyhouse.jobs.activity import (
+    GROWTH_ACCOUNTING,
+    USERS_CUMULATED,
+    DateListModel,
+    count_visits,
+    site_hits,
+)
 from tallyhouse.jobs.metrics import HOST_ACTIVITY, USER_SITE_HITS, MonthArrayModel
 from tallyhouse.jobs.snapshots import MissingPeriodError
 from tallyhouse.operators.rows import union_all
@@ -25,6 +31,9 @@ DailyModel = DateListModel | MonthArrayModel
 
 DAILY_MODELS = (USERS_CUMULATED, GROWTH_ACCOUNTING, USER_SITE_HITS, HOST_ACTIVITY)
 
+# Each load goes through the visits of all days that share its scan, so their number is bounded.
+DAYS_PER_SCAN = 7
+
 
 class Load(NamedTuple):
     """One day that one table needs."""
@@ -37,8 +46,10 @@ class Load(NamedTuple):
 
 
 def seed_daily_models(inputs: Inputs, warehouse: Warehouse, day: date) -> None:
-    """Start all daily tables at `day`, from the history so far."""
-    run_together(inputs.spark, [partial(m.seed, inputs, warehouse, day) for m in DAILY_MODELS])
+    """Start all daily tables at `day`, from one scan of the history so far."""
+    visits = count_visits(site_hits(inputs, None, day))
+    seeds = [partial(model.seed, inputs, warehouse, day, visits) for model in DAILY_MODELS]
+    run_together(inputs.spark, seeds)
 
 
 def missing_loads(
@@ -117,7 +128,23 @@ def progress(warehouse: Warehouse, model: DailyModel) -> date:
 
 
 def _run(loads: list[Load], inputs: Inputs, warehouse: Warehouse) -> list[Load]:
-    for day, due in groupby(loads, key=attrgetter("day")):
-        actions = [partial(model.load, inputs, warehouse, day) for _, model in due]
-        run_together(inputs.spark, actions)
+    if loads:
+        # Hits that are stored by day gain nothing from being read several days at a time.
+        span = 1 if "event_date" in inputs.read("web_events").columns else DAYS_PER_SCAN
+        for _, some in groupby(loads, key=lambda load: (load.day - loads[0].day).days // span):
+            _run_on_one_scan(list(some), inputs, warehouse)
     return loads
+
+
+def _run_on_one_scan(loads: list[Load], inputs: Inputs, warehouse: Warehouse) -> None:
+    """Run loads day by day. If two or more take visits, the hits are read once for all of those."""
+    days = [day for day, model in loads if model.takes_visits]
+    visits = count_visits(site_hits(inputs, days[0], days[-1])) if len(days) > 1 else None
+
+    def run(day: date, model: DailyModel) -> None:
+        shares = visits is not None and model.takes_visits
+        own = visits.where(F.col("event_date") == day) if shares else None
+        model.load(inputs, warehouse, day, own)
+
+    for _, due in groupby(loads, key=attrgetter("day")):
+        run_together(inputs.spark, [partial(run, *load) for load in due])

@@ -13,7 +13,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.activity import GROWTH_ACCOUNTING, USERS_CUMULATED, DateListModel, site_hits
+from tallyhouse.functions.values import filled
+from tallyhouse.jobs.activity import (
+    GROWTH_ACCOUNTING,
+    HIT_COLUMNS,
+    USERS_CUMULATED,
+    DateListModel,
+    count_visits,
+    site_hits,
+)
 from tallyhouse.jobs.catch_up import DAILY_MODELS, progress
 from tallyhouse.jobs.metrics import HOST_ACTIVITY, USER_SITE_HITS, MonthArrayModel
 from tallyhouse.jobs.snapshots import MissingPeriodError, read_snapshot, stored_periods
@@ -26,8 +34,6 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 # Each run has taken in the hits stored before a time and dated through a day.
 RESTATEMENTS = Table.ledger("restatements", stored_before="string", through="date")
 
-HIT_COLUMNS = ("event_date", "host", "user_id")
-
 
 def restate_late_hits(
     inputs: Inputs, warehouse: Warehouse, stored_before: datetime | None = None, redo: bool = False
@@ -62,38 +68,42 @@ def restate_late_hits(
     if days:
         sources = (site_hits(inputs, days[0], days[-1]), late)
         hits = union_all([source.select(*HIT_COLUMNS) for source in sources])
-        hits = cut_lineage(hits.where(F.col("event_date").isin(days)))
-        _rewrite(warehouse, fresh, hits, days)
-        if wrong := mismatches(warehouse, hits, days).collect():
+        visits = count_visits(hits.where(F.col("event_date").isin(days)))
+        _rewrite(warehouse, fresh, visits, days)
+        if wrong := mismatches(warehouse, visits, days).collect():
             raise ReconciliationError(f"the restated tables differ from the hits: {wrong}")
     warehouse.record(RESTATEMENTS, stored_before=stored_before.isoformat(), through=through)
     return days
 
 
-def mismatches(warehouse: Warehouse, hits: DataFrame, days: Sequence[date]) -> DataFrame:
+def mismatches(warehouse: Warehouse, visits: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each `measure` and `date` of the given days whose `stored` total is not the `expected` one.
 
-    `hits` are all hits of those days. Tables that agree with the hits agree with each other.
+    `visits` are the `count_visits` of all hits of those days. Tables that agree with the hits
+    agree with each other.
     """
 
     def active_users(model: DateListModel) -> DataFrame:
         lists = read_snapshot(warehouse, model.table, progress(warehouse, model))
         return lists.select(F.explode(model.dates).alias("date"), F.lit(1).alias("value"))
 
+    def hits_of(column: str) -> Column:
+        return F.sum(F.when(filled(column), F.col("num_hits")))
+
     users, first = F.count_distinct("user_id"), min(days)
     checks = {
         "listed_users": (active_users(USERS_CUMULATED), users),
         "growth_users": (active_users(GROWTH_ACCOUNTING), users),
-        "user_hits": (USER_SITE_HITS.daily_sums(warehouse, "num_hits", first), F.count("user_id")),
-        "host_hits": (HOST_ACTIVITY.daily_sums(warehouse, "num_hits", first), F.count("host")),
+        "user_hits": (USER_SITE_HITS.daily_sums(warehouse, "num_hits", first), hits_of("user_id")),
+        "host_hits": (HOST_ACTIVITY.daily_sums(warehouse, "num_hits", first), hits_of("host")),
         "host_visitors": (
             HOST_ACTIVITY.daily_sums(warehouse, "unique_visitors", first),
-            F.count_distinct("host", "user_id"),
+            F.count_if(filled("host", "user_id")),
         ),
     }
     stored = union_all({name: values for name, (values, _) in checks.items()}, "measure")
     expected = (
-        hits.groupBy(F.col("event_date").alias("date"))
+        visits.groupBy(F.col("event_date").alias("date"))
         .agg(*(count.alias(name) for name, (_, count) in checks.items()))
         .unpivot("date", list(checks), "measure", "expected")
     )
@@ -113,21 +123,22 @@ def totals_to_date(warehouse: Warehouse) -> DataFrame:
     growth = warehouse.read(GROWTH_ACCOUNTING.table)
     lists = warehouse.read(USERS_CUMULATED.table)
 
-    def values(rows: DataFrame, value: Column) -> DataFrame:
-        return rows.select("date", value.cast("bigint").alias("value"))
+    def per_day(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
+        sums = rows.groupBy("date").agg(*(value.alias(name) for name, value in measures.items()))
+        return sums.unpivot("date", list(measures), "measure", "value")
 
-    on_the_day = {
-        "active_users": values(growth, state.isin("New", "Retained", "Resurrected")),
-        "new_users": values(growth, state == "New"),
-        "known_users": values(lists, F.lit(1)),
-        "user_days": values(lists, F.size(USERS_CUMULATED.dates)),
+    of_growth = {
+        "active_users": F.count_if(state.isin("New", "Retained", "Resurrected")),
+        "new_users": F.count_if(state == "New"),
     }
+    of_lists = {"known_users": F.count("*"), "user_days": F.sum(F.size(USERS_CUMULATED.dates))}
     accumulating = {
         "host_visitor_days": HOST_ACTIVITY.daily_sums(warehouse, "unique_visitors"),
         "user_hits_to_date": USER_SITE_HITS.daily_sums(warehouse, "num_hits"),
         "host_hits_to_date": HOST_ACTIVITY.daily_sums(warehouse, "num_hits"),
     }
-    daily = union_all(on_the_day | accumulating, "measure").groupBy("measure", "date").sum("value")
+    on_the_day = [per_day(growth, of_growth), per_day(lists, of_lists)]
+    daily = union_all([*on_the_day, union_all(accumulating, "measure")])
 
     # One blank row gives every snapshot a row even if the tables are empty.
     daily = daily.unionByName(warehouse.spark.range(1), allowMissingColumns=True)
@@ -136,25 +147,24 @@ def totals_to_date(warehouse: Warehouse) -> DataFrame:
 
     def total(name: str) -> Column:
         counts = day <= snapshot if name in accumulating else day == snapshot
-        value = F.when((F.col("measure") == name) & counts, F.col("sum(value)"))
+        value = F.when((F.col("measure") == name) & counts, F.col("value"))
         return F.zeroifnull(F.sum(value)).alias(name)
 
     by_snapshot = daily.withColumn("snapshot", F.explode(snapshots)).groupBy("snapshot")
-    totals = by_snapshot.agg(*map(total, on_the_day | accumulating))
+    totals = by_snapshot.agg(*map(total, of_growth | of_lists | accumulating))
     return totals.withColumnRenamed("snapshot", "date")
 
 
-def _rewrite(warehouse: Warehouse, fresh: DataFrame, hits: DataFrame, days: list[date]) -> None:
+def _rewrite(warehouse: Warehouse, fresh: DataFrame, visits: DataFrame, days: list[date]) -> None:
     """Restate the four tables side by side, each one partition after the other."""
 
     def amend(model: DateListModel) -> None:
-        for day in stored_periods(warehouse, model.table):
-            if day >= days[0]:
-                model.amend(warehouse, fresh, day)
+        affected = [day for day in stored_periods(warehouse, model.table) if day >= days[0]]
+        model.amend(warehouse, fresh, *affected)
 
     def recount(model: MonthArrayModel) -> None:
         for month in sorted({day.replace(day=1) for day in days}):
-            model.recount(warehouse, hits, month)
+            model.recount(warehouse, visits, month)
 
     lists = [partial(amend, model) for model in (USERS_CUMULATED, GROWTH_ACCOUNTING)]
     arrays = [partial(recount, model) for model in (USER_SITE_HITS, HOST_ACTIVITY)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ONE_DAY, month_end
-from tallyhouse.jobs.activity import site_hits
+from tallyhouse.jobs.activity import HIT_COLUMNS, site_hits
 from tallyhouse.jobs.snapshots import (
     MissingPeriodError,
     previous_snapshot,
@@ -57,7 +57,8 @@ class MonthArrayModel:
     """A table with one row of zero-padded day arrays per key and month, upserted day by day.
 
     `measures` maps columns of `daily_activity` to the arrays that store them. `labels` are fixed
-    values of further partition columns, for models that share a table.
+    values of further partition columns, for models that share a table. A model that `takes_visits`
+    may be given the `count_visits` of the days to seed or load, and then reads no hits.
     """
 
     table: Table
@@ -67,11 +68,18 @@ class MonthArrayModel:
     visitor: str | None = None
     labels: Mapping[str, str] = field(default_factory=dict)
 
-    def seed(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
+    @property
+    def takes_visits(self) -> bool:
+        """Whether the `count_visits` of the site's hits hold all that this model needs."""
+        return set(self.keys) <= set(HIT_COLUMNS) and self.visitor in (None, *HIT_COLUMNS)
+
+    def seed(
+        self, inputs: Inputs, warehouse: Warehouse, day: date, visits: DataFrame | None = None
+    ) -> DataFrame:
         """Store all months through `day` at once, for `load` to go on from."""
         if (reached := self.loaded_through(warehouse)) and reached > day:
             raise ValueError(f"{self.table.name} has reached {reached}; seeding would cut it short")
-        daily = self._daily(site_hits(inputs, None, day))
+        daily = self._daily(site_hits(inputs, None, day)) if visits is None else self._sums(visits)
         months = month_arrays(daily, self.keys, self._arrays, through=day)
         labelled = months.withColumnRenamed("month_start", self.month).withColumns(
             {name: F.lit(value) for name, value in self.labels.items()}
@@ -80,7 +88,9 @@ class MonthArrayModel:
         warehouse.record(self._loads, **self.labels, day=day)
         return warehouse.read(self.table)
 
-    def load(self, inputs: Inputs, warehouse: Warehouse, day: date) -> DataFrame:
+    def load(
+        self, inputs: Inputs, warehouse: Warehouse, day: date, visits: DataFrame | None = None
+    ) -> DataFrame:
         """Write one day's hits into its slot, reading and rewriting only that month.
 
         Loading an earlier day again corrects its slot and keeps the later ones. Skipping a day is
@@ -92,18 +102,18 @@ class MonthArrayModel:
         if reached and day > reached + ONE_DAY:
             raise MissingPeriodError(f"{self.table.name} lacks {reached + ONE_DAY}")
         stored = warehouse.read(self.table, **self._partition(day))
-        today = self._daily(site_hits(inputs, day, day))
+        today = self._daily(site_hits(inputs, day, day)) if visits is None else self._sums(visits)
         length = min(max(reached or day, day), month_end(day)).day
         merged = day_array_step(stored, today, self.keys, self._arrays, day, length)
         warehouse.publish(self.table, merged, **self._partition(day))
         warehouse.record(self._loads, **self.labels, day=day)
         return warehouse.read(self.table)
 
-    def recount(self, warehouse: Warehouse, hits: DataFrame, month: date) -> None:
-        """Count the slots of one month anew from `hits`, which are all the hits of their days."""
-        own = hits.where(F.col("event_date").between(month, month_end(month)))
+    def recount(self, warehouse: Warehouse, visits: DataFrame, month: date) -> None:
+        """Count the slots of one month anew, from the `count_visits` of all hits of their days."""
+        own = visits.where(F.col("event_date").between(month, month_end(month)))
         through = self.loaded_through(warehouse)
-        counted = month_arrays(self._daily(own), self.keys, self._arrays, through, idle=None)
+        counted = month_arrays(self._sums(own), self.keys, self._arrays, through, idle=None)
         stored = warehouse.read(self.table, **self._partition(month))
         merged = overlay_arrays(stored, counted, self.keys, self._arrays)
         warehouse.publish(self.table, merged, **self._partition(month))
@@ -133,8 +143,12 @@ class MonthArrayModel:
     def _arrays(self) -> list[str]:
         return list(self.measures.values())
 
-    def _daily(self, hits: DataFrame) -> DataFrame:
-        return daily_activity(hits, self.keys, self.visitor).withColumnsRenamed(dict(self.measures))
+    def _daily(self, hits: DataFrame, weight: str | None = None) -> DataFrame:
+        daily = daily_activity(hits, self.keys, self.visitor, weight)
+        return daily.withColumnsRenamed(dict(self.measures))
+
+    def _sums(self, visits: DataFrame) -> DataFrame:
+        return self._daily(visits, weight="num_hits")
 
     def _partition(self, day: date) -> dict[str, PartitionValue]:
         return {self.month: day.replace(day=1), **self.labels}

@@ -20,9 +20,14 @@ from tallyhouse.operators.merging import merge_snapshots
 from tallyhouse.operators.rows import collect_sorted
 
 
-def daily_activity(events: DataFrame, keys: Sequence[str], visitor: str | None = None) -> DataFrame:
-    """`num_hits` per key and `event_date`, and the exact `unique_visitors` if a column is named."""
-    measures = [F.count("*").alias("num_hits")]
+def daily_activity(
+    events: DataFrame, keys: Sequence[str], visitor: str | None = None, weight: str | None = None
+) -> DataFrame:
+    """`num_hits` per key and `event_date`, and the exact `unique_visitors` if a column is named.
+
+    A row is one hit, or as many as its `weight` column says.
+    """
+    measures = [(F.sum(weight) if weight else F.count("*")).alias("num_hits")]
     if visitor:
         measures.append(F.count_distinct(visitor).alias("unique_visitors"))
     return events.where(filled(*keys)).groupBy(*keys, "event_date").agg(*measures)
@@ -47,13 +52,13 @@ def datelist_step(
     return merge_snapshots(previous, today, keys, {dates: append_items})
 
 
-def add_dates(lists: DataFrame, events: DataFrame, keys: Sequence[str], dates: str) -> DataFrame:
-    """Put the dates of events, however old, into their places in the lists."""
+def add_dates(lists: DataFrame, more: DataFrame, keys: Sequence[str], dates: str) -> DataFrame:
+    """Put the dates of `more` lists, however old, into their places in the lists."""
 
     def united(stored: Column, found: Column) -> Column:
         return F.sort_array(F.array_distinct(append_items(stored, found)))
 
-    return merge_snapshots(lists, date_lists(events, keys, dates), keys, {dates: united})
+    return merge_snapshots(lists, more, keys, {dates: united})
 
 
 def datelist_map(lists: DataFrame, keys: Sequence[str], map_key: str, dates: str) -> DataFrame:

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
 from tallyhouse.jobs import activity, late_hits, metrics
-from tallyhouse.jobs.catch_up import catch_up, missing_loads, reconcile, restate, seed_daily_models
+from tallyhouse.jobs.catch_up import (
+    DAILY_MODELS,
+    catch_up,
+    missing_loads,
+    reconcile,
+    restate,
+    seed_daily_models,
+)
 from tallyhouse.jobs.snapshots import MissingPeriodError, stored_periods
 from tallyhouse.operators.quality import ReconciliationError
 from tallyhouse.sources.inputs import Inputs
@@ -185,3 +194,70 @@ def test_late_hits_are_taken_in_once_even_after_a_stop(raw, warehouse, monkeypat
 
     catch_up(inputs, warehouse, date(2023, 3, 4))
     assert late_hits.restate_late_hits(inputs, warehouse) == [date(2023, 3, 4)]
+
+
+@pytest.fixture
+def hits_read(spark, monkeypatch):
+    """Counts every row that is read from `web_events`."""
+    total, read = spark.sparkContext.accumulator(0), Inputs.read
+    counted = F.udf(lambda: total.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+
+    def counting_hits(inputs, name):
+        return read(inputs, name).where(counted() if name == "web_events" else F.lit(True))
+
+    monkeypatch.setattr(Inputs, "read", counting_hits)
+    return total
+
+
+def test_all_tables_and_neighbouring_days_share_a_scan(inputs, warehouse, hits_read, monkeypatch):
+    monkeypatch.setattr("tallyhouse.jobs.catch_up.DAYS_PER_SCAN", 2)
+    seed_daily_models(inputs, warehouse, FEB_28)
+    assert hits_read.value == len(HITS)
+    catch_up(inputs, warehouse, MAR_3)
+    assert hits_read.value == 3 * len(HITS)
+    assert_rows(
+        reconcile(warehouse, MAR_3, since=MAR_1),
+        [(MAR_1, 2, 0, 0, 0, 0), (MAR_2, 2, 1, 0, 2, 3), (MAR_3, 3, 1, 1, 1, 0)],
+    )
+
+
+def test_totals_read_each_snapshot_table_once(warehouse):
+    scans = re.findall(r"\) Scan parquet \S+\.(\w+)", plan_of(late_hits.totals_to_date(warehouse)))
+    assert scans.count("users_cumulated") == scans.count("users_growth_accounting") == 1
+
+
+def test_a_model_that_needs_other_columns_catches_up_beside_the_rest(raw, warehouse, tmp_path):
+    hits = [{**each, "device_id": 1} for each in HITS]
+    flat = raw(web_events=hits, devices=[{"device_id": 1}])
+    by_day = Inputs(flat.spark, str(tmp_path))
+    activity.site_hits(flat).write.partitionBy("event_date").parquet(by_day.path("web_events"))
+    flat.read("devices").write.parquet(by_day.path("devices"))
+    models = [activity.USER_DEVICES_CUMULATED, activity.HOSTS_CUMULATED, activity.USERS_CUMULATED]
+    for model in models:
+        model.seed(by_day, warehouse, MAR_1)
+    catch_up(by_day, warehouse, MAR_3, models=models)
+    for model in models:
+        stored = warehouse.read(model.table, date=MAR_3).drop("date")
+        assert_rows(stored, model.snapshot(flat, MAR_3))
+
+
+def test_restated_tables_equal_a_rebuild_despite_nulls_and_repeats(spark, raw, warehouse):
+    odd = [
+        hit(user, time, host=host)
+        for user in (1, 5, None)
+        for host in ("h", "other", None)
+        for time in ("2023-02-20", "2023-03-03", "2023-03-03")
+    ]
+    odd += [hit(6, "2023-03-03"), {"user_id": 7, "host": "h"}]
+    late = [{**each, "stored_at": datetime(2023, 3, 5)} for each in odd]
+    on_time = [*HITS, *(each for each in odd if each["user_id"] not in (5, 6))]
+    inputs = raw(web_events=on_time, late_web_events=late)
+    seed_daily_models(inputs, warehouse, MAR_2)
+    catch_up(inputs, warehouse, MAR_3)
+    late_hits.restate_late_hits(inputs, warehouse)
+
+    whole, rebuilt = raw(web_events=[*on_time, *odd]), Warehouse.scratch(spark)
+    for model in DAILY_MODELS:
+        model.seed(whole, rebuilt, MAR_2)
+        model.load(whole, rebuilt, MAR_3)
+        assert_rows(warehouse.read(model.table), rebuilt.read(model.table))
